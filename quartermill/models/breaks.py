@@ -7,6 +7,7 @@ as breaks. Breaks are added one at a time for as long as each makes the data muc
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +25,18 @@ from quartermill.operators import quarters
 MIN_SEGMENT = 8
 LONGEST_GAP = 2
 # Twice the log likelihood ratio that a break must reach; about 1 in 100 unbroken series does.
-MIN_EVIDENCE = 28.0
+MIN_EVIDENCE = 22.0
+# How much more evidence it takes to call a break both a shift and a bend, not just one of them.
+EVIDENCE_FOR_BOTH = 12.0
 SPIKE_DEVIATIONS = 5.0
-# A shift or bend is named in `break_kind` if it is this many standard errors from zero.
-CLEAR_ERRORS = 3.0
+
+# Which of the two `_step_and_ramp` columns each kind of break adds to the model.
+_TERMS = {"level": [0], "trend": [1], "both": [0, 1]}
 _LAGS = 2
 _LEAST_NOISE = 1e-3
 
+Break = tuple[int, str]
+
 _BREAKS = (
     "series_id string, index bigint, break_kind string, level_shift double, "
     "slope_before double, slope_after double, evidence double"
@@ -67,12 +73,12 @@ def structural_breaks(grid: DataFrame, min_evidence: float = MIN_EVIDENCE) -> Da
 
 @dataclass(frozen=True)
 class _Fit:
-    """Segments fitted to a path. The first begins at step 0 and each other at one of `breaks`."""
+    """A line and its `breaks`, each a step and a kind, fitted to a path."""
 
-    breaks: list[int]
+    breaks: list[Break]
     design: np.ndarray
+    coefficients: np.ndarray
     noise_filter: np.ndarray
-    changes: np.ndarray
     noise_variance: float
 
     def evidence_against(self, other: _Fit) -> float:
@@ -86,82 +92,98 @@ def find_breaks(path: np.ndarray, min_evidence: float = MIN_EVIDENCE) -> list[tu
         return []
     path = (path - path.mean()) / scale
     fit = _fit(path, [])
-    while True:
-        # A break that is not yet modelled looks like persistent noise, so also search without any.
-        filters = (fit.noise_filter, np.eye(_LAGS + 1)[0])
-        steps = {_likeliest_step(path, fit, noise_filter) for noise_filter in filters} - {None}
-        trials = [_fit(path, sorted([*fit.breaks, step])) for step in sorted(steps)]
-        best = min(trials, key=lambda trial: trial.noise_variance, default=fit)
-        if not best.evidence_against(fit) >= min_evidence:
-            return _describe(path, fit, scale, min_evidence) if fit.breaks else []
-        fit = best
-
-
-def _describe(path: np.ndarray, fit: _Fit, scale: float, min_evidence: float) -> list[tuple]:
-    """The breaks of a fit, after dropping those that later ones have made needless."""
-    without = [_fit(path, [other for other in fit.breaks if other != step]) for step in fit.breaks]
-    evidence = [fit.evidence_against(simpler) for simpler in without]
-    if evidence and min(evidence) < min_evidence:
-        return _describe(path, without[np.argmin(evidence)], scale, min_evidence)
-    white = _whitened(fit.design, fit.noise_filter)
-    errors = np.sqrt(fit.noise_variance * np.diag(np.linalg.pinv(white.T @ white))).reshape(-1, 2)
-    slopes = 4 * scale * np.cumsum(fit.changes[:, 1])
-    rows = []
-    for number, step in enumerate(fit.breaks, start=1):
-        shift, bend = np.abs(fit.changes[number]) / errors[number]
-        kind = "both" if min(shift, bend) >= CLEAR_ERRORS else "level" if shift > bend else "trend"
-        level_shift = scale * fit.changes[number, 0]
-        rows.append((step, kind, level_shift, *slopes[number - 1 : number + 1], evidence[number - 1]))
+    while better := _with_one_more_break(path, fit, min_evidence):
+        fit = better
+
+    # A break that was accepted early may have been made needless by later ones.
+    while fit.breaks:
+        without = [_fit(path, [b for b in fit.breaks if b != own]) for own in fit.breaks]
+        evidence = [fit.evidence_against(simpler) for simpler in without]
+        if min(evidence) >= min_evidence:
+            return _describe(fit, scale, evidence)
+        fit = without[np.argmin(evidence)]
+    return []
+
+
+def _with_one_more_break(path: np.ndarray, fit: _Fit, min_evidence: float) -> _Fit | None:
+    # A break that is not yet modelled looks like persistent noise, so also search without any.
+    filters = (fit.noise_filter, np.eye(_LAGS + 1)[0])
+    candidates = {found for noise in filters for found in _likeliest_breaks(path, fit, noise)}
+    best, to_beat = None, min_evidence
+    for step, kind in sorted(candidates):
+        trial = _fit(path, sorted([*fit.breaks, (step, kind)]))
+        score = trial.evidence_against(fit) - (EVIDENCE_FOR_BOTH if kind == "both" else 0)
+        if score >= to_beat:
+            best, to_beat = trial, score
+    return best
+
+
+def _describe(fit: _Fit, scale: float, evidence: list[float]) -> list[tuple]:
+    sizes = iter(scale * fit.coefficients[1:])
+    slope, rows = 4 * next(sizes), []
+    for (step, kind), own_evidence in zip(fit.breaks, evidence):
+        shift, bend = (next(sizes) if term in _TERMS[kind] else 0.0 for term in (0, 1))
+        rows.append((step, kind, shift, slope, slope + 4 * bend, own_evidence))
+        slope += 4 * bend
     return rows
 
 
+def _step_and_ramp(length: int, start: int) -> np.ndarray:
+    since = np.arange(length) - start
+    return np.column_stack([since >= 0, since.clip(min=0)]).astype(float)
+
+
 def _whitened(values: np.ndarray, noise_filter: np.ndarray) -> np.ndarray:
     """What is left of each value after the part that the two before it predict."""
     end = len(values)
     return sum(weight * values[_LAGS - lag : end - lag] for lag, weight in enumerate(noise_filter))
 
 
-def _fit(path: np.ndarray, breaks: list[int]) -> _Fit:
-    """Fit segments and noise in turn (Cochrane-Orcutt). Each segment adds a shift and a bend."""
-    since = np.subtract.outer(np.arange(len(path)), [0, *breaks])
-    design = np.stack([since >= 0, since.clip(min=0)], axis=2).reshape(len(path), -1).astype(float)
-    changes = np.linalg.lstsq(design, path)[0]
+def _least_squares(design: np.ndarray, target: np.ndarray, ridge: float = 1e-9) -> np.ndarray:
+    return np.linalg.solve(design.T @ design + ridge * np.eye(design.shape[1]), design.T @ target)
+
+
+def _fit(path: np.ndarray, breaks: list[Break]) -> _Fit:
+    """Fit the segments and the noise in turn (Cochrane-Orcutt)."""
+    terms = [(0, "both"), *breaks]
+    design = np.hstack([_step_and_ramp(len(path), step)[:, _TERMS[kind]] for step, kind in terms])
+    coefficients = _least_squares(design, path)
     for _ in range(2):
-        noise = path - design @ changes
+        noise = path - design @ coefficients
         earlier = np.column_stack([noise[_LAGS - lag : -lag] for lag in range(1, _LAGS + 1)])
-        floor = len(path) * _LEAST_NOISE**2 * np.eye(_LAGS)
-        memory = np.linalg.solve(earlier.T @ earlier + floor, earlier.T @ noise[_LAGS:])
+        memory = _least_squares(earlier, noise[_LAGS:], ridge=len(path) * _LEAST_NOISE**2)
         noise_filter = np.append(1.0, -memory)
         white_design, white_path = _whitened(design, noise_filter), _whitened(path, noise_filter)
-        changes = np.linalg.lstsq(white_design, white_path)[0]
-    left = white_path - white_design @ changes
-    variance = left @ left / (len(left) - len(changes)) + _LEAST_NOISE**2
-    return _Fit(breaks, design, noise_filter, changes.reshape(-1, 2), variance)
+        coefficients = _least_squares(white_design, white_path)
+    left = white_path - white_design @ coefficients
+    variance = left @ left / (len(left) - len(coefficients)) + _LEAST_NOISE**2
+    return _Fit(breaks, design, coefficients, noise_filter, variance)
 
 
-def _likeliest_step(path: np.ndarray, fit: _Fit, noise_filter: np.ndarray) -> int | None:
-    """Where one more shift and bend would explain the most, if there is room for any.
+def _likeliest_breaks(path: np.ndarray, fit: _Fit, noise_filter: np.ndarray) -> Iterator[Break]:
+    """For each kind of break, the step at which one more would explain the most.
 
     The candidates are delayed copies of one step and one ramp, so their products with any vector
     are sums over its tails, and all of them are scored in linear time.
     """
-    steps = np.arange(len(path))
-    room = np.abs(np.subtract.outer(steps, [0, *fit.breaks, len(path)])).min(axis=1) >= MIN_SEGMENT
-    if not room.any():
-        return None
+    ends = [0, *(step for step, _ in fit.breaks), len(path)]
+    distances = np.abs(np.subtract.outer(np.arange(len(path)), ends)).min(axis=1)
+    room = np.flatnonzero(distances >= MIN_SEGMENT)
+    if not len(room):
+        return
     white_design, white_path = _whitened(fit.design, noise_filter), _whitened(path, noise_filter)
     basis = np.linalg.qr(white_design)[0]
     targets = np.column_stack([white_path - basis @ (basis.T @ white_path), basis])
 
     margin = np.zeros((_LAGS, targets.shape[1]))
-    backwards = _whitened(np.vstack([margin, targets[::-1], margin]), noise_filter)
-    with_step = backwards.cumsum(axis=0)
+    with_step = _whitened(np.vstack([margin, targets[::-1], margin]), noise_filter).cumsum(axis=0)
     with_ramp = with_step.cumsum(axis=0) - with_step
     products = np.stack([with_step, with_ramp], axis=1)[::-1][room]
     explained, overlap = products[:, :, :1], products[:, :, 1:]
 
-    shapes = _whitened(np.vstack([np.zeros((_LAGS, 2)), fit.design[:, :2]]), noise_filter)
+    shapes = _whitened(_step_and_ramp(len(path) + _LAGS, _LAGS), noise_filter)
     own = (shapes[:, :, None] * shapes[:, None, :]).cumsum(axis=0)[::-1][room]
     novel = own - overlap @ overlap.transpose(0, 2, 1) + 1e-9 * np.eye(2)
-    gains = (explained * np.linalg.solve(novel, explained)).sum(axis=(1, 2))
-    return int(steps[room][gains.argmax()])
+    for kind, terms in _TERMS.items():
+        sizes = np.linalg.solve(novel[:, terms][:, :, terms], explained[:, terms])
+        yield int(room[(explained[:, terms] * sizes).sum(axis=(1, 2)).argmax()]), kind

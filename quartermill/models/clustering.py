@@ -37,6 +37,8 @@ def cluster(shapes: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
         seed=seed,
         tol=CENTRE_TOLERANCE,
         maxIter=MAX_ITERATIONS,
+        # The block solver fails when there are fewer distinct rows than clusters.
+        solver="row",
     ).fit(distinct)
     members = model.transform(shapes.withColumn("features", array_to_vector(F.col("shape"))))
     centres = _centres(members)

@@ -52,12 +52,12 @@ def load(
 def read_widened(warehouse: Warehouse) -> DataFrame:
     """The records of all loads, with every field cast to its widest type."""
     fields: Fields = warehouse.current(TABLE).notes["fields"]
-    others = F.transform_values("other_fields", lambda _, value: F.to_json(value))
+    types = {field["column"]: field["type"].replace("void", "string") for field in fields.values()}
     return warehouse.read(TABLE).select(
         "load_no",
         *_RECORD_COLUMNS,
-        *(F.col(field["column"]).cast(field["type"]) for field in fields.values()),
-        F.when(F.size("other_fields") > 0, F.to_json(others)).alias("other_fields"),
+        *(F.col(column).cast(data_type) for column, data_type in types.items()),
+        F.when(F.size("other_fields") > 0, F.to_json("other_fields")).alias("other_fields"),
     )
 
 
