@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# JSON's name for each type that Spark gives a parsed value, apart from the types of numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add variant column `name`: the parsed text, or null unless it is exactly one JSON value.
@@ -41,9 +50,6 @@ def member_text(value: Column, name: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number', as the value was written."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(spark_type.isin("object", "array", "string", "boolean"), spark_type)
-        .when(spark_type == "void", "null")
-        .otherwise("number")
-    )
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

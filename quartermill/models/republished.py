@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quartermill.operators import quarters
 from quartermill.operators.components import connected_components
 from quartermill.operators.joins import with_group_aggregate
+from quartermill.workspace import cut_lineage
 
 
 def overlap_links(grid: DataFrame) -> DataFrame:
@@ -30,7 +31,9 @@ def overlap_links(grid: DataFrame) -> DataFrame:
         .drop("next_year")
     )
     first_id = F.min("series_id").alias("first_id")
-    linked = with_group_aggregate(stretches, ["year", "stretch"], first_id, "series_id", min_rows=2)
+    linked = with_group_aggregate(
+        cut_lineage(stretches), ["year", "stretch"], first_id, "series_id", min_rows=2
+    )
     return linked.where("series_id != first_id").select("series_id", "first_id")
 
 

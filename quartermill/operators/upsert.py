@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.joins import lane_count
@@ -16,14 +17,22 @@ from quartermill.sources.warehouse import Warehouse
 from quartermill.workspace import cut_lineage
 
 BUCKET = "bucket"
-INCOMING = "incoming"
 
-Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Reduces rows to one per combination of the named columns, keeping the columns as they are.
+Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def newest_by(*order: str) -> Reducer:
+    """The reducer that keeps the row with the greatest `order` columns."""
+    return partial(newest_per_key, order=order)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that keeps, for each key, the row with the greatest `order` columns.
+    """A table that holds, for each key, what `reduce` makes of all rows ever upserted.
+
+    `reduce` must not care about the order, grouping or repetition of its rows. Then neither do
+    upserts, so a failed one can simply be run again.
 
     Rows lie in buckets by hash of the first key column. The number of buckets is fixed by the
     first write: `buckets` if given, else the cluster's number of cores.
@@ -32,57 +41,40 @@ class KeyedTable:
     name: str
     comment: str
     keys: Sequence[str]
-    order: Sequence[str]
+    reduce: Reducer
     buckets: int | None = None
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """All stored rows."""
         return warehouse.read(self.name).drop(BUCKET)
 
-    def read_buckets_of(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that `rows` fall into; other files are not opened."""
-        touched = self._touched(rows, self._bucket_count(warehouse))
-        return warehouse.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-
-    def upsert(
-        self, warehouse: Warehouse, rows: DataFrame, resolve: Resolver | None = None, **notes: Any
-    ) -> None:
-        """Insert unknown keys and replace stored rows by newer ones.
-
-        The outcome does not depend on the order of upserts, and repeating one changes nothing.
-        `resolve` may replace the rule: it gets the stored and the `incoming` row of each key and
-        the columns to group them by, and returns one row per group.
-        """
-        buckets = self._bucket_count(warehouse)
-        changes = newest_per_key(rows, self.keys, self.order).withColumn(INCOMING, F.lit(True))
-        touched_count = buckets
-        if warehouse.current(self.name):
-            changes = cut_lineage(changes)
-            touched = self._touched(changes, buckets)
-            stored = warehouse.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            changes = changes.unionByName(stored.withColumn(INCOMING, F.lit(False)))
-            touched_count = max(1, len(touched))
-
-        # One shuffle serves both the merge and the write: each task gets whole keys of few buckets.
-        lanes = math.ceil(lane_count(rows) / touched_count)
-        placed = changes.withColumns(
-            {BUCKET: self._bucket(buckets), "lane": F.pmod(F.hash(*self.keys), lanes)}
-        ).repartition(BUCKET, "lane")
-        merged = (resolve or self._newest)(placed, [BUCKET, "lane", *self.keys])
+    def upsert(self, warehouse: Warehouse, rows: DataFrame, **notes: Any) -> None:
+        """Insert the unknown keys of `rows` and merge the others with their stored row."""
+        changes = self.reduce(rows, self.keys)
+        if stored := warehouse.current(self.name):
+            buckets = stored.notes["buckets"]
+            merged = self._merged_with_stored(warehouse, cut_lineage(changes), buckets)
+        else:
+            buckets = self.buckets or lane_count(rows)
+            merged = self._placed(changes, buckets, buckets)
         warehouse.replace_partitions(
-            self.name, merged.drop("lane", INCOMING), BUCKET, self.comment, buckets=buckets, **notes
+            self.name, merged.drop("lane"), BUCKET, self.comment, buckets=buckets, **notes
         )
 
-    def _newest(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        return newest_per_key(rows, group, [*self.order, INCOMING])
-
-    def _bucket_count(self, warehouse: Warehouse) -> int:
-        if version := warehouse.current(self.name):
-            return version.notes["buckets"]
-        return self.buckets or warehouse.spark.sparkContext.defaultParallelism
-
-    def _bucket(self, buckets: int):
+    def _merged_with_stored(
+        self, warehouse: Warehouse, changes: DataFrame, buckets: int
+    ) -> DataFrame:
+        """The new contents of the buckets that `changes` fall into; no others are opened."""
+        touched = changes.agg(F.collect_set(self._bucket(buckets))).first()[0]
+        stored = warehouse.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        placed = self._placed(changes.unionByName(stored), buckets, len(touched))
+        return self.reduce(placed, [BUCKET, "lane", *self.keys])
+
+    def _placed(self, rows: DataFrame, buckets: int, touched: int) -> DataFrame:
+        """One shuffle for both the merge and the write: a task gets whole keys of few buckets."""
+        lanes = math.ceil(lane_count(rows) / max(1, touched))
+        places = {BUCKET: self._bucket(buckets), "lane": F.pmod(F.hash(*self.keys), lanes)}
+        return rows.withColumns(places).repartition(*places)
+
+    def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int")
-
-    def _touched(self, rows: DataFrame, buckets: int) -> list[int]:
-        return rows.agg(F.collect_set(self._bucket(buckets))).first()[0]

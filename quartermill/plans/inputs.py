@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.operators.quarters import year_grid
@@ -9,6 +11,7 @@ from quartermill.plans import bronze, silver
 from quartermill.plans.dataset import Dataset
 from quartermill.sources.delimited import tidy_cells
 from quartermill.sources.tables import CODE_LISTS, read_table
+from quartermill.workspace import run_together
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +37,11 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five trimmed code lists by name, each with `<name>_code` and `<name>_name`."""
-    return {
-        name: tidy_cells(bronze.code_and_name(read_table(spark, data_dir, f"{name}_codes"), name))
-        for name in CODE_LISTS
-    }
+
+    def read(name: str) -> DataFrame:
+        return tidy_cells(bronze.code_and_name(read_table(spark, data_dir, f"{name}_codes"), name))
+
+    return dict(zip(CODE_LISTS, run_together(spark, [partial(read, name) for name in CODE_LISTS])))
 
 
 def silver_candidates(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

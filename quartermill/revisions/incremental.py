@@ -10,28 +10,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.best_year import best_year, quarterly, yearly_sums
+from quartermill.functions.numbers import rounded
+from quartermill.operators.best_year import best_year, quarterly
 from quartermill.operators.newest import newest_per_key
-from quartermill.operators.quarters import FIGURE, RELEASE_ORDER
-from quartermill.operators.upsert import INCOMING, KeyedTable
+from quartermill.operators.quarters import FIGURE, QUARTER_COLUMNS, RELEASE_ORDER, newest_row
+from quartermill.operators.upsert import KeyedTable, newest_by
+from quartermill.plans.dataset import Dataset
 from quartermill.revisions.latest import deliveries
 from quartermill.sources.warehouse import Warehouse
-from quartermill.workspace import cut_lineage
+
+LOAD_NO = "load_no"
+
+
+def _newest_with_change_kind(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key, marked 'updated' if it displaces one of the first load.
+
+    Of equally new rows the one marked 'inserted' loses, so a copy does not count as an update.
+    """
+    provisional = F.col("change_kind") == "inserted"
+    was_stored = F.bool_or(~provisional).alias("was_stored")
+    newest = newest_per_key(rows, keys, [*RELEASE_ORDER, "change_kind"], was_stored)
+    kind = F.when(provisional & F.col("was_stored"), "updated").otherwise(F.col("change_kind"))
+    return newest.withColumn("change_kind", kind).drop("was_stored")
+
 
 MERGED = KeyedTable(
     "merged_observations",
     "The newest row of each figure, marked with what merges have done to it since the first load.",
     FIGURE,
-    RELEASE_ORDER,
+    _newest_with_change_kind,
 )
-CURRENT_QUARTERS = KeyedTable(
-    "current_quarters", "The newest value of each quarterly figure.", FIGURE, RELEASE_ORDER
+QUARTER_LOADS = Dataset(
+    "quarter_loads", "Per load, series and year, the newest delivery of each quarter in that load."
 )
 BEST_YEARS = KeyedTable(
     "current_best_year",
     "Each series' best year by its current values, and the update that last computed it.",
     ("series_id",),
-    ("update_no",),
+    newest_by("update_no"),
 )
 
 
@@ -41,33 +57,41 @@ def merge_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     `change_kind` is 'kept' for the rows of the first load, 'updated' once such a row has been
     replaced, and 'inserted' for the figures that came later.
     """
-    kind_if_new = "inserted" if warehouse.current(MERGED.name) else "kept"
-    rows = deliveries(observations).withColumn("change_kind", F.lit(kind_if_new))
-    MERGED.upsert(warehouse, rows, _newest_with_change_kind)
-
-
-def _newest_with_change_kind(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Among equally new rows the stored one wins, so a copy of it does not count as an update."""
-    stored_kind = F.expr("max(if(is_stored, change_kind, NULL)) AS stored_kind")
-    marked = rows.withColumn("is_stored", ~F.col(INCOMING))
-    winners = newest_per_key(marked, group, [*RELEASE_ORDER, "is_stored"], stored_kind)
-    kind = F.expr("if(NOT is_stored AND stored_kind != 'inserted', 'updated', change_kind)")
-    return winners.withColumn("change_kind", kind).drop("is_stored", "stored_kind")
+    kind = "inserted" if warehouse.current(MERGED.name) else "kept"
+    MERGED.upsert(warehouse, deliveries(observations).withColumn("change_kind", F.lit(kind)))
 
 
 def update_best_years(warehouse: Warehouse, observations: DataFrame) -> None:
     """Apply cleaned rows to `BEST_YEARS`, recomputing only the series that they touch.
 
-    A revision can lower the best year, so those series are summed again from
-    `CURRENT_QUARTERS`; the raw history is not read.
+    A revision can lower the best year, so a touched series is summed again from all its years.
+    Those come from `QUARTER_LOADS`, which is only ever appended to. `BEST_YEARS` remembers the
+    last load that it reflects, so an update also finishes any that was interrupted before it.
     """
-    arrived = quarterly(observations).select(*FIGURE, "value", *RELEASE_ORDER)
-    CURRENT_QUARTERS.upsert(warehouse, arrived)
+    load_no = _append_load(warehouse, observations)
+    loads = QUARTER_LOADS.read(warehouse)
+    update_no = 1
     if earlier := warehouse.current(BEST_YEARS.name):
-        touched = cut_lineage(arrived.select("series_id").distinct())
-        stored = CURRENT_QUARTERS.read_buckets_of(warehouse, touched)
-        figures, update_no = stored.join(touched, "series_id", "left_semi"), earlier.number + 1
-    else:
-        figures, update_no = CURRENT_QUARTERS.read(warehouse), 1
-    best = best_year(yearly_sums(figures))
-    BEST_YEARS.upsert(warehouse, best.withColumn("update_no", F.lit(update_no)))
+        touched = loads.where(F.col(LOAD_NO) > earlier.notes[LOAD_NO]).select("series_id")
+        loads = loads.join(touched.distinct(), "series_id", "left_semi")
+        update_no = earlier.number + 1
+    best = best_year(_current_sums(loads)).withColumn("update_no", F.lit(update_no))
+    BEST_YEARS.upsert(warehouse, best, load_no=load_no)
+
+
+def _append_load(warehouse: Warehouse, observations: DataFrame) -> int:
+    """Add the quarterly rows to `QUARTER_LOADS` as its next load, and return that load's number."""
+    earlier = warehouse.current(QUARTER_LOADS.name)
+    load_no = earlier.number + 1 if earlier else 1
+    period = F.col("period")
+    newest = [newest_row(period == code).alias(name) for name, code in QUARTER_COLUMNS.items()]
+    years = quarterly(observations).groupBy("series_id", "year").agg(*newest)
+    QUARTER_LOADS.add_part(warehouse, years, LOAD_NO, load_no)
+    return load_no
+
+
+def _current_sums(loads: DataFrame) -> DataFrame:
+    """Per series and year, the sum of its quarters' newest values; null if all of them are."""
+    values = [F.max(name)["value"] for name in QUARTER_COLUMNS]
+    total = F.when(F.coalesce(*values).isNotNull(), sum(map(F.zeroifnull, values)))
+    return loads.groupBy("series_id", "year").agg(rounded(total).alias("summed_value"))

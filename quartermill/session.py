@@ -6,12 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What Spark charges for opening a file when it packs files into tasks; also the smallest split.
+# Its stock 4 MB puts only 32 landed documents into a task, and a million values into one split.
+OPEN_COST_SETTING, OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 256 * 1024
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Landing folders hold many small documents; the stock 4 MB would put only 32 in a task.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Streams cut lineage in every batch; let Spark clear those files once nothing reads them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh compiles more than the stock 100 classes, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,9 +28,15 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without `master`, spark-submit decides where it runs.
 
-    The library works on any session; these settings only affect speed and display.
+    The library works on any session; none of these settings changes a result.
     """
     builder = SparkSession.builder.appName("quartermill")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def prefer_small_splits(spark: SparkSession) -> None:
+    """Lower the cost of opening a file, unless the session has chosen its own."""
+    if spark.conf.get(OPEN_COST_SETTING, None) is None:
+        spark.conf.set(OPEN_COST_SETTING, OPEN_COST_BYTES)

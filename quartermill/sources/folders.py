@@ -34,6 +34,10 @@ class Folder:
         """Make a subfolder unless it exists."""
         self._store.mkdirs(self._at(relative))
 
+    def remove(self, relative: str) -> None:
+        """Remove a subfolder with all that it holds."""
+        self._store.delete(self._at(relative), True)
+
     def read_text(self, relative: str) -> str:
         """The whole text of a small file."""
         stream = self._store.open(self._at(relative))

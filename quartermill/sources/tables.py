@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartermill.session import prefer_small_splits
+
 # The cells of a line in a values file and in the series file, in file order.
 OBSERVATION_CELLS = ("series_id", "year", "period", "value", "footnote_codes")
 REGISTRY_CELLS = (
@@ -55,5 +57,6 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw input table, exactly as stored."""
+    prefer_small_splits(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")

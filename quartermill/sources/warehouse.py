@@ -3,7 +3,10 @@
 Overwriting a table in place loses it when the job dies halfway, and cannot read the table that
 it replaces. So every write goes to a new folder; when it is whole, a small record names it as
 the table's current version, and the catalog entry is pointed at it. The records also carry the
-tables over to later sessions. Nothing is ever deleted here: see `Warehouse.unused_folders`.
+tables over to later sessions.
+
+A `Warehouse` object clears only folders that it wrote itself, once they are long superseded.
+What earlier runs left behind is listed by `Warehouse.unused_folders`.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import defaultdict, deque
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -20,6 +24,9 @@ from quartermill.functions.text import quoted_name, quoted_text
 from quartermill.sources.folders import Folder
 from quartermill.workspace import scratch_folder
 
+# A superseded version stays readable for this many more commits, so running queries can finish.
+KEPT_VERSIONS = 3
+
 
 @dataclass(frozen=True)
 class Version:
@@ -38,6 +45,10 @@ class Version:
     comment: str = ""
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def data_folders(self) -> set[str]:
+        """The folders that hold this version's rows."""
+        return set(self.partitions.values()) if self.partition_column else {self.folder}
+
 
 def column_list(rows: DataFrame) -> str:
     """The columns of `rows` as they stand in a CREATE TABLE statement."""
@@ -56,6 +67,8 @@ class Warehouse:
         self.schema = schema if "." in schema else f"{spark.catalog.currentCatalog()}.{schema}"
         self._registered: dict[str, Version] = {}
         self._catalog_lock = threading.Lock()
+        self._written_here: set[str] = set()
+        self._superseded: dict[str, deque[set[str]]] = defaultdict(deque)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {self._location('')}")
 
     @classmethod
@@ -122,7 +135,9 @@ class Warehouse:
         rows.write.parquet(f"{self.root.path}/{folder}", partitionBy=partition_column)
         written = self.root.names(folder) if partition_column else []
         partitions = {name: f"{folder}/{name}" for name in written if "=" in name}
-        return Version(table, column_list(rows), folder, partition_column, partitions)
+        staged = Version(table, column_list(rows), folder, partition_column, partitions)
+        self._written_here.update(staged.data_folders())
+        return staged
 
     def commit(self, staged: Version, comment: str, **notes: Any) -> DataFrame:
         """Make a staged version the table's current one, and return the table."""
@@ -130,7 +145,10 @@ class Warehouse:
         number = earlier.number + 1 if earlier else 1
         version = replace(staged, number=number, comment=comment, notes=notes)
         self.root.add_text(f"{version.table}/_versions/{number}", json.dumps(asdict(version)))
-        return self._open(version)
+        stored = self._open(version)
+        if earlier:
+            self._retire(version.table, earlier.data_folders() - version.data_folders())
+        return stored
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's superseded or abandoned folders, for a retention job to clear.
@@ -143,6 +161,15 @@ class Warehouse:
         unused = [name for name in self.root.names(table) if name not in in_use]
         return [f"{self.root.path}/{table}/{name}" for name in unused]
 
+    def _retire(self, table: str, folders: set[str]) -> None:
+        """Queue superseded folders for removal; a stream would else leave a copy per batch."""
+        waiting = self._superseded[table]
+        waiting.append(folders & self._written_here)
+        if len(waiting) > KEPT_VERSIONS:
+            for folder in waiting.popleft():
+                self._written_here.remove(folder)
+                self.root.remove(folder)
+
     def _location(self, folder: str) -> str:
         return quoted_text(f"{self.root.path}/{folder}")
 

@@ -16,7 +16,7 @@ from quartermill.plans.dataset import Dataset
 from quartermill.plans.gold import UNKNOWN_SERIES
 from quartermill.quality.quarantine import dropped_observations
 from quartermill.sources.tables import OBSERVATION_CELLS
-from quartermill.streaming.runner import StreamTarget
+from quartermill.streaming.runner import BATCH_ID, StreamTarget
 
 LINE = ("file_id", "line_no")
 
@@ -55,7 +55,7 @@ def drop_replays(lines: DataFrame, target: StreamTarget) -> list[StreamingQuery]
             # An anti join would be moved below `distinct`, where a much-copied line skews it.
             fresh = fresh.join(seen.select(*LINE, F.lit(True).alias("seen")), list(LINE), "left")
             fresh = fresh.where("seen IS NULL").drop("seen")
-        target.append_batch(fresh, FIRST_COPIES, batch_id)
+        FIRST_COPIES.add_part(warehouse, fresh, BATCH_ID, batch_id)
 
     return [target.each_batch(lines, FIRST_COPIES.name, apply)]
 
@@ -74,8 +74,9 @@ def label_observations(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         enriched = populations.attach_to(labels.attach_to(batch, "left"), "left")
-        enriched = enriched.select(*columns, "series_label", "population")
-        target.append_batch(enriched.fillna({"series_label": UNKNOWN_SERIES}), LABELLED, batch_id)
+        label = F.coalesce("series_label", F.lit(UNKNOWN_SERIES)).alias("series_label")
+        rows = enriched.select(*columns, label, "population")
+        LABELLED.add_part(target.warehouse, rows, BATCH_ID, batch_id)
 
     values = quarterly(silver.clean_observations(lines)).select(*columns)
     return [target.each_batch(values, LABELLED.name, apply)]

@@ -1,9 +1,11 @@
 """Stored tables under repeated, interrupted and downward revisions."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
+from quartermill.operators.upsert import KeyedTable
 from quartermill.revisions.incremental import (
     BEST_YEARS,
     MERGED,
@@ -55,3 +57,14 @@ def test_an_interrupted_update_can_be_repeated(spark, warehouse, monkeypatch):
 
     update_best_years(warehouse, lowered)
     assert_rows(BEST_YEARS.read(warehouse), [("A", 2001, 5.0, 2), ("B", 2000, 1.0, 1)])
+
+
+def test_an_update_finishes_one_that_was_interrupted(spark, warehouse, monkeypatch):
+    update_best_years(warehouse, release(spark, 1, ("A", 2000, 9.0), ("B", 2000, 1.0)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", Mock(side_effect=ConnectionError))
+        update_best_years(warehouse, release(spark, 2, ("A", 2000, None)))
+
+    update_best_years(warehouse, release(spark, 3, ("C", 2000, 4.0)))
+    expected = [("A", 2000, None, 2), ("B", 2000, 1.0, 1), ("C", 2000, 4.0, 2)]
+    assert_rows(BEST_YEARS.read(warehouse), expected)

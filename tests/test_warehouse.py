@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quartermill.operators.upsert import KeyedTable
+from quartermill.operators.upsert import KeyedTable, newest_by
 from quartermill.sources.landing import plain_path
-from quartermill.sources.warehouse import Warehouse
+from quartermill.sources.warehouse import KEPT_VERSIONS, Warehouse
 from tests.comparing import assert_rows
 
 
@@ -56,6 +56,21 @@ def test_tables_outlive_the_catalog(spark, tmp_path):
     assert_rows(reopened.read("parts"), [(0, 1), (0, 2), (1, 2)])
 
 
+def test_only_own_long_superseded_folders_are_cleared(spark, warehouse):
+    def add(target, part):
+        rows = spark.range(1).withColumn("part", F.lit(part))
+        target.replace_partitions("t", rows, "part", "numbers in parts")
+        return Path(plain_path(target.root.path), target.current("t").partitions[f"part={part}"])
+
+    of_an_earlier_run = add(Warehouse(spark, warehouse.root.path, warehouse.schema), 1)
+    still_in_use = add(warehouse, 2)
+    rewritten = [add(warehouse, 1) for _ in range(KEPT_VERSIONS + 2)]
+
+    assert [folder.exists() for folder in rewritten] == [False] + [True] * (KEPT_VERSIONS + 1)
+    assert of_an_earlier_run.exists() and still_in_use.exists()
+    assert_rows(warehouse.read("t"), [(0, 1), (0, 2)])
+
+
 def test_someone_elses_table_is_left_alone(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="not published by this library"):
@@ -64,7 +79,7 @@ def test_someone_elses_table_is_left_alone(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
-    table = KeyedTable("t", "newest rows", ["key"], ["at"], buckets=16)
+    table = KeyedTable("t", "newest rows", ["key"], newest_by("at"), buckets=16)
     schema = "key int, at int, text string"
     table.upsert(warehouse, spark.createDataFrame([(n, 5, "first") for n in range(200)], schema))
     before = warehouse.current("t").partitions
