@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 # The only words that count as numbers.
 NUMBER_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity")
+# Cells are trimmed of spaces only, unless a caller asks for tabs and no-break spaces too.
+SPACE, ANY_PADDING = " ", " \t\u00a0"
 
 
-def trimmed_cell(cell: Column) -> Column:
-    """Null for a zero-length cell, else the cell without spaces (U+0020 only) at its ends."""
-    return F.when(cell != "", F.trim(cell))
+def trimmed_cell(cell: Column, padding: str = SPACE) -> Column:
+    """Null for a zero-length cell, else the cell without `padding` characters at its ends."""
+    return F.when(cell != "", F.trim(cell) if padding == SPACE else F.btrim(cell, F.lit(padding)))
 
 
 def _has_numeric_ends(text: Column) -> Column:

@@ -1,14 +1,12 @@
 """The quarters at which a series changes its level or its trend for good.
 
-A series is taken as straight segments plus autoregressive noise, as in the intervention analysis
-of Tsay (1988). Modelling the noise is what keeps business cycles and random drift from passing
-as breaks. Breaks are added one at a time for as long as each makes the data much more likely.
+Breaks are added one at a time for as long as each makes the data much more likely. Then those
+that later ones have made needless are taken out again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +17,7 @@ from quartermill.functions.periods import year_and_quarter
 from quartermill.models.arrays import map_chunks
 from quartermill.models.paths import Paths, spikes
 from quartermill.models.seasons import fixed_pattern
+from quartermill.models.segments import BOTH, KINDS, LAGS, Segments, fit, gains
 from quartermill.operators import quarters
 
 # A change counts as lasting if it holds for two years. Up to two missing quarters are bridged.
@@ -30,16 +29,10 @@ MIN_EVIDENCE = 22.0
 EVIDENCE_FOR_BOTH = 12.0
 SPIKE_DEVIATIONS = 5.0
 
-# Which of the two `_step_and_ramp` columns each kind of break adds to the model.
-_TERMS = {"level": [0], "trend": [1], "both": [0, 1]}
-_LAGS = 2
-_LEAST_NOISE = 1e-3
-
-Break = tuple[int, str]
-
-_BREAKS = (
-    "series_id string, index bigint, break_kind string, level_shift double, "
-    "slope_before double, slope_after double, evidence double"
+_MEASURES = ("level_shift", "slope_before", "slope_after", "evidence")
+_COLUMNS = ("series_id", "index", "break_kind", *_MEASURES)
+_BREAKS = "series_id string, index bigint, break_kind string, " + ", ".join(
+    f"{name} double" for name in _MEASURES
 )
 
 
@@ -50,140 +43,79 @@ def structural_breaks(grid: DataFrame, min_evidence: float = MIN_EVIDENCE) -> Da
     or 'both'. `evidence` is twice the log likelihood ratio against the model without this break.
     Seasonal swings and isolated wrong values are taken out first.
     """
-    names = [column.split()[0] for column in _BREAKS.split(",")]
 
     def search(chunk: pa.RecordBatch) -> dict:
-        paths = Paths(chunk)
-        rows = []
+        paths, rows = Paths(chunk), []
         for panel in paths.panels(LONGEST_GAP):
             values = panel.values - fixed_pattern(panel.values)
             usable = ~np.isnan(values) & ~spikes(values, SPIKE_DEVIATIONS)
             series_ids = paths.per_point("series_id", panel.starts).to_pylist()
-            for column in np.flatnonzero(usable.sum(axis=0) >= 2 * MIN_SEGMENT):
-                steps = np.flatnonzero(usable[:, column])
-                path = np.interp(np.arange(steps[0], steps[-1] + 1), steps, values[steps, column])
-                first_index = paths.index[panel.starts[column]] + steps[0]
-                for step, *details in find_breaks(path, min_evidence):
-                    rows.append((series_ids[column], first_index + step, *details))
-        return {name: [row[place] for row in rows] for place, name in enumerate(names)}
+            first_indexes = paths.index[panel.starts] + usable.argmax(axis=0)
+            bridged = [_bridged(*column) for column in zip(values.T, usable.T)]
+            for column, step, *details in find_breaks(bridged, min_evidence):
+                rows.append((series_ids[column], first_indexes[column] + step, *details))
+        return {name: [row[place] for row in rows] for place, name in enumerate(_COLUMNS)}
 
     found = map_chunks(quarters.histories(grid), search, _BREAKS)
-    return found.select("series_id", *year_and_quarter(F.col("index")), *names[2:])
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """A line and its `breaks`, each a step and a kind, fitted to a path."""
-
-    breaks: list[Break]
-    design: np.ndarray
-    coefficients: np.ndarray
-    noise_filter: np.ndarray
-    noise_variance: float
-
-    def evidence_against(self, other: _Fit) -> float:
-        return (len(self.design) - _LAGS) * np.log(other.noise_variance / self.noise_variance)
-
-
-def find_breaks(path: np.ndarray, min_evidence: float = MIN_EVIDENCE) -> list[tuple]:
-    """(step, kind, level shift, slope before, slope after, evidence) for each break of a path."""
-    scale = path.std()
-    if not 1e-12 * np.abs(path).max() < scale < np.inf:
-        return []
-    path = (path - path.mean()) / scale
-    fit = _fit(path, [])
-    while better := _with_one_more_break(path, fit, min_evidence):
-        fit = better
-
-    # A break that was accepted early may have been made needless by later ones.
-    while fit.breaks:
-        without = [_fit(path, [b for b in fit.breaks if b != own]) for own in fit.breaks]
-        evidence = [fit.evidence_against(simpler) for simpler in without]
-        if min(evidence) >= min_evidence:
-            return _describe(fit, scale, evidence)
-        fit = without[np.argmin(evidence)]
-    return []
-
-
-def _with_one_more_break(path: np.ndarray, fit: _Fit, min_evidence: float) -> _Fit | None:
+    return found.select("series_id", *year_and_quarter(F.col("index")), *_COLUMNS[2:])
+
+
+def _bridged(values: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    """The usable values with straight lines across their gaps; none if they are too few."""
+    steps = np.flatnonzero(usable)
+    if len(steps) < 2 * MIN_SEGMENT:
+        return values[:0]
+    return np.interp(np.arange(steps[0], steps[-1] + 1), steps, values[steps])
+
+
+def find_breaks(paths: Sequence[np.ndarray], min_evidence: float = MIN_EVIDENCE) -> Iterator[tuple]:
+    """For each break: its path's number, step, kind, shift, both slopes and evidence."""
+    lengths = np.array([len(path) for path in paths])
+    scales, standardised = np.zeros(len(paths)), np.zeros((len(paths), lengths.max()))
+    for number, path in enumerate(paths):
+        if len(path) and 1e-12 * np.abs(path).max() < (scale := path.std()) < np.inf:
+            scales[number], standardised[number, : len(path)] = scale, (path - path.mean()) / scale
+
+    start = np.zeros((len(paths), 1), int)
+    growing = Segments(np.arange(len(paths)), standardised, lengths, start, start + BOTH)
+    growing = growing.take(scales > 0)
+    while len(growing):
+        extended, score = _with_one_more_break(growing)
+        grows = score >= min_evidence
+        yield from _confirmed(growing.take(~grows), scales, min_evidence)
+        growing = extended.take(grows)
+
+
+def _with_one_more_break(segments: Segments) -> tuple[Segments, np.ndarray]:
+    """Each path with its likeliest further break, and the evidence for that; -inf without room."""
+    time = np.arange(segments.paths.shape[1])
+    room = np.abs(time - segments.steps[..., None]).min(axis=1) >= MIN_SEGMENT
+    room &= time <= segments.lengths[:, None] - MIN_SEGMENT
+    current = fit(segments)
     # A break that is not yet modelled looks like persistent noise, so also search without any.
-    filters = (fit.noise_filter, np.eye(_LAGS + 1)[0])
-    candidates = {found for noise in filters for found in _likeliest_breaks(path, fit, noise)}
-    best, to_beat = None, min_evidence
-    for step, kind in sorted(candidates):
-        trial = _fit(path, sorted([*fit.breaks, (step, kind)]))
-        score = trial.evidence_against(fit) - (EVIDENCE_FOR_BOTH if kind == "both" else 0)
-        if score >= to_beat:
-            best, to_beat = trial, score
-    return best
-
-
-def _describe(fit: _Fit, scale: float, evidence: list[float]) -> list[tuple]:
-    sizes = iter(scale * fit.coefficients[1:])
-    slope, rows = 4 * next(sizes), []
-    for (step, kind), own_evidence in zip(fit.breaks, evidence):
-        shift, bend = (next(sizes) if term in _TERMS[kind] else 0.0 for term in (0, 1))
-        rows.append((step, kind, shift, slope, slope + 4 * bend, own_evidence))
-        slope += 4 * bend
-    return rows
-
-
-def _step_and_ramp(length: int, start: int) -> np.ndarray:
-    since = np.arange(length) - start
-    return np.column_stack([since >= 0, since.clip(min=0)]).astype(float)
-
-
-def _whitened(values: np.ndarray, noise_filter: np.ndarray) -> np.ndarray:
-    """What is left of each value after the part that the two before it predict."""
-    end = len(values)
-    return sum(weight * values[_LAGS - lag : end - lag] for lag, weight in enumerate(noise_filter))
-
-
-def _least_squares(design: np.ndarray, target: np.ndarray, ridge: float = 1e-9) -> np.ndarray:
-    return np.linalg.solve(design.T @ design + ridge * np.eye(design.shape[1]), design.T @ target)
-
-
-def _fit(path: np.ndarray, breaks: list[Break]) -> _Fit:
-    """Fit the segments and the noise in turn (Cochrane-Orcutt)."""
-    terms = [(0, "both"), *breaks]
-    design = np.hstack([_step_and_ramp(len(path), step)[:, _TERMS[kind]] for step, kind in terms])
-    coefficients = _least_squares(design, path)
-    for _ in range(2):
-        noise = path - design @ coefficients
-        earlier = np.column_stack([noise[_LAGS - lag : -lag] for lag in range(1, _LAGS + 1)])
-        memory = _least_squares(earlier, noise[_LAGS:], ridge=len(path) * _LEAST_NOISE**2)
-        noise_filter = np.append(1.0, -memory)
-        white_design, white_path = _whitened(design, noise_filter), _whitened(path, noise_filter)
-        coefficients = _least_squares(white_design, white_path)
-    left = white_path - white_design @ coefficients
-    variance = left @ left / (len(left) - len(coefficients)) + _LEAST_NOISE**2
-    return _Fit(breaks, design, coefficients, noise_filter, variance)
-
-
-def _likeliest_breaks(path: np.ndarray, fit: _Fit, noise_filter: np.ndarray) -> Iterator[Break]:
-    """For each kind of break, the step at which one more would explain the most.
-
-    The candidates are delayed copies of one step and one ramp, so their products with any vector
-    are sums over its tails, and all of them are scored in linear time.
-    """
-    ends = [0, *(step for step, _ in fit.breaks), len(path)]
-    distances = np.abs(np.subtract.outer(np.arange(len(path)), ends)).min(axis=1)
-    room = np.flatnonzero(distances >= MIN_SEGMENT)
-    if not len(room):
-        return
-    white_design, white_path = _whitened(fit.design, noise_filter), _whitened(path, noise_filter)
-    basis = np.linalg.qr(white_design)[0]
-    targets = np.column_stack([white_path - basis @ (basis.T @ white_path), basis])
-
-    margin = np.zeros((_LAGS, targets.shape[1]))
-    with_step = _whitened(np.vstack([margin, targets[::-1], margin]), noise_filter).cumsum(axis=0)
-    with_ramp = with_step.cumsum(axis=0) - with_step
-    products = np.stack([with_step, with_ramp], axis=1)[::-1][room]
-    explained, overlap = products[:, :, :1], products[:, :, 1:]
-
-    shapes = _whitened(_step_and_ramp(len(path) + _LAGS, _LAGS), noise_filter)
-    own = (shapes[:, :, None] * shapes[:, None, :]).cumsum(axis=0)[::-1][room]
-    novel = own - overlap @ overlap.transpose(0, 2, 1) + 1e-9 * np.eye(2)
-    for kind, terms in _TERMS.items():
-        sizes = np.linalg.solve(novel[:, terms][:, :, terms], explained[:, terms])
-        yield int(room[(explained[:, terms] * sizes).sum(axis=(1, 2)).argmax()]), kind
+    filters = (current.noise_filter, np.eye(LAGS + 1)[np.zeros(len(segments), int)])
+    steps = np.hstack([np.where(room[:, None], gains(segments, f), -1).argmax(2) for f in filters])
+    kinds = np.broadcast_to(np.arange(steps.shape[1]) % len(KINDS), steps.shape)
+
+    trials = [fit(segments.with_break(*trial)).log_likelihood for trial in zip(steps.T, kinds.T)]
+    evidence = 2 * (np.array(trials) - current.log_likelihood).T
+    scores = np.where(room.any(1)[:, None], evidence - EVIDENCE_FOR_BOTH * (kinds == BOTH), -np.inf)
+    best = np.arange(len(segments)), scores.argmax(axis=1)
+    return segments.with_break(steps[best], kinds[best]), scores[best]
+
+
+def _confirmed(segments: Segments, scales: np.ndarray, min_evidence: float) -> Iterator[tuple]:
+    """Drop each path's weakest break until all that remain are needed, and describe those."""
+    while len(segments) and (count := segments.steps.shape[1] - 1):
+        whole = fit(segments)
+        simpler = [fit(segments.without_break(place + 1)).log_likelihood for place in range(count)]
+        evidence = 2 * (whole.log_likelihood - np.array(simpler)).T
+        holds = evidence.min(axis=1) >= min_evidence
+        shifts, bends = (whole.sizes.T * scales[segments.path_no]).mT
+        slopes = 4 * bends.cumsum(axis=1)
+        for row in np.flatnonzero(holds):
+            for place in range(1, count + 1):
+                step, kind = segments.steps[row, place], KINDS[segments.kinds[row, place]]
+                sizes = shifts[row, place], slopes[row, place - 1], slopes[row, place]
+                yield segments.path_no[row], step, kind, *sizes, evidence[row, place - 1]
+        segments = segments.without_break(evidence.argmin(axis=1) + 1).take(~holds)

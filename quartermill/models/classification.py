@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import NEGLIGIBLE, finite_or_null
-from quartermill.models.regression import sole_code
 from quartermill.models.seasons import seasonal_deviation
 from quartermill.operators import quarters
+from quartermill.operators.registry import sole_code
 from quartermill.sources.tables import ADJUSTED, SEASONAL_CODES, UNADJUSTED
 from quartermill.workspace import cut_lineage
 

@@ -85,3 +85,8 @@ def year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def republished_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of series that are one history under changing ids, through chains of overlaps."""
     return republished.groups(grid(spark, data_dir))
+
+
+def spliced_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One continuous history for each group of republished series."""
+    return republished.splice(grid(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quartermill.models.arrays import sum_chunks
 from quartermill.models.paths import Paths
+from quartermill.operators.registry import sole_code
 from quartermill.sources.tables import DURATION_CODES, SEASONAL_CODES
 
 KINDS = (len(DURATION_CODES) + 1) * (len(SEASONAL_CODES) + 1)
@@ -49,12 +50,6 @@ class Cases:
         return np.where(np.isfinite(predictions), predictions, self.anchor)
 
 
-def sole_code(column: str, codes: tuple[str, ...]) -> Column:
-    """Aggregate over a series' registry rows: which of `codes` it has, if exactly one."""
-    code = F.when(F.col(column).isin(*codes), F.col(column))
-    return F.when(F.min(code) == F.max(code), F.min(code))
-
-
 def with_kind(histories: DataFrame, registry: DataFrame) -> DataFrame:
     """Add `kind`, which numbers the combinations of unit and adjustment, unknown ones included."""
 

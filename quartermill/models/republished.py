@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quartermill.operators import quarters
 from quartermill.operators.components import connected_components
 from quartermill.operators.joins import with_group_aggregate
+from quartermill.operators.newest import newest_per_key
 from quartermill.workspace import cut_lineage
 
 
@@ -44,3 +45,25 @@ def groups(grid: DataFrame) -> DataFrame:
     size = F.count("*").alias("group_size")
     sized = with_group_aggregate(members, ["group_id"], size, spread_by="series_id")
     return sized.select("series_id", "group_id", "group_size")
+
+
+def splice(grid: DataFrame) -> DataFrame:
+    """One continuous history per group: each quarter from the member that goes on the longest.
+
+    That member is the successor, and still gets revisions. `source_count` members have the
+    quarter, and `sources_agree` says whether their values are equal.
+    """
+    grid = cut_lineage(grid)
+    members = grid.join(groups(grid).select("series_id", "group_id"), "series_id")
+    ends_at = F.max("quarter_index").over(Window.partitionBy("series_id"))
+    chosen = newest_per_key(
+        quarters.points(members).withColumn("ends_at", ends_at),
+        ["group_id", "year", "quarter"],
+        ["ends_at", "series_id"],
+        F.count("*").alias("source_count"),
+        (F.min("value") == F.max("value")).alias("sources_agree"),
+    )
+    source = F.col("series_id").alias("source_series_id")
+    return chosen.select(
+        "group_id", "year", "quarter", "value", source, "source_count", "sources_agree"
+    )

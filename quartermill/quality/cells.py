@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Space, tab and no-break space. The usual trim removes only the first.
-ANY_PADDING = " \t\u00a0"
+from quartermill.functions.text import ANY_PADDING
 
 
 def profile(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

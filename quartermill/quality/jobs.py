@@ -14,7 +14,7 @@ from quartermill.operators import expectations
 from quartermill.operators.quarters import FIGURE
 from quartermill.plans import inputs, silver
 from quartermill.plans.dataset import Dataset
-from quartermill.quality import cells, keys, quarantine, series
+from quartermill.quality import cells, files, keys, quarantine, repairs, series
 from quartermill.sources.tables import OBSERVATION_CELLS, read_table
 from quartermill.sources.warehouse import Warehouse
 from quartermill.workspace import run_together
@@ -117,3 +117,13 @@ def leftover_padding(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and lengths of the raw values columns."""
     return cells.profile(read_table(spark, data_dir, "observations"), OBSERVATION_CELLS)
+
+
+def repaired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that repairs without guessing would rescue or move to their proper series."""
+    return repairs.recovered(read_table(spark, data_dir, "observations"))
+
+
+def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded file, its rows that were replayed, dropped, unreadable, valid or missing."""
+    return files.reconcile(read_table(spark, data_dir, "observations"))

@@ -9,7 +9,7 @@ from quartermill.functions.numbers import is_finite
 from quartermill.operators.best_year import quarterly
 from quartermill.operators.joins import Lookup
 from quartermill.operators.quarters import FIGURE
-from quartermill.reports.sectors import memberships
+from quartermill.operators.registry import memberships
 
 # 2**14 registers: a standard error of 0.8 percent in 16 kB.
 SKETCH_BITS = 14

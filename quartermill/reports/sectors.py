@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import rounded
 from quartermill.operators.best_year import best_year
 from quartermill.operators.quarters import complete_year_sums, year_totals
-
-
-def memberships(registry: DataFrame, *codes: str) -> DataFrame:
-    """Each series once for every distinct combination of these non-empty codes that it has."""
-    filled = " AND ".join(f"{code} != ''" for code in codes)
-    return registry.where(filled).select("series_id", *codes).distinct()
+from quartermill.operators.registry import memberships
 
 
 def peak_years(grid: DataFrame, registry: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.plans import inputs
-from quartermill.revisions import history, incremental, latest, vintages
+from quartermill.revisions import bias, history, incremental, latest, vintages
 from quartermill.sources.warehouse import Warehouse
 
 AS_OF_DAYS = (date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1))
@@ -77,6 +77,12 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revision_summary(inputs.observations(spark, data_dir))
 
 
+def first_release_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit, how far and which way figures move after their first release."""
+    observations = inputs.observations(spark, data_dir)
+    return bias.first_release_bias(observations, inputs.registry(spark, data_dir))
+
+
 def stale_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how late it landed and how many of its rows were superseded by then."""
     return history.staleness(inputs.observations(spark, data_dir))

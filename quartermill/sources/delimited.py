@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.text import quoted_name, trimmed_cell
+from quartermill.functions.text import SPACE, quoted_name, trimmed_cell
 
 # A quote inside a quoted cell is doubled; a backslash is an ordinary character.
 DIALECT = {
@@ -24,21 +24,20 @@ _CELL = r'("[^"]*"|[^\t]*)\t'
 _ENCLOSED = r'^"([^"]*)"\z'
 
 
-def tidy_cells(lines: DataFrame) -> DataFrame:
-    """Strip all white space around the column names, and spaces around every cell."""
-    return lines.select(
-        *(trimmed_cell(F.col(quoted_name(name))).alias(name.strip()) for name in lines.columns)
-    )
+def tidy_cells(lines: DataFrame, padding: str = SPACE) -> DataFrame:
+    """Strip all white space around the column names, and `padding` around every cell."""
+    cells = (trimmed_cell(F.col(quoted_name(name)), padding) for name in lines.columns)
+    return lines.select(*(cell.alias(name.strip()) for cell, name in zip(cells, lines.columns)))
 
 
-def read_delimited(spark: SparkSession, path: str) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, padding: str = SPACE) -> DataFrame:
     """Read a file, or a folder of files with one layout, as trimmed text named by the header.
 
     Blank lines are skipped, short lines are filled with nulls and surplus cells are dropped. No
     cell may hold a line break, which is what lets Spark split a large file among tasks.
     """
     lines = spark.read.options(header="true", recursiveFileLookup="true", **DIALECT).csv(path)
-    cells = tidy_cells(lines)
+    cells = tidy_cells(lines, padding)
     has_text = (F.col(quoted_name(name)) != "" for name in cells.columns)
     return cells.where(reduce(operator.or_, has_text))
 

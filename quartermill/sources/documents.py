@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.json_values import with_parsed_json
 from quartermill.functions.web import answered
+from quartermill.session import prefer_small_splits
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -15,9 +16,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     Variants need no pass for schema inference, and a field that changes its type in one file
     cannot spoil the others. A malformed file fails the read instead of vanishing from it.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    parsed = with_parsed_json(files.select("value", "_metadata.file_path"), "value", "document")
-    complaint = F.raise_error(F.concat(F.lit("Not well-formed JSON: "), "file_path"))
+    prefer_small_splits(spark)
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    texts = files.select("path", F.col("content").cast("string").alias("text"))
+    parsed = with_parsed_json(texts, "text", "document")
+    complaint = F.raise_error(F.concat(F.lit("Not well-formed JSON: "), "path"))
     return parsed.select(F.coalesce("document", complaint).alias("document"))
 
 

@@ -113,7 +113,16 @@ def test_breaks_are_found_where_they_were_put(spark):
 @pytest.mark.parametrize("memory", [0.0, 0.8, 1.0])
 def test_cycles_and_random_walks_are_seldom_taken_for_breaks(memory):
     rng = np.random.default_rng(2)
-    assert sum(bool(breaks.find_breaks(cycle(rng, 100, memory))) for _ in range(300)) <= 9
+    found = breaks.find_breaks([cycle(rng, 100, memory) for _ in range(300)])
+    assert len({path_no for path_no, *_ in found}) <= 9
+
+
+def test_a_path_has_the_same_breaks_alone_as_among_longer_ones():
+    rng = np.random.default_rng(3)
+    paths = [cycle(rng, size, 0.3) + 12.0 * (np.arange(size) >= size // 3) for size in (30, 55, 90)]
+    alone = [(no, *row[1:]) for no, path in enumerate(paths) for row in breaks.find_breaks([path])]
+    assert [row[1] for row in alone] == [10, 18, 30]
+    assert_rows(breaks.find_breaks(paths), alone)
 
 
 def test_breaks_lie_inside_their_series(spark, data_dir):

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quartermill.functions.text import ANY_PADDING
 from quartermill.plans import bronze
 from quartermill.sources.delimited import read_delimited, write_delimited
 from quartermill.workspace import cut_lineage, shared_folder
@@ -44,6 +45,13 @@ def test_a_single_ragged_file_is_loaded_with_lineage(spark, tmp_path):
     assert source == "pr.data.1.AllData" and loaded_at is not None
 
 
+def test_other_padding_is_trimmed_only_on_request(spark, tmp_path):
+    file = tmp_path / "file"
+    file.write_text('key\n" \tS\u00a0 "\n', encoding="utf-8")
+    assert_rows(read_delimited(spark, str(file)), [("\tS\u00a0",)])
+    assert_rows(read_delimited(spark, str(file), ANY_PADDING), [("S",)])
+
+
 def test_code_lists_are_read_by_position(spark, tmp_path):
     (tmp_path / "pr.class").write_text("class_name\tclass_code\thint\n01\t Staff \t2\n\t\t3\n")
     loaded = bronze.lookup(spark, str(tmp_path), "class").drop("_ingest_ts")
