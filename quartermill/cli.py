@@ -6,6 +6,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -96,13 +98,36 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _settings_of(job: Callable) -> dict[str, Any]:
+    """The parameters of a job that `--set` can change, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {own.name: own.default for own in parameters if own.default not in (own.empty, None)}
+
+
+def _parsed_like(default: Any, text: str) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_parsed_like(default[0], piece) for piece in text.split(",") if piece)
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one job over the raw tables of a data folder."""
-    job = JOBS[options.job]
-    targets = {"warehouse": _warehouse(spark, options), "landing": options.landing}
-    accepted = inspect.signature(job).parameters
+    """Run one job over the raw tables of a data folder; with a warehouse, publish its result."""
+    job, warehouse = JOBS[options.job], _warehouse(spark, options)
+    accepted, defaults = inspect.signature(job).parameters, _settings_of(job)
+    targets = {"warehouse": warehouse, "landing": options.landing}
     given = {name: target for name, target in targets.items() if name in accepted}
-    _deliver(job(spark, options.data_dir, **given), options)
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in defaults:
+            raise SystemExit(f"{options.job} has no setting {name!r}; it has {list(defaults)}")
+        given[name] = _parsed_like(defaults[name], text)
+    result = job(spark, options.data_dir, **given)
+    if warehouse and "warehouse" not in accepted:
+        result = warehouse.publish(options.job, result, _summary(job))
+    _deliver(result, options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the `jobs` command")
     run.add_argument("data_dir", help="folder of the raw Parquet tables")
     run.add_argument("--landing", help="folder for the jobs that land files")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job"
+    )
     stream = command(_stream, has_result=False)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which Parquet files of raw rows arrive")
@@ -149,7 +177,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+            settings = "".join(f" [{setting}]" for setting in _settings_of(job))
+            print(f"{name:32}{_summary(job)}{settings}")
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quartermill").setLevel(logging.INFO)

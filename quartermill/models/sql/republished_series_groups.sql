@@ -11,6 +11,7 @@ WITH RECURSIVE stretches AS (
 ), reached (series_id, other_id) AS (
   FROM links
   UNION
-  SELECT reached.series_id, links.other_id FROM reached JOIN links ON links.series_id = reached.other_id
+  SELECT reached.series_id, links.other_id
+  FROM reached JOIN links ON links.series_id = reached.other_id
 )
 SELECT series_id, min(other_id) AS group_id, count(*) AS group_size FROM reached GROUP BY series_id

@@ -4,7 +4,8 @@ FROM (
   SELECT series_id, quarter, count(*) AS deviation_count,
     avg(deviation) - avg(avg(deviation)) OVER (PARTITION BY series_id) AS factor
   FROM (
-    SELECT series_id, quarter, value - (sum(value) OVER five + sum(value) OVER three) / 8 AS deviation
+    SELECT series_id, quarter,
+      value - (sum(value) OVER five + sum(value) OVER three) / 8 AS deviation
     FROM points
     WHERE series_id IN (SELECT series_id FROM registry_lines WHERE seasonal = 'U')
     WINDOW five AS (PARTITION BY series_id ORDER BY t RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING),

@@ -46,8 +46,8 @@ def hodrick_prescott(grid: DataFrame, stiffness: float = QUARTERLY_STIFFNESS) ->
         for panel in paths.panels():
             # The filter passes constants through; taking one out first keeps small trends exact.
             level = panel.values[0]
-            weights = np.ones_like(panel.values)
-            curve = smooth(panel.values - level, weights, panel.inside, SECOND_DIFFERENCE, stiffness)
+            moves, weights = panel.values - level, np.ones_like(panel.values)
+            curve = smooth(moves, weights, panel.inside, SECOND_DIFFERENCE, stiffness)
             trend[panel.points] = (curve + level)[panel.cells]
         series_id = paths.per_point("series_id")
         return {"series_id": series_id, "index": paths.index, "value": paths.value, "trend": trend}

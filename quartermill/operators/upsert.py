@@ -44,6 +44,10 @@ class KeyedTable:
     reduce: Reducer
     buckets: int | None = None
 
+    def exists(self, warehouse: Warehouse) -> bool:
+        """Whether anything has been upserted yet."""
+        return warehouse.current(self.name) is not None
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """All stored rows."""
         return warehouse.read(self.name).drop(BUCKET)

@@ -52,8 +52,8 @@ def undescribed_codes(registry: DataFrame, lookups: Mapping[str, DataFrame]) ->
         .agg(F.count_distinct("series_id").alias("series_count"))
     )
     entries = [
-        lookups[name].selectExpr(f"'{name}' AS lookup", f"{name}_code AS code", f"{name}_name AS name")
-        for name in CODE_LISTS
+        codes.selectExpr(f"'{name}' AS lookup", f"{name}_code AS code", f"{name}_name AS name")
+        for name, codes in lookups.items()
     ]
     listed = (
         reduce(DataFrame.union, entries)

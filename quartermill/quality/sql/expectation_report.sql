@@ -15,5 +15,6 @@ FROM (
     count(year) AS valid_year, count(*) FILTER (population > 0) AS valid_population
   FROM typed_population
 ) UNPIVOT (
-  passed FOR expectation IN (valid_series_id, valid_year, valid_period, valid_value, valid_population)
+  passed FOR expectation
+  IN (valid_series_id, valid_year, valid_period, valid_value, valid_population)
 )

@@ -57,7 +57,7 @@ def merge_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     `change_kind` is 'kept' for the rows of the first load, 'updated' once such a row has been
     replaced, and 'inserted' for the figures that came later.
     """
-    kind = "inserted" if warehouse.current(MERGED.name) else "kept"
+    kind = "inserted" if MERGED.exists(warehouse) else "kept"
     MERGED.upsert(warehouse, deliveries(observations).withColumn("change_kind", F.lit(kind)))
 
 

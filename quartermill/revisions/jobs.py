@@ -18,9 +18,11 @@ from quartermill.sources.warehouse import Warehouse
 AS_OF_DAYS = (date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1))
 
 
-def _before_and_since(observations: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col("landed_at") < F.lit(day).cast("timestamp_ntz")
-    return observations.where(earlier), observations.where(~earlier)
+def _loads(observations: DataFrame, since: date, is_stored: bool) -> list[DataFrame]:
+    """The rows landed since a day, after the earlier ones if those are not stored yet."""
+    is_new = F.col("landed_at") >= F.lit(since).cast("timestamp_ntz")
+    backfill = [] if is_stored else [observations.where(~is_new)]
+    return [*backfill, observations.where(is_new)]
 
 
 def latest_observations(
@@ -42,11 +44,14 @@ def merge_revisions(
     warehouse: Warehouse | None = None,
     since: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Store the values that landed before a day, then merge in those that landed since."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    for rows in _before_and_since(inputs.observations(spark, data_dir), since):
+    """Merge the values that landed since a day into the stored table of current values.
+
+    If there is no such table yet, it is first filled from the values that landed earlier.
+    """
+    warehouse, table = warehouse or Warehouse.scratch(spark), incremental.MERGED
+    for rows in _loads(inputs.observations(spark, data_dir), since, table.exists(warehouse)):
         incremental.merge_observations(warehouse, rows)
-    return incremental.MERGED.read(warehouse).drop("line_no")
+    return table.read(warehouse).drop("line_no")
 
 
 def incremental_best_year(
@@ -55,11 +60,14 @@ def incremental_best_year(
     warehouse: Warehouse | None = None,
     since: date = date(2024, 11, 8),
 ) -> DataFrame:
-    """Store the best years as of a day, then refresh the series that got new rows since."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    for rows in _before_and_since(inputs.observations(spark, data_dir), since):
+    """Recompute the stored best years of the series that got new rows since a day.
+
+    If there is no such table yet, it is first filled from the rows that landed earlier.
+    `refreshed` marks the series that this update recomputed.
+    """
+    warehouse, table = warehouse or Warehouse.scratch(spark), incremental.BEST_YEARS
+    for rows in _loads(inputs.observations(spark, data_dir), since, table.exists(warehouse)):
         incremental.update_best_years(warehouse, rows)
-    table = incremental.BEST_YEARS
     refreshed = F.col("update_no") == warehouse.current(table.name).number
     return table.read(warehouse).withColumn("refreshed", refreshed).drop("update_no")
 

@@ -43,13 +43,16 @@ def observations() -> list[tuple]:
                 cells.append((f"{series_id}   ", str(year), f"Q0{quarter}", f"{value:8.1f}", None))
     for series_id, years in [("R3", (0, 3)), ("R1", (1, 5)), ("R2", (3, 7)), ("R4", (6, 9))]:
         for year in range(*years):
-            cells += [(series_id, str(2000 + year), f"Q0{q}", str(year * q), "") for q in (1, 2, 3, 4)]
+            cells += [
+                (series_id, str(2000 + year), f"Q0{q}", str(year * q), "") for q in (1, 2, 3, 4)
+            ]
     for series_id in ["FLAT1", "FLAT2"]:
         for year in range(2012, 2025):
             cells += [(series_id, str(year), f"Q0{q}", "0.1", "") for q in (1, 2, 3, 4)]
     cells += [("ANNUAL", "2019", "Q05", "1", None), ("H", "2021", "Q02", "98765.4", None)]
     cells += [("UNREADABLE", year, "Q01", "-", None) for year in ("2019", "2018")]
-    cells += [(None,) * 5, (" ", "", None, "  ", None), ("series_id", "year", "period", "value", "")]
+    cells += [(None,) * 5, (" ", "", None, "  ", None)]
+    cells += [("series_id", "year", "period", "value", "")]
     for _ in range(400):
         cells.append(
             (
@@ -79,7 +82,9 @@ def observations() -> list[tuple]:
 
 def series_registry() -> list[tuple]:
     def line(series_id, codes="10 1 01 1 U", span="2012 Q01 2024 Q04"):
-        cells = [None if cell == "~" else cell.replace("_", " ") for cell in f"{codes} {span}".split()]
+        cells = [
+            None if cell == "~" else cell.replace("_", " ") for cell in f"{codes} {span}".split()
+        ]
         return (series_id, *cells[:5], "-", None, *cells[5:])
 
     return [
@@ -122,7 +127,9 @@ def population_responses() -> list[tuple]:
             "Nation ID": "N1",
             "Nation": rng.choice(["United States"] * 4 + ["united states", " Ås ", "Ås", "", None]),
             "Year": rng.choice([*range(2012, 2021), 2003, 2027, "2016", 2017.9, "n/a", None, 1e12]),
-            "Population": rng.choice([rng.randrange(10**9)] * 9 + [0, 0.5, -4, 7.9, "12", 1e30, None]),
+            "Population": rng.choice(
+                [rng.randrange(10**9)] * 9 + [0, 0.5, -4, 7.9, "12", 1e30, None]
+            ),
             rng.choice(["Margin", "margin", "Final"]): rng.choice([{"a": 1}, [], True, None, "x"]),
         }
         partial = {name: value for name, value in fields.items() if rng.random() < 0.95}
@@ -130,20 +137,23 @@ def population_responses() -> list[tuple]:
 
     good = '{"data": [{"Nation": "Far", "Year": 2147483647, "Population": 5}]}'
     bodies = [None, "", " ", "<html>", good[:-2], f"{good} x", good + good, f"{good},1", "1],[2"]
-    bodies += ["null", "7", "[]", "{ }", '{"data": null}', '{"data": [ ]}', f" {good}\n", f"[{good}]"]
-    bodies += ["{'data': []}", '{"data": "\\"[]{},: \\\\"}']
-    answers = [(200, body) for body in bodies] + [(status, good) for status in (None, 304, 400, 503)]
+    bodies += ["null", "7", "[]", "{ }", '{"data": null}', '{"data": [ ]}', f" {good}\n"]
+    bodies += [f"[{good}]", "{'data': []}", '{"data": "\\"[]{},: \\\\"}']
+    answers = [(200, body) for body in bodies]
+    answers += [(status, good) for status in (None, 304, 400, 503)]
     for _ in range(25):
         document = {"data": [record() for _ in range(rng.randrange(12))]}
         answers.append((200, json.dumps(document, indent=rng.choice([None, 3]))))
+    url = "https://people.example/"
     return [
-        (number, "https://people.example/", _START + timedelta(days=200 * rng.randrange(4)), *answer)
+        (number, url, _START + timedelta(days=200 * rng.randrange(4)), *answer)
         for number, answer in enumerate(answers)
     ]
 
 
 _FOLDERS = ["https://a.example/x/pr/", "https://a.example/y/pr/", "https://b.example", ""]
-_NAMES = ["pr.data.1.AllData", "pr.data.0", "pr.series", "pr.class", "pr.résumé", "pr.%2E", "pr.a/.."]
+_NAMES = ["pr.data.1.AllData", "pr.data.0", "pr.series", "pr.class"]
+_NAMES += ["pr.résumé", "pr.%2E", "pr.a/.."]
 
 
 def index_pages() -> list[tuple]:

@@ -50,7 +50,8 @@ def test_quoted_text_survives_sql(spark):
 
 def test_only_a_single_whole_json_value_is_parsed(spark):
     good = ['{"a": 1}', " [1, 2]\n", "null", "7", '"x"', '{"a": 1, "a": 2}']
-    bad = [None, "", " ", "{", '{"a": 1} x', "{}{}", "1,2", "1],[2", "[1,]", "{'a': 1}", "NaN", "01"]
+    bad = [None, "", " ", "{", '{"a": 1} x', "{}{}", "1,2", "1],[2", "[1,]"]
+    bad += ["{'a': 1}", "NaN", "01"]
     parsed = with_parsed_json(texts(spark, good + bad), "text", "document")
     expected = [(text, text in good) for text in good + bad]
     assert_rows(parsed.select("text", F.col("document").isNotNull()), expected)
@@ -62,7 +63,9 @@ def test_json_types_and_members(spark):
     parsed = with_parsed_json(texts(spark, kinds), "text", "value")
     value = F.col("value")
     assert_rows(
-        parsed.select("text", json_type(value), member_text(value, "A b"), member_text(value, "a b")),
+        parsed.select(
+            "text", json_type(value), member_text(value, "A b"), member_text(value, "a b")
+        ),
         [(text, kind, "é" if kind == "object" else None, None) for text, kind in kinds.items()],
     )
 

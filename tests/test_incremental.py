@@ -1,11 +1,12 @@
 """Stored tables under repeated, interrupted and downward revisions."""
 
-from datetime import datetime
+from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
 
 from quartermill.operators.upsert import KeyedTable
+from quartermill.revisions import jobs
 from quartermill.revisions.incremental import (
     BEST_YEARS,
     MERGED,
@@ -68,3 +69,9 @@ def test_an_update_finishes_one_that_was_interrupted(spark, warehouse, monkeypat
     update_best_years(warehouse, release(spark, 3, ("C", 2000, 4.0)))
     expected = [("A", 2000, None, 2), ("B", 2000, 1.0, 1), ("C", 2000, 4.0, 2)]
     assert_rows(BEST_YEARS.read(warehouse), expected)
+
+
+def test_a_stored_table_takes_only_the_rows_landed_since(spark, warehouse, awkward_dir):
+    merge_observations(warehouse, release(spark, 1, ("stored", 2000, 1.0)))
+    merged = jobs.merge_revisions(spark, awkward_dir, warehouse, since=date(2100, 1, 1))
+    assert_rows(merged.select("series_id", "change_kind"), [("stored", "kept")])

@@ -31,9 +31,12 @@ def test_forecasts_beat_the_previous_value_without_seeing_the_future(spark, medi
     grid, registry = inputs.grid(spark, medium_dir), inputs.registry(spark, medium_dir)
     result = forecasting.backtest(grid, registry)
     rows = result.toPandas()
-    assert capped_error(rows.forecast, rows.actual) < 0.8 * capped_error(rows.previous_value, rows.actual)
+    truth = rows.actual
+    assert capped_error(rows.forecast, truth) < 0.8 * capped_error(rows.previous_value, truth)
 
-    other_future = grid.withColumns({f"q{n}": F.expr(f"q{n} + int(year >= 2023)") for n in range(1, 5)})
+    other_future = grid.withColumns(
+        {f"q{n}": F.expr(f"q{n} + int(year >= 2023)") for n in range(1, 5)}
+    )
     first, second = (
         rows.where("year = 2023 AND quarter = 1").drop("actual")
         for rows in (result, forecasting.backtest(other_future, registry))
@@ -45,7 +48,7 @@ def test_every_single_gap_is_estimated(spark, data_dir):
     expected = []
     for series_id, points in points_of(data_dir).items():
         hidden = {HIDDEN: points.pop(HIDDEN, None)}
-        for gap in (index + 1 for index in points if index + 1 not in points and index + 2 in points):
+        for gap in {index + 1 for index in points if index + 2 in points} - set(points):
             midpoint = (points[gap - 1] + points[gap + 1]) / 2
             expected.append((series_id, gap // 4, gap % 4 + 1, midpoint, hidden.get(gap)))
     result = jobs.impute_missing_values(spark, data_dir)

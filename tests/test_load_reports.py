@@ -40,7 +40,8 @@ def test_quantiles_are_close_in_rank(spark, data_dir):
     for row in result:
         values = sorted(groups[row.duration_code, row.year])
         for name, share in load.QUANTILES.items():
-            first, last = bisect.bisect_left(values, row[name]) + 1, bisect.bisect(values, row[name])
+            first = bisect.bisect_left(values, row[name]) + 1
+            last = bisect.bisect_right(values, row[name])
             slack = 0.005 * len(values) + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 

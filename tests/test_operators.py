@@ -40,7 +40,9 @@ def test_an_unknown_action_is_refused():
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
 def test_a_lookup_joins_alike_broadcast_or_salted(spark, how, limit):
-    facts = spark.range(9000).selectExpr("if(id % 3 = 0, 7, nullif(id % 2500, 1)) AS key", "id % 2 AS x")
+    facts = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 7, nullif(id % 2500, 1)) AS key", "id % 2 AS x"
+    )
     table = spark.range(2000).selectExpr("nullif(id % 1500, 3) AS key", "id AS y")
     lookup = joins.Lookup(table, "key", max_broadcast_bytes=limit)
     assert lookup.is_small == bool(limit)
@@ -64,7 +66,9 @@ def test_rows_are_repeated_across_chunks(spark):
 def test_running_aggregates_with_and_without_slices(spark, monkeypatch, max_rows):
     monkeypatch.setattr("quartermill.operators.ordered.MAX_GROUP_ROWS", max_rows)
     rng = random.Random(0)
-    values = [(rng.choice(["hot", None, str(at)]), at, rng.choice([None, at % 17])) for at in range(600)]
+    values = [
+        (rng.choice(["hot", None, str(at)]), at, rng.choice([None, at % 17])) for at in range(600)
+    ]
     groups = OrderedGroups(["key"], ["at"])
     rows = groups.prepare(spark.createDataFrame(values, "key string, at int, n int"))
     assert (len(rows.columns) > 3) == (max_rows == 10)
@@ -111,6 +115,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     chain = random.Random(0).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 700)), (1000, 1000)]
-    found = components.connected_components(session.createDataFrame(edges, "a int, b int"), "a", "b")
+    links = session.createDataFrame(edges, "a int, b int")
+    found = components.connected_components(links, "a", "b")
     expected = [(node, 0) for node in chain] + [(node, 500) for node in [*range(500, 700), 900]]
     assert_rows(found, expected)

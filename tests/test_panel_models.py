@@ -41,7 +41,8 @@ def share_of_true_neighbours(result, truth):
 
 
 def test_similar_series_are_mostly_the_true_nearest(spark, data_dir):
-    assert share_of_true_neighbours(jobs.similar_series(spark, data_dir), shapes_of(data_dir)) > 0.92
+    result = jobs.similar_series(spark, data_dir)
+    assert share_of_true_neighbours(result, shapes_of(data_dir)) > 0.92
 
 
 def test_neighbours_among_noise_and_copies_in_small_tiles(spark, monkeypatch):

@@ -87,8 +87,8 @@ def test_command_line(spark, small_dir, tmp_path, warehouse, capsys):
     assert cli.main(["parity", *target]) == 0
     assert recorded_expectations(warehouse).count() == 7
 
-    output = str(tmp_path / "answer")
-    assert cli.main(["sql", "SELECT * FROM gold_population_stats", "--output", output, *target]) == 0
+    query, output = "SELECT * FROM gold_population_stats", str(tmp_path / "answer")
+    assert cli.main(["sql", query, "--output", output, *target]) == 0
     assert_rows(spark.read.parquet(output), stated("gold_population_stats", small_dir))
 
     twin = warehouse.read("gold_series_best_year_alt")
@@ -101,3 +101,13 @@ def test_command_line(spark, small_dir, tmp_path, warehouse, capsys):
     assert cli.main(["run", "latest_observations", small_dir, *target]) == 0
     assert "latest_observations" in warehouse.tables()
     assert cli.main(["jobs"]) == 0
+
+
+def test_a_job_takes_settings_and_its_result_is_published(awkward_dir, warehouse):
+    target = ["--warehouse", warehouse.root.path, "--schema", warehouse.schema]
+    command = ["run", "best_year_as_of", awkward_dir, *target]
+    assert cli.main([*command, "--set", "days=2024-01-01"]) == 0
+    expected = [row for row in stated("best_year_as_of", awkward_dir) if row[0].year == 2024]
+    assert_rows(warehouse.read("best_year_as_of"), expected)
+    with pytest.raises(SystemExit, match="no setting 'day'"):
+        cli.main([*command, "--set", "day=2024-01-01"])

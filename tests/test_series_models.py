@@ -13,7 +13,8 @@ PATTERN = np.array([3.0, -1.0, -4.0, 2.0])
 
 
 def cycle(rng, length, memory=0.7):
-    return np.array(list(itertools.accumulate(rng.normal(size=length), lambda a, b: memory * a + b)))
+    shocks = rng.normal(size=length)
+    return np.array(list(itertools.accumulate(shocks, lambda last, shock: memory * last + shock)))
 
 
 def by_series(rows):
@@ -44,7 +45,8 @@ def test_adjustment_follows_a_drifting_pattern_through_gaps_and_outliers(spark):
     values = 0.2 * time + 3 * np.sin(time / 6) + season + rng.normal(0, 0.2, 100)
     values[[30, 61]] += [80, -15]
     values[[45, 46, 47, 80]] = np.nan
-    result = by_series(seasons.adjust(grid_of(spark, {"S": values}), registry_of(spark, {"S": "2U"})))["S"]
+    grid, registry = grid_of(spark, {"S": values}), registry_of(spark, {"S": "2U"})
+    result = by_series(seasons.adjust(grid, registry))["S"]
 
     known = ~np.isnan(values)
     errors = np.abs(result.seasonal - season[known])
@@ -97,7 +99,9 @@ def test_breaks_are_found_where_they_were_put(spark):
         "spike": 60.0 * (time == 50),
         "none": 0.3 * time,
     }
-    paths = {name: shape + PATTERN[time % 4] + cycle(rng, 100, 0.3) for name, shape in shapes.items()}
+    paths = {
+        name: shape + PATTERN[time % 4] + cycle(rng, 100, 0.3) for name, shape in shapes.items()
+    }
     paths["step"][[10, 55]] = np.nan
     paths |= {"flat": np.full(100, 0.1), "line": time / 3, "exact": 1.0 * (time >= 20)}
     found = by_series(breaks.structural_breaks(grid_of(spark, paths, first_year=0)))
@@ -105,7 +109,8 @@ def test_breaks_are_found_where_they_were_put(spark):
     steps = {name: list(4 * rows.year + rows.quarter - 1) for name, rows in found.items()}
     assert steps.pop("bend") == [pytest.approx(60, abs=3)]
     assert steps == {"step": [41], "two steps": [30, 70], "exact": [20]}
-    assert list(found["step"].break_kind) == ["level"] and list(found["bend"].break_kind) == ["trend"]
+    assert list(found["step"].break_kind) == ["level"]
+    assert list(found["bend"].break_kind) == ["trend"]
     assert list(found["two steps"].level_shift) == pytest.approx([15, -25], abs=2)
     assert list(found["bend"].slope_after) == pytest.approx([4], abs=0.3)
 
@@ -128,5 +133,6 @@ def test_a_path_has_the_same_breaks_alone_as_among_longer_ones():
 def test_breaks_lie_inside_their_series(spark, data_dir):
     points = points_of(data_dir)
     for row in jobs.structural_breaks(spark, data_dir).collect():
-        assert min(points[row.series_id]) < 4 * row.year + row.quarter - 1 < max(points[row.series_id])
+        indexes = points[row.series_id]
+        assert min(indexes) < 4 * row.year + row.quarter - 1 < max(indexes)
         assert row.evidence >= breaks.MIN_EVIDENCE

@@ -24,7 +24,9 @@ def contents(folder):
 
 
 def test_the_latest_delivery_of_each_url_lands_unchanged(spark, data_dir, tmp_path):
-    attempts = sorted(logged(data_dir, "downloads"), key=lambda r: (r["fetched_at"], r["download_id"]))
+    attempts = sorted(
+        logged(data_dir, "downloads"), key=lambda r: (r["fetched_at"], r["download_id"])
+    )
     latest = {row["url"]: row for row in attempts if row["status"] == 200}
     landing = tmp_path / "deep" / "landing"
 
@@ -76,13 +78,16 @@ def test_landed_documents_load_into_one_row_per_record(spark, data_dir):
 
 def test_the_manifest_agrees_with_the_folder(spark, data_dir, tmp_path):
     manifest = jobs.landing_manifest(spark, data_dir, str(tmp_path)).collect()
-    sizes = {source.name: list(map(len, contents(source).values())) for source in tmp_path.iterdir()}
+    sizes = {
+        source.name: list(map(len, contents(source).values())) for source in tmp_path.iterdir()
+    }
     expected = [(name, len(own), own.count(0), sum(own)) for name, own in sizes.items() if own]
     assert_rows(manifest, expected)
 
 
 def response(spark, number, *records):
-    row = (number, "https://people.example/", datetime(2024, 1, 1), 200, json.dumps({"data": records}))
+    body = json.dumps({"data": records})
+    row = (number, "https://people.example/", datetime(2024, 1, 1), 200, body)
     return spark.createDataFrame([row], SCHEMAS["population_responses"])
 
 
@@ -109,7 +114,9 @@ def test_fields_beyond_the_column_limit_are_kept(spark, warehouse):
 
 
 def test_the_backfill_keeps_every_value_of_every_record(spark, data_dir):
-    records = {(row[0], row[2]): json.loads(row[3]) for row in stated("population_records", data_dir)}
+    records = {
+        (row[0], row[2]): json.loads(row[3]) for row in stated("population_records", data_dir)
+    }
     widened = jobs.population_schema_evolution(spark, data_dir).collect()
     assert Counter((row.response_id, row.record_no) for row in widened) == Counter(list(records))
     for row in widened:
