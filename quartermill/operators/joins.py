@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.skew import lane_count
 from quartermill.workspace import cut_lineage
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -15,11 +16,6 @@ COPIES_PER_CHUNK = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
-def lane_count(rows: DataFrame) -> int:
-    """Into how many lanes a hot key is split: one for each core of the cluster."""
-    return max(2, rows.sparkSession.sparkContext.defaultParallelism)
-
-
 class Lookup:
     """A table with few rows per key, prepared for joining to large and skewed tables.
 
@@ -48,6 +44,11 @@ class Lookup:
         return salted.join(copied, [self.key, "lane"], how).drop("lane")
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `wanted`. They are not shuffled if those keys are few."""
+    return Lookup(wanted.select(key).distinct(), key).attach_to(rows)
+
+
 def with_group_aggregate(
     rows: DataFrame, keys: Sequence[str], aggregate: Column, spread_by: str, min_rows: int = 1
 ) -> DataFrame:

@@ -49,10 +49,13 @@ def _merge_close_values(
     gap = value - below
     close = is_finite(gap) & (gap <= tolerance * F.greatest(F.abs(value), F.abs(below)))
     starts_run = ~F.coalesce(close, F.lit(False))
-    marked = groups.before(groups.prepare(rows), "value_below", F.max, value)
-    marked = groups.before(marked, "run_start", F.max, F.when(starts_run, value))
+
+    def mark_runs(part: DataFrame) -> DataFrame:
+        part = groups.before(part, "value_below", F.max, value)
+        return groups.before(part, "run_start", F.max, F.when(starts_run, value))
+
     merged = F.when(starts_run, value).otherwise(F.col("run_start"))
-    return marked.withColumn(column, merged).select(*rows.columns)
+    return groups.walk(rows, mark_runs).withColumn(column, merged).select(*rows.columns)
 
 
 def differences(

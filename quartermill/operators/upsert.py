@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.joins import lane_count
+from quartermill.operators import skew
 from quartermill.operators.newest import newest_per_key
 from quartermill.sources.warehouse import Warehouse
-from quartermill.workspace import cut_lineage
 
 BUCKET = "bucket"
+# Each rewritten bucket costs one call to the catalog.
+MAX_DEFAULT_BUCKETS = 512
 
 # Reduces rows to one per combination of the named columns, keeping the columns as they are.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -35,7 +36,7 @@ class KeyedTable:
     upserts, so a failed one can simply be run again.
 
     Rows lie in buckets by hash of the first key column. The number of buckets is fixed by the
-    first write: `buckets` if given, else the cluster's number of cores.
+    first write: `buckets` if given, else the cluster's number of cores up to a limit.
     """
 
     name: str
@@ -53,32 +54,35 @@ class KeyedTable:
         return warehouse.read(self.name).drop(BUCKET)
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, **notes: Any) -> None:
-        """Insert the unknown keys of `rows` and merge the others with their stored row."""
-        changes = self.reduce(rows, self.keys)
-        if stored := warehouse.current(self.name):
-            buckets = stored.notes["buckets"]
-            merged = self._merged_with_stored(warehouse, cut_lineage(changes), buckets)
-        else:
-            buckets = self.buckets or lane_count(rows)
-            merged = self._placed(changes, buckets, buckets)
+        """Insert the unknown keys of `rows` and merge the others with their stored row.
+
+        `rows` is computed twice, first to count it. Then one shuffle serves both the merge and
+        the write, since each task gets whole keys of few buckets. If a key is hot, the rows are
+        reduced before that shuffle as well.
+        """
+        stored, cores = warehouse.current(self.name), skew.lane_count(rows)
+        buckets = stored.notes["buckets"] if stored else self.buckets
+        buckets = buckets or min(cores, MAX_DEFAULT_BUCKETS)
+        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int"))
+
+        touched, has_hot_key = self._measure(rows, buckets)
+        if has_hot_key:
+            rows = self.reduce(rows, [BUCKET, *self.keys])
+        if stored:
+            rows = rows.unionByName(warehouse.read(self.name).where(F.col(BUCKET).isin(touched)))
+
+        # Several lanes per core, because lanes are dealt to tasks by hash and so not evenly.
+        lanes = math.ceil(4 * cores / max(1, len(touched)))
+        placed = rows.withColumn("lane", skew.counter_of(self.keys, lanes))
+        merged = self.reduce(placed.repartition(BUCKET, "lane"), [BUCKET, *self.keys, "lane"])
         warehouse.replace_partitions(
             self.name, merged.drop("lane"), BUCKET, self.comment, buckets=buckets, **notes
         )
 
-    def _merged_with_stored(
-        self, warehouse: Warehouse, changes: DataFrame, buckets: int
-    ) -> DataFrame:
-        """The new contents of the buckets that `changes` fall into; no others are opened."""
-        touched = changes.agg(F.collect_set(self._bucket(buckets))).first()[0]
-        stored = warehouse.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        placed = self._placed(changes.unionByName(stored), buckets, len(touched))
-        return self.reduce(placed, [BUCKET, "lane", *self.keys])
-
-    def _placed(self, rows: DataFrame, buckets: int, touched: int) -> DataFrame:
-        """One shuffle for both the merge and the write: a task gets whole keys of few buckets."""
-        lanes = math.ceil(lane_count(rows) / max(1, touched))
-        places = {BUCKET: self._bucket(buckets), "lane": F.pmod(F.hash(*self.keys), lanes)}
-        return rows.withColumns(places).repartition(*places)
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int")
+    def _measure(self, rows: DataFrame, buckets: int) -> tuple[list[int], bool]:
+        """The buckets that `rows` fall into, and whether one of their keys is hot."""
+        counter = skew.counter_of(self.keys, skew.COUNTERS_PER_LANE)
+        loads = rows.groupBy(BUCKET, counter).count().toArrow()
+        counters = buckets * skew.COUNTERS_PER_LANE
+        hot = skew.stand_out(loads["count"].to_numpy(), counters, skew.lane_count(rows))
+        return loads[BUCKET].unique().to_pylist(), bool(hot.any())

@@ -8,7 +8,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from quartermill.operators.expectations import ROWS_CHECKED, Expectation, counters, enforce
 from quartermill.sources.warehouse import Warehouse
@@ -55,16 +54,6 @@ class Dataset:
         ]
         return warehouse.commit(staged, self.comment, expectations=outcomes, **notes)
 
-    def add_part(self, warehouse: Warehouse, rows: DataFrame, column: str, number: int) -> None:
-        """Append `rows` as the partition `column` = `number`, unless that has been done before.
-
-        Parts are added by ascending number, so one that is run again after a failure is skipped.
-        """
-        earlier = warehouse.current(self.name)
-        if earlier is None or earlier.notes[column] < number:
-            part = rows.withColumn(column, F.lit(number).cast("bigint"))
-            warehouse.replace_partitions(self.name, part, column, self.comment, **{column: number})
-
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored table."""
         return warehouse.read(self.name)

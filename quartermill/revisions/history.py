@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import is_finite, rounded
 from quartermill.operators.ordered import OrderedGroups
-from quartermill.operators.quarters import FIGURE, RELEASE_ORDER, newest_row
+from quartermill.operators.quarters import FIGURE, RELEASE_ORDER
 from quartermill.plans.dataset import Dataset
 
 HISTORY = Dataset(
@@ -20,20 +20,23 @@ def versions(observations: DataFrame) -> DataFrame:
 
     A release that repeats the value before it starts no version. The last has no `valid_to`.
     """
-    figures = OrderedGroups(FIGURE, ["released_at"])
-    releases = observations.groupBy(*FIGURE, "released_at").agg(
-        newest_row()["value"].alias("value")
-    )
-    releases = figures.previous(figures.prepare(releases, sized_by=observations), "prior", "value")
-    starts = releases.where("prior IS NULL OR value IS DISTINCT FROM prior.value")
-    starts = figures.before(starts, "earlier_versions", F.sum, F.lit(1))
-    starts = figures.after(starts, "valid_to", F.min, F.col("released_at"))
-    return starts.selectExpr(
+    figures = OrderedGroups(FIGURE, RELEASE_ORDER)
+
+    def version_starts(rows: DataFrame) -> DataFrame:
+        rows = figures.following(rows, "next")
+        releases = rows.where("next.released_at IS DISTINCT FROM released_at").drop("next")
+        releases = figures.previous(releases, "prior", "value")
+        starts = releases.where("prior IS NULL OR value IS DISTINCT FROM prior.value")
+        starts = figures.before(starts, "earlier_versions", F.sum, F.lit(1))
+        return figures.following(starts, "next")
+
+    deliveries = observations.select(*FIGURE, *RELEASE_ORDER, "value")
+    return figures.walk(deliveries, version_starts).selectExpr(
         *FIGURE,
         "int(coalesce(earlier_versions, 0) + 1) AS version_no",
         "value",
         "released_at AS valid_from",
-        "valid_to",
+        "next.released_at AS valid_to",
     )
 
 
@@ -66,10 +69,16 @@ def staleness(observations: DataFrame) -> DataFrame:
     """
     order = ("released_at", "landed_at", "file_id", "line_no")
     figures = OrderedGroups(FIGURE, order)
-    lines = figures.prepare(observations.select(*FIGURE, *order).distinct(), sized_by=observations)
+    line = F.struct(*order)
+
+    def lines_once(rows: DataFrame) -> DataFrame:
+        rows = figures.after(rows, "overtaken_at", F.min, F.col("landed_at"))
+        rows = figures.after(rows, "next_line", F.min, line)
+        return rows.where(~line.eqNullSafe(F.col("next_line")))
+
     delay_seconds = F.expr("max(landed_at - released_at)").cast("decimal(26, 6)")
     return (
-        figures.after(lines, "overtaken_at", F.min, F.col("landed_at"))
+        figures.walk(observations.select(*FIGURE, *order), lines_once)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import rounded
+from quartermill.operators.appends import GrowingTable
 from quartermill.operators.best_year import best_year, quarterly
+from quartermill.operators.joins import rows_with_keys
 from quartermill.operators.newest import newest_per_key
 from quartermill.operators.quarters import FIGURE, QUARTER_COLUMNS, RELEASE_ORDER, newest_row
 from quartermill.operators.upsert import KeyedTable, newest_by
-from quartermill.plans.dataset import Dataset
 from quartermill.revisions.latest import deliveries
 from quartermill.sources.warehouse import Warehouse
+from quartermill.workspace import cut_lineage
 
 LOAD_NO = "load_no"
 
@@ -40,8 +42,10 @@ MERGED = KeyedTable(
     FIGURE,
     _newest_with_change_kind,
 )
-QUARTER_LOADS = Dataset(
-    "quarter_loads", "Per load, series and year, the newest delivery of each quarter in that load."
+QUARTER_LOADS = GrowingTable(
+    "quarter_loads",
+    "Per load, series and year, the newest delivery of each quarter. Old loads are folded.",
+    LOAD_NO,
 )
 BEST_YEARS = KeyedTable(
     "current_best_year",
@@ -65,33 +69,37 @@ def update_best_years(warehouse: Warehouse, observations: DataFrame) -> None:
     """Apply cleaned rows to `BEST_YEARS`, recomputing only the series that they touch.
 
     A revision can lower the best year, so a touched series is summed again from all its years.
-    Those come from `QUARTER_LOADS`, which is only ever appended to. `BEST_YEARS` remembers the
+    Those come from `QUARTER_LOADS`, to which an update only appends. `BEST_YEARS` remembers the
     last load that it reflects, so an update also finishes any that was interrupted before it.
     """
-    load_no = _append_load(warehouse, observations)
+    load_no = (QUARTER_LOADS.last_part(warehouse) or 0) + 1
+    QUARTER_LOADS.add(warehouse, load_no, _newest_quarters(observations))
     loads = QUARTER_LOADS.read(warehouse)
     update_no = 1
     if earlier := warehouse.current(BEST_YEARS.name):
-        touched = loads.where(F.col(LOAD_NO) > earlier.notes[LOAD_NO]).select("series_id")
-        loads = loads.join(touched.distinct(), "series_id", "left_semi")
+        unapplied = loads.where(F.col(LOAD_NO) > earlier.notes[LOAD_NO])
+        loads = rows_with_keys(loads, unapplied, "series_id")
         update_no = earlier.number + 1
-    best = best_year(_current_sums(loads)).withColumn("update_no", F.lit(update_no))
-    BEST_YEARS.upsert(warehouse, best, load_no=load_no)
+    best = best_year(_yearly_sums(_folded(loads))).withColumn("update_no", F.lit(update_no))
+    BEST_YEARS.upsert(warehouse, cut_lineage(best), load_no=load_no)
+    QUARTER_LOADS.fold(warehouse, _folded)
 
 
-def _append_load(warehouse: Warehouse, observations: DataFrame) -> int:
-    """Add the quarterly rows to `QUARTER_LOADS` as its next load, and return that load's number."""
-    earlier = warehouse.current(QUARTER_LOADS.name)
-    load_no = earlier.number + 1 if earlier else 1
+def _newest_quarters(observations: DataFrame) -> DataFrame:
+    """Per series and year, the newest delivery of each quarter."""
     period = F.col("period")
     newest = [newest_row(period == code).alias(name) for name, code in QUARTER_COLUMNS.items()]
-    years = quarterly(observations).groupBy("series_id", "year").agg(*newest)
-    QUARTER_LOADS.add_part(warehouse, years, LOAD_NO, load_no)
-    return load_no
+    return quarterly(observations).groupBy("series_id", "year").agg(*newest)
 
 
-def _current_sums(loads: DataFrame) -> DataFrame:
-    """Per series and year, the sum of its quarters' newest values; null if all of them are."""
-    values = [F.max(name)["value"] for name in QUARTER_COLUMNS]
+def _folded(loads: DataFrame) -> DataFrame:
+    """The rows of `_newest_quarters` from several loads as if they had come in one."""
+    newest = [F.max(name).alias(name) for name in QUARTER_COLUMNS]
+    return loads.groupBy("series_id", "year").agg(*newest)
+
+
+def _yearly_sums(years: DataFrame) -> DataFrame:
+    """The sum of each year's four newest values; null if all of them are."""
+    values = [F.col(name)["value"] for name in QUARTER_COLUMNS]
     total = F.when(F.coalesce(*values).isNotNull(), sum(map(F.zeroifnull, values)))
-    return loads.groupBy("series_id", "year").agg(rounded(total).alias("summed_value"))
+    return years.select("series_id", "year", rounded(total).alias("summed_value"))

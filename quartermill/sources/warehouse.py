@@ -190,16 +190,21 @@ class Warehouse:
             known = replace(version, partitions={})
         if known.folder != version.folder:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._location(version.folder)}")
+        self._register_partitions(name, known.partitions, version.partitions)
+        self._registered[version.table] = version
+
+    def _register_partitions(self, name: str, old: dict[str, str], new: dict[str, str]) -> None:
         added = []
-        for partition, folder in version.partitions.items():
+        for partition, folder in new.items():
             place = f"LOCATION {self._location(folder)}"
-            if partition not in known.partitions:
+            if partition not in old:
                 added.append(f"PARTITION ({partition}) {place}")
-            elif known.partitions[partition] != folder:
+            elif old[partition] != folder:
                 self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET {place}")
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
-        self._registered[version.table] = version
+        if gone := [f"PARTITION ({partition})" for partition in old if partition not in new]:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
 
     def _declare(self, version: Version) -> None:
         """Create the catalog entry anew. Dropping an external table leaves its files alone."""

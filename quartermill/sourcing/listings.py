@@ -67,7 +67,9 @@ def changes(pages: DataFrame) -> DataFrame:
     listed = visits(pages).select(
         "url", *VISIT_ORDER, F.transform(data_links(), lambda link: file_name(link)).alias("now")
     )
-    compared = folders.previous(folders.prepare(listed, sized_by=pages), "last_visit", "now")
+    compared = folders.walk(
+        listed, lambda part: folders.previous(part, "last_visit", "now"), sized_by=pages
+    )
     return (
         compared.withColumn("earlier", F.coalesce("last_visit.now", F.array()))
         .selectExpr(

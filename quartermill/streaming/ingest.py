@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quartermill.operators.appends import GrowingTable
 from quartermill.operators.best_year import quarterly
 from quartermill.operators.joins import Lookup
 from quartermill.plans import silver
@@ -24,9 +25,11 @@ VALID_LINES = Dataset("streamed_observations", "Typed values, appended as their
 DROPPED_LINES = Dataset(
     "streamed_quarantine", "Arriving lines that validation dropped, untouched, with the reasons."
 )
-FIRST_COPIES = Dataset("distinct_lines", "Every delivered line of the values files, once.")
-LABELLED = Dataset(
-    "labelled_observations", "Quarterly values with their series label and national population."
+FIRST_COPIES = GrowingTable(
+    "distinct_lines", "Every delivered line of the values files, once.", BATCH_ID
+)
+LABELLED = GrowingTable(
+    "labelled_observations", "Quarterly values with their label and national population.", BATCH_ID
 )
 
 
@@ -49,13 +52,13 @@ def drop_replays(lines: DataFrame, target: StreamTarget) -> list[StreamingQuery]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*LINE, *batch.drop(*LINE).columns).distinct()
-        if warehouse.current(FIRST_COPIES.name):
+        if FIRST_COPIES.last_part(warehouse) is not None:
             lowest, highest = batch.agg(F.min("file_id"), F.max("file_id")).first()
             seen = FIRST_COPIES.read(warehouse).where(F.col("file_id").between(lowest, highest))
             # An anti join would be moved below `distinct`, where a much-copied line skews it.
             fresh = fresh.join(seen.select(*LINE, F.lit(True).alias("seen")), list(LINE), "left")
             fresh = fresh.where("seen IS NULL").drop("seen")
-        FIRST_COPIES.add_part(warehouse, fresh, BATCH_ID, batch_id)
+        FIRST_COPIES.add(warehouse, batch_id, fresh)
 
     return [target.each_batch(lines, FIRST_COPIES.name, apply)]
 
@@ -75,8 +78,7 @@ def label_observations(
     def apply(batch: DataFrame, batch_id: int) -> None:
         enriched = populations.attach_to(labels.attach_to(batch, "left"), "left")
         label = F.coalesce("series_label", F.lit(UNKNOWN_SERIES)).alias("series_label")
-        rows = enriched.select(*columns, label, "population")
-        LABELLED.add_part(target.warehouse, rows, BATCH_ID, batch_id)
+        LABELLED.add(target.warehouse, batch_id, enriched.select(*columns, label, "population"))
 
     values = quarterly(silver.clean_observations(lines)).select(*columns)
     return [target.each_batch(values, LABELLED.name, apply)]

@@ -64,22 +64,48 @@ def test_rows_are_repeated_across_chunks(spark):
 
 @pytest.mark.parametrize("max_rows", [10, 10**6])
 def test_running_aggregates_with_and_without_slices(spark, monkeypatch, max_rows):
-    monkeypatch.setattr("quartermill.operators.ordered.MAX_GROUP_ROWS", max_rows)
+    monkeypatch.setattr("quartermill.operators.skew.MAX_GROUP_ROWS", max_rows)
     rng = random.Random(0)
     values = [
         (rng.choice(["hot", None, str(at)]), at, rng.choice([None, at % 17])) for at in range(600)
     ]
     groups = OrderedGroups(["key"], ["at"])
-    rows = groups.prepare(spark.createDataFrame(values, "key string, at int, n int"))
-    assert (len(rows.columns) > 3) == (max_rows == 10)
-    rows = groups.after(groups.before(rows, "total", F.sum, F.col("n")), "least", F.min, F.col("n"))
+    parts = []
 
-    def expected(key, at):
-        earlier = [n for k, a, n in values if k == key and a < at and n is not None]
-        later = [n for k, a, n in values if k == key and a > at and n is not None]
-        return at, sum(earlier) if earlier else None, min(later, default=None)
+    def steps(part):
+        parts.append(part)
+        part = groups.before(part, "total", F.sum, F.col("n"))
+        part = groups.after(part, "least", F.min, F.col("n"))
+        return groups.following(groups.previous(part, "prior"), "next")
+
+    rows = groups.walk(spark.createDataFrame(values, "key string, at int, n int"), steps)
+    assert len(parts) == (2 if max_rows == 10 else 1)
 
-    assert_rows(rows.select("at", "total", "least"), [expected(key, at) for key, at, _ in values])
+    def expected(key, at):
+        earlier = {a: n for k, a, n in values if k == key and a < at}
+        later = {a: n for k, a, n in values if k == key and a > at}
+        addends = [n for n in earlier.values() if n is not None]
+        least = min((n for n in later.values() if n is not None), default=None)
+        neighbours = max(earlier, default=None), min(later, default=None)
+        return at, sum(addends) if addends else None, least, *neighbours
+
+    found = rows.selectExpr("at", "total", "least", "prior.at AS prior", "next.at AS next")
+    assert_rows(found, [expected(key, at) for key, at, _ in values])
+
+
+def test_copies_of_one_row_are_divided_among_slices(spark, monkeypatch):
+    monkeypatch.setattr("quartermill.operators.skew.MAX_GROUP_ROWS", 100)
+    rows = spark.range(0, 9000, 1, 10).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS at")
+    groups, parts = OrderedGroups(["key"], ["at"]), []
+
+    def steps(part):
+        parts.append(part)
+        return groups.before(part, "place", F.sum, F.lit(1))
+
+    copies = groups.walk(rows, steps).where("key = -1")
+    assert_rows(copies.select("place"), [(place or None,) for place in range(3000)])
+    sizes = [row[1] for row in parts[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert 3000 <= sum(sizes) < 3200 and max(sizes) <= 1000
 
 
 PRIMARY = [("a", 1.0, 5.0), ("a", 1.0, 5.0), ("a", 2.0, 5.0), (None, math.nan, None)]

@@ -19,7 +19,7 @@ def test_job_matches_its_statement(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["observation_history", "stale_on_arrival", "listing_changes"])
 def test_slicing_hot_groups_changes_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("quartermill.operators.ordered.MAX_GROUP_ROWS", 5)
+    monkeypatch.setattr("quartermill.operators.skew.MAX_GROUP_ROWS", 5)
     assert_matches_statement(JOBS[name](spark, awkward_dir), statement(name), awkward_dir)
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quartermill.operators.appends import GrowingTable
 from quartermill.operators.upsert import KeyedTable, newest_by
 from quartermill.sources.landing import plain_path
 from quartermill.sources.warehouse import KEPT_VERSIONS, Warehouse
@@ -93,3 +94,27 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
     assert_rows(table.read(warehouse), [*kept, (2, 6, None), (999, 0, "new")])
     assert 1 <= sum(before[bucket] != after[bucket] for bucket in before) <= 3
     assert all(Path(plain_path(warehouse.root.path), old).exists() for old in before.values())
+
+
+@pytest.mark.parametrize("max_rows", [10, 10**6])
+def test_an_upsert_keeps_the_newest_row_of_a_hot_key(spark, warehouse, monkeypatch, max_rows):
+    monkeypatch.setattr("quartermill.operators.skew.MAX_GROUP_ROWS", max_rows)
+    table = KeyedTable("t", "newest rows", ["key"], newest_by("at"))
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id AS at")
+    for arrived in ("at >= 300", "false", "at < 300"):
+        table.upsert(warehouse, rows.where(arrived))
+    assert_rows(table.read(warehouse), [(None, 597), *((n, n) for n in range(600) if n % 3)])
+
+
+def test_parts_are_taken_once_and_folded_when_many(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quartermill.operators.appends.PARTS_BEFORE_FOLDING", 3)
+    table = GrowingTable("t", "numbers in parts", "part")
+    for number in (1, 2, 2, 1):
+        table.add(warehouse, number, spark.range(number))
+        table.fold(warehouse, lambda rows: rows.distinct())
+    assert_rows(table.read(warehouse), [(0, 1), (0, 2), (1, 2)])
+
+    for number in (3, 3, 4):
+        table.add(warehouse, number, spark.range(1))
+        table.fold(warehouse, lambda rows: rows.distinct())
+    assert_rows(spark.table(warehouse.qualified("t")), [(0, 3), (1, 3), (0, 4)])
