@@ -38,6 +38,11 @@ def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.transform(F.array(wrapped), unwrap)))
 
 
+def may_hold_text(document: Column, text: str) -> Column:
+    """False if the unparsed JSON cannot hold this string, neither spelled out nor in escapes."""
+    return document.contains(text) | document.contains("\\")
+
+
 def members(value: Column) -> Column:
     """An object's members as a map of variants; null for any other JSON value."""
     return F.try_variant_get(value, "$", "map<string, variant>")

@@ -62,14 +62,14 @@ def impute_missing_values(
     return imputation.fill_single_gaps(grid(spark, data_dir), registry(spark, data_dir), hide)
 
 
-def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every series, the five others that moved most like it over 2013 to 2018."""
-    return neighbours.most_similar(shapes.shapes(grid(spark, data_dir)))
+def similar_series(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For every series, the others that moved most like it over 2013 to 2018."""
+    return neighbours.most_similar(shapes.shapes(grid(spark, data_dir)), count)
 
 
-def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight groups of series by the shape of their path over 2013 to 2018."""
-    return clustering.cluster(shapes.shapes(grid(spark, data_dir)))
+def cluster_series(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+    """Groups of series by the shape of their path over 2013 to 2018."""
+    return clustering.cluster(shapes.shapes(grid(spark, data_dir)), clusters)
 
 
 def common_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.models.arrays import CHUNK_ROWS, map_chunks, matrix, sum_chunks
+from quartermill.models.arrays import map_chunks, matrix, sum_chunks
 from quartermill.models.shapes import shape_key
 from quartermill.workspace import cut_lineage
 
@@ -25,6 +25,8 @@ CENTRE_PASSES = 2
 AUDITED_SERIES = 400
 # A tile holds up to about this many members of a cell and this many series that search it.
 TILE_ROWS = 16_384
+# So many series are scored at once, which keeps their scores in the processor's cache.
+BLOCK_ROWS = 128
 
 _PAIRS = "series_id string, neighbour_id string, correlation double"
 
@@ -75,15 +77,14 @@ def _centres(distinct: DataFrame, candidate_count: int) -> np.ndarray:
     return centres
 
 
-def _top(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the columns and values of its greatest scores, best first. Uses `scores` up."""
+def _top(scores: np.ndarray, count: int) -> np.ndarray:
+    """Per row, the columns of its greatest scores, best first. Uses `scores` up."""
     rows, count = np.arange(len(scores)), min(count, scores.shape[1])
-    columns, values = np.empty((len(rows), count), np.int32), np.empty((len(rows), count))
+    columns = np.empty((len(rows), count), np.int32)
     for place in range(count):
         columns[:, place] = best = scores.argmax(axis=1)
-        values[:, place] = scores[rows, best]
         scores[rows, best] = -np.inf
-    return columns, values
+    return columns
 
 
 def _with_cells(
@@ -97,7 +98,7 @@ def _with_cells(
 
     def assign(chunk: pa.RecordBatch) -> dict:
         spare = 0 if sizes is None else min_members + np.sum(sizes == 0)
-        nearest, _ = _top(matrix(chunk["shape"]) @ centres.T, max(depth, spare))
+        nearest = _top(matrix(chunk["shape"]) @ centres.T, max(depth, spare))
         wanted = np.broadcast_to(np.arange(nearest.shape[1]) < depth, nearest.shape)
         if sizes is not None:
             wanted = wanted | (sizes[nearest].cumsum(axis=1) - sizes[nearest] < min_members)
@@ -110,15 +111,18 @@ def _with_cells(
 def _closest(seekers: pa.Table, members: pa.Table, count: int) -> tuple[dict, np.ndarray]:
     """Each seeker paired with its best members, one more than `count` as it may be one of them.
 
+    Members are ranked in single precision; the correlations of the chosen ones are exact.
     Returns the pairs' columns and the members' row numbers.
     """
-    own, others = matrix(seekers["shape"]), matrix(members["shape"]).T
-    blocks = (own[start : start + CHUNK_ROWS] for start in range(0, len(own), CHUNK_ROWS))
-    found, scores = map(np.vstack, zip(*(_top(block @ others, count + 1) for block in blocks)))
+    own, others = matrix(seekers["shape"]), matrix(members["shape"])
+    rough = others.T.astype(np.float32)
+    blocks = np.split(own.astype(np.float32), range(BLOCK_ROWS, len(own), BLOCK_ROWS))
+    found = np.vstack([_top(block @ rough, count + 1) for block in blocks])
+    correlations = np.einsum("sq,snq->sn", own, others[found]) / own.shape[1]
     pairs = {
         "series_id": seekers["series_id"].take(np.arange(len(own)).repeat(found.shape[1])),
         "neighbour_id": members["series_id"].take(found.ravel()),
-        "correlation": (scores.ravel() / len(others)).clip(-1, 1),
+        "correlation": correlations.ravel().clip(-1, 1),
     }
     return pairs, found.ravel()
 

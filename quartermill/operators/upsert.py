@@ -18,6 +18,7 @@ from quartermill.sources.warehouse import Warehouse
 BUCKET = "bucket"
 # Each rewritten bucket costs one call to the catalog.
 MAX_DEFAULT_BUCKETS = 512
+ROWS_PER_TASK = 5_000_000
 
 # Reduces rows to one per combination of the named columns, keeping the columns as they are.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -57,32 +58,35 @@ class KeyedTable:
         """Insert the unknown keys of `rows` and merge the others with their stored row.
 
         `rows` is computed twice, first to count it. Then one shuffle serves both the merge and
-        the write, since each task gets whole keys of few buckets. If a key is hot, the rows are
+        the write, since each task gets whole keys of one bucket. If a key is hot, the rows are
         reduced before that shuffle as well.
         """
-        stored, cores = warehouse.current(self.name), skew.lane_count(rows)
-        buckets = stored.notes["buckets"] if stored else self.buckets
+        version, cores = warehouse.current(self.name), skew.lane_count(rows)
+        buckets = version.notes["buckets"] if version else self.buckets
         buckets = buckets or min(cores, MAX_DEFAULT_BUCKETS)
         rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int"))
 
-        touched, has_hot_key = self._measure(rows, buckets)
-        if has_hot_key:
-            rows = self.reduce(rows, [BUCKET, *self.keys])
-        if stored:
-            rows = rows.unionByName(warehouse.read(self.name).where(F.col(BUCKET).isin(touched)))
-
-        # Several lanes per core, because lanes are dealt to tasks by hash and so not evenly.
-        lanes = math.ceil(4 * cores / max(1, len(touched)))
-        placed = rows.withColumn("lane", skew.counter_of(self.keys, lanes))
-        merged = self.reduce(placed.repartition(BUCKET, "lane"), [BUCKET, *self.keys, "lane"])
+        counter = skew.counter_of(self.keys, skew.COUNTERS_PER_LANE)
+        loads = rows.groupBy(BUCKET, counter).count().toArrow()
+        touched, counts = loads[BUCKET].unique().to_pylist(), loads["count"].to_numpy()
+        row_count = counts.sum()
+        if skew.stand_out(counts, buckets * skew.COUNTERS_PER_LANE, cores).any():
+            rows = self.reduce(rows, [*self.keys, BUCKET])
+        if version:
+            stored = warehouse.read(self.name).where(F.col(BUCKET).isin(touched))
+            rows, row_count = rows.unionByName(stored), row_count + stored.count()
+
+        merged = self._merged(rows, touched, max(cores, math.ceil(row_count / ROWS_PER_TASK)))
         warehouse.replace_partitions(
-            self.name, merged.drop("lane"), BUCKET, self.comment, buckets=buckets, **notes
+            self.name, merged, BUCKET, self.comment, buckets=buckets, **notes
         )
 
-    def _measure(self, rows: DataFrame, buckets: int) -> tuple[list[int], bool]:
-        """The buckets that `rows` fall into, and whether one of their keys is hot."""
-        counter = skew.counter_of(self.keys, skew.COUNTERS_PER_LANE)
-        loads = rows.groupBy(BUCKET, counter).count().toArrow()
-        counters = buckets * skew.COUNTERS_PER_LANE
-        hot = skew.stand_out(loads["count"].to_numpy(), counters, skew.lane_count(rows))
-        return loads[BUCKET].unique().to_pylist(), bool(hot.any())
+    def _merged(self, rows: DataFrame, touched: list[int], tasks: int) -> DataFrame:
+        """Reduce `rows` in about so many tasks, an equal number for each touched bucket."""
+        if not touched:
+            return rows
+        lanes = math.ceil(tasks / len(touched))
+        place = F.array_position(F.lit(touched), F.col(BUCKET)) - 1
+        task = (place * lanes + skew.counter_of(self.keys, lanes)).cast("int")
+        dealt = rows.withColumn("task", task).repartitionById(len(touched) * lanes, "task")
+        return self.reduce(dealt, [*self.keys, BUCKET, "task"]).drop("task")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from quartermill.functions.text import parse_double
 from quartermill.plans.dataset import Dataset
 from quartermill.sources.delimited import read_delimited
 from quartermill.sources.documents import explode_records, read_documents
-from quartermill.sources.tables import CODE_LISTS
+from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS, REGISTRY_CELLS
 
 # The publisher's file names. In a landing folder each is a file or a folder of such files.
 OBSERVATIONS_FILE = "pr.data.1.AllData"
 SERIES_FILE = "pr.series"
 LOOKUP_FILES = {lookup: f"pr.{lookup}" for lookup in CODE_LISTS}
 POPULATION_FILE = "population.json"
+SOURCE_FILES = (OBSERVATIONS_FILE, SERIES_FILE, *LOOKUP_FILES.values(), POPULATION_FILE)
 
 # The fields of a population record that get a column of their own.
 POPULATION_FIELDS = ("Nation ID", "Nation", "Year", "Population")
@@ -38,14 +41,23 @@ def with_lineage(rows: DataFrame, source_file: str) -> DataFrame:
     )
 
 
+def _named_lines(spark: SparkSession, landing: str, file: str, cells: Sequence[str]) -> DataFrame:
+    """The lines of a source whose header must name `cells`, in any case; other columns stay."""
+    lines = read_delimited(spark, f"{landing}/{file}", if_empty=cells)
+    names = [name.lower() if name.lower() in cells else name for name in lines.columns]
+    if missing := [cell for cell in cells if cell not in names]:
+        raise ValueError(f"The header of {file} lacks {missing}; it has {lines.columns}")
+    return with_lineage(lines.toDF(*names), file)
+
+
 def observations(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of the values files."""
-    return with_lineage(read_delimited(spark, f"{landing}/{OBSERVATIONS_FILE}"), OBSERVATIONS_FILE)
+    return _named_lines(spark, landing, OBSERVATIONS_FILE, OBSERVATION_CELLS)
 
 
 def series(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of the series registry."""
-    return with_lineage(read_delimited(spark, f"{landing}/{SERIES_FILE}"), SERIES_FILE)
+    return _named_lines(spark, landing, SERIES_FILE, REGISTRY_CELLS)
 
 
 def code_and_name(code_list: DataFrame, lookup: str) -> DataFrame:
@@ -59,7 +71,7 @@ def code_and_name(code_list: DataFrame, lookup: str) -> DataFrame:
 
 def lookup(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The lines of one code list."""
-    lines = read_delimited(spark, f"{landing}/{LOOKUP_FILES[name]}")
+    lines = read_delimited(spark, f"{landing}/{LOOKUP_FILES[name]}", if_empty=("code", "name"))
     return with_lineage(code_and_name(lines, name), LOOKUP_FILES[name])
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quartermill.functions.json_values import may_hold_text
 from quartermill.operators.quarters import year_grid
 from quartermill.plans import bronze, silver
 from quartermill.plans.dataset import Dataset
@@ -29,6 +31,13 @@ def population(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_population(read_table(spark, data_dir, "population_responses"))
 
 
+def population_of(spark: SparkSession, data_dir: str, nation: str) -> DataFrame:
+    """The valid population records of one nation. Responses that cannot name it are not parsed."""
+    responses = read_table(spark, data_dir, "population_responses")
+    records = silver.clean_population(responses.where(may_hold_text(F.col("body"), nation)))
+    return records.where(F.col("nation") == nation)
+
+
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed lines of the series registry that name a series."""
     lines = tidy_cells(read_table(spark, data_dir, "series_registry"))

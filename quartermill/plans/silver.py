@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import parse_double, parse_int
+from quartermill.operators.columns import computed_once
 from quartermill.operators.expectations import Expectation, enforce
 from quartermill.plans import bronze
 from quartermill.plans.dataset import Dataset
@@ -61,7 +62,8 @@ def type_observations(lines: DataFrame) -> DataFrame:
 
 def clean_observations(lines: DataFrame) -> DataFrame:
     """The typed lines that have a series, a year and a period."""
-    return enforce(type_observations(lines), OBSERVATIONS.expectations)
+    typed = computed_once(type_observations(lines), "series_id", "year", "period")
+    return enforce(typed, OBSERVATIONS.expectations)
 
 
 def observation_candidates(lines: DataFrame) -> DataFrame:
@@ -104,9 +106,8 @@ def population_candidates(records: DataFrame) -> DataFrame:
 def type_responses(responses: DataFrame) -> DataFrame:
     """The typed records of accepted responses, each traceable to its place in its response."""
     typed = type_population(bronze.population_columns(response_records(responses)))
-    # Filters stay above a generator; below it, each would repeat the extraction of its fields.
-    fields = F.inline(F.array(F.struct("nation", "year", "population")))
-    return typed.select("response_id", "fetched_at", "record_no", fields)
+    fields = ("nation", "year", "population")
+    return computed_once(typed.select("response_id", "fetched_at", "record_no", *fields), *fields)
 
 
 def clean_population(responses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from quartermill.operators import expectations
 from quartermill.operators.quarters import FIGURE
 from quartermill.plans import inputs, silver
 from quartermill.plans.dataset import Dataset
-from quartermill.quality import cells, files, keys, quarantine, repairs, series
+from quartermill.quality import cells, conflicts, files, keys, quarantine, repairs, series
 from quartermill.sources.tables import OBSERVATION_CELLS, read_table
 from quartermill.sources.warehouse import Warehouse
 from quartermill.workspace import run_together
@@ -83,6 +83,16 @@ def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(inputs.observations(spark, data_dir), inputs.registry(spark, data_dir))
 
 
+def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in which several registry lines of one series disagree."""
+    return conflicts.registry_conflicts(inputs.registry(spark, data_dir))
+
+
+def nation_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of each nation's name, whose records the reports miss."""
+    return conflicts.nation_spellings(read_table(spark, data_dir, "population_responses"))
+
+
 def undescribed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry codes that have no description and so leave a piece out of the labels."""
     return keys.undescribed_codes(inputs.registry(spark, data_dir), inputs.lookups(spark, data_dir))
@@ -98,14 +108,16 @@ def missing_quarter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_runs(inputs.grid(spark, data_dir))
 
 
-def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_average_check(
+    spark: SparkSession, data_dir: str, tolerance: float = series.ANNUAL_AVERAGE_TOLERANCE
+) -> DataFrame:
     """Published annual averages that disagree with the mean of their four quarters."""
-    return series.wrong_annual_averages(inputs.observations(spark, data_dir))
+    return series.wrong_annual_averages(inputs.observations(spark, data_dir), tolerance)
 
 
-def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_outliers(spark: SparkSession, data_dir: str, spreads: float = 10.0) -> DataFrame:
     """Quarterly values far outside their series' usual range, such as slipped decimal points."""
-    return series.outliers(inputs.grid(spark, data_dir))
+    return series.outliers(inputs.grid(spark, data_dir), spreads)
 
 
 def leftover_padding(spark: SparkSession, data_dir: str) -> DataFrame:

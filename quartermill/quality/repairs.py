@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import ANY_PADDING
+from quartermill.operators.columns import computed_once
 from quartermill.plans import silver
 from quartermill.sources.tables import OBSERVATION_CELLS
 
@@ -18,7 +19,7 @@ DECIMAL_COMMA = r"^([+-]?[0-9]+),([0-9]{1,2}|[0-9]{4,})\z"
 
 def _repaired_cells() -> dict[str, Column]:
     series_id, year, period, value = (
-        F.btrim(name, F.lit(ANY_PADDING)) for name in ("series_id", "year", "period", "value")
+        F.btrim(F.trim(name), F.lit(ANY_PADDING)) for name in OBSERVATION_CELLS[:4]
     )
     unstarred = F.regexp_replace(value, STARRED_VALUE, "$1")
     return {
@@ -42,5 +43,6 @@ def repair(lines: DataFrame) -> DataFrame:
 
 def recovered(lines: DataFrame) -> DataFrame:
     """The lines that `repair` changes and that then pass validation, typed."""
-    valid = silver.clean_observations(repair(lines)).where("repaired != ''")
+    changed = computed_once(repair(lines), *_repaired_cells(), "repaired").where("repaired != ''")
+    valid = silver.clean_observations(changed)
     return valid.select("file_id", "line_no", *OBSERVATION_CELLS, "repaired")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.operators.best_year import best_year, rank_years, tied_best_years, yearly_sums
 from quartermill.plans import inputs
-from quartermill.plans.gold import NATION, PERIOD, SERIES_ID
+from quartermill.plans.gold import FIRST_YEAR, LAST_YEAR, NATION, PERIOD, SERIES_ID
 from quartermill.reports import load, movements, population, sectors, years
 from quartermill.sources.warehouse import Warehouse
 
@@ -36,9 +36,10 @@ def best_year_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.peak_years(inputs.grid(spark, data_dir), inputs.registry(spark, data_dir))
 
 
-def top_series_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three leading series of each sector and year, among series of the same unit."""
-    return sectors.leading_series(inputs.grid(spark, data_dir), inputs.registry(spark, data_dir))
+def top_series_per_sector(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The leading series of each sector and year, among series of the same unit."""
+    grid, registry = inputs.grid(spark, data_dir), inputs.registry(spark, data_dir)
+    return sectors.leading_series(grid, registry, places)
 
 
 def sector_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +60,22 @@ def quarterly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.changes(inputs.grid(spark, data_dir))
 
 
-def rebase_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebase_levels(spark: SparkSession, data_dir: str, base_year: int = 2019) -> DataFrame:
     """All level series on one common base year, so that they can be compared."""
-    return movements.rebased_levels(inputs.grid(spark, data_dir), inputs.registry(spark, data_dir))
+    grid, registry = inputs.grid(spark, data_dir), inputs.registry(spark, data_dir)
+    return movements.rebased_levels(grid, registry, base_year)
 
 
-def population_stats_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population statistics of 2013 to 2018 for every nation."""
-    return population.stats_by_nation(inputs.population(spark, data_dir))
+def population_stats_by_nation(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """The population statistics over a range of years for every nation."""
+    return population.stats_by_nation(inputs.population(spark, data_dir), first_year, last_year)
 
 
-def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_gap_fill(spark: SparkSession, data_dir: str, longest_gap: int = 5) -> DataFrame:
     """Every nation's population with skipped years estimated, and its yearly growth."""
-    return population.fill_gaps(inputs.population(spark, data_dir))
+    return population.fill_gaps(inputs.population(spark, data_dir), longest_gap)
 
 
 def series_vs_one_nation(
@@ -82,23 +86,27 @@ def series_vs_one_nation(
     nation: str = NATION,
 ) -> DataFrame:
     """One series' current values beside one nation's current population, one row per year."""
-    observations, records = inputs.observations(spark, data_dir), inputs.population(spark, data_dir)
+    observations = inputs.observations(spark, data_dir)
+    records = inputs.population_of(spark, data_dir, nation)
     return population.one_series_beside_population(observations, records, series_id, period, nation)
 
 
-def _beside_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def _beside_population(spark: SparkSession, data_dir: str, nation: str) -> DataFrame:
     observations = inputs.observations(spark, data_dir)
-    return population.beside_population(observations, inputs.population(spark, data_dir))
+    records = inputs.population_of(spark, data_dir, nation)
+    return population.beside_population(observations, records, nation=nation)
 
 
-def values_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+def values_per_capita(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Every series' first-quarter values per million people."""
-    return population.per_million(_beside_population(spark, data_dir))
+    return population.per_million(_beside_population(spark, data_dir, nation))
 
 
-def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_population_correlation(
+    spark: SparkSession, data_dir: str, nation: str = NATION
+) -> DataFrame:
     """How closely each series' first-quarter values move with the national population."""
-    return population.correlations(_beside_population(spark, data_dir))
+    return population.correlations(_beside_population(spark, data_dir, nation))
 
 
 def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,16 +27,19 @@ def changes(grid: DataFrame) -> DataFrame:
 
     Comparisons go by the calendar: one that would bridge a gap is null.
     """
-    value, year_ago = F.col("value"), quarters.value_at(-4)
-    trailing = value + quarters.value_at(-1) + quarters.value_at(-2) + quarters.value_at(-3)
-    return quarters.points(grid).select(
-        "series_id",
-        "year",
-        "quarter",
-        value,
-        rounded(value - quarters.value_at(-1)).alias("quarter_change"),
-        F.try_divide(100 * (value - year_ago), F.abs(year_ago)).alias("year_change_pct"),
-        rounded(trailing).alias("trailing_sum"),
+    earlier = {f"back_{lag}": quarters.value_at(-lag) for lag in (1, 2, 3, 4)}
+    return (
+        quarters.points(grid)
+        .withColumns(earlier)
+        .select(
+            "series_id",
+            "year",
+            "quarter",
+            "value",
+            rounded(F.expr("value - back_1")).alias("quarter_change"),
+            F.expr("try_divide(100 * (value - back_4), abs(back_4)) AS year_change_pct"),
+            rounded(F.expr("value + back_1 + back_2 + back_3")).alias("trailing_sum"),
+        )
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,30 +15,37 @@ from quartermill.plans.dataset import Dataset
 HISTORY = Dataset(
     "observation_history", "Every version of every figure, with the time in which it was current."
 )
+POPULATION_HISTORY = Dataset(
+    "population_history", "Every count given for a nation and year, with the time it was current."
+)
 
 
-def versions(observations: DataFrame) -> DataFrame:
-    """One row for each value that a figure took, from `valid_from` up to `valid_to`.
+def versions(
+    deliveries: DataFrame,
+    keys: Sequence[str] = FIGURE,
+    order: Sequence[str] = RELEASE_ORDER,
+    value: str = "value",
+) -> DataFrame:
+    """One row for each `value` that a key took, from `valid_from` up to `valid_to`.
 
-    A release that repeats the value before it starts no version. The last has no `valid_to`.
+    The first column of `order` is the time of a release, of whose rows only the last counts. A
+    release that repeats the value before it starts no version. The last has no `valid_to`.
     """
-    figures = OrderedGroups(FIGURE, RELEASE_ORDER)
+    groups, time = OrderedGroups(keys, order), order[0]
 
     def version_starts(rows: DataFrame) -> DataFrame:
-        rows = figures.following(rows, "next")
-        releases = rows.where("next.released_at IS DISTINCT FROM released_at").drop("next")
-        releases = figures.previous(releases, "prior", "value")
-        starts = releases.where("prior IS NULL OR value IS DISTINCT FROM prior.value")
-        starts = figures.before(starts, "earlier_versions", F.sum, F.lit(1))
-        return figures.following(starts, "next")
-
-    deliveries = observations.select(*FIGURE, *RELEASE_ORDER, "value")
-    return figures.walk(deliveries, version_starts).selectExpr(
-        *FIGURE,
+        releases = groups.following(rows, "next").where(f"next.{time} IS DISTINCT FROM {time}")
+        releases = groups.previous(releases, "prior", value)
+        starts = releases.where(f"prior IS NULL OR {value} IS DISTINCT FROM prior.{value}")
+        starts = groups.before(starts, "earlier_versions", F.sum, F.lit(1))
+        return groups.following(starts, "next")
+
+    return groups.walk(deliveries.select(*keys, *order, value), version_starts).selectExpr(
+        *keys,
         "int(coalesce(earlier_versions, 0) + 1) AS version_no",
-        "value",
-        "released_at AS valid_from",
-        "next.released_at AS valid_to",
+        value,
+        f"{time} AS valid_from",
+        f"next.{time} AS valid_to",
     )
 
 

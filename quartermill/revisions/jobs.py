@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.plans import inputs
-from quartermill.revisions import bias, history, incremental, latest, vintages
+from quartermill.plans import inputs, silver
+from quartermill.revisions import bias, history, incremental, latest, preview, vintages
+from quartermill.sources.tables import read_table
 from quartermill.sources.warehouse import Warehouse
+from quartermill.sourcing.downloads import observation_lines
 
 AS_OF_DAYS = (date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1))
 
@@ -38,6 +40,12 @@ def latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_population(inputs.population(spark, data_dir))
 
 
+def download_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the figures that loading the downloaded values files would add or change."""
+    offered = silver.clean_observations(observation_lines(read_table(spark, data_dir, "downloads")))
+    return preview.preview(inputs.observations(spark, data_dir), offered)
+
+
 def merge_revisions(
     spark: SparkSession,
     data_dir: str,
@@ -80,6 +88,15 @@ def observation_history(
     return history.HISTORY.publish(warehouse or Warehouse.scratch(spark), rows)
 
 
+def population_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish every count given for a nation and year with the time in which it was current."""
+    records = inputs.population(spark, data_dir).where("nation IS NOT NULL")
+    rows = history.versions(records, latest.NATION_YEAR, latest.FETCH_ORDER, "population")
+    return history.POPULATION_HISTORY.publish(warehouse or Warehouse.scratch(spark), rows)
+
+
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each series' figures move between their first and their latest release."""
     return history.revision_summary(inputs.observations(spark, data_dir))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import SPACE, quoted_name, trimmed_cell
+from quartermill.session import prefer_small_splits
+from quartermill.sources.tables import text_schema
 
 # A quote inside a quoted cell is doubled; a backslash is an ordinary character.
 DIALECT = {
@@ -30,13 +34,25 @@ def tidy_cells(lines: DataFrame, padding: str = SPACE) -> DataFrame:
     return lines.select(*(cell.alias(name.strip()) for cell, name in zip(cells, lines.columns)))
 
 
-def read_delimited(spark: SparkSession, path: str, padding: str = SPACE) -> DataFrame:
-    """Read a file, or a folder of files with one layout, as trimmed text named by the header.
+def read_delimited(
+    spark: SparkSession, path: str, padding: str = SPACE, if_empty: Sequence[str] = ("value",)
+) -> DataFrame:
+    """Read a file, or a folder of files with one order of columns, as trimmed text.
 
+    The columns are named by one file's header, or by `if_empty` if there is not a single line.
     Blank lines are skipped, short lines are filled with nulls and surplus cells are dropped. No
     cell may hold a line break, which is what lets Spark split a large file among tasks.
     """
-    lines = spark.read.options(header="true", recursiveFileLookup="true", **DIALECT).csv(path)
+    prefer_small_splits(spark)
+    reader = spark.read.options(header="true", recursiveFileLookup="true", **DIALECT)
+    try:
+        lines = reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        lines = None
+    if lines is None or not lines.columns:
+        lines = reader.schema(text_schema(if_empty)).csv(path)
     cells = tidy_cells(lines, padding)
     has_text = (F.col(quoted_name(name)) != "" for name in cells.columns)
     return cells.where(reduce(operator.or_, has_text))

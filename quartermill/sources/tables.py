@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.session import prefer_small_splits
@@ -40,7 +42,7 @@ _DELIVERY = "file_id bigint, line_no bigint, released_at timestamp_ntz, landed_a
 _RESPONSE = "url string, fetched_at timestamp_ntz, status int, body string"
 
 
-def text_schema(names: tuple[str, ...]) -> str:
+def text_schema(names: Sequence[str]) -> str:
     """The schema of a table whose columns all hold text."""
     return ", ".join(f"{name} string" for name in names)
 

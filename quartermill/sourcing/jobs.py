@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quartermill.sources.landing import list_files
 from quartermill.sources.tables import read_table
 from quartermill.sources.warehouse import Warehouse
-from quartermill.sourcing import downloads, drift, evolution, listings
+from quartermill.sourcing import downloads, drift, evolution, listings, mirror
 from quartermill.sourcing.responses import land_responses
 from quartermill.workspace import scratch_folder
 
@@ -43,6 +43,17 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.pending(pages, read_table(spark, data_dir, "downloads"))
 
 
+def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that the publisher no longer lists, and that still feed a refresh."""
+    pages = read_table(spark, data_dir, "index_pages")
+    return mirror.withdrawn(pages, read_table(spark, data_dir, "downloads"))
+
+
+def redundant_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were fetched again with a content seen before, and the bytes wasted."""
+    return mirror.redundant(read_table(spark, data_dir, "downloads"))
+
+
 def parse_downloaded_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ragged lines of the downloaded values files as trimmed text cells."""
     return downloads.parse_values(read_table(spark, data_dir, "downloads"))

@@ -32,6 +32,12 @@ def data_links(mark: str = DATA_FILE_MARK) -> Column:
     return F.filter(_matches(ANCHOR), lambda target: target.contains(mark))
 
 
+def data_urls() -> Column:
+    """The distinct full addresses of the data files that a page links to."""
+    host = origin(F.col("url"))
+    return F.transform(F.array_distinct(data_links()), lambda link: F.concat(host, link))
+
+
 def file_names(pages: DataFrame) -> DataFrame:
     """The distinct names on each listing, sorted and numbered, with their addresses.
 

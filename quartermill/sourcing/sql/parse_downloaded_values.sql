@@ -1,15 +1,2 @@
-SELECT download_id, cells[1] AS series_id, cells[2] AS year, cells[3] AS period,
-  cells[4] AS value, cells[5] AS footnote_codes
-FROM (
-  SELECT download_id, [
-    trim(nullif(regexp_replace(cell, '^"([^"]*)"$', '\1'), ''), ' ')
-    FOR cell IN regexp_extract_all(line || chr(9), '("[^"]*"|[^\t]*)\t', 1)
-  ] AS cells
-  FROM (
-    SELECT download_id, unnest(list_slice([
-      line FOR line IN regexp_split_to_array(body, '\r?\n') IF regexp_matches(line, '[^ \t]')
-    ], 2, -1)) AS line
-    FROM downloads
-    WHERE status = 200 AND starts_with(string_split(url, '/')[-1], 'pr.data.')
-  )
-)
+-- uses: downloaded_lines
+SELECT * EXCLUDE (fetched_at, line_no) FROM downloaded_lines

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,3 +61,17 @@ def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> None
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_rows(actual, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The text of the result's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """No join pairs all rows, no window spans a whole table, no Python runs row by row."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"windowspecdefinition\((specified|\S+ (ASC|DESC))", plan), plan

@@ -8,7 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quartermill.functions.json_values import json_type, member_text, with_parsed_json
+from quartermill.functions.json_values import (
+    json_type,
+    may_hold_text,
+    member_text,
+    with_parsed_json,
+)
 from quartermill.functions.periods import quarter_index, year_and_quarter
 from quartermill.functions.text import parse_double, parse_int, quoted_text
 from quartermill.sourcing.responses import indent_json
@@ -70,6 +75,11 @@ def test_json_types_and_members(spark):
     )
 
 
+def test_a_document_may_hold_a_text_in_escapes(spark):
+    cases = {'["Ås"]': True, '["\\u00c5s"]': True, '["As"]': False}
+    assert_rows(texts(spark, cases).select("*", may_hold_text(F.col("text"), "Ås")), cases.items())
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text(),
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(), inner, max_size=4),

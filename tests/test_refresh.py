@@ -6,12 +6,14 @@ import pytest
 
 from quartermill import cli
 from quartermill.crosscheck import statement
-from quartermill.plans import bronze
+from quartermill.operators.newest import newest_per_key
+from quartermill.plans import answers, bronze, jobs, silver
 from quartermill.plans.dataset import recorded_expectations
 from quartermill.plans.refresh import refresh
 from quartermill.sources.delimited import write_delimited
 from quartermill.sources.tables import OBSERVATION_CELLS, read_table
 from quartermill.sources.warehouse import Warehouse
+from quartermill.sourcing import downloads
 from quartermill.sourcing.jobs import land_population_json
 from tests.building import stated
 from tests.comparing import assert_matches_statement, assert_rows
@@ -55,6 +57,26 @@ def test_refresh_publishes_what_the_statements_say(spark, data_dir, tmp_path, wa
             assert_matches_statement(spark.table(name), statement(row.table_name), data_dir)
 
 
+def test_landed_downloads_load_as_their_logged_bodies_parse(spark, small_dir, warehouse):
+    report = jobs.refresh_from_downloads(spark, small_dir, warehouse)
+    assert report.count() == 17
+
+    saved = read_table(spark, small_dir, "downloads").where("status = 200")
+    latest = newest_per_key(saved, ["url"], downloads.ATTEMPT_ORDER)
+    lines = downloads.observation_lines(latest.where(f"url LIKE '%/{bronze.OBSERVATIONS_FILE}'"))
+    expected = silver.clean_observations(lines)[OBSERVATION_CELLS]
+    assert not expected.isEmpty()
+    assert_rows(silver.OBSERVATIONS.read(warehouse), expected)
+    assert_rows(silver.POPULATION.read(warehouse), stated("silver_population", small_dir))
+    assert answers.parity_report(warehouse).where("only_primary + only_twin > 0").isEmpty()
+
+
+def test_sources_that_were_never_delivered_give_empty_tables(spark, empty_dir):
+    filled = jobs.refresh_from_downloads(spark, empty_dir).where("row_count > 0")
+    always_one_row = [("gold_population_stats",), ("gold_population_stats_alt",)]
+    assert_rows(filled.select("table_name"), always_one_row)
+
+
 def test_a_restart_builds_only_what_is_missing(spark, awkward_dir, tmp_path, warehouse):
     landing = land(spark, awkward_dir, tmp_path)
     stop_while_writing("silver_series", landing, warehouse)

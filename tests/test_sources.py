@@ -45,6 +45,24 @@ def test_a_single_ragged_file_is_loaded_with_lineage(spark, tmp_path):
     assert source == "pr.data.1.AllData" and loaded_at is not None
 
 
+def test_headers_may_vary_in_case_but_must_name_every_cell(spark, tmp_path):
+    file = tmp_path / bronze.OBSERVATIONS_FILE
+    file.write_text("Year\tSeries_ID\tPERIOD\tValue\tFootnote_Codes\tNote\n2019\tS\n")
+    loaded = bronze.observations(spark, str(tmp_path))
+    assert loaded.columns[:6] == ["year", "series_id", "period", "value", "footnote_codes", "Note"]
+
+    file.write_text("series_id\tyear\tvalue\tfootnote_codes\n")
+    with pytest.raises(ValueError, match="lacks .'period'."):
+        bronze.observations(spark, str(tmp_path))
+
+
+def test_an_empty_source_has_no_rows_but_a_missing_one_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        bronze.series(spark, str(tmp_path))
+    (tmp_path / bronze.SERIES_FILE).write_text("")
+    assert_rows(bronze.series(spark, str(tmp_path)).select("series_id", "end_period"), [])
+
+
 def test_other_padding_is_trimmed_only_on_request(spark, tmp_path):
     file = tmp_path / "file"
     file.write_text('key\n" \tS\u00a0 "\n', encoding="utf-8")

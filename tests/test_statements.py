@@ -7,17 +7,21 @@ import pytest
 import quartermill
 from quartermill.cli import JOBS
 from quartermill.crosscheck import statement
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, assert_plan_scales
 
 STATED = {path.stem for path in Path(quartermill.__file__).parent.glob("*/sql/*.sql")}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])
 def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(JOBS[name](spark, data_dir), statement(name), data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_plan_scales(result)
+    assert_matches_statement(result, statement(name), data_dir)
 
 
-@pytest.mark.parametrize("name", ["observation_history", "stale_on_arrival", "listing_changes"])
+@pytest.mark.parametrize(
+    "name", ["observation_history", "stale_on_arrival", "listing_changes", "merge_revisions"]
+)
 def test_slicing_hot_groups_changes_no_result(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("quartermill.operators.skew.MAX_GROUP_ROWS", 5)
     assert_matches_statement(JOBS[name](spark, awkward_dir), statement(name), awkward_dir)
