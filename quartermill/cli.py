@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, check it, query it, run a job or start a stream."""
+"""The command line: refresh a warehouse, check it, query it, run jobs or start a stream."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.models import jobs as models
-from quartermill.plans import answers, silver
+from quartermill.plans import answers, inputs, silver
 from quartermill.plans import jobs as plans
 from quartermill.plans.dataset import recorded_expectations
 from quartermill.plans.refresh import refresh
@@ -27,6 +27,8 @@ from quartermill.sourcing import jobs as sourcing
 from quartermill.streaming import current, ingest, monitors
 from quartermill.streaming.runner import StreamTarget, await_all, read_arrivals
 
+log = logging.getLogger(__name__)
+
 # A job is a public function of (spark, data_dir) in one of the packages' `jobs` modules.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -114,20 +116,36 @@ def _parsed_like(default: Any, text: str) -> Any:
     return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
 
 
+def _execute(
+    spark: SparkSession, name: str, options: argparse.Namespace, **settings: Any
+) -> DataFrame:
+    """Call a job with the targets that it takes, and publish its result if it does not itself."""
+    job, warehouse = JOBS[name], _warehouse(spark, options)
+    accepted = inspect.signature(job).parameters
+    targets = {"warehouse": warehouse, "landing": options.landing}
+    taken = {kind: target for kind, target in targets.items() if kind in accepted}
+    result = job(spark, options.data_dir, **taken, **settings)
+    if warehouse and "warehouse" not in accepted:
+        return warehouse.publish(name, result, _summary(job))
+    return result
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over the raw tables of a data folder; with a warehouse, publish its result."""
-    job, warehouse = JOBS[options.job], _warehouse(spark, options)
-    accepted, defaults = inspect.signature(job).parameters, _settings_of(job)
-    targets = {"warehouse": warehouse, "landing": options.landing}
-    given = {name: target for name, target in targets.items() if name in accepted}
+    defaults, settings = _settings_of(JOBS[options.job]), {}
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in defaults:
             raise SystemExit(f"{options.job} has no setting {name!r}; it has {list(defaults)}")
-        given[name] = _parsed_like(defaults[name], text)
-    result = job(spark, options.data_dir, **given)
-    if warehouse and "warehouse" not in accepted:
-        result = warehouse.publish(options.job, result, _summary(job))
-    _deliver(result, options)
+        settings[name] = _parsed_like(defaults[name], text)
+    _deliver(_execute(spark, options.job, options, **settings), options)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish several jobs' tables, resolving the revisions of the values only once for all."""
+    with inputs.shared(spark, options.data_dir):
+        for name in options.jobs:
+            _execute(spark, name, options)
+            log.info("finished %s", name)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,6 +182,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job"
     )
+    publish = command(_publish, has_result=False)
+    publish.add_argument("data_dir", help="folder of the raw Parquet tables")
+    publish.add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
+    publish.add_argument("--landing", help="folder for the jobs that land files")
     stream = command(_stream, has_result=False)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which Parquet files of raw rows arrive")

@@ -27,6 +27,8 @@ AUDITED_SERIES = 400
 TILE_ROWS = 16_384
 # So many series are scored at once, which keeps their scores in the processor's cache.
 BLOCK_ROWS = 128
+# Picking up to this many best scores one by one is quicker than sorting them all.
+_FEW = 32
 
 _PAIRS = "series_id string, neighbour_id string, correlation double"
 
@@ -80,6 +82,8 @@ def _centres(distinct: DataFrame, candidate_count: int) -> np.ndarray:
 def _top(scores: np.ndarray, count: int) -> np.ndarray:
     """Per row, the columns of its greatest scores, best first. Uses `scores` up."""
     rows, count = np.arange(len(scores)), min(count, scores.shape[1])
+    if count > _FEW:
+        return np.argsort(-scores, axis=1)[:, :count].astype(np.int32)
     columns = np.empty((len(rows), count), np.int32)
     for place in range(count):
         columns[:, place] = best = scores.argmax(axis=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,20 @@ def lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(CODE_LISTS, run_together(spark, [partial(read, name) for name in CODE_LISTS])))
 
 
+@contextmanager
+def shared(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Let the jobs that run in this block share one computation of `grid` and of `population`.
+
+    Spark finds the cached rows by their plan, and computes them only once a job asks for them.
+    """
+    cached = [grid(spark, data_dir).persist(), population(spark, data_dir).persist()]
+    try:
+        yield
+    finally:
+        for rows in cached:
+            rows.unpersist()
+
+
 def silver_candidates(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """The rows that a silver table's expectations are applied to."""
     if dataset == silver.OBSERVATIONS:

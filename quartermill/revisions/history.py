@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import is_finite, rounded
+from quartermill.operators.newest import newest_per_key
 from quartermill.operators.ordered import OrderedGroups
 from quartermill.operators.quarters import FIGURE, RELEASE_ORDER
 from quartermill.plans.dataset import Dataset
@@ -40,7 +42,9 @@ def versions(
         starts = groups.before(starts, "earlier_versions", F.sum, F.lit(1))
         return groups.following(starts, "next")
 
-    return groups.walk(deliveries.select(*keys, *order, value), version_starts).selectExpr(
+    last_of_release = partial(newest_per_key, keys=[*keys, time], order=order[1:])
+    needed = deliveries.select(*keys, *order, value)
+    return groups.walk(needed, version_starts, thinned=last_of_release).selectExpr(
         *keys,
         "int(coalesce(earlier_versions, 0) + 1) AS version_no",
         value,
@@ -85,9 +89,10 @@ def staleness(observations: DataFrame) -> DataFrame:
         rows = figures.after(rows, "next_line", F.min, line)
         return rows.where(~line.eqNullSafe(F.col("next_line")))
 
+    needed = observations.select(*FIGURE, *order)
     delay_seconds = F.expr("max(landed_at - released_at)").cast("decimal(26, 6)")
     return (
-        figures.walk(observations.select(*FIGURE, *order), lines_once)
+        figures.walk(needed, lines_once, thinned=lambda rows: rows.distinct())
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),

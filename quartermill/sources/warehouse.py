@@ -26,6 +26,8 @@ from quartermill.workspace import scratch_folder
 
 # A superseded version stays readable for this many more commits, so running queries can finish.
 KEPT_VERSIONS = 3
+# The table property by which this library knows the catalog entries that it may replace.
+_OWNER_PROPERTY = ("published_by", "quartermill")
 
 
 @dataclass(frozen=True)
@@ -210,7 +212,7 @@ class Warehouse:
         """Create the catalog entry anew. Dropping an external table leaves its files alone."""
         name = self.qualified(version.table)
         if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            if _OWNER_PROPERTY not in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
                 raise ValueError(f"{name} exists and was not published by this library")
             self.spark.sql(f"DROP TABLE {name}")
         location = self._location(version.folder)
@@ -219,4 +221,5 @@ class Warehouse:
 
 def _definition(version: Version) -> str:
     layout = f"PARTITIONED BY ({version.partition_column})" if version.partition_column else ""
-    return f"({version.columns}) USING parquet {layout} COMMENT {quoted_text(version.comment)}"
+    comment, owner = quoted_text(version.comment), " = ".join(map(quoted_text, _OWNER_PROPERTY))
+    return f"({version.columns}) USING parquet {layout} COMMENT {comment} TBLPROPERTIES ({owner})"

@@ -5,6 +5,8 @@ Each function takes a stream of raw observation lines and returns the queries th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from quartermill.plans.gold import UNKNOWN_SERIES
 from quartermill.quality.quarantine import dropped_observations
 from quartermill.sources.tables import OBSERVATION_CELLS
 from quartermill.streaming.runner import BATCH_ID, StreamTarget
+from quartermill.workspace import run_together
 
 LINE = ("file_id", "line_no")
 
@@ -72,7 +75,8 @@ def label_observations(
     are read once, when the stream starts. Of a series' several labels the least is taken.
     """
     one_label = series.groupBy("series_id").agg(F.min("series_label").alias("series_label"))
-    labels, populations = Lookup(one_label, "series_id"), Lookup(national, "year")
+    lookups = [partial(Lookup, one_label, "series_id"), partial(Lookup, national, "year")]
+    labels, populations = run_together(lines.sparkSession, lookups)
     columns = [*LINE, "series_id", "year", "period", "value"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:

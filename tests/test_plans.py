@@ -10,7 +10,7 @@ from quartermill.operators.joins import rows_with_keys
 from quartermill.operators.upsert import KeyedTable, newest_by
 from quartermill.plans import answers, inputs, silver
 from quartermill.plans.jobs import publish_silver
-from quartermill.reports.jobs import heavy_series
+from quartermill.reports.jobs import best_complete_year, heavy_series, population_gap_fill
 from quartermill.revisions import history
 from tests.comparing import assert_plan_scales, plan_of
 
@@ -37,6 +37,13 @@ def test_counting_series_reads_only_their_keys(spark, small_dir):
     assert scanned == {"struct<series_id:string,year:string,period:string>"}
 
 
+def test_jobs_share_their_inputs_only_inside_the_block(spark, small_dir):
+    jobs = (best_complete_year, population_gap_fill)
+    with inputs.shared(spark, small_dir):
+        assert all("InMemoryTableScan" in plan_of(job(spark, small_dir)) for job in jobs)
+    assert not any("InMemoryTableScan" in plan_of(job(spark, small_dir)) for job in jobs)
+
+
 def test_gold_filters_reach_the_silver_files(warehouse, small_dir):
     publish_silver(warehouse, small_dir)
     pushed = ["EqualTo(nation,", "In(period,", "EqualTo(series_id,"]

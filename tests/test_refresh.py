@@ -133,3 +133,12 @@ def test_a_job_takes_settings_and_its_result_is_published(awkward_dir, warehouse
     assert_rows(warehouse.read("best_year_as_of"), expected)
     with pytest.raises(SystemExit, match="no setting 'day'"):
         cli.main([*command, "--set", "day=2024-01-01"])
+
+
+def test_several_jobs_are_published_together(awkward_dir, warehouse):
+    names = ["best_complete_year", "latest_population", "population_history", "value_outliers"]
+    target = ["--warehouse", warehouse.root.path, "--schema", warehouse.schema]
+    assert cli.main(["publish", awkward_dir, *names, *target]) == 0
+    assert warehouse.tables() == names
+    for name in names:
+        assert_rows(warehouse.read(name), stated(name, awkward_dir))

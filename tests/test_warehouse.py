@@ -72,8 +72,10 @@ def test_only_own_long_superseded_folders_are_cleared(spark, warehouse):
     assert_rows(warehouse.read("t"), [(0, 1), (0, 2)])
 
 
-def test_someone_elses_table_is_left_alone(spark, warehouse):
-    spark.range(3).write.saveAsTable(warehouse.qualified("theirs"))
+@pytest.mark.parametrize("external", [False, True])
+def test_someone_elses_table_is_left_alone(spark, warehouse, tmp_path, external):
+    place = {"path": str(tmp_path / "theirs")} if external else {}
+    spark.range(3).write.saveAsTable(warehouse.qualified("theirs"), **place)
     with pytest.raises(ValueError, match="not published by this library"):
         warehouse.publish("theirs", spark.range(1), "numbers")
     assert spark.table(warehouse.qualified("theirs")).count() == 3
