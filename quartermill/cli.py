@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +49,7 @@ def _label_from_warehouse(lines: DataFrame, target: StreamTarget) -> list[Stream
 
 # Each stream with the raw table whose files it reads.
 STREAMS = {
+    "downloads": ("downloads", ingest.split_downloads),
     "silver": ("observations", ingest.load_silver),
     "distinct-lines": ("observations", ingest.drop_replays),
     "labelled": ("observations", _label_from_warehouse),
@@ -136,7 +138,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in defaults:
             raise SystemExit(f"{options.job} has no setting {name!r}; it has {list(defaults)}")
-        settings[name] = _parsed_like(defaults[name], text)
+        try:
+            settings[name] = _parsed_like(defaults[name], text)
+        except ValueError as error:
+            raise SystemExit(f"{name} cannot be {text!r}: {error}") from error
     _deliver(_execute(spark, options.job, options, **settings), options)
 
 
@@ -204,4 +209,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quartermill").setLevel(logging.INFO)
-    return options.action(build_session(), options) or 0
+    try:
+        return options.action(build_session(), options) or 0
+    except AnalysisException as error:
+        # A wrong path, name or query; the stack would say nothing about it.
+        raise SystemExit(str(error)) from error

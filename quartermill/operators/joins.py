@@ -11,6 +11,7 @@ from quartermill.operators.skew import lane_count
 from quartermill.workspace import cut_lineage
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_LISTED_BYTES = 32 * 1024
 HOT_KEY_SHARE = 0.001
 COPIES_PER_CHUNK = 10_000
 _ROW_OVERHEAD_BYTES = 32
@@ -28,8 +29,8 @@ class Lookup:
         self.key = key
         self.rows = cut_lineage(rows)
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
-        self.is_small = size <= max_broadcast_bytes
+        self.size_bytes = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
+        self.is_small = self.size_bytes <= max_broadcast_bytes
 
     def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts` joined with the lookup's columns; `how` is 'inner' or 'left'."""
@@ -45,8 +46,15 @@ class Lookup:
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` occurs in `wanted`. They are not shuffled if those keys are few."""
-    return Lookup(wanted.select(key).distinct(), key).attach_to(rows)
+    """The `rows` whose `key` occurs in `wanted`.
+
+    A few hundred keys become a filter, with which a Parquet scan skips the pages that lack them.
+    More are joined as a `Lookup`.
+    """
+    keys = Lookup(wanted.select(key).distinct(), key)
+    if keys.size_bytes > MAX_LISTED_BYTES:
+        return keys.attach_to(rows)
+    return rows.where(F.col(key).isin([row[key] for row in keys.rows.collect()]))
 
 
 def with_group_aggregate(

@@ -71,6 +71,12 @@ def observation_candidates(lines: DataFrame) -> DataFrame:
     return type_observations(lines).select(*OBSERVATION_CELLS)
 
 
+def merged_copies(code_list: DataFrame, lookup: str) -> DataFrame:
+    """One list from the lines of many copies of it: each code with its commonest description."""
+    name = f"{lookup}_name"
+    return code_list.groupBy(f"{lookup}_code").agg(F.mode(name, deterministic=True).alias(name))
+
+
 def series_candidates(registry: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the silver series table, before its expectation is applied.
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.text import ANY_PADDING
 from quartermill.operators.joins import with_group_aggregate
-from quartermill.plans.bronze import population_columns
-from quartermill.sources.documents import response_records
 
 
 def registry_conflicts(registry: DataFrame) -> DataFrame:
@@ -16,9 +15,9 @@ def registry_conflicts(registry: DataFrame) -> DataFrame:
     Such a series gets several labels, and counts in several sectors or units. A null cell is
     reported as an empty one.
     """
-    described = [F.coalesce(name, F.lit("")).alias(name) for name in registry.columns[1:]]
     cells = (
-        registry.unpivot("series_id", described, "column_name", "cell")
+        registry.fillna("")
+        .unpivot("series_id", None, "column_name", "cell")
         .groupBy("series_id", "column_name", "cell")
         .agg(F.count("*").alias("line_count"))
     )
@@ -26,18 +25,18 @@ def registry_conflicts(registry: DataFrame) -> DataFrame:
     return with_group_aggregate(cells, ["series_id", "column_name"], variants, "cell", min_rows=2)
 
 
-def nation_spellings(responses: DataFrame) -> DataFrame:
-    """Each name that the service has sent for a nation id other than that id's `usual_name`.
+def nation_spellings(population: DataFrame) -> DataFrame:
+    """Each nation name that differs from a `usual_name` only in case or padding.
 
     Reports select a nation by its exact name and so miss these records. The usual name is the one
     with the most records, and among ties the least.
     """
     names = (
-        population_columns(response_records(responses))
-        .groupBy(F.col("Nation_ID").alias("nation_id"), F.col("Nation").alias("nation"))
+        population.where("nation IS NOT NULL")
+        .groupBy("nation")
         .agg(F.count("*").alias("record_count"))
-        .dropna()
+        .withColumn("plain_name", F.lower(F.btrim("nation", F.lit(ANY_PADDING))))
     )
     usual = F.min_by("nation", F.struct(-F.col("record_count"), "nation")).alias("usual_name")
-    named = with_group_aggregate(names, ["nation_id"], usual, "nation", min_rows=2)
-    return named.where("nation != usual_name")
+    named = with_group_aggregate(names, ["plain_name"], usual, "nation", min_rows=2)
+    return named.where("nation != usual_name").drop("plain_name")

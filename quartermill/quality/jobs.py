@@ -90,7 +90,7 @@ def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nation_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stray spellings of each nation's name, whose records the reports miss."""
-    return conflicts.nation_spellings(read_table(spark, data_dir, "population_responses"))
+    return conflicts.nation_spellings(inputs.population(spark, data_dir))
 
 
 def undescribed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +120,11 @@ def value_outliers(spark: SparkSession, data_dir: str, spreads: float = 10.0) ->
     return series.outliers(inputs.grid(spark, data_dir), spreads)
 
 
+def slipped_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outliers that a misplaced decimal point explains, with the value probably meant."""
+    return series.slipped_decimals(inputs.grid(spark, data_dir))
+
+
 def leftover_padding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys padded with tabs or no-break spaces, which silently split series and periods."""
     lines = read_table(spark, data_dir, "observations")

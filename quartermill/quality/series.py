@@ -14,10 +14,13 @@ from quartermill.functions.periods import (
 )
 from quartermill.functions.text import parse_int
 from quartermill.operators import quarters
+from quartermill.operators.columns import computed_once
 from quartermill.plans.silver import SPAN_COLUMNS
 
 # Publishing one decimal explains a difference of up to this much.
 ANNUAL_AVERAGE_TOLERANCE = 0.05
+# By how many places a decimal point may have slipped, to the left or to the right.
+DECIMAL_SHIFTS = (-3, -2, -1, 1, 2, 3)
 
 
 def coverage(grid: DataFrame, registry: DataFrame) -> DataFrame:
@@ -82,8 +85,8 @@ def _median_of(ascending: str) -> Column:
     return F.expr(f"({lower} + {upper}) / 2")
 
 
-def outliers(grid: DataFrame, spreads: float = 10, min_points: int = 8) -> DataFrame:
-    """The points more than `spreads` median absolute deviations from their series' median."""
+def _far_points(grid: DataFrame, spreads: float, min_points: int) -> DataFrame:
+    """Each outlying `point` beside its series' history, `median_value` and `spread`."""
     median, spread = F.col("median_value"), F.col("spread")
     distances = F.transform("values", lambda value: rounded(F.abs(value - median)))
     far = F.filter(
@@ -99,12 +102,50 @@ def outliers(grid: DataFrame, spreads: float = 10, min_points: int = 8) -> DataF
         .withColumn("sorted_distances", F.sort_array("distances"))
         .withColumn("spread", rounded(_median_of("sorted_distances")))
         .withColumn("limit", rounded(spread * spreads))
-        .select("series_id", median, spread, F.explode(far).alias("point"))
+        .withColumn("point", F.explode(far))
+        .select("*", *year_and_quarter(F.col("point.indexes")), F.expr("point.values AS value"))
+    )
+
+
+def outliers(grid: DataFrame, spreads: float = 10, min_points: int = 8) -> DataFrame:
+    """The points more than `spreads` median absolute deviations from their series' median."""
+    far = _far_points(grid, spreads, min_points)
+    return far.select("series_id", "year", "quarter", "value", "median_value", "spread")
+
+
+def slipped_decimals(
+    grid: DataFrame, spreads: float = 10, min_points: int = 8, fit_spreads: float = 3
+) -> DataFrame:
+    """The `outliers` that a misplaced decimal point explains, with a `proposed_value` for review.
+
+    The value must also be more than `spreads` from the mean of the quarters before and after it,
+    and come within `fit_spreads` once divided by 10 to the power of `shift`. The closest wins. It
+    must come within half of that mean as well, since any value can be shifted close to zero.
+    """
+    midpoint = F.expr("(value_before + value_after) / 2")
+
+    def neighbour(offset: int) -> Column:
+        place = F.array_position("indexes", F.col("point.indexes") + offset).cast("int")
+        return F.get("values", place - 1)
+
+    def miss(shift: int) -> Column:
+        return rounded(F.abs(F.col("value") / 10.0**shift - midpoint))
+
+    trials = (F.struct(miss(by).alias("miss"), F.lit(by).alias("shift")) for by in DECIMAL_SHIFTS)
+    allowed = rounded(F.least(F.col("spread") * fit_spreads, F.abs(midpoint) / 2))
+    neighbours = {"value_before": neighbour(-1), "value_after": neighbour(1)}
+    return (
+        computed_once(_far_points(grid, spreads, min_points).withColumns(neighbours), *neighbours)
+        .withColumn("best", F.least(*trials))
+        .where((miss(0) > F.col("limit")) & (F.col("best.miss") <= allowed))
         .select(
             "series_id",
-            *year_and_quarter(F.col("point.indexes")),
-            F.col("point.values").alias("value"),
-            median,
-            spread,
+            "year",
+            "quarter",
+            "value",
+            "best.shift",
+            rounded(F.expr("value / pow(10, best.shift)")).alias("proposed_value"),
+            "value_before",
+            "value_after",
         )
     )

@@ -1,10 +1,9 @@
--- uses: population_records
-SELECT *, first(nation) OVER (PARTITION BY nation_id ORDER BY -record_count, nation) AS usual_name
-FROM (
-  SELECT record ->> 'Nation ID' AS nation_id, record ->> 'Nation' AS nation,
-    count(*) AS record_count
-  FROM population_records
-  GROUP BY ALL
-)
-WHERE nation_id IS NOT NULL AND nation IS NOT NULL
+-- uses: typed_population
+SELECT nation, count(*) AS record_count,
+  first(nation) OVER (
+    PARTITION BY lower(trim(nation, ' ' || chr(9) || chr(160))) ORDER BY count(*) DESC, nation
+  ) AS usual_name
+FROM typed_population
+WHERE nation IS NOT NULL AND year IS NOT NULL AND population > 0
+GROUP BY nation
 QUALIFY nation <> usual_name

@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session brings classes of its own, and looking for them slows every compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Sorted series compress so well that a stock 1 MB of shuffle is seconds of work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

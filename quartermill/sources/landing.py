@@ -11,20 +11,18 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ENTRY = "relative_path string, size_bytes bigint, modified_ns bigint, is_folder boolean"
+from quartermill.sources.folders import Folder
+
+_ENTRY = "relative_path string, size_bytes bigint, is_folder boolean"
 _ENTRY_TYPES = pa.schema(
-    {
-        "relative_path": pa.string(),
-        "size_bytes": pa.int64(),
-        "modified_ns": pa.int64(),
-        "is_folder": pa.bool_(),
-    }
+    {"relative_path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
 _SHARDS = 32
 
@@ -43,6 +41,11 @@ def sharded_path(source: Column, file: Column) -> Column:
     return F.format_string("%s/%02d/%s", source, F.pmod(F.xxhash64(file), _SHARDS), file)
 
 
+def shard_count(spark: SparkSession, folder: str, source: str) -> int:
+    """How many shards a source has; none if it is a plain file or a plain folder of files."""
+    return sum(name.isdigit() for name in Folder(spark, folder).names(source))
+
+
 def write_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's binary `content` to its `relative_path`; a null path writes nothing.
 
@@ -54,13 +57,14 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
+        create_once = cache(store.create_dir)
         for batch in batches:
             for path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
                 if path is None:
                     continue
                 parent = posixpath.dirname(f"{root}/{path}")
                 unfinished = f"{parent}/.{uuid.uuid4().hex}"
-                store.create_dir(parent)
+                create_once(parent)
                 with store.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_py() or b"")
                 store.move(unfinished, f"{root}/{path}")
@@ -83,7 +87,6 @@ def _descend(entries: DataFrame, folder: str, recursive: bool) -> DataFrame:
                     {
                         "relative_path": posixpath.relpath(entry.path, root),
                         "size_bytes": entry.size,
-                        "modified_ns": entry.mtime_ns,
                         "is_folder": not entry.is_file,
                     }
                     for entry in store.get_file_info(inside)
@@ -95,15 +98,13 @@ def _descend(entries: DataFrame, folder: str, recursive: bool) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visible file under `folder`: `relative_path`, `size_bytes` and `modified_ns`.
+    """Every visible file under `folder`: its `relative_path` and `size_bytes`.
 
     Spark's own file sources will not do: they hold the whole listing in one process and leave
     out empty files.
     """
     tasks = spark.sparkContext.defaultParallelism
-    top = spark.sql(
-        "SELECT '' AS relative_path, 0L AS size_bytes, 0L AS modified_ns, true AS is_folder"
-    )
+    top = spark.sql("SELECT '' AS relative_path, 0L AS size_bytes, true AS is_folder")
     sources = _descend(top, folder, recursive=False).repartition(tasks, "relative_path")
     shards = _descend(sources, folder, recursive=False).repartition(tasks, "relative_path")
     return _descend(shards, folder, recursive=True).where("NOT is_folder").drop("is_folder")

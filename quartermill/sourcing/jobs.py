@@ -49,9 +49,9 @@ def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.withdrawn(pages, read_table(spark, data_dir, "downloads"))
 
 
-def redundant_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were fetched again with a content seen before, and the bytes wasted."""
-    return mirror.redundant(read_table(spark, data_dir, "downloads"))
+def refetched_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often fetching a file again brought a new version, and how many bytes it wasted."""
+    return mirror.refetched(read_table(spark, data_dir, "downloads"))
 
 
 def parse_downloaded_values(spark: SparkSession, data_dir: str) -> DataFrame:

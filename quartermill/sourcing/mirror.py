@@ -31,8 +31,8 @@ def withdrawn(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     return listed.where("links_now = 0").drop("links_now").join(saved, "file_url")
 
 
-def redundant(downloads: DataFrame) -> DataFrame:
-    """The urls that delivered some content more than once, and the bytes that this cost.
+def refetched(downloads: DataFrame) -> DataFrame:
+    """Per url delivered more than once: its distinct contents, and the bytes spent on repeats.
 
     Bodies are compared by digest, so none of them is shuffled. A null body is an empty file.
     """
@@ -47,5 +47,5 @@ def redundant(downloads: DataFrame) -> DataFrame:
             F.expr("count(*) AS version_count"),
             F.expr("sum((copies - 1) * size_bytes) AS repeated_bytes"),
         )
-        .where("delivery_count > version_count")
+        .where("delivery_count > 1")
     )

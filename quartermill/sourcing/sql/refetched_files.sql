@@ -1,5 +1,5 @@
 SELECT url, count(*) AS delivery_count, count(*) FILTER (NOT is_repeat) AS version_count,
-  (sum(strlen(content)) FILTER (is_repeat))::BIGINT AS repeated_bytes
+  sum(strlen(content) * is_repeat::INTEGER)::BIGINT AS repeated_bytes
 FROM (
   SELECT url, coalesce(body, '') AS content,
     row_number() OVER (PARTITION BY url, coalesce(body, '')) > 1 AS is_repeat
@@ -7,4 +7,4 @@ FROM (
   WHERE status = 200
 )
 GROUP BY url
-HAVING bool_or(is_repeat)
+HAVING count(*) > 1

@@ -1,6 +1,6 @@
-"""Streams that append arriving lines to tables: validated, without replays, or enriched.
+"""Streams that append lines to tables: parsed, validated, without replays, or enriched.
 
-Each function takes a stream of raw observation lines and returns the queries that it started.
+Each function takes a stream of raw rows and returns the queries that it started.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from quartermill.plans.dataset import Dataset
 from quartermill.plans.gold import UNKNOWN_SERIES
 from quartermill.quality.quarantine import dropped_observations
 from quartermill.sources.tables import OBSERVATION_CELLS
+from quartermill.sourcing.downloads import observation_lines
 from quartermill.streaming.runner import BATCH_ID, StreamTarget
 from quartermill.workspace import run_together
 
 LINE = ("file_id", "line_no")
 
+DOWNLOADED_LINES = Dataset("downloaded_lines", "The lines of the values files, as downloaded.")
 VALID_LINES = Dataset("streamed_observations", "Typed values, appended as their files arrive.")
 DROPPED_LINES = Dataset(
     "streamed_quarantine", "Arriving lines that validation dropped, untouched, with the reasons."
@@ -36,6 +38,14 @@ LABELLED = GrowingTable(
 )
 
 
+def split_downloads(downloads: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
+    """Append the lines of each delivered values file to `DOWNLOADED_LINES`.
+
+    They are raw observations, so that table's folder can be the inbox of the other streams.
+    """
+    return [target.append(observation_lines(downloads), DOWNLOADED_LINES)]
+
+
 def load_silver(lines: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
     """Append each line either to `VALID_LINES`, typed, or to `DROPPED_LINES`."""
     valid = silver.clean_observations(lines).select(*LINE, *OBSERVATION_CELLS)

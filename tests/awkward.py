@@ -5,6 +5,7 @@ Everything here, the corrupted text and the addresses included, is made up for t
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from datetime import datetime, timedelta
@@ -77,7 +78,7 @@ def observations() -> list[tuple]:
         file_id = rng.choice(list(files))
         rows += [(*line, file_id, line_no, *files[file_id])] * rng.choice([1] * 9 + [3])
     rng.shuffle(rows)
-    return rows
+    return [*rows, ("F", "2021", "Q03", "1058.0", None, 42, 1, *[datetime(2025, 2, 1)] * 2)]
 
 
 def series_registry() -> list[tuple]:
@@ -174,6 +175,8 @@ def index_pages() -> list[tuple]:
             )
         )
     everything = "".join(layouts[0].format(name) for name in [*_NAMES, *_NAMES, "pr.new"])
+    # A file that was fetched from the third folder, and is gone from its last listing.
+    rows.append((61, _FOLDERS[2], _START, 200, layouts[0].format("pr.gone")))
     return [*rows, (60, _FOLDERS[0], _START + timedelta(days=9), 200, everything)]
 
 
@@ -195,7 +198,13 @@ def downloads() -> list[tuple]:
                 rng.choice([text, text + end] * 4 + [None, ""]),
             )
         )
-    return rows
+    # Values files with every kind of line, and with figures that the observations have too.
+    for number, (header, end) in enumerate(itertools.product(headers, ["\n", "\r\n"])):
+        year = 2013 + number
+        known = [f"FLAT1\t{year}\tQ01\t0.1", f"A\t{year}\tQ01\t{number}", f"B\t{year}\tQ02\t-"]
+        url, fetched_at = _FOLDERS[0] + _NAMES[1], _START + timedelta(days=150 * number)
+        rows.append((100 + number, 1, url, fetched_at, 200, end.join([header, *lines, *known])))
+    return [*rows, (200, 61, f"{_FOLDERS[2]}/x/pr/pr.gone", _START, 200, "")]
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:

@@ -12,7 +12,7 @@ from quartermill.plans import answers, inputs, silver
 from quartermill.plans.jobs import publish_silver
 from quartermill.reports.jobs import best_complete_year, heavy_series, population_gap_fill
 from quartermill.revisions import history
-from tests.comparing import assert_plan_scales, plan_of
+from tests.comparing import assert_plan_scales, assert_rows, plan_of
 
 
 def shuffles(result):
@@ -75,4 +75,13 @@ def test_an_upsert_takes_one_shuffle_and_writes_one_file_per_task(spark, warehou
 
 
 def test_stored_state_is_not_shuffled_to_meet_a_small_batch(spark):
-    assert shuffles(rows_with_keys(spark.range(10**12), spark.range(5), "id")) == 0
+    for keys in (5, 5000):
+        assert shuffles(rows_with_keys(spark.range(10**12), spark.range(keys), "id")) == 0
+
+
+@pytest.mark.parametrize("keys", [0, 50, 5000])
+def test_few_wanted_keys_reach_the_scan(spark, warehouse, keys):
+    stored = warehouse.publish("t", spark.range(9000), "numbers")
+    found = rows_with_keys(stored, spark.range(2 * keys).selectExpr("id div 2 AS id"), "id")
+    assert ("PushedFilters: [In(id," in plan_of(found)) == (keys == 50)
+    assert_rows(found, spark.range(keys))

@@ -71,6 +71,16 @@ def test_landed_downloads_load_as_their_logged_bodies_parse(spark, small_dir, wa
     assert answers.parity_report(warehouse).where("only_primary + only_twin > 0").isEmpty()
 
 
+def test_copies_of_the_code_lists_do_not_multiply_the_series(spark, medium_dir, warehouse):
+    jobs.refresh_from_downloads(spark, medium_dir, warehouse)
+    copies = bronze.LOOKUPS["seasonal"].read(warehouse).select("seasonal_code")
+    assert copies.count() > copies.distinct().count()
+    registered = bronze.SERIES.read(warehouse).where("series_id != ''")
+    described = silver.SERIES.read(warehouse)
+    assert_rows(described.select("series_id"), registered.select("series_id"))
+    assert not described.where("seasonal_name != ''").isEmpty()
+
+
 def test_sources_that_were_never_delivered_give_empty_tables(spark, empty_dir):
     filled = jobs.refresh_from_downloads(spark, empty_dir).where("row_count > 0")
     always_one_row = [("gold_population_stats",), ("gold_population_stats_alt",)]
@@ -83,6 +93,7 @@ def test_a_restart_builds_only_what_is_missing(spark, awkward_dir, tmp_path, war
     finished = {table: warehouse.current(table) for table in warehouse.tables()}
     assert len(finished) == 9 and warehouse.unused_folders("silver_series")
 
+    Path(landing, "pr.notes").write_text("A file that no table reads.")
     resumed = refresh(landing, warehouse)
     assert all(warehouse.current(table) == version for table, version in finished.items())
     for row in resumed.collect():
@@ -133,6 +144,10 @@ def test_a_job_takes_settings_and_its_result_is_published(awkward_dir, warehouse
     assert_rows(warehouse.read("best_year_as_of"), expected)
     with pytest.raises(SystemExit, match="no setting 'day'"):
         cli.main([*command, "--set", "day=2024-01-01"])
+    with pytest.raises(SystemExit, match="days cannot be 'soon'"):
+        cli.main([*command, "--set", "days=soon"])
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        cli.main(["refresh", f"{awkward_dir}/nowhere", *target])
 
 
 def test_several_jobs_are_published_together(awkward_dir, warehouse):

@@ -1,6 +1,8 @@
 """Repairs of raw cells. The corrupted cells are made up for the tests."""
 
+from quartermill.quality import series
 from quartermill.quality.repairs import repair
+from tests.building import grid_of
 from tests.comparing import assert_rows
 
 CELLS = "series_id string, year string, period string, value string"
@@ -17,3 +19,18 @@ def test_only_unambiguous_cells_are_repaired_and_only_once(spark):
     repaired = repair(spark.createDataFrame(list(cases), CELLS))
     assert_rows(repaired, cases.values())
     assert_rows(repair(repaired), [(*cells[:4], "") for cells in cases.values()])
+
+
+def test_only_outliers_that_fit_after_a_shift_are_called_slips(spark):
+    steady = [100.0 + step % 3 for step in range(16)]
+    paths = {
+        "too large": [*steady[:5], 1020.0, *steady[6:]],
+        "too small": [*steady[:5], 1.02, *steady[6:]],
+        "just wrong": [*steady[:5], 400.0, *steady[6:]],
+        "no neighbour": [*steady[:15], 1000.0],
+    }
+    found = series.slipped_decimals(grid_of(spark, paths))
+    assert_rows(
+        found["series_id", "year", "quarter", "shift", "proposed_value"],
+        [("too large", 2001, 2, 1, 102.0), ("too small", 2001, 2, -2, 102.0)],
+    )

@@ -7,12 +7,19 @@ import pytest
 import quartermill
 from quartermill.cli import JOBS
 from quartermill.crosscheck import statement
+from tests.building import stated
 from tests.comparing import assert_matches_statement, assert_plan_scales
 
 STATED = {path.stem for path in Path(quartermill.__file__).parent.glob("*/sql/*.sql")}
+STATED_JOBS = [name for name in JOBS if name in STATED]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_the_awkward_tables_give_every_job_something_to_find(awkward_dir, name):
+    assert stated(name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
     assert_plan_scales(result)
