@@ -134,8 +134,9 @@ def slipped_decimals(
     trials = (F.struct(miss(by).alias("miss"), F.lit(by).alias("shift")) for by in DECIMAL_SHIFTS)
     allowed = rounded(F.least(F.col("spread") * fit_spreads, F.abs(midpoint) / 2))
     neighbours = {"value_before": neighbour(-1), "value_after": neighbour(1)}
+    far = _far_points(grid, spreads, min_points).withColumns(neighbours)
     return (
-        computed_once(_far_points(grid, spreads, min_points).withColumns(neighbours), *neighbours)
+        computed_once(far, *neighbours, "spread", "limit")
         .withColumn("best", F.least(*trials))
         .where((miss(0) > F.col("limit")) & (F.col("best.miss") <= allowed))
         .select(
