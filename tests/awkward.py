@@ -78,7 +78,8 @@ def observations() -> list[tuple]:
         file_id = rng.choice(list(files))
         rows += [(*line, file_id, line_no, *files[file_id])] * rng.choice([1] * 9 + [3])
     rng.shuffle(rows)
-    return [*rows, ("F", "2021", "Q03", "1058.0", None, 42, 1, *[datetime(2025, 2, 1)] * 2)]
+    # The last release slips a decimal point in a series of levels.
+    return [*rows, ("G", "2021", "Q03", "1030.0", None, 42, 1, *[datetime(2025, 2, 1)] * 2)]
 
 
 def series_registry() -> list[tuple]:

@@ -1,5 +1,6 @@
 """The whole pipeline from landed files: first run, rerun, restart, and the command line."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from quartermill.plans import answers, bronze, jobs, silver
 from quartermill.plans.dataset import recorded_expectations
 from quartermill.plans.refresh import refresh
 from quartermill.sources.delimited import write_delimited
-from quartermill.sources.tables import OBSERVATION_CELLS, read_table
+from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS, read_table
 from quartermill.sources.warehouse import Warehouse
 from quartermill.sourcing import downloads
 from quartermill.sourcing.jobs import land_population_json
@@ -78,7 +79,12 @@ def test_copies_of_the_code_lists_do_not_multiply_the_series(spark, medium_dir,
     registered = bronze.SERIES.read(warehouse).where("series_id != ''")
     described = silver.SERIES.read(warehouse)
     assert_rows(described.select("series_id"), registered.select("series_id"))
-    assert not described.where("seasonal_name != ''").isEmpty()
+    assert not described.where("series_label != ''").isEmpty()
+    for lookup, column in CODE_LISTS.items():
+        uses = Counter(row[:2] for row in bronze.LOOKUPS[lookup].read(warehouse).dropna().collect())
+        commonest = dict(sorted(uses, key=lambda entry: (-uses[entry], entry), reverse=True))
+        for code, name in described.select(column, f"{lookup}_name").collect():
+            assert name == commonest.get(code)
 
 
 def test_sources_that_were_never_delivered_give_empty_tables(spark, empty_dir):
