@@ -6,12 +6,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import SPACE, quoted_name, trimmed_cell
 from quartermill.session import prefer_small_splits
+from quartermill.sources.folders import Folder
 from quartermill.sources.tables import text_schema
 
 # A quote inside a quoted cell is doubled; a backslash is an ordinary character.
@@ -45,12 +45,7 @@ def read_delimited(
     """
     prefer_small_splits(spark)
     reader = spark.read.options(header="true", recursiveFileLookup="true", **DIALECT)
-    try:
-        lines = reader.csv(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        lines = None
+    lines = None if Folder(spark, path).is_empty() else reader.csv(path)
     if lines is None or not lines.columns:
         lines = reader.schema(text_schema(if_empty)).csv(path)
     cells = tidy_cells(lines, padding)

@@ -30,6 +30,10 @@ class Folder:
         """Whether there is such a file or subfolder."""
         return self._store.exists(self._at(relative))
 
+    def is_empty(self) -> bool:
+        """Whether this is a folder that exists and holds nothing."""
+        return self.exists("") and not self._store.listStatusIterator(self._at("")).hasNext()
+
     def create(self, relative: str) -> None:
         """Make a subfolder unless it exists."""
         self._store.mkdirs(self._at(relative))
