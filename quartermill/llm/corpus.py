@@ -18,6 +18,7 @@ from quartermill.workspace import scratch_folder, shared_folder
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
 _CLEAR_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,9 +36,7 @@ def ascii_lower(text: Column) -> Column:
 
 def document_key() -> Column:
     """A key that is never null, orders documents, and is equal only for equal id and text."""
-    return F.struct(
-        F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def keeping_other_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

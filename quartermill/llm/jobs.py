@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.llm import decontamination, language_id, sentence_spans
+from quartermill.llm import (
+    decontamination,
+    language_id,
+    ngram_scoring,
+    packing,
+    repeated_strings,
+    secret_scan,
+    sentence_spans,
+    simhash,
+    token_files,
+    unigram_scoring,
+)
+from quartermill.llm.corpus import whole_text
+from quartermill.llm.secret_rules import BASE_RULES
+from quartermill.llm.tokens import Vocabulary, tokenize
 from quartermill.sources.tables import read_table
+from quartermill.workspace import scratch_folder
+
+VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 1
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +39,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The word-level vocabulary in `tokenizer_dir`, or in the folder that TOKENIZER_DIR names."""
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return Vocabulary.load(path, END_ID, by_word=True)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the `held_out` third."""
     docs = read_table(spark, data_dir, "documents")
@@ -34,6 +60,81 @@ def deduplicated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_spans.remove_repeated_spans(documents(spark, data_dir))
 
 
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and list each document's place and checksum from them."""
+    folder = folder or scratch_folder(spark, "token-files")
+    vocabulary = word_vocabulary(tokenizer_dir)
+    token_files.write_token_files(documents(spark, data_dir), vocabulary, folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability by trigrams and by single words, a seventh `held_out`."""
+    docs = documents(spark, data_dir)
+    training = docs.where(~in_fold(2, 7))
+    counts = unigram_scoring.count_words(training)
+    model = ngram_scoring.train_ngram_model(training, counts=counts)
+    scored = unigram_scoring.unigram_scores(ngram_scoring.ngram_scores(docs, model), counts)
+    return scored.select(
+        "doc_id",
+        in_fold(2, 7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 512 to 8,192 tokens."""
+    tokens = tokenize(documents(spark, data_dir), word_vocabulary(tokenizer_dir))
+    return packing.plan_sequences(tokens)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the least id that steps of up to two bits lead to."""
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
+    digits = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The secrets of every document. With a `ledger_dir`, texts seen before are not scanned."""
+    ledger = secret_scan.BlobLedger(spark, ledger_dir or scratch_folder(spark, "ledger"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", spans)
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return secret_scan.find_secrets(documents(spark, data_dir), ledger).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every text loses when all 400-byte strings that occur twice are removed."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    cut = repeated_strings.remove_repeated_strings(documents(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is 13-word passages of the `benchmark`, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
