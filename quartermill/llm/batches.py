@@ -104,7 +104,10 @@ def text_function(
     """A column function that hands texts to `function` in portions, which bounds its memory."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in portions(texts, portion_bytes)])
+        results = [function(texts[rows]) for rows in portions(texts, portion_bytes)]
+        # Workers outlive their tasks, and would else hold on to their peak.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_portions, result_type)
 

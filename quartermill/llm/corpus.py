@@ -19,7 +19,10 @@ from quartermill.workspace import scratch_folder, shared_folder
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
-_CLEAR_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 
 def whole_text() -> Column:
@@ -83,20 +86,22 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/staged-{uuid.uuid4().hex[:12]}"
-    with releasing_shuffles(spark):
+    with frugal_writes(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let the writes in this block free their shuffle files when they end."""
-    before = spark.conf.get(_CLEAR_SHUFFLES)
-    spark.conf.set(_CLEAR_SHUFFLES, "true")
+def frugal_writes(spark: SparkSession) -> Iterator[None]:
+    """Let the writes in this block send Python small batches, and free their shuffles at once."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for setting in _FRUGAL_SETTINGS.items():
+            spark.conf.set(*setting)
         yield
     finally:
-        spark.conf.set(_CLEAR_SHUFFLES, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 @contextmanager

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.corpus import (
     document_key,
+    frugal_writes,
     keeping_other_columns,
-    releasing_shuffles,
     staged,
     temporary_folder,
     whole_text,
@@ -86,7 +86,7 @@ class BlobLedger:
 
     def _append(self, entries: DataFrame) -> None:
         part = uuid.uuid4().hex
-        with releasing_shuffles(self.spark):
+        with frugal_writes(self.spark):
             entries.write.parquet(f"{self.folder.path}/parts/{part}")
         self.folder.add_text(f"complete/{part}", "")
 

@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm import batches, stream_vbyte
-from quartermill.llm.corpus import releasing_shuffles, staged, temporary_folder
+from quartermill.llm.corpus import frugal_writes, staged, temporary_folder
 from quartermill.llm.tokens import Vocabulary, tokenize
 from quartermill.operators.joins import Lookup
 
-SHARD_TOKENS = 16_000_000
+SHARD_TOKENS = 8_000_000
 BLOCK_BYTES = 1 << 19
 _HEADER, _MAGIC = "<4sIIII", b"QMT1"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -48,7 +48,7 @@ def write_token_files(
     ranked by id. Other columns are not stored.
     """
     spark = docs.sparkSession
-    with temporary_folder(spark, "tokens") as scratch, releasing_shuffles(spark):
+    with temporary_folder(spark, "tokens") as scratch, frugal_writes(spark):
         tokens = tokenize(docs.select(F.col("doc_id").cast("long"), "text"), vocabulary)
         tokens = tokens.drop("text").withColumn("row", F.monotonically_increasing_id())
         tokens = staged(tokens, scratch)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from quartermill.llm import batches
 from quartermill.llm.corpus import broadcast, keeping_other_columns, whole_text
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 MAX_REMEMBERED_BYTES = 32 << 20
 WORDS_PER_TEXT, _MARK = 64, "^"
 # Texts on which a vocabulary that keeps white space, or looks across it, gives itself away.
