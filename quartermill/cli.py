@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from typing import Any
 
@@ -17,10 +18,12 @@ from quartermill.models import jobs as models
 from quartermill.plans import answers, inputs, silver
 from quartermill.plans import jobs as plans
 from quartermill.plans.dataset import recorded_expectations
-from quartermill.plans.refresh import refresh
+from quartermill.plans.gold import Focus
+from quartermill.plans.refresh import refresh, refresh_changed
 from quartermill.quality import jobs as quality
 from quartermill.reports import jobs as reports
 from quartermill.revisions import jobs as revisions
+from quartermill.revisions.incremental import BEST_YEARS, MERGED
 from quartermill.revisions.latest import national_population
 from quartermill.session import build_session
 from quartermill.sources.warehouse import Warehouse
@@ -74,7 +77,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild all bronze, silver and gold tables from a landing folder, or resume doing so."""
-    _deliver(refresh(options.landing, _warehouse(spark, options)), options)
+    focus = Focus(**{choice.name: getattr(options, choice.name) for choice in fields(Focus)})
+    rebuild = refresh_changed if options.only_changed else refresh
+    report = rebuild(options.landing, _warehouse(spark, options), focus, options.merge_code_lists)
+    _deliver(report, options)
 
 
 def _parity(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -91,7 +97,11 @@ def _expectations(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query over the published tables."""
-    _deliver(_warehouse(spark, options).sql(options.query), options)
+    warehouse = _warehouse(spark, options)
+    for view in (MERGED, BEST_YEARS, current.OBSERVATIONS, current.POPULATION):
+        if view.exists(warehouse):
+            view.read(warehouse)
+    _deliver(warehouse.sql(options.query), options)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,7 +134,7 @@ def _execute(
     """Call a job with the targets that it takes, and publish its result if it does not itself."""
     job, warehouse = JOBS[name], _warehouse(spark, options)
     accepted = inspect.signature(job).parameters
-    targets = {"warehouse": warehouse, "landing": options.landing}
+    targets = {"warehouse": warehouse, "landing": options.landing, "export": options.export}
     taken = {kind: target for kind, target in targets.items() if kind in accepted}
     result = job(spark, options.data_dir, **taken, **settings)
     if warehouse and "warehouse" not in accepted:
@@ -175,7 +185,13 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--rows", type=int, default=50, help="else show this many rows")
         return own
 
-    command(_refresh).add_argument("landing", help="folder of the landed files")
+    rebuild = command(_refresh)
+    rebuild.add_argument("landing", help="folder of the landed files")
+    rebuild.add_argument("--only-changed", action="store_true", help="keep up-to-date tables")
+    rebuild.add_argument("--merge-code-lists", action="store_true", help="one name for each code")
+    for choice in fields(Focus):
+        flag, kind = f"--{choice.name.replace('_', '-')}", type(choice.default or "")
+        rebuild.add_argument(flag, type=kind, default=choice.default, help="aim of the gold tables")
     command(_parity)
     command(_expectations)
     command(_sql).add_argument("query")
@@ -183,14 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the `jobs` command")
     run.add_argument("data_dir", help="folder of the raw Parquet tables")
-    run.add_argument("--landing", help="folder for the jobs that land files")
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job"
     )
     publish = command(_publish, has_result=False)
     publish.add_argument("data_dir", help="folder of the raw Parquet tables")
     publish.add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
-    publish.add_argument("--landing", help="folder for the jobs that land files")
+    for runs_jobs in (run, publish):
+        runs_jobs.add_argument("--landing", help="folder for the jobs that land files")
+        runs_jobs.add_argument("--export", help="folder for the jobs that export files")
     stream = command(_stream, has_result=False)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which Parquet files of raw rows arrive")
@@ -211,6 +228,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("quartermill").setLevel(logging.INFO)
     try:
         return options.action(build_session(), options) or 0
-    except AnalysisException as error:
+    except (AnalysisException, FileNotFoundError) as error:
         # A wrong path, name or query; the stack would say nothing about it.
         raise SystemExit(str(error)) from error

@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.text import quoted_name, quoted_text
+
+# Spark's parser takes strings of this length. A text whose outline, without the content of its
+# strings and numbers, is within the second size is sure to fit into a variant.
+MAX_STRING_CHARS, MAX_OUTLINE_BYTES = 20_000_000, 16 << 20
+
+# As SQL literals: a JSON string; a run of a string's characters that cuts no escape and no
+# surrogate pair; and a run of digits, of which the first two are enough to judge a number.
+_STRING = quoted_text(r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"')
+_STRING_PART = quoted_text(r"(?:[^\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000000}+")
+_DIGITS = quoted_text(r"(\d\d)\d+")
+
 # JSON's name for each type that Spark gives a parsed value, apart from the types of numbers.
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -22,20 +34,46 @@ def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     the first element of an array whose second is the text's own hash: the hash is found in its
     place only if the text is one value and nothing else.
 
+    The parser's size limits never make a text count as malformed. A string too long for it is held
+    as an array of its consecutive parts, and any other excess of size fails the job. Nesting
+    deeper than 1,000 levels does count as malformed.
+
     JSON allows an object to repeat a member name. This turns on the session's setting for
     accepting that; the last member of a name counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col(text_column)
-    end_mark = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == end_mark
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
-
+    text = quoted_name(text_column)
+    outline = f"""regexp_replace(regexp_replace({text}, {_STRING}, '""'), {_DIGITS}, '$1')"""
+    parsed = f"""coalesce(
+        {_parsed(text)},
+        if(octet_length({text}) > {MAX_STRING_CHARS}, {_parsed(_with_strings_cut(text))}, NULL),
+        if(
+          {_parsed(outline)} IS NOT NULL OR octet_length({outline}) > {MAX_OUTLINE_BYTES},
+          raise_error('A JSON document is too large to be held: ' || left({text}, 200)),
+          NULL
+        ))"""
     # A generator's output is not inlined into later filters, so each text is parsed only once.
-    return rows.withColumn(name, F.explode(F.transform(F.array(wrapped), unwrap)))
+    return rows.withColumn(name, F.expr(f"explode(array({parsed}))"))
+
+
+def _parsed(text: str) -> str:
+    end_mark = f"string(xxhash64({text}))"
+    return f"""transform(
+        array(try_parse_json('[' || {text} || ',' || {end_mark} || ']')),
+        pair -> if(
+          try_variant_get(pair, '$[1]', 'string') = {end_mark}, try_variant_get(pair, '$[0]'), NULL
+        ))[0]"""
+
+
+def _with_strings_cut(text: str) -> str:
+    parts = f"regexp_extract_all(substr(token, 2, length(token) - 2), {_STRING_PART}, 0)"
+    return f"""concat_ws('', transform(
+        regexp_extract_all({text}, {_STRING} || '|[^"]+|"', 0),
+        token -> if(
+          startswith(token, '"') AND octet_length(token) > {MAX_STRING_CHARS},
+          '["' || concat_ws('","', {parts}) || '"]',
+          token
+        )))"""
 
 
 def may_hold_text(document: Column, text: str) -> Column:

@@ -38,6 +38,17 @@ def parse_double(text: Column) -> Column:
     return F.when(readable, text.try_cast("double"))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """A decimal number without its fraction, cut exactly; null if unreadable or beyond 64 bits."""
+    digits = F.substring_index(text, ".", 1)
+    return (
+        F.when(parse_double(text).isNull(), None)
+        .when(F.lower(text).contains("e"), text.try_cast("decimal(38, 18)").try_cast("bigint"))
+        .when(digits.isin("", "+", "-"), 0)
+        .otherwise(digits.try_cast("bigint"))
+    )
+
+
 def quoted_name(name: str) -> str:
     """`name` as a single Spark identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

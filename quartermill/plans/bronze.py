@@ -1,4 +1,7 @@
-"""Bronze tables: the landed files as rows, with lineage and without any business rule."""
+"""Bronze tables: the landed files as rows, with lineage and without any business rule.
+
+A loader lists its own files, unless it is given a `listing` of the landing folder.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,29 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.json_values import member_text, members
 from quartermill.functions.numbers import finite_or_null
-from quartermill.functions.text import parse_double
+from quartermill.functions.text import parse_double, parse_whole_number
 from quartermill.plans.dataset import Dataset
-from quartermill.sources.delimited import read_delimited
+from quartermill.sources.delimited import common_header, read_delimited
 from quartermill.sources.documents import explode_records, read_documents
+from quartermill.sources.folders import Folder
+from quartermill.sources.landing import is_under, list_files
 from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS, REGISTRY_CELLS
 
 # The publisher's file names. In a landing folder each is a file or a folder of such files.
 OBSERVATIONS_FILE = "pr.data.1.AllData"
+VALUES_FILES = "pr.data.*"
 SERIES_FILE = "pr.series"
 LOOKUP_FILES = {lookup: f"pr.{lookup}" for lookup in CODE_LISTS}
 POPULATION_FILE = "population.json"
-SOURCE_FILES = (OBSERVATIONS_FILE, SERIES_FILE, *LOOKUP_FILES.values(), POPULATION_FILE)
+SOURCES = (VALUES_FILES, SERIES_FILE, *LOOKUP_FILES.values(), POPULATION_FILE)
+
+# A code list's display hints are not kept, but a line with nothing else is not blank.
+MAX_CODE_LIST_CELLS = 16
 
 # The fields of a population record that get a column of their own.
 POPULATION_FIELDS = ("Nation ID", "Nation", "Year", "Population")
+# What the stored table has besides: the count without rounding to a double, and all other fields.
+POPULATION_EXTRAS = ("Whole_Population", "Other_Fields")
 
 OBSERVATIONS = Dataset("bronze_observations", "Every line of the values files, as trimmed text.")
 SERIES = Dataset("bronze_series", "Every line of the series registry, as trimmed text.")
@@ -34,30 +45,40 @@ LOOKUPS = {
 POPULATION = Dataset("bronze_population", "Every record of the landed population documents.")
 
 
-def with_lineage(rows: DataFrame, source_file: str) -> DataFrame:
+def with_lineage(rows: DataFrame, source_file: Column | str) -> DataFrame:
     """Stamp rows with the file that they came from and the time of the load."""
     return rows.withColumns(
         {"_source_file": F.lit(source_file), "_ingest_ts": F.current_timestamp()}
     )
 
 
-def _named_lines(spark: SparkSession, landing: str, file: str, cells: Sequence[str]) -> DataFrame:
-    """The lines of a source whose header must name `cells`, in any case; other columns stay."""
-    lines = read_delimited(spark, f"{landing}/{file}", if_empty=cells)
-    names = [name.lower() if name.lower() in cells else name for name in lines.columns]
+def _files(spark: SparkSession, landing: str, source: str, listing: DataFrame | None) -> DataFrame:
+    files = list_files(spark, landing, [source]) if listing is None else listing
+    return files.where(is_under(source))
+
+
+def _named_lines(files: DataFrame, landing: str, source: str, cells: Sequence[str]) -> DataFrame:
+    """The lines of a source whose headers must name `cells`, in any case; other columns stay."""
+    header = common_header(files, landing) or cells
+    names = [name.lower() if name.lower() in cells else name for name in header]
     if missing := [cell for cell in cells if cell not in names]:
-        raise ValueError(f"The header of {file} lacks {missing}; it has {lines.columns}")
-    return with_lineage(lines.toDF(*names), file)
+        raise ValueError(f"The header of {source} lacks {missing}; it has {header}")
+    root = Folder(files.sparkSession, landing).path
+    lines = read_delimited(files.sparkSession, f"{root}/{source}", names=names, path_column="_path")
+    source_path = F.substring_index("_path", "/", root.rstrip("/").count("/") + 2)
+    return with_lineage(lines, F.substring_index(source_path, "/", -1)).drop("_path")
 
 
-def observations(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of the values files."""
-    return _named_lines(spark, landing, OBSERVATIONS_FILE, OBSERVATION_CELLS)
+def observations(spark: SparkSession, landing: str, listing: DataFrame | None = None) -> DataFrame:
+    """The lines of all values files, each stamped with the publisher's name of its file."""
+    files = _files(spark, landing, VALUES_FILES, listing)
+    return _named_lines(files, landing, VALUES_FILES, OBSERVATION_CELLS)
 
 
-def series(spark: SparkSession, landing: str) -> DataFrame:
+def series(spark: SparkSession, landing: str, listing: DataFrame | None = None) -> DataFrame:
     """The lines of the series registry."""
-    return _named_lines(spark, landing, SERIES_FILE, REGISTRY_CELLS)
+    files = _files(spark, landing, SERIES_FILE, listing)
+    return _named_lines(files, landing, SERIES_FILE, REGISTRY_CELLS)
 
 
 def code_and_name(code_list: DataFrame, lookup: str) -> DataFrame:
@@ -71,7 +92,8 @@ def code_and_name(code_list: DataFrame, lookup: str) -> DataFrame:
 
 def lookup(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The lines of one code list."""
-    lines = read_delimited(spark, f"{landing}/{LOOKUP_FILES[name]}", if_empty=("code", "name"))
+    cells = [f"cell_{place}" for place in range(MAX_CODE_LIST_CELLS)]
+    lines = read_delimited(spark, f"{landing}/{LOOKUP_FILES[name]}", names=cells)
     return with_lineage(code_and_name(lines, name), LOOKUP_FILES[name])
 
 
@@ -88,14 +110,18 @@ def population_columns(records: DataFrame) -> DataFrame:
         {
             "Nation_ID": nation_id,
             "Nation": nation,
-            "Year": parse_double(F.trim(year)).try_cast("bigint"),
+            "Year": parse_whole_number(F.trim(year)),
             "Population": finite_or_null(parse_double(F.trim(count))),
+            "Whole_Population": parse_whole_number(F.trim(count)),
             "Other_Fields": F.transform_values(others, lambda _, value: F.to_json(value)),
         }
     ).drop("record")
 
 
-def population(spark: SparkSession, landing: str) -> DataFrame:
+def population(spark: SparkSession, landing: str, listing: DataFrame | None = None) -> DataFrame:
     """The records of the population documents."""
-    records = explode_records(read_documents(spark, f"{landing}/{POPULATION_FILE}"))
+    if not Folder(spark, landing).exists(POPULATION_FILE):
+        raise FileNotFoundError(f"[PATH_NOT_FOUND] {landing} has no {POPULATION_FILE}")
+    files = _files(spark, landing, POPULATION_FILE, listing)
+    records = explode_records(read_documents(files, landing))
     return with_lineage(population_columns(records).drop("record_no"), POPULATION_FILE)

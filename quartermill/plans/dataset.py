@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quartermill.operators.expectations import ROWS_CHECKED, Expectation, counters, enforce
 from quartermill.sources.warehouse import Warehouse
@@ -34,15 +35,14 @@ class Dataset:
     def publish(self, warehouse: Warehouse, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table by those `rows` that meet its expectations, and return it.
 
-        Violations are counted during the write, without a second pass, and are committed
-        together with the data.
+        Violations and the stored `row_count` are counted during the write, without a second pass,
+        and are committed together with the data.
         """
-        if not self.expectations:
-            return warehouse.publish(self.name, rows, self.comment, **notes)
-        observation = Observation()
-        watched = rows.observe(observation, *counters(self.expectations))
-        staged = warehouse.stage(self.name, enforce(watched, self.expectations))
-        counts = observation.get
+        checked, written = Observation(), Observation()
+        if self.expectations:
+            rows = enforce(rows.observe(checked, *counters(self.expectations)), self.expectations)
+        staged = warehouse.stage(self.name, rows.observe(written, F.count("*").alias("row_count")))
+        counts = checked.get if self.expectations else {}
         outcomes = [
             {
                 "expectation": rule.name,
@@ -52,7 +52,7 @@ class Dataset:
             }
             for rule in self.expectations
         ]
-        return warehouse.commit(staged, self.comment, expectations=outcomes, **notes)
+        return warehouse.commit(staged, self.comment, expectations=outcomes, **written.get, **notes)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored table."""

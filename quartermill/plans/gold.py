@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from quartermill.functions.numbers import DECIMALS
@@ -19,9 +21,25 @@ SERIES_ID = "PRS30006032"
 PERIOD = "Q01"
 UNKNOWN_SERIES = "Unknown series"
 
+
+@dataclass(frozen=True)
+class Focus:
+    """What the answers are aimed at.
+
+    Without a `nation`, the statistics are those of the usual one and the series is set beside the
+    records of all nations.
+    """
+
+    series_id: str = SERIES_ID
+    period: str = PERIOD
+    nation: str | None = None
+    first_year: int = FIRST_YEAR
+    last_year: int = LAST_YEAR
+
+
 POPULATION_STATS = Dataset(
     "gold_population_stats",
-    f"Mean and sample standard deviation of the {NATION} population, {FIRST_YEAR} to {LAST_YEAR}.",
+    "Mean and sample standard deviation of one nation's population over a range of years.",
 )
 SERIES_BEST_YEAR = Dataset(
     "gold_series_best_year",
@@ -29,7 +47,7 @@ SERIES_BEST_YEAR = Dataset(
 )
 SERIES_VS_POPULATION = Dataset(
     "gold_series_vs_population",
-    f"The {PERIOD} values of {SERIES_ID} beside each population record of their year, if any.",
+    "One series' values of one period beside each population record of their year, if any.",
 )
 
 POPULATION_STATS_SQL = """
@@ -100,9 +118,15 @@ def series_best_year(observations: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def series_vs_population(
-    observations: DataFrame, population: DataFrame, series_id: str = SERIES_ID, period: str = PERIOD
+    observations: DataFrame,
+    population: DataFrame,
+    series_id: str = SERIES_ID,
+    period: str = PERIOD,
+    nation: str | None = None,
 ) -> DataFrame:
-    """One series' values beside every population record of their year, in no order."""
+    """One series' values beside every record of their year, or those of a `nation`; unordered."""
+    if nation is not None:
+        population = population.where(population["nation"] == nation)
     return observations.sparkSession.sql(
         SERIES_VS_POPULATION_SQL,
         {"series_id": series_id, "period": period},

@@ -23,6 +23,13 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_observations(read_table(spark, data_dir, "observations"))
 
 
+def observations_of(spark: SparkSession, data_dir: str, series_id: str) -> DataFrame:
+    """The valid deliveries of one series. The scan skips what cannot hold its padded id."""
+    lines = read_table(spark, data_dir, "observations")
+    cleaned = silver.clean_observations(lines.where(F.col("series_id").contains(series_id)))
+    return cleaned.where(F.col("series_id") == series_id)
+
+
 def grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current values of the four quarters of every series and year."""
     return year_grid(observations(spark, data_dir))
@@ -78,5 +85,5 @@ def silver_candidates(spark: SparkSession, data_dir: str, dataset: Dataset) -> D
         return silver.series_candidates(lines, lookups(spark, data_dir))
     if dataset == silver.POPULATION:
         records = silver.type_responses(read_table(spark, data_dir, "population_responses"))
-        return silver.population_candidates(records)
+        return records.select(*silver.POPULATION_COLUMNS)
     raise ValueError(f"{dataset.name} is not a silver table")

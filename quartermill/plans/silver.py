@@ -7,6 +7,7 @@ row arrived share one definition of the types with the published tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS
 # What stands between the descriptions in a series label.
 LABEL_SEPARATOR = " — "
 SPAN_COLUMNS = ("begin_year", "begin_period", "end_year", "end_period")
+POPULATION_COLUMNS = ("year", "nation", "population")
 
 VALID_SERIES_ID = Expectation("valid_series_id", "series_id != ''")
 VALID_YEAR = Expectation("valid_year", "year IS NOT NULL")
@@ -45,6 +47,9 @@ POPULATION = Dataset(
     (VALID_YEAR, VALID_POPULATION),
 )
 TABLES = (OBSERVATIONS, SERIES, POPULATION)
+OUTVOTED_DESCRIPTIONS = Dataset(
+    "quarantine_descriptions", "Descriptions that lost to another when code lists were merged."
+)
 
 
 def type_observations(lines: DataFrame) -> DataFrame:
@@ -77,6 +82,18 @@ def merged_copies(code_list: DataFrame, lookup: str) -> DataFrame:
     return code_list.groupBy(f"{lookup}_code").agg(F.mode(name, deterministic=True).alias(name))
 
 
+def outvoted_descriptions(lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """What `merged_copies` leaves out: `lookup`, `code`, `name`, its `lines` and the `kept_name`."""
+
+    def of(lookup: str, code_list: DataFrame) -> DataFrame:
+        tallies = code_list.groupBy(f"{lookup}_code", f"{lookup}_name").count()
+        kept = merged_copies(code_list, lookup).toDF("code", "kept_name")
+        rivals = tallies.toDF("code", "name", "lines").join(kept, "code").where("name != kept_name")
+        return rivals.select(F.lit(lookup).alias("lookup"), "*")
+
+    return reduce(DataFrame.union, (of(*entry) for entry in lookups.items()))
+
+
 def series_candidates(registry: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the silver series table, before its expectation is applied.
 
@@ -99,14 +116,14 @@ def type_population(records: DataFrame) -> DataFrame:
         {
             "year": F.col("Year").try_cast("int"),
             "nation": F.col("Nation"),
-            "population": F.col("Population").try_cast("bigint"),
+            "population": F.col("Whole_Population"),
         }
     )
 
 
 def population_candidates(records: DataFrame) -> DataFrame:
     """The rows of the silver population table, before its expectations are applied."""
-    return type_population(records).select("year", "nation", "population")
+    return type_population(records).select(*POPULATION_COLUMNS)
 
 
 def type_responses(responses: DataFrame) -> DataFrame:

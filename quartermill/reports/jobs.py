@@ -8,7 +8,8 @@ from quartermill.operators.best_year import best_year, rank_years, tied_best_yea
 from quartermill.plans import inputs
 from quartermill.plans.gold import FIRST_YEAR, LAST_YEAR, NATION, PERIOD, SERIES_ID
 from quartermill.reports import load, movements, population, sectors, years
-from quartermill.sources.warehouse import Warehouse
+from quartermill.sources import exports
+from quartermill.workspace import scratch_folder
 
 
 def best_year_later_tie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,10 @@ def sector_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.year_rollup(inputs.grid(spark, data_dir), inputs.registry(spark, data_dir))
 
 
-def quarters_wide(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Export the current values in wide form as a Parquet folder that replaces the last export."""
+def quarters_wide(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
+    """Write the current values in wide form to an export folder, replacing the last export."""
     rows = movements.wide(inputs.observations(spark, data_dir))
-    return movements.WIDE_EXPORT.publish(warehouse or Warehouse.scratch(spark), rows)
+    return exports.export(rows, export or scratch_folder(spark, "export"))
 
 
 def quarterly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def series_vs_one_nation(
     nation: str = NATION,
 ) -> DataFrame:
     """One series' current values beside one nation's current population, one row per year."""
-    observations = inputs.observations(spark, data_dir)
+    observations = inputs.observations_of(spark, data_dir, series_id)
     records = inputs.population_of(spark, data_dir, nation)
     return population.one_series_beside_population(observations, records, series_id, period, nation)
 

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import rounded
 from quartermill.functions.periods import ANNUAL_AVERAGE
 from quartermill.operators import quarters
-from quartermill.plans.dataset import Dataset
 from quartermill.sources.tables import LEVEL
 
-WIDE_EXPORT = Dataset(
-    "quarters_wide", "Current values with one column per quarter and one for the annual average."
-)
-
 
 def wide(observations: DataFrame) -> DataFrame:
     """One row per series and year with `q1` to `q4` and the published `annual_average`."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import SPACE, quoted_name, trimmed_cell
 from quartermill.session import prefer_small_splits
-from quartermill.sources.folders import Folder
+from quartermill.sources.landing import read_files
 from quartermill.sources.tables import text_schema
 
 # A quote inside a quoted cell is doubled; a backslash is an ordinary character.
@@ -23,6 +23,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+HEADER_BYTES, MAX_SPELLINGS = 1 << 16, 10_000
+
 # One cell and the tab that ends it: either wholly in quotes, or anything but a tab.
 _CELL = r'("[^"]*"|[^\t]*)\t'
 _ENCLOSED = r'^"([^"]*)"\z'
@@ -35,22 +37,52 @@ def tidy_cells(lines: DataFrame, padding: str = SPACE) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, padding: str = SPACE, if_empty: Sequence[str] = ("value",)
+    spark: SparkSession,
+    path: str,
+    padding: str = SPACE,
+    names: Sequence[str] | None = None,
+    path_column: str | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files with one order of columns, as trimmed text.
 
-    The columns are named by one file's header, or by `if_empty` if there is not a single line.
-    Blank lines are skipped, short lines are filled with nulls and surplus cells are dropped. No
-    cell may hold a line break, which is what lets Spark split a large file among tasks.
+    The columns are called `names`, or else as one file's header calls them. `path_column` adds
+    the file of each line. Blank lines are skipped, short lines are filled with nulls and surplus
+    cells are dropped. No cell may hold a line break, which is what lets Spark split a large file.
     """
     prefer_small_splits(spark)
     reader = spark.read.options(header="true", recursiveFileLookup="true", **DIALECT)
-    lines = None if Folder(spark, path).is_empty() else reader.csv(path)
-    if lines is None or not lines.columns:
-        lines = reader.schema(text_schema(if_empty)).csv(path)
+    lines = reader.csv(path, names and text_schema(list(map(quoted_name, names))))
     cells = tidy_cells(lines, padding)
-    has_text = (F.col(quoted_name(name)) != "" for name in cells.columns)
-    return cells.where(reduce(operator.or_, has_text))
+    has_text = reduce(operator.or_, (F.col(quoted_name(name)) != "" for name in cells.columns))
+    if path_column:
+        cells = cells.withColumn(path_column, lines.metadataColumn("_metadata").file_path)
+    return cells.where(has_text)
+
+
+def common_header(files: DataFrame, folder: str) -> list[str]:
+    """The column names of listed `files`; none if no file has a line.
+
+    Headers may differ in case, padding, byte-order marks and trailing tabs, and one may go on
+    where another ends. Any other difference raises a ValueError, as it would mix up columns.
+    """
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
+    line = F.regexp_extract(text, r"(?m)^[ \t]*+[^ \t\r\n][^\r\n]*", 0)
+    names = F.transform(split_cells(F.rtrim(line, F.lit(" \t"))), lambda name: F.trim(name))
+    spellings = (
+        read_files(files.select("relative_path"), folder, HEADER_BYTES)
+        .where(line != "")
+        .groupBy(names.alias("names"))
+        .agg(F.min("relative_path").alias("example"))
+        .orderBy(F.desc(F.size("names")), "example")
+        .take(MAX_SPELLINGS + 1)
+    )
+    if len(spellings) > MAX_SPELLINGS:
+        raise ValueError(f"The files of one source have over {MAX_SPELLINGS} different headers")
+    longest, model = spellings[0] if spellings else ([], None)
+    for other, example in spellings:
+        if any(a.strip().lower() != b.strip().lower() for a, b in zip(other, longest)):
+            raise ValueError(f"{example} has the columns {other}, but {model} has {longest}")
+    return [name.strip() or f"_c{place}" for place, name in enumerate(longest)]
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:

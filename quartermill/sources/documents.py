@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.json_values import with_parsed_json
 from quartermill.functions.web import answered
-from quartermill.session import prefer_small_splits
+from quartermill.sources.landing import read_files, spread
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One variant `document` per file under `path`; a document may span many lines.
+def read_documents(files: DataFrame, folder: str) -> DataFrame:
+    """One variant `document` for each of the listed `files`; a document may span many lines.
 
     Variants need no pass for schema inference, and a field that changes its type in one file
-    cannot spoil the others. A malformed file fails the read instead of vanishing from it.
+    cannot spoil the others. A malformed or empty file fails the read instead of vanishing from it.
     """
-    prefer_small_splits(spark)
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    texts = files.select("path", F.col("content").cast("string").alias("text"))
+    contents = read_files(spread(files.select("relative_path")), folder)
+    texts = contents.select("relative_path", F.col("content").cast("string").alias("text"))
     parsed = with_parsed_json(texts, "text", "document")
-    complaint = F.raise_error(F.concat(F.lit("Not well-formed JSON: "), "path"))
+    complaint = F.raise_error(F.concat(F.lit("Not well-formed JSON: "), "relative_path"))
     return parsed.select(F.coalesce("document", complaint).alias("document"))
 
 

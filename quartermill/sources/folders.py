@@ -11,6 +11,7 @@ class Folder:
     """A folder reached through Hadoop's file system interface, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_type(path)
         self._store = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,6 +20,10 @@ class Folder:
     def _at(self, relative: str):
         return self._path_type(f"{self.path}/{relative}")
 
+    def resolved(self) -> str:
+        """The path of this existing folder in the file system behind any mount table."""
+        return self._store.resolvePath(self._at("")).toString()
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         subfolder = self._at(relative)
@@ -30,9 +35,9 @@ class Folder:
         """Whether there is such a file or subfolder."""
         return self._store.exists(self._at(relative))
 
-    def is_empty(self) -> bool:
-        """Whether this is a folder that exists and holds nothing."""
-        return self.exists("") and not self._store.listStatusIterator(self._at("")).hasNext()
+    def size(self, relative: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._store.getContentSummary(self._at(relative)).getLength()
 
     def create(self, relative: str) -> None:
         """Make a subfolder unless it exists."""
@@ -42,6 +47,14 @@ class Folder:
         """Remove a subfolder with all that it holds."""
         self._store.delete(self._at(relative), True)
 
+    def replace(self, target: str, by: str) -> None:
+        """Give file `by` the name `target`, in one step and whether or not that is taken."""
+        files, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        options = gateway.new_array(files.Options.Rename, 1)
+        options[0] = files.Options.Rename.OVERWRITE
+        context = files.FileContext.getFileContext(self._store.getUri(), self._store.getConf())
+        context.rename(self._at(by), self._at(target), options)
+
     def read_text(self, relative: str) -> str:
         """The whole text of a small file."""
         stream = self._store.open(self._at(relative))

@@ -1,17 +1,19 @@
-"""Landing folders: one file per row, written and listed by the executors.
+"""Landing folders: one file per row, written, listed and read by the executors.
 
-A landing folder is laid out as `<source name>/<shard>/<file>`. The source name is what the
-publisher calls the file, so a refresh can read the folder as it is. The shards keep directories
-small and let many tasks share the listing of one source.
+A landing folder is laid out as `<source name>/<shard>/<shard>/<file>`. The source name is what
+the publisher calls the file, so a refresh can read the folder as it is. Shards come into being as
+files need them. They keep directories small and let many tasks share the listing of one source.
 """
 
 from __future__ import annotations
 
+import operator
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,12 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.sources.folders import Folder
+from quartermill.workspace import is_local
 
-_ENTRY = "relative_path string, size_bytes bigint, is_folder boolean"
+_ENTRY = "relative_path string, size_bytes bigint, modified_ns bigint, is_folder boolean"
 _ENTRY_TYPES = pa.schema(
-    {"relative_path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
+    {
+        "relative_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_ns": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
 )
-_SHARDS = 32
+FILES_PER_SHARD = 1000
+_BYTES_PER_BATCH = 16 << 20
 
 
 def plain_path(folder: str) -> str:
@@ -32,18 +41,36 @@ def plain_path(folder: str) -> str:
     return re.sub(r"^file:(//)?", "", folder).rstrip("/")
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", plain_path(folder)))
+def location(spark: SparkSession, folder: str) -> str:
+    """Where an existing `folder` really lies, by the same rules by which Spark reads it.
 
+    On a cluster, a path on the machines' own file system must be spelled with `file:`, which
+    declares that all of them mount it.
+    """
+    found = Folder(spark, folder)
+    if not found.exists(""):
+        raise FileNotFoundError(f"[PATH_NOT_FOUND] There is no folder {found.path}")
+    if found.path.startswith("file:") and not folder.startswith("file:") and not is_local(spark):
+        raise ValueError(f"{folder} is local to each machine. If all share it, write {found.path}")
+    return found.resolved()
+
+
+def _open(place: str) -> tuple[fs.FileSystem, str]:
+    if place.startswith("file:"):
+        return fs.LocalFileSystem(), plain_path(place)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", place), safe=":/@"))
 
-def sharded_path(source: Column, file: Column) -> Column:
-    """Where a file of the given source lies, relative to the landing folder."""
-    return F.format_string("%s/%02d/%s", source, F.pmod(F.xxhash64(file), _SHARDS), file)
 
+def hashed_path(source: Column, name: Column) -> Column:
+    """The path of a file that is known by any text, such as its url."""
+    digest = F.sha2(name, 256)
+    return F.concat_ws("/", source, digest.substr(1, 2), digest.substr(3, 2), digest)
 
-def shard_count(spark: SparkSession, folder: str, source: str) -> int:
-    """How many shards a source has; none if it is a plain file or a plain folder of files."""
-    return sum(name.isdigit() for name in Folder(spark, folder).names(source))
+
+def numbered_path(source: str, number: Column, suffix: str) -> Column:
+    """The path of a file that is known by a running number; neighbours share their shard."""
+    shards = (F.floor(number / FILES_PER_SHARD**level) for level in (2, 1))
+    return F.concat_ws("/", F.lit(source), *shards, F.concat(number, F.lit(suffix)))
 
 
 def write_files(rows: DataFrame, folder: str) -> DataFrame:
@@ -53,10 +80,11 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
     Each file gets its name only once it is whole, so readers never see part of one, and a task
     that is retried or runs twice leaves the same files.
     """
-    receipts = rows.drop("content").schema
+    Folder(rows.sparkSession, folder).create("")
+    place, receipts = location(rows.sparkSession, folder), rows.drop("content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
+        store, root = _open(place)
         create_once = cache(store.create_dir)
         for batch in batches:
             for path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
@@ -73,38 +101,83 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
     return rows.mapInArrow(write, receipts)
 
 
-def _descend(entries: DataFrame, folder: str, recursive: bool) -> DataFrame:
-    """Replace every subfolder among `entries` by what it holds."""
+def read_files(rows: DataFrame, folder: str, first_bytes: int | None = None) -> DataFrame:
+    """Add the binary `content` at each row's `relative_path`, or its `first_bytes`.
+
+    A null path gives null, and a missing file fails the job. Compressed files are unpacked.
+    """
+    place = location(rows.sparkSession, folder)
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(place)
         for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder).cast(_ENTRY_TYPES)
-            for path in batch["relative_path"].filter(is_folder).to_pylist():
-                inside = fs.FileSelector(f"{root}/{path}", True, recursive)
-                found = [
-                    {
-                        "relative_path": posixpath.relpath(entry.path, root),
-                        "size_bytes": entry.size,
-                        "is_folder": not entry.is_file,
-                    }
-                    for entry in store.get_file_info(inside)
-                    if not entry.base_name.startswith((".", "_"))
-                ]
-                yield pa.RecordBatch.from_pylist(found, _ENTRY_TYPES)
-
-    return entries.mapInArrow(expand, _ENTRY)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visible file under `folder`: its `relative_path` and `size_bytes`.
+            contents, size = [], 0
+            for done, path in enumerate(batch["relative_path"].to_pylist(), 1):
+                contents.append(path and _content(store, f"{root}/{path}", first_bytes))
+                size += len(contents[-1] or b"")
+                if size >= _BYTES_PER_BATCH or done == len(batch):
+                    part = batch[done - len(contents) : done]
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    return rows.mapInArrow(read, rows.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
+def _content(store: fs.FileSystem, path: str, first_bytes: int | None) -> bytes:
+    with store.open_input_stream(path) as stream:
+        return stream.read(first_bytes)
+
+
+def _entries(store: fs.FileSystem, root: str, path: str) -> pa.RecordBatch:
+    found = [
+        dict(zip(_ENTRY_TYPES.names, (e.path[len(root) + 1 :], e.size, e.mtime_ns, not e.is_file)))
+        for e in store.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/")))
+        if not e.base_name.startswith((".", "_"))
+    ]
+    return pa.RecordBatch.from_pylist(found, _ENTRY_TYPES)
+
+
+def _descend(entries: DataFrame, place: str, to_the_files: bool) -> DataFrame:
+    """Replace every subfolder among `entries` by what it holds, one directory at a time."""
+
+    def expand(store: fs.FileSystem, root: str, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder).cast(_ENTRY_TYPES)
+        for path in batch["relative_path"].filter(is_folder).to_pylist():
+            inside = _entries(store, root, path)
+            yield from expand(store, root, inside) if to_the_files else [inside]
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(place)
+        return (found for batch in batches for found in expand(store, root, batch) if len(found))
+
+    return entries.mapInArrow(expand_all, _ENTRY)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal files out to all cores. A row is few bytes, but stands for a call to the store."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "relative_path")
+
+
+def source_name() -> Column:
+    """The name at the top of the landing folder under which a listed file lies."""
+    return F.substring_index("relative_path", "/", 1)
+
+
+def is_under(source: str) -> Column:
+    """Whether a listed file belongs to a source; a final `*` stands for any rest of its name."""
+    prefix = source.removesuffix("*")
+    return source_name().startswith(prefix) if prefix != source else source_name() == source
+
+
+def list_files(spark: SparkSession, folder: str, sources: Sequence[str] = ("*",)) -> DataFrame:
+    """Every visible file of the `sources`: its `relative_path`, `size_bytes` and `modified_ns`.
 
     Spark's own file sources will not do: they hold the whole listing in one process and leave
     out empty files.
     """
-    tasks = spark.sparkContext.defaultParallelism
-    top = spark.sql("SELECT '' AS relative_path, 0L AS size_bytes, true AS is_folder")
-    sources = _descend(top, folder, recursive=False).repartition(tasks, "relative_path")
-    shards = _descend(sources, folder, recursive=False).repartition(tasks, "relative_path")
-    return _descend(shards, folder, recursive=True).where("NOT is_folder").drop("is_folder")
+    place = location(spark, folder)
+    top = spark.sql("SELECT '', 0L, 0L, true").toDF(*_ENTRY_TYPES.names)
+    wanted = _descend(top, place, False).where(reduce(operator.or_, map(is_under, sources)))
+    shards = _descend(spread(wanted), place, False)
+    return _descend(spread(shards), place, True).drop("is_folder")

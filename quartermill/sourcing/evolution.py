@@ -22,11 +22,11 @@ from quartermill.sourcing.drift import record_fields
 
 TABLE = "bronze_population_fields"
 COMMENT = "Population records with one column for each field that the service has ever sent."
-# Fields beyond this many get no column of their own; they are kept in the map `other_fields`.
-MAX_FIELD_COLUMNS = 200
+# More fields than this mean that the service uses data as names; a load then fails.
+MAX_FIELD_COLUMNS = 10_000
 
 _RECORD_COLUMNS = ("response_id", "record_no", "fetched_at")
-_RESERVED = (*_RECORD_COLUMNS, "other_fields", "load_no")
+_RESERVED = (*_RECORD_COLUMNS, "load_no")
 
 # By field name, the field's `column` and its widest `type` so far.
 Fields = dict[str, dict[str, str]]
@@ -35,7 +35,10 @@ Fields = dict[str, dict[str, str]]
 def load(
     warehouse: Warehouse, responses: DataFrame, load_no: int, max_columns: int = MAX_FIELD_COLUMNS
 ) -> None:
-    """Add the records of `responses` to the table. Repeating a `load_no` replaces that load."""
+    """Add the records of `responses` to the table. Repeating a `load_no` replaces that load.
+
+    A load that would need more than `max_columns` raises a ValueError and changes nothing.
+    """
     records = response_records(responses)
     stored = warehouse.current(TABLE)
     fields = _widened(stored.notes["fields"] if stored else {}, records, max_columns)
@@ -43,7 +46,6 @@ def load(
     rows = records.withColumn("members", members(F.col("record"))).select(
         *_RECORD_COLUMNS,
         *(F.try_element_at(values, F.lit(name)).alias(fields[name]["column"]) for name in fields),
-        F.map_filter(values, lambda name, _: ~name.isin(list(fields))).alias("other_fields"),
         F.lit(load_no).alias("load_no"),
     )
     warehouse.replace_partitions(TABLE, rows, "load_no", COMMENT, fields=fields)
@@ -57,7 +59,6 @@ def read_widened(warehouse: Warehouse) -> DataFrame:
         "load_no",
         *_RECORD_COLUMNS,
         *(F.col(column).cast(data_type) for column, data_type in types.items()),
-        F.when(F.size("other_fields") > 0, F.to_json("other_fields")).alias("other_fields"),
     )
 
 
@@ -81,20 +82,22 @@ def _value_type(value: Column) -> Column:
 
 
 def _widened(known: Fields, records: DataFrame, max_columns: int) -> Fields:
-    """The known fields with their types widened, then the commonest new ones while room lasts."""
+    """The known fields with their types widened, then the new ones, the commonest first."""
     name = F.col("field_name")
     seen = (
         record_fields(records)
         .groupBy(name)
         .agg(F.collect_set(_value_type(F.col("field_value"))), F.count("*").alias("uses"))
-        .orderBy(~name.isin(list(known)), F.desc("uses"), name)
-        .take(max(max_columns, len(known)))
+        .orderBy(F.desc("uses"), name)
+        .take(max_columns + 1)
     )
+    if len({*known, *(field for field, _, _ in seen)}) > max_columns:
+        raise ValueError(f"The records have more than {max_columns} fields; raise max_columns.")
     fields = dict(known)
     for field, types, _ in seen:
         if field in fields:
             fields[field] = {**fields[field], "type": widest_type([fields[field]["type"], *types])}
-        elif len(fields) < max_columns:
+        else:
             fields[field] = {"column": _free_column(field, fields), "type": widest_type(types)}
     return fields
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.sources.landing import list_files
+from quartermill.sources.landing import list_files, source_name
 from quartermill.sources.tables import read_table
 from quartermill.sources.warehouse import Warehouse
-from quartermill.sourcing import downloads, drift, evolution, listings, mirror
-from quartermill.sourcing.responses import land_responses
+from quartermill.sourcing import downloads, drift, evolution, listings, mirror, responses
 from quartermill.workspace import scratch_folder
 
 
@@ -43,6 +42,12 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.pending(pages, read_table(spark, data_dir, "downloads"))
 
 
+def fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files still to fetch, whether listed by absolute links, relative links or plain text."""
+    pages = read_table(spark, data_dir, "index_pages")
+    return downloads.to_fetch(pages, read_table(spark, data_dir, "downloads"))
+
+
 def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that the publisher no longer lists, and that still feed a refresh."""
     pages = read_table(spark, data_dir, "index_pages")
@@ -70,7 +75,7 @@ def land_population_json(
 ) -> DataFrame:
     """Land the population responses that are well-formed JSON, indented, and report on all."""
     landing = landing or scratch_folder(spark, "landing")
-    return land_responses(read_table(spark, data_dir, "population_responses"), landing)
+    return responses.land(read_table(spark, data_dir, "population_responses"), landing)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def landing_manifest(spark: SparkSession, data_dir: str, landing: str | None = N
     land_population_json(spark, data_dir, landing)
     return (
         list_files(spark, landing)
-        .groupBy(F.substring_index("relative_path", "/", 1).alias("source_name"))
+        .groupBy(source_name().alias("source_name"))
         .agg(
             F.count("*").alias("file_count"),
             F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
@@ -104,9 +109,9 @@ def population_schema_evolution(
 ) -> DataFrame:
     """Backfill the widening population table, one load per year of fetching, and return it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    responses = read_table(spark, data_dir, "population_responses")
+    logged = read_table(spark, data_dir, "population_responses")
     fetch_year = F.year("fetched_at")
-    years = responses.agg(F.collect_set(fetch_year)).first()[0]
+    years = logged.agg(F.collect_set(fetch_year)).first()[0]
     for year in sorted(years) or [0]:
-        evolution.load(warehouse, responses.where(fetch_year == year), load_no=year)
+        evolution.load(warehouse, logged.where(fetch_year == year), load_no=year)
     return evolution.read_widened(warehouse)

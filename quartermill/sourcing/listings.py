@@ -51,6 +51,23 @@ def file_names(pages: DataFrame) -> DataFrame:
     )
 
 
+def named_files(pages: DataFrame) -> DataFrame:
+    """Each visit with the distinct `file_urls` that it names, and how they were `found_by`.
+
+    That is by 'anchor' if it links to data files, else by 'relative' links, else by plain 'text'.
+    """
+    found = visits(pages).withColumns({"anchors": data_urls(), "links": _matches(RELATIVE_LINK)})
+    by_anchor, by_link = F.size("anchors") > 0, F.size("links") > 0
+    names = F.when(by_link, F.col("links")).otherwise(_matches(PLAIN_TEXT_NAME))
+    in_folder = F.transform(F.array_distinct(names), lambda name: F.concat("url", name))
+    return found.select(
+        "url",
+        *VISIT_ORDER,
+        F.when(by_anchor, F.col("anchors")).otherwise(in_folder).alias("file_urls"),
+        F.when(by_anchor, "anchor").when(by_link, "relative").otherwise("text").alias("found_by"),
+    )
+
+
 def file_links(pages: DataFrame, mark: str = DATA_FILE_MARK) -> DataFrame:
     """Every link to a data file on each listing, repeats included, with name and address."""
     path = F.col("link_path")

@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, and so see its folders."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="quartermill-")
         context.setCheckpointDir(folder)

@@ -10,9 +10,10 @@ from quartermill.crosscheck import statement
 from quartermill.operators.newest import newest_per_key
 from quartermill.plans import answers, bronze, jobs, silver
 from quartermill.plans.dataset import recorded_expectations
-from quartermill.plans.refresh import refresh
+from quartermill.plans.gold import Focus
+from quartermill.plans.refresh import refresh, refresh_changed
 from quartermill.sources.delimited import write_delimited
-from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS, read_table
+from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS, REGISTRY_CELLS, read_table
 from quartermill.sources.warehouse import Warehouse
 from quartermill.sourcing import downloads
 from quartermill.sourcing.jobs import land_population_json
@@ -64,7 +65,11 @@ def test_landed_downloads_load_as_their_logged_bodies_parse(spark, small_dir, wa
 
     saved = read_table(spark, small_dir, "downloads").where("status = 200")
     latest = newest_per_key(saved, ["url"], downloads.ATTEMPT_ORDER)
-    lines = downloads.observation_lines(latest.where(f"url LIKE '%/{bronze.OBSERVATIONS_FILE}'"))
+    lines = downloads.observation_lines(latest)
+    names = latest.selectExpr("download_id AS file_id", "substring_index(url, '/', -1) AS name")
+    names = lines.join(names, "file_id").select("name").distinct()
+    assert names.count() > 2
+    assert_rows(bronze.OBSERVATIONS.read(warehouse).select("_source_file").distinct(), names)
     expected = silver.clean_observations(lines)[OBSERVATION_CELLS]
     assert not expected.isEmpty()
     assert_rows(silver.OBSERVATIONS.read(warehouse), expected)
@@ -87,6 +92,58 @@ def test_copies_of_the_code_lists_do_not_multiply_the_series(spark, medium_dir,
             assert name == commonest.get(code)
 
 
+@pytest.mark.parametrize("shards", [("00", "00"), ("00", "01")])
+def test_code_lists_are_merged_only_on_request(spark, awkward_dir, tmp_path, warehouse, shards):
+    landing = land(spark, awkward_dir, tmp_path)
+    for number, shard in enumerate(shards):
+        Path(landing, "pr.class", shard).mkdir(exist_ok=True)
+        Path(landing, "pr.class", shard, str(number)).write_text(f"a\tb\nX\tName {number}\n")
+    Path(landing, "pr.series", "more").write_text("\t".join(REGISTRY_CELLS) + "\nNEW\t\tX\n")
+
+    def descriptions():
+        return silver.SERIES.read(warehouse).where("series_id = 'NEW'").select("class_name")
+
+    refresh(landing, warehouse)
+    assert_rows(descriptions(), [("Name 0",), ("Name 1",)])
+    refresh_changed(landing, warehouse, merge_code_lists=True)
+    assert_rows(descriptions(), [("Name 0",)])
+    assert_rows(
+        silver.OUTVOTED_DESCRIPTIONS.read(warehouse),
+        [("class", "X", "Name 1", 1, "Name 0"), ("measure", "02", "Wage\\", 1, "Pay")],
+    )
+
+
+def test_only_what_derives_from_a_change_is_rebuilt(spark, awkward_dir, tmp_path, warehouse):
+    def rebuilt(*focus):
+        before = {table: warehouse.current(table) for table in warehouse.tables()}
+        report = refresh_changed(landing, warehouse, *focus).collect()
+        assert all(row.row_count == warehouse.read(row.table_name).count() for row in report[:3])
+        for row in report:
+            assert row.rebuilt == (before[row.table_name] != warehouse.current(row.table_name))
+        return {row.table_name.removesuffix("_alt") for row in report if row.rebuilt}
+
+    landing = land(spark, awkward_dir, tmp_path)
+    refresh(landing, warehouse)
+    assert rebuilt() == set()
+
+    late_file = "\t".join(OBSERVATION_CELLS) + "\nLATE\t2016\tQ03\t1\t\nLATE\t1\tQ03\t2\t\n"
+    Path(landing, "pr.data.2.Late").write_text(late_file)
+    answers_on_values = {"gold_series_best_year", "gold_series_vs_population"}
+    assert rebuilt() == {"bronze_observations", "silver_observations", *answers_on_values}
+
+    aimed = {"gold_population_stats", "gold_series_vs_population"}
+    assert rebuilt(Focus("LATE", "Q03", "Ås", 2016, 2016)) == aimed
+    records = [r[2] for r in stated("silver_population", awkward_dir) if r[:2] == (2016, "Ås")]
+    expected = [(1, 2.0, None), *((2016, 1.0, count) for count in records)]
+    assert_rows(warehouse.read("gold_series_vs_population"), expected)
+    assert warehouse.read("gold_population_stats").first().num_years == len(records) > 0
+    assert answers.parity_report(warehouse).where("only_primary + only_twin > 0").isEmpty()
+
+    assert rebuilt() == aimed
+    for table in aimed:
+        assert_rows(warehouse.read(table), stated(table, awkward_dir))
+
+
 def test_sources_that_were_never_delivered_give_empty_tables(spark, empty_dir):
     filled = jobs.refresh_from_downloads(spark, empty_dir).where("row_count > 0")
     always_one_row = [("gold_population_stats",), ("gold_population_stats_alt",)]
@@ -122,7 +179,9 @@ def test_changed_files_are_not_resumed(spark, awkward_dir, tmp_path, warehouse):
 
 def test_command_line(spark, small_dir, tmp_path, warehouse, capsys):
     target = ["--warehouse", warehouse.root.path, "--schema", warehouse.schema]
-    assert cli.main(["refresh", land(spark, small_dir, tmp_path), *target]) == 0
+    landing = land(spark, small_dir, tmp_path)
+    assert cli.main(["refresh", landing, "--first-year", "2018", *target]) == 0
+    assert cli.main(["refresh", landing, "--only-changed", *target]) == 0
     assert cli.main(["parity", *target]) == 0
     assert recorded_expectations(warehouse).count() == 7
 

@@ -3,12 +3,16 @@
 import random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from quartermill.functions.text import ANY_PADDING
-from quartermill.plans import bronze
+from quartermill.plans import bronze, silver
+from quartermill.reports.jobs import quarters_wide
 from quartermill.sources.delimited import read_delimited, write_delimited
+from quartermill.sources.exports import export
 from quartermill.workspace import cut_lineage, shared_folder
+from tests.building import stated
 from tests.comparing import assert_rows
 
 
@@ -56,6 +60,22 @@ def test_headers_may_vary_in_case_but_must_name_every_cell(spark, tmp_path):
         bronze.observations(spark, str(tmp_path))
 
 
+def test_the_header_of_every_file_is_checked(spark, tmp_path):
+    headers = [
+        "series_id   \tyear\tperiod\t  value\tfootnote_codes\t\t\r",
+        "\ufeffSeries_ID\t Year \tPeriod\tValue\tFootnote_Codes",
+        '\n \n"series_id"\tyear\tperiod\tvalue\tfootnote_codes\tnote',
+    ]
+    for number, header in enumerate(headers):
+        (tmp_path / f"pr.data.{number}").write_text(f"{header}\nS\t{number}\n", encoding="utf-8")
+    loaded = bronze.observations(spark, str(tmp_path))["series_id", "year", "note", "_source_file"]
+    assert_rows(loaded, [("S", str(number), None, f"pr.data.{number}") for number in range(3)])
+
+    (tmp_path / "pr.data.9").write_text("year\tseries_id\tperiod\tvalue\tfootnote_codes\n2020\tB\n")
+    with pytest.raises(ValueError, match="pr.data.9 has the columns .'year', 'series_id'"):
+        bronze.observations(spark, str(tmp_path))
+
+
 def test_an_empty_source_has_no_rows_but_a_missing_one_fails(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         bronze.series(spark, str(tmp_path))
@@ -88,18 +108,44 @@ def test_population_documents_keep_every_field(spark, tmp_path):
     )
     loaded = bronze.population(spark, str(tmp_path)).drop("_source_file", "_ingest_ts")
     assert [tuple(row) for row in loaded.collect()] == [
-        ("N1", " Ås", 2013, -2.5, {"Margin": '{"low":1}', "nation": '"x"'}),
-        (None, None, None, None, None),
-        (None, None, None, None, {}),
+        ("N1", " Ås", 2013, -2.5, -2, {"Margin": '{"low":1}', "nation": '"x"'}),
+        (None, None, None, None, None, None),
+        (None, None, None, None, None, {}),
     ]
 
 
-def test_a_malformed_landed_document_fails_the_load(spark, tmp_path):
-    (tmp_path / bronze.POPULATION_FILE).write_text('{"data": [')
+@pytest.mark.parametrize("text", ['{"data": [', ""])
+def test_a_malformed_landed_document_fails_the_load(spark, tmp_path, text):
+    (tmp_path / bronze.POPULATION_FILE).write_text(text)
     with pytest.raises(Exception, match="Not well-formed JSON.*population.json"):
         bronze.population(spark, str(tmp_path)).collect()
 
 
+def test_head_counts_are_cut_without_rounding(spark, tmp_path):
+    counts = {
+        "9223372036854775807.9": 2**63 - 1,
+        "9223372036854775808": None,
+        "9007199254740993": 2**53 + 1,
+        '"9007199254740993e1"': 10 * (2**53 + 1),
+        "0.99999999999999999": 0,
+        '" -.5"': 0,
+        "1.5e3": 1500,
+        '"NaN"': None,
+    }
+    records = (f'{{"Year": {n}, "Population": {count}}}' for n, count in enumerate(counts))
+    (tmp_path / bronze.POPULATION_FILE).write_text(f'{{"data": [{", ".join(records)}]}}')
+    typed = silver.population_candidates(bronze.population(spark, str(tmp_path)))
+    assert_rows(typed.select("year", "population"), list(enumerate(counts.values())))
+
+
+def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path, awkward_dir):
+    (tmp_path / "_notes").write_text("Someone else's file.")
+    export(spark.range(9, numPartitions=3), str(tmp_path))
+    quarters_wide(spark, awkward_dir, str(tmp_path))
+    assert_rows(pq.read_table(tmp_path), stated("quarters_wide", awkward_dir))
+    assert [path.name for path in tmp_path.glob("_*")] == ["_notes"]
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
     assert cut_lineage(spark.range(3)).count() == 3
     assert spark.conf.get("spark.checkpoint.dir", "quartermill-") in shared_folder(spark)

@@ -1,16 +1,20 @@
 """Landing files, and widening the population table. All responses are made up for the tests."""
 
 import json
+import os
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from quartermill.plans import bronze
 from quartermill.plans.jobs import bronze_population
+from quartermill.sources.landing import location
 from quartermill.sources.tables import SCHEMAS
-from quartermill.sourcing import downloads, evolution, jobs
+from quartermill.sourcing import downloads, evolution, jobs, responses
+from quartermill.workspace import shared_folder
 from tests.building import stated
 from tests.comparing import assert_rows
 
@@ -49,14 +53,49 @@ def test_a_later_run_replaces_a_file_and_the_folder_can_be_loaded(spark, tmp_pat
     assert_rows(bronze.lookup(spark, str(tmp_path), "class").select("class_name"), [("New",)])
 
 
+def test_a_file_that_is_gone_fails_the_report(spark, awkward_dir, tmp_path):
+    report = jobs.land_downloads(spark, awkward_dir, str(tmp_path))
+    Path(min(contents(tmp_path))).unlink()
+    with pytest.raises(Exception, match="A landed file is gone"):
+        report.collect()
+
+
+def test_a_relative_path_is_a_landing_folder_too(spark, awkward_dir, tmp_path):
+    report = jobs.land_downloads(spark, awkward_dir, os.path.relpath(tmp_path / "a b"))
+    assert {row.landed_path for row in report.collect()} == set(contents(tmp_path)) != set()
+
+
+def test_a_path_without_scheme_lies_in_the_default_file_system(spark, small_dir, tmp_path):
+    shared, local = tmp_path / "shared", tmp_path / "local"
+    shared.mkdir()
+    shared_folder(spark)
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.landing.link.{local}", shared.as_uri())
+    settings.set("fs.defaultFS", "viewfs://landing/")
+    try:
+        jobs.land_downloads(spark, Path(small_dir).as_uri(), f"{local}/files")
+        sources = bronze.series(spark, f"{local}/files").select("_source_file").distinct()
+        assert_rows(sources, [("pr.series",)])
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+    assert contents(shared) and not local.exists()
+
+
+def test_a_cluster_lands_on_local_disks_only_if_told_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quartermill.sources.landing.is_local", lambda _: False)
+    assert location(spark, tmp_path.as_uri()) == f"file:{tmp_path}"
+    with pytest.raises(ValueError, match="local to each machine"):
+        location(spark, str(tmp_path))
+
+
 def test_only_well_formed_responses_land(spark, data_dir, tmp_path):
-    responses = {row["response_id"]: row for row in logged(data_dir, "population_responses")}
+    answers = {row["response_id"]: row for row in logged(data_dir, "population_responses")}
     report = jobs.land_population_json(spark, data_dir, str(tmp_path)).collect()
     files = {Path(path).stem: text.decode() for path, text in contents(tmp_path).items()}
 
-    assert sorted(row.response_id for row in report) == sorted(responses)
+    assert sorted(row.response_id for row in report) == sorted(answers)
     for row in report:
-        status, body = (responses[row.response_id][column] for column in ("status", "body"))
+        status, body = (answers[row.response_id][column] for column in ("status", "body"))
         try:
             value, outcome = json.loads(body or ""), "saved"
         except ValueError:
@@ -107,10 +146,30 @@ def test_the_population_table_widens_without_rewriting(spark, warehouse):
     assert first_files == set(warehouse.read(evolution.TABLE).where("load_no = 1").inputFiles())
 
 
-def test_fields_beyond_the_column_limit_are_kept(spark, warehouse):
-    evolution.load(warehouse, response(spark, 1, {"a": 1, "b": 2}, {"b": 3}), 1, max_columns=1)
-    widened = evolution.read_widened(warehouse)
-    assert_rows(widened.select("b", "other_fields"), [(2, '{"a":1}'), (3, None)])
+def test_every_field_gets_a_column_or_the_load_fails(spark, warehouse):
+    many = response(spark, 1, {f"field{number}": number for number in range(201)})
+    with pytest.raises(ValueError, match="more than 200 fields"):
+        evolution.load(warehouse, many, 1, max_columns=200)
+    assert warehouse.tables() == []
+    evolution.load(warehouse, many, 1)
+    record = evolution.read_widened(warehouse).first()
+    assert all(record[f"field{number}"] == number for number in range(201))
+
+
+def test_a_string_beyond_the_limit_of_the_parser_loses_no_record(spark, tmp_path):
+    note = "x" * 999_999 + '\U0001f600"\\' + "y" * 20_000_000
+    logged = response(spark, 1, {"Year": 2013, "Note": note}, {"Year": 2014})
+    cut_off = logged.selectExpr("2L", "url", "fetched_at", "status", "left(body, length(body) - 1)")
+    saved = responses.save(logged.union(cut_off), str(tmp_path))
+    assert_rows(saved.select("response_id", "outcome"), [(1, "saved"), (2, "invalid_json")])
+    first, second = bronze.population(spark, str(tmp_path)).collect()
+    assert (first.Year, second.Year) == (2013, 2014)
+    assert "".join(json.loads(first.Other_Fields["Note"])) == note
+
+
+def test_well_formed_json_that_cannot_be_held_fails_the_job(spark, tmp_path):
+    with pytest.raises(Exception, match="too large to be held"):
+        responses.save(response(spark, 1, {"Population": 10**1500}), str(tmp_path))
 
 
 def test_the_backfill_keeps_every_value_of_every_record(spark, data_dir):

@@ -39,3 +39,17 @@ def test_session_time_zone_changes_no_result(spark, awkward_dir, name):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     assert_matches_statement(JOBS[name](elsewhere, awkward_dir), statement(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["gold_series_vs_population", "series_vs_one_nation"])
+def test_rows_come_by_ascending_year(spark, small_dir, name):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    years = [row.year for row in JOBS[name](uncoalesced, small_dir).collect()]
+    assert years == sorted(years) and len(set(years)) > 10
+
+
+def test_lines_that_are_not_quarantined_reach_the_silver_table(spark, awkward_dir, warehouse):
+    JOBS["quarantine_observations"](spark, awkward_dir, warehouse)
+    name = "silver_observations"
+    assert_matches_statement(warehouse.read(name), statement(name), awkward_dir)
