@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.text import quoted_name, quoted_text
 from quartermill.operators.skew import lane_count
 from quartermill.workspace import cut_lineage
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_LISTED_BYTES = 32 * 1024
+MIN_LISTED_KEYS = 512
 HOT_KEY_SHARE = 0.001
 COPIES_PER_CHUNK = 10_000
 _ROW_OVERHEAD_BYTES = 32
@@ -29,8 +30,8 @@ class Lookup:
         self.key = key
         self.rows = cut_lineage(rows)
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        self.size_bytes = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
-        self.is_small = self.size_bytes <= max_broadcast_bytes
+        self.row_count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = (size or 0) <= max_broadcast_bytes
 
     def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts` joined with the lookup's columns; `how` is 'inner' or 'left'."""
@@ -46,15 +47,17 @@ class Lookup:
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` occurs in `wanted`.
+    """The `rows` whose `key`, a text or an integer, occurs in `wanted`.
 
-    A few hundred keys become a filter, with which a Parquet scan skips the pages that lack them.
-    More are joined as a `Lookup`.
+    While the keys are too few to be in every stored file, they become a filter, with which a
+    Parquet scan skips what lacks them. More are joined as a `Lookup`, with the same result.
     """
     keys = Lookup(wanted.select(key).distinct(), key)
-    if keys.size_bytes > MAX_LISTED_BYTES:
+    if not keys.is_small or keys.row_count > max(MIN_LISTED_KEYS, len(rows.inputFiles())):
         return keys.attach_to(rows)
-    return rows.where(F.col(key).isin([row[key] for row in keys.rows.collect()]))
+    values = keys.rows.dropna().toArrow()[key].to_pylist()
+    listed = [quoted_text(value) if isinstance(value, str) else f"{value:d}" for value in values]
+    return rows.where(f"{quoted_name(key)} IN ({', '.join(listed) or 'NULL'})")
 
 
 def with_group_aggregate(

@@ -1,92 +1,81 @@
-"""Stored tables with one row per key, updated by rewriting only the buckets that change."""
+"""Tables with one row per key, whose updates cost what the batch costs and not what is stored."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators import skew
-from quartermill.operators.newest import newest_per_key
+from quartermill.functions.text import quoted_name, quoted_text
+from quartermill.operators.appends import GrowingTable
 from quartermill.sources.warehouse import Warehouse
 
-BUCKET = "bucket"
-# Each rewritten bucket costs one call to the catalog.
-MAX_DEFAULT_BUCKETS = 512
-ROWS_PER_TASK = 5_000_000
-
-# Reduces rows to one per combination of the named columns, keeping the columns as they are.
-Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def newest_by(*order: str) -> Reducer:
-    """The reducer that keeps the row with the greatest `order` columns."""
-    return partial(newest_per_key, order=order)
+UPSERT_NO = "upsert_no"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that holds, for each key, what `reduce` makes of all rows ever upserted.
+    """For each key, the row with the greatest `order` columns of all that were ever upserted.
 
-    `reduce` must not care about the order, grouping or repetition of its rows. Then neither do
-    upserts, so a failed one can simply be run again.
+    An upsert appends its newest row per key to the table `<name>_parts`, which is folded as it
+    grows. `name` is a view that picks the newest across the parts. Neither the order, grouping
+    nor repetition of rows matters, so a failed upsert can simply be run again.
 
-    Rows lie in buckets by hash of the first key column. The number of buckets is fixed by the
-    first write: `buckets` if given, else the cluster's number of cores up to a limit.
+    `merged` gives some columns a SQL aggregate of their own, in which `{newest}` is the winning
+    row. It must be as indifferent to order, grouping and repetition.
     """
 
     name: str
     comment: str
     keys: Sequence[str]
-    reduce: Reducer
-    buckets: int | None = None
+    order: Sequence[str]
+    merged: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def parts(self) -> GrowingTable:
+        """The stored table behind the view."""
+        comment = f"The upserts behind {self.name}; a key has a row in each part that changed it."
+        return GrowingTable(f"{self.name}_parts", comment, UPSERT_NO, self.keys[0])
 
     def exists(self, warehouse: Warehouse) -> bool:
         """Whether anything has been upserted yet."""
-        return warehouse.current(self.name) is not None
+        return self.upsert_count(warehouse) > 0
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """All stored rows."""
-        return warehouse.read(self.name).drop(BUCKET)
+    def upsert_count(self, warehouse: Warehouse) -> int:
+        """How many upserts have been committed."""
+        return self.parts.last_part(warehouse) or 0
 
-    def upsert(self, warehouse: Warehouse, rows: DataFrame, **notes: Any) -> None:
-        """Insert the unknown keys of `rows` and merge the others with their stored row.
-
-        `rows` is computed twice, first to count it. Then one shuffle serves both the merge and
-        the write, since each task gets whole keys of one bucket. If a key is hot, the rows are
-        reduced before that shuffle as well.
-        """
-        version, cores = warehouse.current(self.name), skew.lane_count(rows)
-        buckets = version.notes["buckets"] if version else self.buckets
-        buckets = buckets or min(cores, MAX_DEFAULT_BUCKETS)
-        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int"))
-
-        counter = skew.counter_of(self.keys, skew.COUNTERS_PER_LANE)
-        loads = rows.groupBy(BUCKET, counter).count().toArrow()
-        touched, counts = loads[BUCKET].unique().to_pylist(), loads["count"].to_numpy()
-        row_count = counts.sum()
-        if skew.stand_out(counts, buckets * skew.COUNTERS_PER_LANE, cores).any():
-            rows = self.reduce(rows, [*self.keys, BUCKET])
-        if version:
-            stored = warehouse.read(self.name).where(F.col(BUCKET).isin(touched))
-            rows, row_count = rows.unionByName(stored), row_count + stored.count()
-
-        merged = self._merged(rows, touched, max(cores, math.ceil(row_count / ROWS_PER_TASK)))
-        warehouse.replace_partitions(
-            self.name, merged, BUCKET, self.comment, buckets=buckets, **notes
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows. This also makes the view known to a catalog that lacks it."""
+        columns = self.parts.read(warehouse).drop(UPSERT_NO).columns
+        view = warehouse.qualified(self.name)
+        warehouse.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {view} COMMENT {quoted_text(self.comment)} AS
+            SELECT {", ".join(self._winning(columns))}
+            FROM {warehouse.qualified(self.parts.name)}
+            GROUP BY {", ".join(map(quoted_name, self.keys))}"""
         )
+        return warehouse.spark.table(view)
 
-    def _merged(self, rows: DataFrame, touched: list[int], tasks: int) -> DataFrame:
-        """Reduce `rows` in about so many tasks, an equal number for each touched bucket."""
-        if not touched:
-            return rows
-        lanes = math.ceil(tasks / len(touched))
-        place = F.array_position(F.lit(touched), F.col(BUCKET)) - 1
-        task = (place * lanes + skew.counter_of(self.keys, lanes)).cast("int")
-        dealt = rows.withColumn("task", task).repartitionById(len(touched) * lanes, "task")
-        return self.reduce(dealt, [*self.keys, BUCKET, "task"]).drop("task")
+    def upsert(self, warehouse: Warehouse, rows: DataFrame, **notes: Any) -> None:
+        """Insert the unknown keys of `rows`, and replace the stored rows that are older."""
+        self.parts.add(warehouse, self.upsert_count(warehouse) + 1, self._reduced(rows), **notes)
+        self.parts.fold(warehouse, self._reduced)
+        self.read(warehouse)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """An aggregation and not a window, so each task sends on one row per key, however hot."""
+        selected = zip(rows.columns, self._winning(rows.columns))
+        aggregates = [F.expr(column) for name, column in selected if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*aggregates).select(*rows.columns)
+
+    def _winning(self, columns: Sequence[str]) -> list[str]:
+        """SQL for each column of a key's row. Rows tied in `order` are decided by the others."""
+        ranked = [*self.order, *(name for name in columns if name not in (*self.keys, *self.order))]
+        newest = f"max(struct({', '.join(map(quoted_name, ranked))}))"
+        values = {name: f"{newest}.{quoted_name(name)}" for name in ranked}
+        values |= {name: rule.format(newest=newest) for name, rule in self.merged.items()}
+        return [f"{values.get(name, quoted_name(name))} AS {quoted_name(name)}" for name in columns]

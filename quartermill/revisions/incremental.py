@@ -5,8 +5,6 @@ Every update can be repeated, in whole or after an interruption, with the same o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,44 +12,39 @@ from quartermill.functions.numbers import rounded
 from quartermill.operators.appends import GrowingTable
 from quartermill.operators.best_year import best_year, quarterly
 from quartermill.operators.joins import rows_with_keys
-from quartermill.operators.newest import newest_per_key
 from quartermill.operators.quarters import FIGURE, QUARTER_COLUMNS, RELEASE_ORDER, newest_row
-from quartermill.operators.upsert import KeyedTable, newest_by
+from quartermill.operators.upsert import KeyedTable
 from quartermill.revisions.latest import deliveries
 from quartermill.sources.warehouse import Warehouse
-from quartermill.workspace import cut_lineage
 
 LOAD_NO = "load_no"
 
-
-def _newest_with_change_kind(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row of each key, marked 'updated' if it displaces one of the first load.
-
-    Of equally new rows the one marked 'inserted' loses, so a copy does not count as an update.
-    """
-    provisional = F.col("change_kind") == "inserted"
-    was_stored = F.bool_or(~provisional).alias("was_stored")
-    newest = newest_per_key(rows, keys, [*RELEASE_ORDER, "change_kind"], was_stored)
-    kind = F.when(provisional & F.col("was_stored"), "updated").otherwise(F.col("change_kind"))
-    return newest.withColumn("change_kind", kind).drop("was_stored")
-
+# The newest row is 'updated' if it displaces one of the first load. Of equally new rows the one
+# marked 'inserted' loses, so a copy does not count as an update.
+_CHANGE_KIND = """if(
+  {newest}.change_kind = 'inserted' AND bool_or(change_kind != 'inserted'),
+  'updated',
+  {newest}.change_kind
+)"""
 
 MERGED = KeyedTable(
     "merged_observations",
     "The newest row of each figure, marked with what merges have done to it since the first load.",
     FIGURE,
-    _newest_with_change_kind,
+    (*RELEASE_ORDER, "change_kind"),
+    {"change_kind": _CHANGE_KIND},
 )
 QUARTER_LOADS = GrowingTable(
     "quarter_loads",
     "Per load, series and year, the newest delivery of each quarter. Old loads are folded.",
     LOAD_NO,
+    searched_by="series_id",
 )
 BEST_YEARS = KeyedTable(
     "current_best_year",
     "Each series' best year by its current values, and the update that last computed it.",
     ("series_id",),
-    newest_by("update_no"),
+    ("update_no",),
 )
 
 
@@ -75,13 +68,11 @@ def update_best_years(warehouse: Warehouse, observations: DataFrame) -> None:
     load_no = (QUARTER_LOADS.last_part(warehouse) or 0) + 1
     QUARTER_LOADS.add(warehouse, load_no, _newest_quarters(observations))
     loads = QUARTER_LOADS.read(warehouse)
-    update_no = 1
-    if earlier := warehouse.current(BEST_YEARS.name):
-        unapplied = loads.where(F.col(LOAD_NO) > earlier.notes[LOAD_NO])
-        loads = rows_with_keys(loads, unapplied, "series_id")
-        update_no = earlier.number + 1
+    if earlier := BEST_YEARS.parts.notes(warehouse):
+        loads = rows_with_keys(loads, loads.where(F.col(LOAD_NO) > earlier[LOAD_NO]), "series_id")
+    update_no = BEST_YEARS.upsert_count(warehouse) + 1
     best = best_year(_yearly_sums(_folded(loads))).withColumn("update_no", F.lit(update_no))
-    BEST_YEARS.upsert(warehouse, cut_lineage(best), load_no=load_no)
+    BEST_YEARS.upsert(warehouse, best, load_no=load_no)
     QUARTER_LOADS.fold(warehouse, _folded)
 
 

@@ -76,7 +76,7 @@ def incremental_best_year(
     warehouse, table = warehouse or Warehouse.scratch(spark), incremental.BEST_YEARS
     for rows in _loads(inputs.observations(spark, data_dir), since, table.exists(warehouse)):
         incremental.update_best_years(warehouse, rows)
-    refreshed = F.col("update_no") == warehouse.current(table.name).number
+    refreshed = F.col("update_no") == table.upsert_count(warehouse)
     return table.read(warehouse).withColumn("refreshed", refreshed).drop("update_no")
 
 

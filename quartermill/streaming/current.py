@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.operators.best_year import quarterly
 from quartermill.operators.quarters import FIGURE, RELEASE_ORDER
-from quartermill.operators.upsert import KeyedTable, newest_by
+from quartermill.operators.upsert import KeyedTable
 from quartermill.plans import silver
 from quartermill.plans.dataset import Dataset
 from quartermill.revisions.incremental import BEST_YEARS, update_best_years
@@ -22,13 +22,13 @@ OBSERVATIONS = KeyedTable(
     "current_observations",
     "The newest row of each series, year and period.",
     FIGURE,
-    newest_by(*RELEASE_ORDER),
+    RELEASE_ORDER,
 )
 POPULATION = KeyedTable(
     "current_population",
     "The newest valid record per nation and year.",
     NATION_YEAR,
-    newest_by(*FETCH_ORDER),
+    FETCH_ORDER,
 )
 BROKEN_RESPONSES = Dataset(
     "quarantine_responses", "Population responses with an error status or a malformed body."

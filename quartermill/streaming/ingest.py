@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.operators.appends import GrowingTable
 from quartermill.operators.best_year import quarterly
-from quartermill.operators.joins import Lookup
+from quartermill.operators.joins import Lookup, rows_with_keys
 from quartermill.plans import silver
 from quartermill.plans.dataset import Dataset
 from quartermill.plans.gold import UNKNOWN_SERIES
@@ -31,7 +31,7 @@ DROPPED_LINES = Dataset(
     "streamed_quarantine", "Arriving lines that validation dropped, untouched, with the reasons."
 )
 FIRST_COPIES = GrowingTable(
-    "distinct_lines", "Every delivered line of the values files, once.", BATCH_ID
+    "distinct_lines", "Every delivered line of the values files, once.", BATCH_ID, "file_id"
 )
 LABELLED = GrowingTable(
     "labelled_observations", "Quarterly values with their label and national population.", BATCH_ID
@@ -58,20 +58,20 @@ def load_silver(lines: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
 def drop_replays(lines: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
     """Append the first copy of each line to `FIRST_COPIES`, however late the others come.
 
-    The table itself is the memory of what has been seen. Files are numbered on arrival, so only
-    the stored range of the batch's file ids is searched, which Parquet statistics make cheap.
+    The table itself is the memory of what has been seen. Only the stored lines of the batch's own
+    files are searched, so one old replay does not bring in all the files since.
     """
     warehouse = target.warehouse
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*LINE, *batch.drop(*LINE).columns).distinct()
         if FIRST_COPIES.last_part(warehouse) is not None:
-            lowest, highest = batch.agg(F.min("file_id"), F.max("file_id")).first()
-            seen = FIRST_COPIES.read(warehouse).where(F.col("file_id").between(lowest, highest))
+            seen = rows_with_keys(FIRST_COPIES.read(warehouse), batch, "file_id")
             # An anti join would be moved below `distinct`, where a much-copied line skews it.
             fresh = fresh.join(seen.select(*LINE, F.lit(True).alias("seen")), list(LINE), "left")
             fresh = fresh.where("seen IS NULL").drop("seen")
         FIRST_COPIES.add(warehouse, batch_id, fresh)
+        FIRST_COPIES.fold(warehouse)
 
     return [target.each_batch(lines, FIRST_COPIES.name, apply)]
 
@@ -93,6 +93,7 @@ def label_observations(
         enriched = populations.attach_to(labels.attach_to(batch, "left"), "left")
         label = F.coalesce("series_label", F.lit(UNKNOWN_SERIES)).alias("series_label")
         LABELLED.add(target.warehouse, batch_id, enriched.select(*columns, label, "population"))
+        LABELLED.fold(target.warehouse)
 
     values = quarterly(silver.clean_observations(lines)).select(*columns)
     return [target.each_batch(values, LABELLED.name, apply)]

@@ -47,7 +47,7 @@ def test_an_interrupted_update_can_be_repeated(spark, warehouse, monkeypatch):
     lowered = release(spark, 2, ("A", 2000, 2.0))
 
     def commit_all_but_the_result(staged, comment, **notes):
-        if staged.table == BEST_YEARS.name:
+        if staged.table == BEST_YEARS.parts.name:
             raise ConnectionError
         return type(warehouse).commit(warehouse, staged, comment, **notes)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quartermill.operators.joins import rows_with_keys
-from quartermill.operators.upsert import KeyedTable, newest_by
+from quartermill.operators.upsert import KeyedTable
 from quartermill.plans import answers, inputs, silver
 from quartermill.plans.jobs import publish_silver
 from quartermill.reports.jobs import best_complete_year, heavy_series, population_gap_fill
@@ -62,16 +62,15 @@ def test_a_history_takes_one_shuffle_and_one_sort(spark, small_dir):
     assert shuffles(versions) == plan_of(versions).count("- Sort ") == 1
 
 
-def test_an_upsert_takes_one_shuffle_and_writes_one_file_per_task(spark, warehouse, monkeypatch):
-    table = KeyedTable("t", "newest rows", ["key"], newest_by("at"))
+def test_an_upsert_takes_one_shuffle_and_reads_nothing_stored(spark, warehouse, monkeypatch):
+    table = KeyedTable("t", "newest rows", ["key"], ["at"])
     rows = spark.range(5000).selectExpr("id % 4000 AS key", "id AS at")
     table.upsert(warehouse, rows)
-    assert len(table.read(warehouse).inputFiles()) == warehouse.current("t").notes["buckets"]
 
     written = []
     monkeypatch.setattr(warehouse, "replace_partitions", lambda *args, **_: written.append(args[1]))
     table.upsert(warehouse, rows)
-    assert [shuffles(merged) for merged in written] == [1]
+    assert [(shuffles(merged), merged.inputFiles()) for merged in written] == [(1, [])]
 
 
 def test_stored_state_is_not_shuffled_to_meet_a_small_batch(spark):
@@ -85,3 +84,14 @@ def test_few_wanted_keys_reach_the_scan(spark, warehouse, keys):
     found = rows_with_keys(stored, spark.range(2 * keys).selectExpr("id div 2 AS id"), "id")
     assert ("PushedFilters: [In(id," in plan_of(found)) == (keys == 50)
     assert_rows(found, spark.range(keys))
+
+
+def test_the_more_files_are_stored_the_more_keys_reach_the_scan(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quartermill.operators.joins.MIN_LISTED_KEYS", 2)
+    names = spark.range(600, numPartitions=12).selectExpr("\"it's \" || id AS name")
+    found = rows_with_keys(warehouse.publish("t", names, "names"), names.limit(12), "name")
+    assert "PushedFilters: [In(name," in plan_of(found) and found.count() == 12
+
+
+def test_one_series_is_searched_for_in_the_scan(spark, small_dir):
+    assert "StringContains(series_id" in plan_of(inputs.observations_of(spark, small_dir, "S"))

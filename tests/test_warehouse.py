@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quartermill.operators.appends import GrowingTable
-from quartermill.operators.upsert import KeyedTable, newest_by
+from quartermill.operators.appends import PARTS_BEFORE_FOLDING, GrowingTable
+from quartermill.operators.upsert import KeyedTable
 from quartermill.sources.landing import plain_path
 from quartermill.sources.warehouse import KEPT_VERSIONS, Warehouse
 from tests.comparing import assert_rows
@@ -81,33 +81,44 @@ def test_someone_elses_table_is_left_alone(spark, warehouse, tmp_path, external)
     assert spark.table(warehouse.qualified("theirs")).count() == 3
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
-    table = KeyedTable("t", "newest rows", ["key"], newest_by("at"), buckets=16)
-    schema = "key int, at int, text string"
-    table.upsert(warehouse, spark.createDataFrame([(n, 5, "first") for n in range(200)], schema))
-    before = warehouse.current("t").partitions
-
-    changes = [(1, 4, "older"), (2, 6, None), (2, 6, None), (999, 0, "new")]
-    for _ in range(2):
-        table.upsert(warehouse, spark.createDataFrame(changes, schema))
-    after = warehouse.current("t").partitions
-
-    kept = [(n, 5, "first") for n in range(200) if n != 2]
-    assert_rows(table.read(warehouse), [*kept, (2, 6, None), (999, 0, "new")])
-    assert 1 <= sum(before[bucket] != after[bucket] for bucket in before) <= 3
-    assert all(Path(plain_path(warehouse.root.path), old).exists() for old in before.values())
-
-
-@pytest.mark.parametrize("max_rows", [10, 10**6])
-def test_an_upsert_keeps_the_newest_row_of_a_hot_key(spark, warehouse, monkeypatch, max_rows):
-    monkeypatch.setattr("quartermill.operators.skew.MAX_GROUP_ROWS", max_rows)
-    table = KeyedTable("t", "newest rows", ["key"], newest_by("at"))
+def test_an_upsert_writes_only_the_rows_of_its_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quartermill.operators.appends.PARTS_BEFORE_FOLDING", 3)
+    table = KeyedTable("t", "newest rows", ["key"], ["at"])
+    first = spark.range(20_000).selectExpr("id AS key", "5 AS at", "'first' AS text")
+    table.upsert(warehouse, first)
+    bulk = set(table.read(warehouse).inputFiles())
+
+    changes = [(1, 4, "older"), (2, 6, None), (2, 6, None), (-9, 0, "new")]
+    changes += [(n, 7, "newer") for n in range(100, 20_000, 100)]
+    for _ in range(3):
+        table.upsert(warehouse, spark.createDataFrame(changes, "key long, at int, text string"))
+        files = set(table.read(warehouse).inputFiles())
+        assert files > bulk and spark.read.parquet(*files - bulk).count() == len(changes) - 1
+
+    expected = {n: (n, 5, "first") for n in range(20_000)} | {row[0]: row for row in changes[1:]}
+    assert_rows(table.read(warehouse), expected.values())
+    assert_rows(warehouse.sql("SELECT * FROM t"), expected.values())
+
+
+@pytest.mark.parametrize("max_parts", [2, 100])
+def test_an_upsert_keeps_the_newest_row_of_a_hot_key(spark, warehouse, monkeypatch, max_parts):
+    monkeypatch.setattr("quartermill.operators.appends.PARTS_BEFORE_FOLDING", max_parts)
+    table = KeyedTable("t", "newest rows", ["key"], ["at"])
     rows = spark.range(600).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id AS at")
     for arrived in ("at >= 300", "false", "at < 300"):
         table.upsert(warehouse, rows.where(arrived))
     assert_rows(table.read(warehouse), [(None, 597), *((n, n) for n in range(600) if n % 3)])
 
 
+def test_forty_batches_leave_few_parts_and_all_rows(spark, warehouse):
+    table = GrowingTable("t", "numbers in parts", "part", searched_by="id")
+    for number in range(40):
+        table.add(warehouse, number, spark.range(50 * number, 50 * number + 50, numPartitions=1))
+        table.fold(warehouse)
+        assert len(warehouse.current("t").partitions) < PARTS_BEFORE_FOLDING
+    assert_rows(table.read(warehouse).select("id"), spark.range(2000))
+
+
 def test_parts_are_taken_once_and_folded_when_many(spark, warehouse, monkeypatch):
     monkeypatch.setattr("quartermill.operators.appends.PARTS_BEFORE_FOLDING", 3)
     table = GrowingTable("t", "numbers in parts", "part")
