@@ -20,9 +20,10 @@ from quartermill.models.seasons import fixed_pattern
 from quartermill.models.segments import BOTH, KINDS, LAGS, Segments, fit, gains
 from quartermill.operators import quarters
 
-# A change counts as lasting if it holds for two years. Up to two missing quarters are bridged.
+# A change counts as lasting if it holds for two years of points.
 MIN_SEGMENT = 8
-LONGEST_GAP = 2
+# A trend is carried across about ten years of a gap, so that a mistyped year has no leverage.
+TREND_REACH = 40
 # Twice the log likelihood ratio that a break must reach; about 1 in 100 unbroken series does.
 MIN_EVIDENCE = 22.0
 # How much more evidence it takes to call a break both a shift and a bend, not just one of them.
@@ -41,43 +42,42 @@ def structural_breaks(grid: DataFrame, min_evidence: float = MIN_EVIDENCE) -> Da
 
     `level_shift` is the jump there, and the slopes are per year. `break_kind` is 'level', 'trend'
     or 'both'. `evidence` is twice the log likelihood ratio against the model without this break.
-    Seasonal swings and isolated wrong values are taken out first.
+    Seasonal swings and isolated wrong values are taken out first. A series is fitted as a whole, on
+    calendar time, so a change during a gap of any length is dated to the first point after it.
     """
 
     def search(chunk: pa.RecordBatch) -> dict:
         paths, rows = Paths(chunk), []
-        for panel in paths.panels(LONGEST_GAP):
+        for panel in paths.whole_panels(TREND_REACH):
             values = panel.values - fixed_pattern(panel.values)
-            usable = ~np.isnan(values) & ~spikes(values, SPIKE_DEVIATIONS)
+            values[spikes(values, SPIKE_DEVIATIONS)] = np.nan
             series_ids = paths.per_point("series_id", panel.starts).to_pylist()
-            first_indexes = paths.index[panel.starts] + usable.argmax(axis=0)
-            bridged = [_bridged(*column) for column in zip(values.T, usable.T)]
-            for column, step, *details in find_breaks(bridged, min_evidence):
-                rows.append((series_ids[column], first_indexes[column] + step, *details))
+            indexes = np.zeros(values.shape, int)
+            indexes[panel.cells] = paths.index[panel.points]
+            for column, step, *details in find_breaks(values.T, min_evidence):
+                rows.append((series_ids[column], indexes[step, column], *details))
         return {name: [row[place] for row in rows] for place, name in enumerate(_COLUMNS)}
 
     found = map_chunks(quarters.histories(grid), search, _BREAKS)
     return found.select("series_id", *year_and_quarter(F.col("index")), *_COLUMNS[2:])
 
 
-def _bridged(values: np.ndarray, usable: np.ndarray) -> np.ndarray:
-    """The usable values with straight lines across their gaps; none if they are too few."""
-    steps = np.flatnonzero(usable)
-    if len(steps) < 2 * MIN_SEGMENT:
-        return values[:0]
-    return np.interp(np.arange(steps[0], steps[-1] + 1), steps, values[steps])
-
-
 def find_breaks(paths: Sequence[np.ndarray], min_evidence: float = MIN_EVIDENCE) -> Iterator[tuple]:
-    """For each break: its path's number, step, kind, shift, both slopes and evidence."""
-    lengths = np.array([len(path) for path in paths])
-    scales, standardised = np.zeros(len(paths)), np.zeros((len(paths), lengths.max()))
-    for number, path in enumerate(paths):
-        if len(path) and 1e-12 * np.abs(path).max() < (scale := path.std()) < np.inf:
+    """For each break: its path's number, quarter, kind, shift, both slopes and evidence.
+
+    A path holds consecutive quarters, with NaN where one is missing.
+    """
+    known = [np.flatnonzero(~np.isnan(path)) for path in paths]
+    lengths = np.array(list(map(len, known)))
+    scales, (standardised, times) = np.zeros(len(paths)), np.zeros((2, len(paths), lengths.max()))
+    for number in np.flatnonzero(lengths >= 2 * MIN_SEGMENT):
+        path = paths[number][known[number]]
+        if 1e-12 * np.abs(path).max() < (scale := path.std()) < np.inf:
             scales[number], standardised[number, : len(path)] = scale, (path - path.mean()) / scale
+            times[number, : len(path)] = known[number]
 
     start = np.zeros((len(paths), 1), int)
-    growing = Segments(np.arange(len(paths)), standardised, lengths, start, start + BOTH)
+    growing = Segments(np.arange(len(paths)), standardised, times, lengths, start, start + BOTH)
     growing = growing.take(scales > 0)
     while len(growing):
         extended, score = _with_one_more_break(growing)
@@ -115,7 +115,8 @@ def _confirmed(segments: Segments, scales: np.ndarray, min_evidence: float) -> I
         slopes = 4 * bends.cumsum(axis=1)
         for row in np.flatnonzero(holds):
             for place in range(1, count + 1):
-                step, kind = segments.steps[row, place], KINDS[segments.kinds[row, place]]
+                step = int(segments.times[row, segments.steps[row, place]])
+                kind = KINDS[segments.kinds[row, place]]
                 sizes = shifts[row, place], slopes[row, place - 1], slopes[row, place]
                 yield segments.path_no[row], step, kind, *sizes, evidence[row, place - 1]
         segments = segments.without_break(evidence.argmin(axis=1) + 1).take(~holds)

@@ -94,10 +94,13 @@ def _conjugate_gradients(
     solution, residual = np.zeros(len(target)), target
     direction = residual / diagonal
     size = first_size = residual @ direction
-    while size > RELATIVE_TOLERANCE**2 * first_size:
+    # Without rounding errors it takes at most one step per unknown.
+    for _ in range(10 + 2 * len(target)):
+        if size <= RELATIVE_TOLERANCE**2 * first_size:
+            return solution
         image = multiply(direction)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         size, previous_size = residual @ (residual / diagonal), size
         direction = residual / diagonal + size / previous_size * direction
-    return solution
+    raise ArithmeticError("The year effects did not converge.")

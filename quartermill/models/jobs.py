@@ -12,6 +12,7 @@ from quartermill.models import (
     forecasting,
     imputation,
     neighbours,
+    outlook,
     republished,
     seasons,
     shapes,
@@ -55,6 +56,11 @@ def forecast_quarters(spark: SparkSession, data_dir: str, first_test_year: int =
     return forecasting.backtest(grid(spark, data_dir), registry(spark, data_dir), first_test_year)
 
 
+def year_outlook(spark: SparkSession, data_dir: str, first_test_year: int = 2022) -> DataFrame:
+    """The projected sum of each unfinished year, and whether it would be the series' best."""
+    return outlook.year_outlook(grid(spark, data_dir), registry(spark, data_dir), first_test_year)
+
+
 def impute_missing_values(
     spark: SparkSession, data_dir: str, hide: tuple[int, int] | None = (2019, 2)
 ) -> DataFrame:

@@ -1,186 +1,175 @@
-"""The series most similar to each series, without comparing all pairs.
+"""The series most similar to each series, with about equal work per series at any size.
 
-Shapes are divided into cells around k-means centres (an inverted file, as in Jegou et al. 2011),
-and each series searches only the cells nearest to it. How many that must be depends on the data,
-so it is measured: a few series are searched exhaustively, and the number is chosen that would
-have found most of their true neighbours. A crowded cell is searched in full, in bounded tiles.
+Shapes are first put in an order that keeps similar ones together, and split recursively into
+cells of a bounded size, in each of which all are compared. A few such trees give every series a
+list of candidates. The lists are then improved through neighbours of neighbours (Dong et al.,
+2011) until they hardly change. There are no centres to keep or to search.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.models.arrays import map_chunks, matrix, sum_chunks
-from quartermill.models.shapes import shape_key
+from quartermill.models.arrays import map_chunks, matrix, owners
+from quartermill.operators.joins import Lookup
 from quartermill.workspace import cut_lineage
 
+TREES = 3
 CELL_SIZE = 2048
-MIN_CELLS, MAX_CELLS = 16, 65_536
-CENTRE_PASSES = 2
-AUDITED_SERIES = 400
-# A tile holds up to about this many members of a cell and this many series that search it.
-TILE_ROWS = 16_384
-# So many series are scored at once, which keeps their scores in the processor's cache.
-BLOCK_ROWS = 128
-# Picking up to this many best scores one by one is quicker than sorting them all.
-_FEW = 32
+# So many consecutive shapes are split into cells together.
+BLOCK_ROWS = 65_536
+# Lists are longer than asked for, since far neighbours lead to near ones.
+SPARE_NEIGHBOURS = 10
+SIGNATURE_BITS = 62
 
 _PAIRS = "series_id string, neighbour_id string, correlation double"
 
 
-def most_similar(shapes: DataFrame, count: int = 5, recall: float = 0.95) -> DataFrame:
+def most_similar(shapes: DataFrame, count: int = 5, tolerance: float = 0.02) -> DataFrame:
     """For each series, `count` others by descending `correlation`, numbered by `place`.
 
-    Correlations are exact. Of the true nearest neighbours about the share `recall` is found;
-    the next best stand in for the rest.
+    Correlations are exact, but a true neighbour may be missed, and the next best then stands in.
+    The search ends once a pass replaces no more than the share `tolerance` of the neighbours.
     """
-    shapes = cut_lineage(shapes)
-    # Of many copies of one shape, any count + 1 serve every series equally well as neighbours.
-    copy_no = F.row_number().over(Window.partitionBy(shape_key()).orderBy("series_id"))
-    candidates = cut_lineage(shapes.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}"))
-    candidate_count = candidates.count()
-    if candidate_count < 2:
-        return _best(shapes.sparkSession.createDataFrame([], _PAIRS), count)
-
-    centres = _centres(candidates.where("copy_no = 1"), candidate_count)
-    members = cut_lineage(_with_cells(candidates, centres, 1))
-    sizes = np.zeros(len(centres), int)
-    for cell, size in members.groupBy(F.col("cells")[0]).count().collect():
-        sizes[cell] = size
-    depth = _search_depth(shapes, members, centres, count, recall)
-    seekers = cut_lineage(_with_cells(shapes, centres, depth, sizes, count + 1))
-    return _best(_search_tiles(seekers, members, count), count)
-
-
-def _chosen_by_hash(rows: DataFrame, count: int, seed: int) -> pa.Table:
-    """A repeatable random choice of a bounded number of shapes."""
-    shuffled = rows.orderBy(F.xxhash64("series_id", F.lit(seed)))
-    return shuffled.select("series_id", "shape").limit(count).toArrow()
-
-
-def _centres(distinct: DataFrame, candidate_count: int) -> np.ndarray:
-    """Cell centres of unit length: some of the shapes, then moved by passes of k-means."""
-    cells = min(max(MIN_CELLS, math.ceil(candidate_count / CELL_SIZE)), MAX_CELLS)
-    centres = matrix(_chosen_by_hash(distinct, cells, seed=1)["shape"])
-
-    def cell_sums(chunk: pa.RecordBatch) -> np.ndarray:
-        block, sums = matrix(chunk["shape"]), np.zeros(centres.shape)
-        np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
-        return sums
-
-    for _ in range(CENTRE_PASSES):
-        sums = centres + sum_chunks(distinct.select("shape"), cell_sums, centres.shape)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
-
-
-def _top(scores: np.ndarray, count: int) -> np.ndarray:
-    """Per row, the columns of its greatest scores, best first. Uses `scores` up."""
-    rows, count = np.arange(len(scores)), min(count, scores.shape[1])
-    if count > _FEW:
-        return np.argsort(-scores, axis=1)[:, :count].astype(np.int32)
-    columns = np.empty((len(rows), count), np.int32)
-    for place in range(count):
-        columns[:, place] = best = scores.argmax(axis=1)
-        scores[rows, best] = -np.inf
-    return columns
-
-
-def _with_cells(
-    rows: DataFrame,
-    centres: np.ndarray,
-    depth: int,
-    sizes: np.ndarray | None = None,
-    min_members: int = 0,
-) -> DataFrame:
-    """Each shape with its `depth` nearest `cells`, and more until they hold `min_members`."""
-
-    def assign(chunk: pa.RecordBatch) -> dict:
-        spare = 0 if sizes is None else min_members + np.sum(sizes == 0)
-        nearest = _top(matrix(chunk["shape"]) @ centres.T, max(depth, spare))
-        wanted = np.broadcast_to(np.arange(nearest.shape[1]) < depth, nearest.shape)
-        if sizes is not None:
-            wanted = wanted | (sizes[nearest].cumsum(axis=1) - sizes[nearest] < min_members)
-        cells = pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), nearest[wanted])
-        return {"series_id": chunk["series_id"], "shape": chunk["shape"], "cells": cells}
-
-    return map_chunks(rows, assign, "series_id string, shape array<double>, cells array<int>")
-
-
-def _closest(seekers: pa.Table, members: pa.Table, count: int) -> tuple[dict, np.ndarray]:
-    """Each seeker paired with its best members, one more than `count` as it may be one of them.
-
-    Members are ranked in single precision; the correlations of the chosen ones are exact.
-    Returns the pairs' columns and the members' row numbers.
+    shapes, length = cut_lineage(shapes.select("series_id", "shape")), count + SPARE_NEIGHBOURS
+    series_count = shapes.count()
+    found = _pairs_in_cells(shapes, series_count, length).withColumn("is_new", F.lit(True))
+    lists = cut_lineage(_best(found, length))
+    is_wanted = F.col("place") <= count
+    # One cell that holds all series leaves nothing to improve.
+    settled = series_count * count * (tolerance if series_count > CELL_SIZE else 1)
+    while lists.where(is_wanted & F.col("is_new")).count() > settled:
+        found = _pairs_among_neighbours(shapes, lists, length).withColumn("is_new", F.lit(True))
+        known = lists.drop("place").withColumn("is_new", F.lit(False))
+        lists = cut_lineage(_best(known.unionByName(found), length))
+    return lists.where(is_wanted).select("series_id", "place", "neighbour_id", "correlation")
+
+
+def _best(pairs: DataFrame, length: int) -> DataFrame:
+    """Each series' best distinct pairs. Tasks drop the hopeless ones before the shuffle."""
+    best_first = Window.partitionBy("series_id").orderBy(F.desc("correlation"), "neighbour_id")
+    return (
+        pairs.withColumn("place", F.dense_rank().over(best_first))
+        .where(F.col("place") <= length)
+        .groupBy("series_id", "place", "neighbour_id", "correlation")
+        .agg(F.every("is_new").alias("is_new"))
+    )
+
+
+def _pairs_in_cells(shapes: DataFrame, series_count: int, length: int) -> DataFrame:
+    """Each tree orders the shapes by the sides that they take of its own random planes."""
+
+    def sign(chunk: pa.RecordBatch, tree: int) -> dict:
+        block = matrix(chunk["shape"])
+        planes = np.random.default_rng(tree).normal(size=(block.shape[1], SIGNATURE_BITS))
+        signature = (block @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
+        return {"series_id": chunk["series_id"], "shape": chunk["shape"], "signature": signature}
+
+    def search(batches: Iterator[pa.RecordBatch], tree: int) -> Iterator[pa.RecordBatch]:
+        for rows in _blocks(batches):
+            block = matrix(rows["shape"])
+            limit = max(CELL_SIZE, 2 * length + 2)
+            for cell in _cells(block, np.arange(len(block)), limit, np.random.default_rng(tree)):
+                pairs = _closest(rows["series_id"], block, cell[None], cell[None], length)
+                yield pa.record_batch(pairs)
+
+    def grown(tree: int) -> DataFrame:
+        schema = "series_id string, shape array<double>, signature bigint"
+        signed = map_chunks(shapes, partial(sign, tree=tree), schema)
+        ranges = signed.repartitionByRange(1 + series_count // BLOCK_ROWS, "signature", "series_id")
+        ordered = ranges.sortWithinPartitions("signature", "series_id")
+        return ordered.mapInArrow(partial(search, tree=tree), _PAIRS)
+
+    return reduce(DataFrame.union, map(grown, range(TREES)))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of `BLOCK_ROWS`; the last takes the rest, and so is never a small one."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= 2 * BLOCK_ROWS:
+            joined = pa.concat_batches(waiting)
+            waiting = [joined[BLOCK_ROWS:]]
+            yield joined[:BLOCK_ROWS]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _cells(
+    block: np.ndarray, rows: np.ndarray, limit: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Halve the `rows` across the line between two of them, until there are at most `limit`."""
+    if len(rows) <= limit:
+        yield rows
+        return
+    one, other = block[random.choice(rows, 2, replace=False)]
+    for half in np.array_split(rows[np.argsort(block[rows] @ (one - other), kind="stable")], 2):
+        yield from _cells(block, half, limit, random)
+
+
+def _closest(
+    ids: pa.Array, block: np.ndarray, seekers: np.ndarray, fellows: np.ndarray, length: int
+) -> dict:
+    """In each group, every seeker paired with its best fellows. Both are rows of `block`, or -1.
+
+    Fellows are ranked in single precision; the correlations of the chosen ones are exact.
     """
-    own, others = matrix(seekers["shape"]), matrix(members["shape"])
-    rough = others.T.astype(np.float32)
-    blocks = np.split(own.astype(np.float32), range(BLOCK_ROWS, len(own), BLOCK_ROWS))
-    found = np.vstack([_top(block @ rough, count + 1) for block in blocks])
-    correlations = np.einsum("sq,snq->sn", own, others[found]) / own.shape[1]
-    pairs = {
-        "series_id": seekers["series_id"].take(np.arange(len(own)).repeat(found.shape[1])),
-        "neighbour_id": members["series_id"].take(found.ravel()),
-        "correlation": correlations.ravel().clip(-1, 1),
+    scores = block[seekers].astype(np.float32) @ block[fellows].astype(np.float32).mT
+    np.copyto(scores, -np.inf, where=(fellows < 0)[:, None])
+    first = max(fellows.shape[1] - length - 1, 0)
+    chosen = scores.argpartition(first, axis=2)[:, :, first:]
+    others = np.take_along_axis(fellows[:, None], chosen, axis=2)
+    own = np.broadcast_to(seekers[..., None], others.shape)
+    is_pair = (own >= 0) & (others >= 0) & (own != others)
+    own, others = own[is_pair], others[is_pair]
+    return {
+        "series_id": ids.take(own),
+        "neighbour_id": ids.take(others),
+        "correlation": (block[own] * block[others]).mean(axis=1).clip(-1, 1),
     }
-    return pairs, found.ravel()
-
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("series_id").orderBy(F.desc("correlation"), "neighbour_id")
-    place = F.row_number().over(best_first).alias("place")
-    others = pairs.where("series_id != neighbour_id")
-    return others.select("series_id", place, *pairs.columns[1:]).where(F.col("place") <= count)
 
+def _pairs_among_neighbours(shapes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+    """Compare, around every series, those on its list and the nearest that have it on theirs.
 
-def _search_depth(
-    shapes: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """How many of its nearest cells a series must search to find enough true neighbours."""
-    audited = _chosen_by_hash(shapes, AUDITED_SERIES, seed=2)
+    Two members that were both in such a circle in the last pass have been compared already.
+    """
+    nearest_first = Window.partitionBy("neighbour_id").orderBy(F.desc("correlation"), "series_id")
+    admirers = lists.withColumn("place", F.row_number().over(nearest_first))
+    members = lists.selectExpr("series_id AS centre", "neighbour_id AS series_id", "is_new").union(
+        admirers.where(F.col("place") <= length).select("neighbour_id", "series_id", "is_new")
+    )
+    member = F.struct("series_id", "shape", "is_new")
+    circles = (
+        Lookup(shapes, "series_id")
+        .attach_to(members)
+        .groupBy("centre")
+        .agg(F.array_distinct(F.collect_list(member)).alias("members"))
+        .where("array_contains(members.is_new, true)")
+    )
 
-    def exhaustive(chunk: pa.RecordBatch) -> dict:
-        pairs, found = _closest(audited, chunk, count)
-        return {**pairs, "cell": chunk["cells"].flatten().take(found)}
+    def search(chunk: pa.RecordBatch) -> dict:
+        ids, paths, is_new = chunk["members"].flatten().flatten()
+        circle = owners(chunk["members"])
+        seekers = _by_group(np.flatnonzero(is_new), circle)
+        fellows = _by_group(np.arange(len(ids)), circle)
+        return _closest(ids, matrix(paths), seekers, fellows, length // 3)
 
-    truth = _best(map_chunks(members, exhaustive, f"{_PAIRS}, cell int"), count).collect()
-    nearness = dict(zip(audited["series_id"].to_pylist(), matrix(audited["shape"]) @ centres.T))
-    depths = [np.sum(nearness[row.series_id] >= nearness[row.series_id][row.cell]) for row in truth]
-    return int(np.quantile(depths, recall, method="higher"))
+    found = map_chunks(circles, search, _PAIRS).where("series_id != neighbour_id")
+    both_ways = "stack(2, series_id, neighbour_id, neighbour_id, series_id)"
+    return found.selectExpr(f"{both_ways} AS (series_id, neighbour_id)", "correlation")
 
 
-def _search_tiles(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Each seeker's best members in each tile. A cell's tiles pair all its parts on both sides."""
-    sides = {
-        side: rows.select("series_id", "shape", F.explode("cells").alias("cell"))
-        for side, rows in (("seeker", seekers), ("member", members))
-    }
-    seeker_parts, member_parts = (
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_parts"))
-        for side, rows in sides.items()
-    )
-    # One row per cell, so at most MAX_CELLS.
-    parts = F.broadcast(seeker_parts.join(member_parts, "cell"))
-
-    def tiles(own: str, other: str):
-        return (
-            sides[own]
-            .join(parts, "cell")
-            .withColumn(f"{own}_part", F.expr(f"pmod(xxhash64(series_id), {own}_parts)"))
-            .withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
-            .drop("seeker_parts", "member_parts")
-            .groupBy("cell", "seeker_part", "member_part")
-        )
-
-    def search(tile_seekers: pa.Table, tile_members: pa.Table) -> pa.Table:
-        if tile_seekers.num_rows and tile_members.num_rows:
-            return pa.table(_closest(tile_seekers, tile_members, count)[0])
-        no_ids, no_numbers = pa.array([], pa.string()), pa.array([], pa.float64())
-        return pa.table({"series_id": no_ids, "neighbour_id": no_ids, "correlation": no_numbers})
-
-    return tiles("seeker", "member").cogroup(tiles("member", "seeker")).applyInArrow(search, _PAIRS)
+def _by_group(rows: np.ndarray, group_of_row: np.ndarray) -> np.ndarray:
+    """Ascending `rows` as one line per group, filled up with -1."""
+    sizes = np.bincount(group_of_row[rows])
+    lines = np.full((len(sizes), sizes.max()), -1)
+    lines[np.arange(sizes.max()) < sizes[:, None]] = rows
+    return lines

@@ -57,13 +57,20 @@ class Paths:
         return np.where(self.position[found] == wanted, self.value[found], np.nan)
 
     def panels(self, longest_gap: int = 0) -> Iterator[Panel]:
-        """Cut the series where more than `longest_gap` quarters in a row are missing.
-
-        Stretches of similar length share a panel, so one long series does not pad all others.
-        """
-        begins = np.append(True, np.diff(self.position) > longest_gap + 1)
+        """Cut the series where more than `longest_gap` quarters in a row are missing."""
+        return self._panels(self.position, np.diff(self.position) > longest_gap + 1)
+
+    def whole_panels(self, longest_gap: int) -> Iterator[Panel]:
+        """Keep each series in one piece. Longer gaps lose whole years, so seasons stay in place."""
+        distances = np.diff(self.position)
+        distances = np.minimum(distances, longest_gap + (distances - longest_gap) % 4)
+        return self._panels(np.append(0, distances.cumsum()), np.diff(self.owner) > 0)
+
+    def _panels(self, clock: np.ndarray, cuts: np.ndarray) -> Iterator[Panel]:
+        """Stretches of similar length share a panel, so one long series does not pad all others."""
+        begins = np.append(True, cuts)
         stretch, starts = np.cumsum(begins) - 1, np.flatnonzero(begins)
-        step = self.position - self.position[starts][stretch]
+        step = clock - clock[starts][stretch]
         lengths = np.maximum.reduceat(step, starts) + 1
         heights = 1 << np.ceil(np.log2(lengths.clip(min=_SHORTEST_PANEL))).astype(int)
         for height in np.unique(heights):

@@ -1,8 +1,9 @@
 """Straight segments plus autoregressive noise, fitted to many paths at once.
 
 This is the intervention model of Tsay (1988). Modelling the noise is what keeps business cycles
-and random drift from passing as breaks. Every array has one row per path, and time runs along
-its last axis.
+and random drift from passing as breaks. Every array has one row per path, and its points run along
+the last axis. Segments are straight in calendar time. The noise links each point to those before
+it, and the link across a gap is trusted as little as if the noise had been a random walk.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ _RIDGE = 1e-9
 
 @dataclass(frozen=True)
 class Segments:
-    """Standardised `paths` of given `lengths`, each cut by equally many breaks."""
+    """Standardised `paths` of points at `times`, of given `lengths`, each cut by equally many breaks."""
 
     path_no: np.ndarray
     paths: np.ndarray
+    times: np.ndarray
     lengths: np.ndarray
     steps: np.ndarray
     kinds: np.ndarray
@@ -34,6 +36,12 @@ class Segments:
     def __len__(self) -> int:
         return len(self.paths)
 
+    def weights(self) -> np.ndarray:
+        """How much each point's innovation counts; nothing where a lag leaves the path."""
+        missing = self.times - np.roll(self.times, LAGS, axis=1) - LAGS
+        place = np.arange(self.times.shape[1])
+        return ((place >= LAGS) & (place < self.lengths[:, None])) / np.sqrt(1 + missing.clip(0))
+
     def take(self, chosen: np.ndarray) -> Segments:
         """Only the `chosen` paths."""
         return Segments(*(rows[chosen] for rows in vars(self).values()))
@@ -83,19 +91,18 @@ def fit(segments: Segments) -> Fit:
 def gains(segments: Segments, noise_filter: np.ndarray) -> np.ndarray:
     """For each kind of break and each step, how much of the noise one more would explain.
 
-    The candidates are delayed copies of one step and one ramp, so their products with any vector
-    are sums over its tails, and all of them are scored in linear time.
+    A candidate is zero before its start and a straight line from there on, so its products with
+    any vector are sums over tails, and all candidates are scored in linear time.
     """
     white = _filtered(_lagged_table(segments), noise_filter)
-    moments, time = white @ white.mT, np.arange(white.shape[-1])
-    with_step = _filtered(_lagged(white[..., ::-1]), noise_filter).cumsum(axis=-1)
-    tails = np.stack([with_step, with_step.cumsum(axis=-1) - with_step], axis=1)[..., ::-1]
+    moments, weights, times = white @ white.mT, segments.weights()[:, None], segments.times[:, None]
+    unfiltered = _filtered(_lagged((white * weights)[..., ::-1]), noise_filter)[..., ::-1]
+    with_step = _tail_sums(unfiltered)
+    tails = np.stack([with_step, _tail_sums(unfiltered * times) - times * with_step], axis=1)
     on_step, on_ramp = np.einsum("pi,pcit->cpt", _least_squares(moments), tails)
 
     # What the segments already explain of a candidate is of no further use.
-    shapes = _filtered(_lagged(_step_and_ramp(time, np.zeros(len(white)))), noise_filter)
-    until_end = (segments.lengths[:, None] - 1 - time).clip(min=0)[None, None]
-    own = np.take_along_axis(np.einsum("pct,pdt->cdpt", shapes, shapes).cumsum(-1), until_end, -1)
+    own = _candidate_moments(segments, noise_filter)
     absorbed = np.linalg.inv(_with_ridge(moments, _RIDGE))[:, None] @ tails[:, :, 1:]
     (step, cross), (_, ramp) = own - np.einsum("pcit,pdit->cdpt", tails[:, :, 1:], absorbed)
     step, ramp = step + _RIDGE, ramp + _RIDGE
@@ -103,9 +110,25 @@ def gains(segments: Segments, noise_filter: np.ndarray) -> np.ndarray:
     return np.stack([on_step**2 / step, on_ramp**2 / ramp, on_step**2 / step + beyond_step], axis=1)
 
 
-def _step_and_ramp(time: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    since = time - starts[..., None]
-    return np.stack([since >= 0, since.clip(min=0)], axis=-2)
+def _tail_sums(values: np.ndarray) -> np.ndarray:
+    return values[..., ::-1].cumsum(axis=-1)[..., ::-1]
+
+
+def _candidate_moments(segments: Segments, noise_filter: np.ndarray) -> np.ndarray:
+    """For each start, the products of its filtered step and ramp with each other."""
+    times, squares = segments.times, segments.weights() ** 2
+    products = np.zeros((2, 2, *times.shape))
+    for delay in range(LAGS + 1):
+        # So many points after its start, a candidate has reached only the first lags of the filter.
+        reached = noise_filter * (np.arange(LAGS + 1) <= delay)
+        step = reached.sum(axis=1, keepdims=True)
+        clock, origin = _filtered(_lagged(times[:, None]), reached)[:, 0], step * times
+        sums = np.stack([squares, squares * clock, squares * clock**2])
+        count, first, second = np.roll(_tail_sums(sums) if delay == LAGS else sums, -delay, axis=-1)
+        cross = step * (first - origin * count)
+        ramp = second - origin * (2 * first - origin * count)
+        products += [[step**2 * count, cross], [cross, ramp]]
+    return products
 
 
 def _lagged(values: np.ndarray) -> np.ndarray:
@@ -117,11 +140,12 @@ def _lagged(values: np.ndarray) -> np.ndarray:
 
 
 def _lagged_table(segments: Segments) -> np.ndarray:
-    """The path and then the terms of its breaks, lagged; zero where a lag leaves the path."""
-    time = np.arange(segments.paths.shape[1])
-    terms = _step_and_ramp(time, segments.steps) * _TERMS[segments.kinds][..., None]
-    table = np.hstack([segments.paths[:, None], terms.reshape(len(terms), -1, len(time))])
-    return _lagged(table) * ((time >= LAGS) & (time < segments.lengths[:, None]))[:, None, None]
+    """The path and then the step and ramp of each break, lagged and weighted."""
+    paths, times = segments.paths, segments.times
+    since = times[:, None] - np.take_along_axis(times, segments.steps, axis=1)[..., None]
+    terms = np.stack([since >= 0, since.clip(min=0)], axis=-2) * _TERMS[segments.kinds][..., None]
+    table = np.hstack([paths[:, None], terms.reshape(len(terms), -1, paths.shape[1])])
+    return _lagged(table) * segments.weights()[:, None, None]
 
 
 def _filtered(lagged: np.ndarray, noise_filter: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from quartermill.models import classification, forecasting, imputation, jobs
+from quartermill.models import classification, forecasting, imputation, jobs, outlook
 from quartermill.plans import inputs
 from tests.building import grid_of, points_of, registry_of, stated
 from tests.comparing import assert_rows
@@ -11,8 +11,8 @@ from tests.comparing import assert_rows
 HIDDEN = 4 * 2019 + 1
 
 
-def capped_error(predicted, actual):
-    return (predicted - actual).abs().clip(upper=10).mean()
+def capped_error(predicted, actual, cap=10):
+    return (predicted - actual).abs().clip(upper=cap).mean()
 
 
 def test_every_point_after_eight_others_is_forecast(spark, data_dir):
@@ -93,3 +93,38 @@ def test_classification_is_accurate_without_seeing_test_labels(spark, medium_dir
 
     blind = classification.classify(grid, registry.where("series_id NOT RLIKE '[012]$'"))
     assert_rows(result["series_id", "predicted"], blind["series_id", "predicted"])
+
+
+def test_every_unfinished_year_gets_an_outlook(spark, data_dir):
+    expected = []
+    for series_id, points in points_of(data_dir).items():
+        years = {index // 4 for index in points}
+        whole = [year for year in years if all(4 * year + n in points for n in range(4))]
+        sums = {year: round(sum(points[4 * year + n] for n in range(4)), 6) for year in whole}
+        for index, value in points.items():
+            year, done = index // 4, index % 4 + 1
+            if year >= 2022 and done < 4:
+                known = sum(points.get(4 * year + n, value) for n in range(done))
+                best = max((total for other, total in sums.items() if other < year), default=None)
+                baseline = round(known + (4 - done) * value, 6)
+                expected.append((series_id, year, done, baseline, sums.get(year), best))
+    rows = jobs.year_outlook(spark, data_dir).collect()
+    assert_rows([(*row[:3], *row[4:7]) for row in rows], expected)
+    for *_, projected, _, _, best, would_be_best in rows:
+        assert np.isfinite(projected) and would_be_best == (best is None or projected > best)
+
+
+def test_outlooks_beat_the_latest_value_without_seeing_the_future(spark, medium_dir):
+    grid, registry = inputs.grid(spark, medium_dir), inputs.registry(spark, medium_dir)
+    result = outlook.year_outlook(grid, registry)
+    rows = result.toPandas()
+    limit = 0.85 * capped_error(rows.baseline_sum, rows.actual_sum, 40)
+    assert rows.actual_sum.count() > 1000
+    assert capped_error(rows.projected_sum, rows.actual_sum, 40) <= limit
+
+    later = {f"q{n}": F.expr(f"q{n} + int(4 * year + {n} > 4 * 2022 + 1)") for n in range(1, 5)}
+    first, second = (
+        rows.where("year = 2022 AND quarter = 1").drop("actual_sum")
+        for rows in (result, outlook.year_outlook(grid.withColumns(later), registry))
+    )
+    assert_rows(first, second)

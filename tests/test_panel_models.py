@@ -45,8 +45,9 @@ def test_similar_series_are_mostly_the_true_nearest(spark, data_dir):
     assert share_of_true_neighbours(result, shapes_of(data_dir)) > 0.92
 
 
-def test_neighbours_among_noise_and_copies_in_small_tiles(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
+def test_neighbours_among_noise_and_copies_in_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 40)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 400)
     rng = np.random.default_rng(0)
     paths = {f"noise {number}": rng.normal(size=24) for number in range(1000)}
     paths |= {f"copy {number}": paths["noise 0"] * number + 3 for number in range(1, 500)}
@@ -54,6 +55,26 @@ def test_neighbours_among_noise_and_copies_in_small_tiles(spark, monkeypatch):
     assert share_of_true_neighbours(result, standardised(paths)) > 0.92
 
 
+def test_the_pairs_scored_per_series_stay_level_as_series_grow(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 256)
+    scored, closest = spark.sparkContext.accumulator(0), neighbours._closest
+
+    def counting(ids, block, seekers, fellows, length):
+        scored.add(seekers.size * fellows.shape[1])
+        return closest(ids, block, seekers, fellows, length)
+
+    monkeypatch.setattr(neighbours, "_closest", counting)
+    per_series = []
+    for size in (500, 4000):
+        scored.value = 0
+        walks = np.random.default_rng(size).normal(size=(size, 24)).cumsum(axis=1)
+        paths = {str(number): walk for number, walk in enumerate(walks)}
+        result = neighbours.most_similar(shapes.shapes(grid_of(spark, paths, 2013)))
+        assert share_of_true_neighbours(result, standardised(paths)) > 0.95
+        per_series.append(scored.value / size)
+    assert per_series[1] < 1.6 * per_series[0]
+
+
 @pytest.mark.parametrize("count", [1, 2, 4])
 def test_few_series_are_all_neighbours(spark, count):
     paths = {str(number): np.arange(24.0) * (-1) ** number for number in range(count)}

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from quartermill.models import breaks, jobs, seasons, trends
+from quartermill.models import breaks, jobs, seasons, segments, trends
 from tests.building import grid_of, points_of, registry_of, stated
 from tests.comparing import assert_rows
 
@@ -115,13 +115,48 @@ def test_breaks_are_found_where_they_were_put(spark):
     assert list(found["bend"].slope_after) == pytest.approx([4], abs=0.3)
 
 
+@pytest.mark.parametrize("gap", [0, 8])
 @pytest.mark.parametrize("memory", [0.0, 0.8, 1.0])
-def test_cycles_and_random_walks_are_seldom_taken_for_breaks(memory):
+def test_cycles_and_random_walks_are_seldom_taken_for_breaks(memory, gap):
     rng = np.random.default_rng(2)
-    found = breaks.find_breaks([cycle(rng, 100, memory) for _ in range(300)])
+    paths = np.array([cycle(rng, 100, memory) for _ in range(300)])
+    paths[:, 50 : 50 + gap] = np.nan
+    found = breaks.find_breaks(paths)
     assert len({path_no for path_no, *_ in found}) <= 9
 
 
+def test_a_step_during_a_gap_is_found_and_a_gap_alone_is_none(spark):
+    rng, time = np.random.default_rng(4), np.arange(160)
+    paths = {}
+    for gap, size, number in itertools.product([0, 1, 2, 3, 8, 61], [0, 50], range(10)):
+        path = size * (time >= 45 + gap) + PATTERN[time % 4] + cycle(rng, 160, 0.5)
+        paths[f"{45 + gap} {size} {number}"] = np.where((time - 45) % 200 < gap, np.nan, path)
+    found = by_series(breaks.structural_breaks(grid_of(spark, paths, first_year=0)))
+
+    assert set(found) == {name for name in paths if " 50 " in name}
+    for name, rows in found.items():
+        assert list(4 * rows.year + rows.quarter - 1) == [int(name.split()[0])]
+        assert list(rows.level_shift) == pytest.approx([50], abs=4)
+
+
+def test_scoring_all_starts_at_once_equals_fitting_each():
+    rng, start = np.random.default_rng(5), np.zeros((1, 1), int)
+    times = np.sort(rng.choice(60, (1, 40), replace=False)).astype(float)
+    path = rng.normal(size=(1, 40))
+    line = segments.Segments(start[0], path, times, np.array([40]), start, start + segments.BOTH)
+    noise_filter = np.array([1, -0.6, 0.1])
+
+    def unexplained(*terms):
+        columns = [line.paths[0], times[0] ** 0, times[0], *terms]
+        white = np.array([np.convolve(c, noise_filter)[:40] * line.weights()[0] for c in columns])
+        return np.linalg.lstsq(white[1:].T, white[0])[1][0]
+
+    for place in range(8, 33):
+        step, ramp = times[0] >= times[0, place], (times[0] - times[0, place]).clip(min=0)
+        expected = [unexplained() - unexplained(*terms) for terms in ([step], [ramp], [step, ramp])]
+        assert segments.gains(line, noise_filter[None])[0, :, place] == pytest.approx(expected, 1e-4)
+
+
 def test_a_path_has_the_same_breaks_alone_as_among_longer_ones():
     rng = np.random.default_rng(3)
     paths = [cycle(rng, size, 0.3) + 12.0 * (np.arange(size) >= size // 3) for size in (30, 55, 90)]
@@ -132,7 +167,9 @@ def test_a_path_has_the_same_breaks_alone_as_among_longer_ones():
 
 def test_breaks_lie_inside_their_series(spark, data_dir):
     points = points_of(data_dir)
-    for row in jobs.structural_breaks(spark, data_dir).collect():
+    found = jobs.structural_breaks(spark, data_dir).collect()
+    assert found or len(points) < 100
+    for row in found:
         indexes = points[row.series_id]
         assert min(indexes) < 4 * row.year + row.quarter - 1 < max(indexes)
         assert row.evidence >= breaks.MIN_EVIDENCE
