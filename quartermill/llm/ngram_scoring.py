@@ -6,28 +6,31 @@ are those of `unigram_scoring`. Orders are mixed by Jelinek-Mercer interpolation
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quartermill.llm import batches, bloom
-from quartermill.llm.corpus import document_key, keeping_other_columns, staged
+from quartermill.llm.corpus import keeping_other_columns, staged
 from quartermill.llm.unigram_scoring import WordCounts, count_words, tokens_of
-from quartermill.operators.joins import Lookup
 
 # Within a shard of this size, one n-gram in 2,000 shares its 32-bit fingerprint with another.
-NGRAMS_PER_SHARD = 2_000_000
+NGRAMS_PER_SHARD, ASKING_BYTES_PER_SHARD = 2_000_000, 8 << 20
 MAX_BROADCAST_BYTES = 128 << 20
 COUNTING_BYTES, SCORING_BYTES = 8 << 20, 2 << 20
 # The weight of a context's own estimate grows with its count c, as MAX_TRUST * c / (c + DOUBT).
 MAX_TRUST, DOUBT = 0.4, 2.0
 
+_SHARD_PART = "shard long, fingerprints array<int>"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -52,7 +55,7 @@ class NgramModel:
 def train_ngram_model(
     docs: DataFrame, order: int = 3, min_count: int = 2, counts: WordCounts | None = None
 ) -> NgramModel:
-    """Count the n-grams up to `order` in every row's `text`, and store those seen `min_count` times.
+    """Count the n-grams up to `order` of every `text`, and store those seen `min_count` times.
 
     `counts` saves a pass if the words of `docs` are counted already. Tasks count their own texts
     before the shuffle, so a very common n-gram costs its shard one entry per portion of text.
@@ -64,17 +67,21 @@ def train_ngram_model(
     total = counts.n_tokens + counts.n_types + 1
     layout = Layout(order, min_count, n_shards, counts.n_texts, total)
 
+    def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for portion in batches.portions(batch["text"], COUNTING_BYTES):
+                yield _tally(batch["text"][portion], layout)
+
     def build(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, totals = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in tallies:
-            keys = np.append(keys, batch["fingerprints"].flatten().to_numpy().view(np.uint32))
+            keys = np.append(keys, _fingerprints(batch))
             keys, totals = _summed(keys, np.append(totals, batch["counts"].flatten()))
         words = bloom.build_shard(keys, bloom.quantise(totals, min_count))
         yield pa.record_batch({"shard": batch["shard"][:1], "bits": [words.tobytes()]})
 
-    tallies = docs.select(F.col("text").cast("string")).mapInArrow(
-        partial(_tally, layout=layout), "shard long, fingerprints array<int>, counts array<int>"
-    )
+    texts = docs.select(F.col("text").cast("string"))
+    tallies = texts.mapInArrow(tally, f"{_SHARD_PART}, counts array<int>")
     shards = staged(tallies.groupBy("shard").applyInArrow(build, "shard long, bits binary"))
     return NgramModel(layout, shards, shards.agg(F.sum(F.length("bits"))).first()[0] or 0)
 
@@ -116,25 +123,19 @@ def _keys(tokens: batches.Words, layout: Layout) -> list[np.ndarray]:
     return [bloom.addresses(values, layout.n_shards) for values in hashes]
 
 
-def _all_keys(tokens: batches.Words, layout: Layout) -> np.ndarray:
-    """One row per token, with the key of each n-gram that ends there."""
+def _tally(texts: pa.Array, layout: Layout) -> pa.RecordBatch:
+    """Per shard, the `fingerprints` of the distinct n-grams of `texts`, and their `counts`."""
+    tokens = tokens_of(texts)
     words, *longer = _keys(tokens, layout)
-    return np.column_stack([words[tokens.indices], *longer])
-
-
-def _tally(rows: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        for portion in batches.portions(batch["text"], COUNTING_BYTES):
-            keys = _all_keys(tokens_of(batch["text"][portion]), layout)
-            keys, counts = np.unique(keys, return_counts=True)
-            offsets = np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=-1))
-            yield pa.record_batch(
-                {
-                    "shard": keys[offsets[:-1]] >> 32,
-                    "fingerprints": batches.list_array(keys.astype(np.int32), offsets),
-                    "counts": batches.list_array(counts.astype(np.int32), offsets),
-                }
-            )
+    keys, counts = np.unique(np.concatenate([words[tokens.indices], *longer]), return_counts=True)
+    offsets = np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=-1))
+    return pa.record_batch(
+        {
+            "shard": keys[offsets[:-1]] >> 32,
+            "fingerprints": batches.list_array(keys.astype(np.int32), offsets),
+            "counts": batches.list_array(counts.astype(np.int32), offsets),
+        }
+    )
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,45 +175,70 @@ def _scores(
 
 
 def _scores_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Each block of texts asks the shards for its distinct n-grams, and then meets the answers."""
     layout = model.layout
 
-    def keys_of(texts: pa.Array) -> pa.Array:
-        tokens = tokens_of(texts)
-        return batches.list_array(_all_keys(tokens, layout).ravel(), layout.order * tokens.offsets)
+    def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        for batch in rows:
+            for portion in batches.portions(batch["text"], COUNTING_BYTES):
+                block = batch[portion]
+                yield block.append_column("block", np.full(len(block), next(numbers)))
 
-    def score(texts: pa.Array, answers: pa.Array) -> pa.Array:
-        keys, levels = answers.flatten().flatten()
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        shards = answers["shard"].take(pc.list_parent_indices(answers["levels"])).to_numpy()
+        keys = pa.array(shards << 32 | _fingerprints(answers))
+        levels, texts = pc.list_flatten(answers["levels"]), block["text"].combine_chunks()
 
         def levels_of(asked: np.ndarray) -> np.ndarray:
             return levels.take(pc.index_in(asked, keys)).fill_null(0).to_numpy()
 
-        portions = batches.portions(texts, SCORING_BYTES)
-        return pa.concat_arrays([_scores(texts[rows], levels_of, layout) for rows in portions])
-
-    keyed = docs.withColumn("key", document_key())
-    ngrams = batches.text_function(keys_of, "array<long>", SCORING_BYTES)("text")
-    asked = staged(keyed.select("key", F.explode(F.array_distinct(ngrams)).alias("ngram")))
-    answers = (
-        Lookup(_probed(staged(asked.select("ngram").distinct()), model), "ngram")
-        .attach_to(asked)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("ngram", "level")).alias("answers"))
-    )
-    scores = F.arrow_udf(score, "double")("text", "answers").alias("score")
-    return keyed.join(answers, "key", "left").select(*docs.columns, scores)
+        return block.append_column("score", _scores(texts, levels_of, layout))
 
+    blocks = staged(docs.mapInArrow(number, _with_column(docs, "block", "long")))
+    answers = staged(_answers(blocks, model))
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(score, _with_column(blocks, "score", "double")).drop("block")
 
-def _probed(ngrams: DataFrame, model: NgramModel) -> DataFrame:
-    """Each `ngram` that the filter holds, with its `level`; probed where its shard is."""
+
+def _answers(blocks: DataFrame, model: NgramModel) -> DataFrame:
+    """Per `block` and `shard`, the `fingerprints` that the filter holds and their `levels`."""
+    layout = model.layout
+
+    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for block in batch["block"].unique():
+                asked = _tally(batch["text"].filter(pc.equal(batch["block"], block)), layout)
+                yield asked.set_column(2, "block", pa.repeat(block, len(asked)))
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = asked["ngram"].to_numpy()
         words = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint64)
-        levels = bloom.LogFrequencyFilter(words, np.array([0, len(words)])).levels(keys % 2**32)
-        return pa.table({"ngram": keys, "level": levels}).filter(levels > 0)
-
-    lanes = 1 + ngrams.count() // (model.layout.n_shards * NGRAMS_PER_SHARD)
-    dealt = ngrams.withColumns({"shard": F.shiftright("ngram", 32), "lane": F.col("ngram") % lanes})
+        keys = _fingerprints(asked)
+        levels = bloom.LogFrequencyFilter(words, np.array([0, len(words)])).levels(keys)
+        held = np.flatnonzero(levels)
+        offsets = held.searchsorted(batches.offsets_of(pc.list_value_length(asked["fingerprints"])))
+        return pa.table(
+            {
+                "block": asked["block"],
+                "shard": asked["shard"],
+                "fingerprints": batches.list_array(keys[held].astype(np.int32), offsets),
+                "levels": batches.list_array(levels[held], offsets),
+            }
+        )
+
+    # If much more text is scored than was counted, copies of a shard share its questions.
+    n_bytes = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    lanes = 1 + n_bytes // (layout.n_shards * ASKING_BYTES_PER_SHARD)
+    asked = blocks.select("block", "text").mapInArrow(ask, f"{_SHARD_PART}, block long")
+    asked = asked.withColumn("lane", F.pmod(F.xxhash64("block"), lanes))
     copies = model.shards.withColumn("lane", F.explode(F.expr(f"sequence(0L, {lanes - 1}L)")))
-    together = dealt.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-    return together.applyInArrow(probe, "ngram long, level byte")
+    together = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    return together.applyInArrow(probe, f"block long, {_SHARD_PART}, levels array<byte>")
+
+
+def _fingerprints(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(parts["fingerprints"]).to_numpy().view(np.uint32).astype(np.int64)
+
+
+def _with_column(rows: DataFrame, name: str, data_type: str) -> StructType:
+    return rows.withColumn(name, F.lit(None).cast(data_type)).schema

@@ -105,6 +105,8 @@ def test_words_beyond_the_broadcast_are_joined(spark, max_broadcast_bytes):
 def test_a_roomy_filter_scores_like_plain_counts(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 4096)
     monkeypatch.setattr(ngram_scoring, "NGRAMS_PER_SHARD", 3000)
+    monkeypatch.setattr(ngram_scoring, "ASKING_BYTES_PER_SHARD", 4000)
+    monkeypatch.setattr(ngram_scoring, "COUNTING_BYTES", 5000)
     docs = with_clashing_columns(frame(spark, SHORT_ROWS), "score")
     rows = assert_extras_kept(ngram_scores(docs, train_ngram_model(docs), max_broadcast_bytes))
     assert_rows([(row.text, row.score) for row in rows], list(interpolated_scores(SHORT_ROWS)))
