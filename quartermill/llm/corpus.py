@@ -14,17 +14,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.sources.folders import Folder
+from quartermill.sources.tables import read_table
 from quartermill.workspace import scratch_folder, shared_folder
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
+MIN_TASK_BYTES, MAX_UNSPLIT_BYTES = 2 << 20, 128 << 20
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table. One too small to be split by its files is dealt out to all cores."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) < cores:
+        size = Folder(spark, data_dir).size("documents.parquet")
+        if MIN_TASK_BYTES < size < MAX_UNSPLIT_BYTES:
+            return docs.repartition(min(cores, 1 + size // MIN_TASK_BYTES))
+    return docs
+
+
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -133,7 +133,7 @@ def _walk(
 
 
 class _Trie(dict):
-    """By depth, for the nodes over sorted `leaves`: their two children or -1, and whether single."""
+    """By depth, the nodes over sorted `leaves`: their two children or -1, and whether single."""
 
     def __init__(self, leaves: np.ndarray):
         self.leaves = leaves

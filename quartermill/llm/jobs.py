@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm import (
     decontamination,
+    fingerprints,
     language_id,
     ngram_scoring,
     packing,
@@ -20,7 +21,7 @@ from quartermill.llm import (
     token_files,
     unigram_scoring,
 )
-from quartermill.llm.corpus import whole_text
+from quartermill.llm.corpus import read_documents, whole_text
 from quartermill.llm.secret_rules import BASE_RULES
 from quartermill.llm.tokens import Vocabulary, tokenize
 from quartermill.sources.tables import read_table
@@ -31,7 +32,7 @@ VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 1
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and texts of the corpus."""
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -47,7 +48,7 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the `held_out` third."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = language_id.train_language_model(docs.where(~in_fold(1, 3)))
     texts = docs.select("doc_id", in_fold(1, 3).alias("held_out"), "text")
     return language_id.identify_languages(texts, model).select(
@@ -60,6 +61,11 @@ def deduplicated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_spans.remove_repeated_spans(documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, from which its likeness to any other can be estimated."""
+    return fingerprints.with_fingerprints(documents(spark, data_dir)).drop("text")
+
+
 def stored_token_ids(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

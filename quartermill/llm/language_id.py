@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm import batches
-from quartermill.llm.corpus import WHITESPACE, WORD, broadcast, keeping_other_columns, staged
+from quartermill.llm.corpus import (
+    WHITESPACE,
+    WORD,
+    broadcast,
+    keeping_other_columns,
+    staged,
+    temporary_folder,
+)
 from quartermill.llm.crf import ChainModel, Chains
 
 UNDETERMINED = "und"
@@ -113,10 +120,11 @@ def _valid_text() -> Column:
 def _lexicons(rows: DataFrame, n_labels: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     partial_counts = rows.mapInArrow(_count_words, "label int, word long, n long")
     counts = partial_counts.groupBy("label", "word").agg(F.sum("n").alias("n"))
-    counts = staged(counts.where(F.col("n") >= MIN_LEXICON_COUNT))
-    totals = dict(counts.where("word IS NULL").select("label", "n").collect())
-    total = F.lit([totals.get(label, 0) for label in range(n_labels)])[F.col("label")]
-    entries = counts.where(F.col("word").isNotNull() & (F.col("n") * size >= total)).toArrow()
+    with temporary_folder(rows.sparkSession, "word-counts") as folder:
+        counts = staged(counts.where(F.col("n") >= MIN_LEXICON_COUNT), folder)
+        totals = dict(counts.where("word IS NULL").select("label", "n").collect())
+        total = F.lit([totals.get(label, 0) for label in range(n_labels)])[F.col("label")]
+        entries = counts.where(F.col("word").isNotNull() & (F.col("n") * size >= total)).toArrow()
     words, labels = entries["word"].to_numpy().view(np.uint64), entries["label"].to_numpy()
     order = np.lexsort((labels, words))
     return words[order], labels[order]

@@ -101,7 +101,7 @@ class SpillingQueue:
             self._recent, self._n_recent = [], 0
 
     def _refill(self) -> bool:
-        """Take about a block of tuples from the runs, up to a sampled one; False if none is left."""
+        """Take about a block from the runs, up to a sampled tuple; False if none is left."""
         self._spill()
         self._runs = [run for run in self._runs if run.size]
         if not self._runs:

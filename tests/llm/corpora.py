@@ -27,8 +27,8 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def prose(seed: int, n_words: int, language: str = "north") -> str:
     """Sentences of invented words; different seeds share no long passage."""
-    draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
+    draw, syllables = random.Random(seed), SYLLABLES[language]
+    words = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
     text = "".join(word + draw.choice([" "] * 12 + [". ", ", ", ".\n"]) for word in words)
     return text.rstrip(" .,\n") + "."
 
@@ -69,7 +69,7 @@ ODD_ROWS = [
     (61, prose(62, 30)),
     (None, prose(63, 70)),
     (None, None),
-    (-7, "ab" * 700 + "." * 900),
+    (-7, "xy" * 700 + "." * 900),
     (2**62 + 1, prose(64, 40_000)),
 ]
 

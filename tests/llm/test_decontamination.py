@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from quartermill.crosscheck import statement
 from quartermill.llm import decontamination, jobs
-from tests.comparing import assert_plan_scales, assert_rows, plan_of
+from tests.comparing import assert_matches_statement, assert_plan_scales, assert_rows, plan_of
 from tests.llm.corpora import (
     BENCHMARK,
     ODD_ROWS,
@@ -55,6 +56,11 @@ def test_the_job_matches_brute_force_without_python(spark, corpus_dir):
     assert_rows(result, [summary(*row) for row in expected])
 
 
+def test_the_job_matches_its_statement(spark, small_dir):
+    result = jobs.benchmark_contamination(spark, small_dir)
+    assert_matches_statement(result, statement("benchmark_contamination"), small_dir)
+
+
 @pytest.mark.parametrize(("benchmark", "limit"), [(BENCHMARK * 2, 0), ([], 100)])
 def test_benchmarks_that_are_empty_or_too_large_to_broadcast(spark, benchmark, limit):
     docs = with_clashing_columns(frame(spark, ODD_ROWS), "n_words", "item_id")

@@ -53,4 +53,5 @@ def test_likeness_follows_the_shared_part(spark):
 
 
 def test_an_empty_table_has_no_fingerprints(spark):
-    assert with_fingerprints(frame(spark, [])).collect() == phrases(frame(spark, [])).collect() == []
+    docs = frame(spark, [])
+    assert with_fingerprints(docs).collect() == phrases(docs).collect() == []

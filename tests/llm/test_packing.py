@@ -56,7 +56,8 @@ def test_the_job_places_every_token(spark, corpus_dir):
 def test_small_groups_still_pack_tightly(spark):
     lengths = np.random.default_rng(0).lognormal(6, 1.2, 6000).astype(int).tolist()
     counts = [*enumerate(lengths), *[(7, 300)] * 3000, (None, 5), (8, None), (9, -1), (10, 10**6)]
-    docs = with_clashing_columns(spark.createDataFrame(counts, "doc_id int, n_tokens int"), "offset")
+    docs = spark.createDataFrame(counts, "doc_id int, n_tokens int")
+    docs = with_clashing_columns(docs, "offset")
     placements = packing.plan_sequences(docs, pieces_per_group=2000).collect()
     assert_valid(placements, counts, packing.SEQUENCE_LENGTHS)
     capacity = sum({piece.sequence_id: piece.capacity for piece in placements}.values())

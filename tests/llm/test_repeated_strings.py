@@ -97,7 +97,8 @@ def test_shards_and_crowded_anchors_change_nothing(spark, monkeypatch, max_piece
 
     common, just_enough, too_short = noise(45), "0123456789" * 2 + "ABCDEFGHIJ" * 2, "z" * 39
     rows = [(n, noise(draw.randrange(60)) + common[n % 20 :] + noise(30)) for n in range(150)]
-    rows += [(200, just_enough), (201, f"<{just_enough}>"), (202, too_short), (203, f"({too_short})")]
+    rows += [(200, just_enough), (201, f"<{just_enough}>")]
+    rows += [(202, too_short), (203, f"({too_short})")]
     rows += [(204, "y" * 40), (205, "w" * 41), (206, "pqr" * 14), (207, noise(3000) + common)]
     docs = with_clashing_columns(frame(spark, rows), "kept")
     found = assert_extras_kept(remove_repeated_strings(docs, 40, 9000, max_pieces_per_anchor))

@@ -63,7 +63,7 @@ def test_matches_on_the_edge_of_the_rules(spark, tmp_path):
 
 def test_known_formats_are_found(spark, ledger):
     secrets = {
-        "private_key": f"-----BEGIN RSA PRIVATE KEY-----\n{'Q' * 64}\n-----END RSA PRIVATE KEY-----",
+        "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{'Q' * 64}\n-----END EC PRIVATE KEY-----",
         "web_token": f"eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 9}",
         "service_token": f"ghp_{'X' * 36}",
         "url_password": "hunter22",

@@ -28,7 +28,8 @@ def stream(rows):
         (doc_id, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u2"))
         for doc_id, text in rows
     ]
-    encoded.sort(key=lambda r: (r[0] is None, r[0] or 0, xxhash.xxh64_intdigest(r[1], 42) ^ 1 << 63))
+    encoded.sort(key=lambda row: xxhash.xxh64_intdigest(row[1], 42) ^ 1 << 63)
+    encoded.sort(key=lambda row: (row[0] is None, row[0] or 0))
     start = 0
     for doc_id, ids in encoded:
         yield doc_id, start, len(ids), ids.astype("<u4").tobytes()
