@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm import decontamination, language_id, packing, secret_scan, simhash
-from quartermill.llm.corpus import staged
+from quartermill.llm.corpus import read_documents, staged
 from quartermill.llm.jobs import word_vocabulary
 from quartermill.llm.tokens import tokenize
 from quartermill.sources.tables import read_table
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written and read for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
