@@ -24,7 +24,7 @@ _RIDGE = 1e-9
 
 @dataclass(frozen=True)
 class Segments:
-    """Standardised `paths` of points at `times`, of given `lengths`, each cut by equally many breaks."""
+    """Standardised `paths` with their `times` and `lengths`, each cut by equally many breaks."""
 
     path_no: np.ndarray
     paths: np.ndarray

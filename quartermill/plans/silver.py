@@ -83,7 +83,7 @@ def merged_copies(code_list: DataFrame, lookup: str) -> DataFrame:
 
 
 def outvoted_descriptions(lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """What `merged_copies` leaves out: `lookup`, `code`, `name`, its `lines` and the `kept_name`."""
+    """What `merged_copies` leaves out: `lookup`, `code`, `name`, its `lines`, and `kept_name`."""
 
     def of(lookup: str, code_list: DataFrame) -> DataFrame:
         tallies = code_list.groupBy(f"{lookup}_code", f"{lookup}_name").count()

@@ -151,10 +151,11 @@ def test_scoring_all_starts_at_once_equals_fitting_each():
         white = np.array([np.convolve(c, noise_filter)[:40] * line.weights()[0] for c in columns])
         return np.linalg.lstsq(white[1:].T, white[0])[1][0]
 
+    [gains] = segments.gains(line, noise_filter[None])
     for place in range(8, 33):
         step, ramp = times[0] >= times[0, place], (times[0] - times[0, place]).clip(min=0)
         expected = [unexplained() - unexplained(*terms) for terms in ([step], [ramp], [step, ramp])]
-        assert segments.gains(line, noise_filter[None])[0, :, place] == pytest.approx(expected, 1e-4)
+        assert gains[:, place] == pytest.approx(expected, 1e-4)
 
 
 def test_a_path_has_the_same_breaks_alone_as_among_longer_ones():
