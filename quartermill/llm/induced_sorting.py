@@ -24,6 +24,8 @@ from quartermill.llm.spilling import Scratch, SpillingQueue, sort_by
 MAX_SYMBOLS = 1 << 30
 KEY, POSITION, SHARED = range(3)
 MIN_PEEK = 512
+# The recursion ends once the names are distinct, or fit into so many blocks of memory.
+BLOCKS_IN_MEMORY = 8
 
 
 def suffix_array(symbols: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
@@ -38,8 +40,7 @@ def suffix_array(symbols: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, np.
     text = _TypedText(symbols, scratch)
     _, order, shared = text.induce(text.sorted_seeds())
     # Induction compares symbols together with their types, and so stops before a last equal run.
-    for block in scratch.blocks(len(order), 1):
-        shared[block] = _extended(symbols, order[block], _before(order, block), shared[block])
+    _extend_all(symbols, order, shared, scratch)
     return order, shared
 
 
@@ -68,18 +69,19 @@ class _TypedText:
     def sorted_seeds(self) -> SpillingQueue:
         """A queue of the seeds in the order of their suffixes, with their shared prefixes."""
         names, order = self._named_stretches()
-        if names[order[-1]] + 1 < len(names):
-            order, shared_names = suffix_array(names, self.scratch)
-        else:
+        if names[order[-1]] + 1 == len(names):
             shared_names = self.scratch.zeros(len(names))
+        elif len(names) <= BLOCKS_IN_MEMORY * self.scratch.block:
+            order, shared_names = _sorted_in_memory(names, self.scratch)
+        else:
+            order, shared_names = suffix_array(names, self.scratch)
         run = self.scratch.zeros(3, len(names))
         for block in self.scratch.blocks(len(names)):
             run[POSITION, block] = self.seeds.take(order[block])
             run[KEY, block] = self.codes.take(run[POSITION, block])
-        for block in self.scratch.blocks(len(names), 1):
-            mine, previous = run[POSITION, block], _before(run[POSITION], block)
-            known = self.seeds.take(order[block] + shared_names[block]) - mine
-            run[SHARED, block] = _extended(self.codes, mine, previous, known)
+            first_unequal = self.seeds.take(order[block] + shared_names[block])
+            run[SHARED, block] = first_unequal - run[POSITION, block]
+        _extend_all(self.codes, run[POSITION], run[SHARED], self.scratch)
         queue = self._queue()
         queue.start_with(run)
         return queue
@@ -165,6 +167,25 @@ class _TypedText:
         return self.codes.take(self.seeds.take(numbers) + offset)
 
 
+def _sorted_in_memory(symbols: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
+    """The `suffix_array` of symbols that are not all distinct, by ranking prefixes of doubling length."""
+    ranks, length = symbols.copy(), 1
+    while ranks.max() + 1 < len(ranks):
+        pairs = ranks.astype(np.int64) << 32 | np.roll(ranks, -length)
+        order = pairs.argsort().astype(np.int32)
+        pairs = pairs[order]
+        ranks[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
+        length *= 2
+    shared = np.zeros_like(order)
+    _extend_all(symbols, order, shared, scratch)
+    return order, shared
+
+
+def _extend_all(text: np.ndarray, order: np.ndarray, shared: np.ndarray, scratch: Scratch) -> None:
+    for block in scratch.blocks(len(order), 1):
+        shared[block] = _extended(text, order[block], _before(order, block), shared[block])
+
+
 class _RunningMinima:
     """The prefix that each popped suffix shares with the last one that induced the same key.
 

@@ -21,7 +21,7 @@ class Scratch:
     """
 
     folder: str | None = None
-    block: int = 1 << 15
+    block: int = 1 << 16
 
     def zeros(self, *shape: int, dtype: np.dtype = np.int32) -> np.ndarray:
         """An array of zeros; a long one is a mapped file that takes up only what is written."""
