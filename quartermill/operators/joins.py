@@ -23,12 +23,18 @@ class Lookup:
 
     Its size is measured once. Within `max_broadcast_bytes` it is broadcast. Beyond that the join
     shuffles: the hot keys of the large side are spread over lanes, and only their lookup rows
-    are copied to every lane.
+    are copied to every lane. The rows are checkpointed first, unless the table `is_stored`.
     """
 
-    def __init__(self, rows: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        is_stored: bool = False,
+    ):
         self.key = key
-        self.rows = cut_lineage(rows)
+        self.rows = rows if is_stored else cut_lineage(rows)
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
         self.row_count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (size or 0) <= max_broadcast_bytes
