@@ -46,17 +46,20 @@ def remove_repeated_spans(
         fits = start(span) + length(span) <= F.size("trimmed")
         return fits & ((length(span) == span_sentences) | is_long)
 
+    def hashed(span: Column) -> Column:
+        low, high = F.xxhash64(content(span)), F.xxhash64(F.lit(1), content(span))
+        return F.struct(span.alias("span"), low.alias("low"), high.alias("high"))
+
     # A span is numbered by its first sentence and its length.
     spans = F.filter(_indices(F.size("trimmed") * span_sentences), counts)
     keyed = docs.withColumn("key", document_key())
 
     # Taking a minimum combines before the shuffle, so a span in every document burdens no task.
     # Each document is told which of its spans came first; all its others are repeats.
-    span = F.col("span")
     firsts = (
         _with_sentences(keyed)
-        .select("key", "trimmed", F.explode(spans).alias("span"))
-        .groupBy(F.xxhash64(content(span)), F.xxhash64(F.lit(1), content(span)))
+        .select("key", F.inline(F.transform(spans, hashed)))
+        .groupBy("low", "high")
         .agg(F.min(F.struct("key", "span")).alias("first"))
         .groupBy("first.key")
         .agg(F.collect_list("first.span").alias("firsts"))

@@ -63,6 +63,11 @@ def test_a_span_in_every_document_stays_in_the_first(spark):
     assert_rows(remove_repeated_spans(frame(spark, rows))["doc_id", "text"], expected)
 
 
+def test_a_text_of_very_many_sentences(spark):
+    result = remove_repeated_spans(frame(spark, [(1, "Yes. " * 200_000)]))
+    assert_rows(result, [(1, "Yes. ", 200_000, 199_999)])
+
+
 def test_spans_of_no_sentences_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         remove_repeated_spans(frame(spark, []), 0)
