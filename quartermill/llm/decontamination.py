@@ -18,6 +18,7 @@ from quartermill.llm.corpus import (
     whole_text,
 )
 from quartermill.operators.columns import computed_once
+from quartermill.operators.joins import Lookup
 
 # The ASCII characters other than digits and letters.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -127,7 +128,8 @@ def _hits(texts: DataFrame, windows: DataFrame, max_broadcast_windows: int) -> D
     scanned = _slide(_with_words(texts).withColumn("length", F.explode(lengths)))
     if sum(per_length.values()) <= max_broadcast_windows:
         scanned = scanned.join(F.broadcast(windows.select("window_hash")), "window_hash", "semi")
-    return scanned.select("key", "start", _window_text()).join(windows, "window")
+    verifier = Lookup(windows, "window", is_stored=True)
+    return verifier.attach_to(scanned.select("key", "start", _window_text()))
 
 
 def _union(arrays: Column) -> Column:

@@ -47,7 +47,7 @@ def near_pairs(
         open_pairs = pairs.where("large")
         is_done = open_pairs.isEmpty()
         if not is_done:
-            flagged = Lookup(nodes.where("large"), "node").attach_to(placed, "left")
+            flagged = Lookup(nodes.where("large"), "node", is_stored=True).attach_to(placed, "left")
             placed = flagged.where("large IS NULL")
         small_pairs.append(_with_leaves(pairs.where("NOT large"), placed, depth))
     # A pair is few bytes but much work, so the tasks are not left to be sized by their bytes.

@@ -60,7 +60,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`; rows without a label or letter are unused.
 
-    At most `sample_runs` runs of up to 40 words reach the driver, about equally many of each
+    At most `sample_runs` runs of up to 40 words are collected, about equally many of each
     language. A lexicon holds the words that make up 1/`lexicon_size` of their language or more,
     and so at most that many. More than 256 languages raise a ValueError.
     """

@@ -172,7 +172,7 @@ def _variants(pieces: DataFrame) -> DataFrame:
 def _copied(pieces: DataFrame, variants: DataFrame) -> DataFrame:
     """The spans of the pieces that have a copy, all of whose windows are repeated."""
     copied = variants.where("copies > 1").select("digest", F.col("anchor").alias("same_anchor"))
-    matched = Lookup(copied, "digest").attach_to(pieces)
+    matched = Lookup(copied, "digest", is_stored=True).attach_to(pieces)
     return matched.where("anchor = same_anchor").selectExpr(
         "key", "origin + start AS start", "origin + start + size AS end"
     )

@@ -74,7 +74,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     ranks = spark.read.parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     unpack = partial(_unpack, by_rank=ranks["token_id"].to_numpy().astype("<u4"))
-    index = Lookup(spark.read.parquet(f"{folder}/index").select("shard", "start"), "shard")
+    index = Lookup(spark.read.parquet(f"{folder}/index"), "shard", is_stored=True)
     return index.attach_to(_shards(spark, folder)).mapInArrow(
         unpack, "doc_id long, start long, n_tokens long, token_ids binary"
     )
@@ -105,7 +105,7 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _index(shards: DataFrame) -> DataFrame:
-    """The index, from the block headers. The driver sums one number per task that wrote."""
+    """The index, from the block headers. One number is collected per task that wrote."""
 
     def count(contents: pa.Array) -> pa.Array:
         totals = [sum(header[2] for header, _ in _blocks(content)) for content in contents]

@@ -111,7 +111,7 @@ def unigram_scores(
     # Decimals add up to the same sum in any order.
     log_count = (F.col("uses") * F.log10(F.col("n") + 1)).cast("decimal(28, 14)")
     rest = (
-        Lookup(counts.table.where(~is_common), "word", max_broadcast_bytes)
+        Lookup(counts.table.where(~is_common), "word", max_broadcast_bytes, is_stored=True)
         .attach_to(rows.select("row", F.inline("rare")))
         .groupBy("row")
         .agg(F.sum("uses").alias("n_rare"), F.sum(log_count).cast("double").alias("rare_logs"))
