@@ -9,11 +9,11 @@ from quartermill.functions.text import quoted_name, quoted_text
 
 # Spark's parser takes strings of this length. A text whose outline, without the content of its
 # strings and numbers, is within the second size is sure to fit into a variant.
-MAX_STRING_CHARS, MAX_OUTLINE_BYTES = 20_000_000, 16 << 20
+MAX_STRING_CHARS, MAX_OUTLINE_CHARS = 20_000_000, 16 << 20
 
-# As SQL literals: a JSON string; a run of a string's characters that cuts no escape and no
-# surrogate pair; and a run of digits, of which the first two are enough to judge a number.
-_STRING = quoted_text(r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"')
+# As SQL literals: a JSON string, as far as it is well-formed; a run of a string's characters that
+# cuts no escape and no surrogate pair; and digits, of which two are enough to judge a number.
+_STRING = quoted_text(r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+("?)')
 _STRING_PART = quoted_text(r"(?:[^\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000000}+")
 _DIGITS = quoted_text(r"(\d\d)\d+")
 
@@ -43,17 +43,12 @@ def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = quoted_name(text_column)
-    outline = f"""regexp_replace(regexp_replace({text}, {_STRING}, '""'), {_DIGITS}, '$1')"""
-    parsed = f"""coalesce(
-        {_parsed(text)},
-        if(octet_length({text}) > {MAX_STRING_CHARS}, {_parsed(_with_strings_cut(text))}, NULL),
-        if(
-          {_parsed(outline)} IS NOT NULL OR octet_length({outline}) > {MAX_OUTLINE_BYTES},
-          raise_error('A JSON document is too large to be held: ' || left({text}, 200)),
-          NULL
-        ))"""
+    outline = f"""regexp_replace(regexp_replace({text}, {_STRING}, '"$1'), {_DIGITS}, '$1')"""
+    may_be_valid = f"{_parsed(outline)} IS NOT NULL OR length({outline}) > {MAX_OUTLINE_CHARS}"
+    failure = f"raise_error('A JSON document is too large to be held: ' || left({text}, 200))"
+    rescued = f"if({may_be_valid}, coalesce({_parsed(_with_strings_cut(text))}, {failure}), NULL)"
     # A generator's output is not inlined into later filters, so each text is parsed only once.
-    return rows.withColumn(name, F.expr(f"explode(array({parsed}))"))
+    return rows.withColumn(name, F.expr(f"explode(array(coalesce({_parsed(text)}, {rescued})))"))
 
 
 def _parsed(text: str) -> str:
@@ -68,7 +63,7 @@ def _parsed(text: str) -> str:
 def _with_strings_cut(text: str) -> str:
     parts = f"regexp_extract_all(substr(token, 2, length(token) - 2), {_STRING_PART}, 0)"
     return f"""concat_ws('', transform(
-        regexp_extract_all({text}, {_STRING} || '|[^"]+|"', 0),
+        regexp_extract_all({text}, {_STRING} || '|[^"]+', 0),
         token -> if(
           startswith(token, '"') AND octet_length(token) > {MAX_STRING_CHARS},
           '["' || concat_ws('","', {parts}) || '"]',

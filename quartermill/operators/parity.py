@@ -69,7 +69,14 @@ def summary(
     primary: DataFrame, twin: DataFrame, tolerance: float = RELATIVE_TOLERANCE
 ) -> DataFrame:
     """One row: both row counts, the distinct primary rows the twin lacks, each side's surplus."""
-    return tally(primary, twin, tolerance).selectExpr(
+    exact = _summed(tally(primary, twin, tolerance=0)).toArrow()
+    if exact["only_primary"][0].as_py() == exact["only_twin"][0].as_py() == 0:
+        return primary.sparkSession.createDataFrame(exact)
+    return _summed(tally(primary, twin, tolerance))
+
+
+def _summed(counted: DataFrame) -> DataFrame:
+    return counted.selectExpr(
         "coalesce(sum(in_primary), 0) AS primary_rows",
         "coalesce(sum(in_twin), 0) AS twin_rows",
         "count_if(in_twin = 0) AS missing_distinct",

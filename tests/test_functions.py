@@ -56,7 +56,7 @@ def test_quoted_text_survives_sql(spark):
 def test_only_a_single_whole_json_value_is_parsed(spark):
     good = ['{"a": 1}', " [1, 2]\n", "null", "7", '"x"', '{"a": 1, "a": 2}']
     bad = [None, "", " ", "{", '{"a": 1} x', "{}{}", "1,2", "1],[2", "[1,]"]
-    bad += ["{'a': 1}", "NaN", "01"]
+    bad += ["{'a': 1}", "NaN", "01", "0123", '["a\\x"]', '["a\nb"]', '"' + '\\"a' * 200_000]
     parsed = with_parsed_json(texts(spark, good + bad), "text", "document")
     expected = [(text, text in good) for text in good + bad]
     assert_rows(parsed.select("text", F.col("document").isNotNull()), expected)
