@@ -26,8 +26,8 @@ from quartermill.llm.unigram_scoring import WordCounts, count_words, tokens_of
 NGRAMS_PER_SHARD, ASKING_BYTES_PER_SHARD = 2_000_000, 8 << 20
 MAX_BROADCAST_BYTES = 128 << 20
 COUNTING_BYTES, SCORING_BYTES = 8 << 20, 2 << 20
-# The weight of a context's own estimate grows with its count c, as MAX_TRUST * c / (c + DOUBT).
-MAX_TRUST, DOUBT = 0.4, 2.0
+# The weight of a known context's own estimate against that of the next shorter one.
+CONTEXT_WEIGHT = 0.2
 
 _SHARD_PART = "shard long, fingerprints array<int>"
 
@@ -38,6 +38,7 @@ class Layout:
 
     order: int
     min_count: int
+    context_weight: float
     n_shards: int
     n_texts: int
     add_one_total: int
@@ -53,19 +54,23 @@ class NgramModel:
 
 
 def train_ngram_model(
-    docs: DataFrame, order: int = 3, min_count: int = 2, counts: WordCounts | None = None
+    docs: DataFrame,
+    order: int = 3,
+    min_count: int = 2,
+    context_weight: float = CONTEXT_WEIGHT,
+    counts: WordCounts | None = None,
 ) -> NgramModel:
     """Count the n-grams up to `order` of every `text`, and store those seen `min_count` times.
 
     `counts` saves a pass if the words of `docs` are counted already. Tasks count their own texts
     before the shuffle, so a very common n-gram costs its shard one entry per portion of text.
     """
-    if order < 1 or min_count < 1:
-        raise ValueError("The order and the least count must be positive.")
+    if order < 1 or min_count < 1 or not 0 <= context_weight < 1:
+        raise ValueError("The order and the least count must be positive, and the weight below 1.")
     counts = counts or count_words(docs)
     n_shards = 1 + order * counts.n_tokens // NGRAMS_PER_SHARD
     total = counts.n_tokens + counts.n_types + 1
-    layout = Layout(order, min_count, n_shards, counts.n_texts, total)
+    layout = Layout(order, min_count, context_weight, n_shards, counts.n_texts, total)
 
     def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -170,7 +175,8 @@ def _scores(
         counts = np.minimum(counts, contexts)
         asked = np.flatnonzero(counts)
         counts[asked] = np.minimum(counts[asked], count_of_level[levels_of(keys[asked])])
-        probabilities += MAX_TRUST * (counts - contexts * probabilities) / (contexts + DOUBT)
+        own = np.divide(counts, contexts, out=probabilities.copy(), where=contexts > 0)
+        probabilities += layout.context_weight * (own - probabilities)
     return pa.array(batches.row_sums(np.log10(probabilities), tokens.offsets))
 
 

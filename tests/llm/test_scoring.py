@@ -59,7 +59,7 @@ def interpolated_scores(rows):
             probability = (stored(gram[2:]) + 1) / total
             for longer in (gram[1:], gram):
                 if context := stored(longer[:-1]):
-                    trust = ngram_scoring.MAX_TRUST * context / (context + ngram_scoring.DOUBT)
+                    trust = ngram_scoring.CONTEXT_WEIGHT
                     probability = trust * stored(longer) / context + (1 - trust) * probability
             score += math.log10(probability)
         yield text, score
