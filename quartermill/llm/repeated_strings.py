@@ -40,7 +40,7 @@ from quartermill.operators.joins import Lookup
 MIN_BYTES = 400
 # The length of an anchor as a share of the window, for the first cut and for each further one.
 ANCHOR_SHARES = (0.32, 0.75, 0.95, 1.0)
-SHARD_BYTES = 4 << 20
+SHARD_BYTES, TASKS_PER_CORE = 4 << 20, 32
 MAX_PIECES_PER_ANCHOR = 4096
 CUTTING_BYTES = 1 << 17
 _SEPARATOR = 257
@@ -240,16 +240,20 @@ def _sorted_out(pieces: DataFrame, window: int, shard_bytes: int, scratch: Scrat
                 }
             )
 
-    n_shards = 1 + (pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0) // shard_bytes
-    shards = pieces.repartition(n_shards, "anchor")
-    return shards.mapInArrow(sort_shard, f"key {KEY_TYPE}, start long, end long")
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_bytes = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    n_shards = max(cores, math.ceil(n_bytes / shard_bytes))
+    dealt = pieces.withColumn("shard", F.pmod(F.hash("anchor"), n_shards))
+    # A shard is few bytes but much work, so the tasks are not left to be sized by their bytes.
+    shards = dealt.repartitionById(min(n_shards, TASKS_PER_CORE * cores), "shard").groupBy("shard")
+    return shards.applyInArrow(sort_shard, f"key {KEY_TYPE}, start long, end long")
 
 
 def _joined_text(
     pieces: Iterator[pa.RecordBatch], scratch: Scratch
-) -> tuple[np.ndarray, pa.RecordBatch | None, np.ndarray]:
+) -> tuple[np.ndarray, pa.RecordBatch, np.ndarray]:
     """The pieces' bytes plus 1 with a separator after each and a final 0; sources; offsets."""
-    parts, sources, lengths = [], [], [np.empty(0, np.int64)]
+    parts, sources, lengths = [], [], []
     for batch in pieces:
         data, offsets = batches.raw_bytes(batch["bytes"])
         parts.append(scratch.zeros(len(data) + len(batch), dtype=np.uint16))
@@ -259,7 +263,7 @@ def _joined_text(
     offsets = batches.offsets_of(np.concatenate(lengths))
     symbols = scratch.zeros(offsets[-1] + 1, dtype=np.uint16)
     np.concatenate([*parts, np.zeros(1, np.uint16)], out=symbols)
-    return symbols, pa.concat_batches(sources) if sources else None, offsets
+    return symbols, pa.concat_batches(sources), offsets
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
