@@ -6,6 +6,9 @@ import numpy as np
 import pytest
 
 from quartermill.models import breaks, jobs, seasons, segments, trends
+from quartermill.operators import quarters
+from quartermill.plans import silver
+from quartermill.sources.tables import read_table
 from tests.building import grid_of, points_of, registry_of, stated
 from tests.comparing import assert_rows
 
@@ -174,3 +177,20 @@ def test_breaks_lie_inside_their_series(spark, data_dir):
         indexes = points[row.series_id]
         assert min(indexes) < 4 * row.year + row.quarter - 1 < max(indexes)
         assert row.evidence >= breaks.MIN_EVIDENCE
+
+
+def test_changes_of_method_show_in_most_series_even_across_pauses(spark, medium_dir):
+    lines = read_table(spark, medium_dir, "survey_observations")
+    grid = quarters.year_grid(silver.clean_observations(lines))
+    found = breaks.structural_breaks(grid).toPandas()
+    found["at"] = 4 * found.year + found.quarter - 1
+    commonest = found.value_counts(["at", "break_kind"]).head(3).reset_index()
+    assert sorted(commonest.break_kind) == ["level", "level", "trend"]
+
+    dated, hits = set(zip(found.series_id, found["at"])), {False: [], True: []}
+    for series_id, indexes, _ in quarters.histories(grid).collect():
+        for place in np.searchsorted(indexes, commonest["at"][commonest.break_kind == "level"]):
+            if 8 <= place <= len(indexes) - 8:
+                pauses = indexes[place] - indexes[place - 1] > 3
+                hits[pauses].append((series_id, indexes[place]) in dated)
+    assert np.mean(hits[False]) > 0.75 and np.mean(hits[True]) > 0.25
