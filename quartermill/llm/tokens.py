@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,17 +20,18 @@ from quartermill.llm.corpus import broadcast, keeping_other_columns, whole_text
 
 PORTION_BYTES = 4 << 20
 MAX_REMEMBERED_BYTES = 32 << 20
-WORDS_PER_TEXT, _MARK = 64, "^"
-# Texts on which a vocabulary that keeps white space, or looks across it, gives itself away.
-_PROBES = ("one two", " One,\ttwo.\n\nIt's  3 4 ", "cafe \u0301x - -")
+WORDS_PER_TEXT, _MARK = 64, "\x01"
+# A text on which a vocabulary that keeps white space, or looks across it, gives itself away.
+_PROBE = "one two One,\ttwo.\n\nIt's  3 4 cafe \u0301x - - etc. "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON `definition`, its `size`, and the id that ends each document.
 
-    `by_word` declares that white space only separates words and yields no token. Each distinct
-    word is then encoded once per worker, which is several times quicker and gives the same ids.
+    `by_word` declares that white space yields no token, and that no token spans it or joins a stop
+    or comma to the letter before it. Each distinct word is then encoded once per worker, which is
+    several times quicker and gives the same ids.
     """
 
     definition: str
@@ -43,8 +45,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        words = [word for probe in _PROBES for word in probe.split()]
-        if by_word and list(_encode(tokenizer, _PROBES)[0]) != list(_encode(tokenizer, words)[0]):
+        parts = re.findall(r"[^\s.,]+|[.,]", _PROBE)
+        if by_word and list(_encode(tokenizer, [_PROBE])[0]) != list(_encode(tokenizer, parts)[0]):
             raise ValueError(f"{path} does not encode words independently of each other.")
         size = max(end_id, *tokenizer.get_vocab().values()) + 1
         return cls(tokenizer.to_str(), size, end_id, by_word)
@@ -98,9 +100,11 @@ class _Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = batches.split_words(texts)
-        places = self._remember(words.vocabulary.cast(pa.string()))
-        encoded = batches.binary_array(self.ids, self.offsets).take(places).take(words.indices)
-        data, offsets = batches.raw_bytes(encoded)
+        parts = pa.concat_arrays(_stems_and_stops(words.vocabulary)).dictionary_encode()
+        places = self._remember(parts.dictionary)[parts.indices].reshape(2, -1)
+        stems, stops = map(batches.binary_array(self.ids, self.offsets).take, places)
+        encoded = pc.binary_join_element_wise(stems, stops, b"")
+        data, offsets = batches.raw_bytes(encoded.take(words.indices))
         return data.view(self.ids.dtype), offsets[words.offsets] // self.ids.itemsize
 
     def _remember(self, words: pa.Array) -> np.ndarray:
@@ -119,6 +123,17 @@ class _Encoder:
         return places
 
 
+def _stems_and_stops(words: pa.Array) -> list[pa.Array]:
+    """Each word cut before a final stop or comma that follows a-z; far fewer parts are distinct."""
+    data, offsets = batches.raw_bytes(words)
+    ends = offsets[1:]
+    before, last = np.pad(data, (2, 0))[[ends, ends + 1]]
+    is_cut = np.isin(last, list(b".,")) & (before >= ord("a")) & (before <= ord("z"))
+    cuts = np.column_stack([ends - (is_cut & (np.diff(offsets) > 1)), ends])
+    parts = batches.binary_array(data, np.append(0, cuts)).view(pa.string())
+    return [parts[0::2], parts[1::2]]
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like `_encode`, but many words go in as one text, with a word between them to cut at."""
     bounds = np.append(np.arange(0, len(words), WORDS_PER_TEXT), len(words))

@@ -1,4 +1,4 @@
-"""Fixtures: data folders with an ordinary, an odd and an empty corpus."""
+"""Fixtures: data folders with an ordinary, an odd, a wordless and an empty corpus."""
 
 import pytest
 
@@ -10,11 +10,16 @@ def odd_corpus_dir(tmp_path_factory):
     return corpora.write_tables(tmp_path_factory.mktemp("odd_corpus"), corpora.ODD_ROWS)
 
 
+@pytest.fixture(scope="session")
+def wordless_corpus_dir(tmp_path_factory):
+    return corpora.write_tables(tmp_path_factory.mktemp("wordless_corpus"), [(1, None), (2, "")])
+
+
 @pytest.fixture(scope="session")
 def empty_corpus_dir(tmp_path_factory):
     return corpora.write_tables(tmp_path_factory.mktemp("empty_corpus"), [])
 
 
-@pytest.fixture(params=["small_dir", "odd_corpus_dir", "empty_corpus_dir"])
+@pytest.fixture(params=["small_dir", "odd_corpus_dir", "wordless_corpus_dir", "empty_corpus_dir"])
 def corpus_dir(request):
     return request.getfixturevalue(request.param)

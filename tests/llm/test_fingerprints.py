@@ -52,6 +52,12 @@ def test_likeness_follows_the_shared_part(spark):
     assert found[0][0] == found[1][0] == 1
 
 
+def test_texts_without_bytes_have_one_fingerprint_and_no_phrases(spark):
+    docs = frame(spark, [(1, None), (2, "")])
+    assert with_fingerprints(docs).select("fingerprint").distinct().count() == 1
+    assert phrases(docs, min_bytes=0).collect() == []
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     docs = frame(spark, [])
     assert with_fingerprints(docs).collect() == phrases(docs).collect() == []

@@ -117,6 +117,11 @@ def test_odd_rows_and_clashing_columns(spark, model):
             assert (row.lang_pred, row.score, row.segments) == ("und", 0, [])
 
 
+def test_a_table_without_any_word(spark, model):
+    found = language_id.identify_languages(frame(spark, [(1, None), (2, ""), (3, "4")]), model)
+    assert_rows(found.select("lang_pred", "score", "n_words"), [("und", 0, 0)] * 3)
+
+
 def test_only_wanted_languages_are_kept(spark, model):
     kept = language_id.keep_identified(frame(spark, ODD_ROWS[:28]), model, languages=["south"])
     assert_rows(kept, ODD_ROWS[1:24:3])

@@ -2,23 +2,27 @@
 
 import os
 import zlib
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
-from quartermill.llm import jobs, stream_vbyte
+from quartermill.llm import jobs, stream_vbyte, tokens
 from quartermill.llm.token_files import read_token_files, write_token_files
 from quartermill.llm.tokens import Vocabulary, tokenize
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_kept, frame, read_rows, with_clashing_columns
 
 BYTE_LEVEL = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TRICKY = [*"  \n\x0b.,!'\x01asZΣ7\u0301\x85", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=2)
 
 
 def stream(rows):
@@ -48,6 +52,19 @@ def test_control_bytes_hold_the_lengths_from_the_lowest_bits_on():
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00], list(range(1, 11)))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    vocabulary = jobs.word_vocabulary()
+    return [tokens._Encoder(replace(vocabulary, by_word=by_word)) for by_word in (False, True)]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
+def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
+    whole, by_word = (encode(pa.array(texts)) for encode in encoders)
+    assert by_word == whole
+
+
 def test_the_job_matches_the_plain_tokenizer(spark, corpus_dir):
     expected = [(*row[:3], zlib.crc32(row[3])) for row in stream(read_rows(corpus_dir))]
     assert_rows(jobs.stored_token_ids(spark, corpus_dir), expected)
