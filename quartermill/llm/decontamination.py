@@ -44,6 +44,10 @@ def find_contamination(
     Items without words match nothing. Rows that share an id are one item, and an item with a null
     id hits words but is not listed. A benchmark with more than `max_broadcast_windows` distinct
     windows is matched by a shuffle instead, with the same result.
+
+    A null or empty text has no words and is clean, and a very long one is scanned whole. Every row
+    gets its result, whatever its id and however often it repeats. No documents give no rows, and no
+    items no hits. Other columns are passed through, unless they are named like an added one.
     """
     keyed = docs.withColumn("key", document_key())
     windows = staged(_item_windows(benchmark, window_words))

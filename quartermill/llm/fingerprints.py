@@ -55,7 +55,11 @@ def fingerprint(
 
 @keeping_other_columns
 def with_fingerprints(docs: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
-    """Add the `fingerprint` of each text."""
+    """Add the `fingerprint` of each whole text, however long; a null text counts as empty.
+
+    Every row gets one, whatever its id and however often it repeats, and an empty table gives no
+    rows. Other columns are passed through, unless one is named `fingerprint`.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", sketch_size))
 
 
@@ -70,6 +74,7 @@ def phrases(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
     """Every phrase of `min_bytes` or more: `doc_id`, `level`, `start` and `end` in bytes, `name`.
 
     Equal names stand for equal bytes, so a join on `name` locates what two documents share.
+    A null or empty text has no phrases, and other columns are ignored.
     """
 
     def parse(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

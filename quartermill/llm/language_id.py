@@ -62,7 +62,8 @@ def train_language_model(
 
     At most `sample_runs` runs of up to 40 words are collected, about equally many of each
     language. A lexicon holds the words that make up 1/`lexicon_size` of their language or more,
-    and so at most that many. More than 256 languages raise a ValueError.
+    and so at most that many. More than 256 languages raise a ValueError, and a table without a
+    usable row gives a model without languages.
     """
     rows = labelled.select(F.col("lang").cast("string"), _valid_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -87,7 +88,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Words are the runs between white space that hold a letter. `score` is the expected share of
     the letters that are in `lang_pred`, the likeliest language; a tie goes to the first by name.
     `segments` are the runs of words of one language, in code points with the end excluded.
-    A text without letters, and any text if no language was learned, is 'und' with score 0.
+
+    A text that is null, empty or without letters, and any text if no language was learned, is 'und'
+    with score 0. A very long text is one sequence. Every row gets a result, whatever its id and
+    however often it repeats, and an empty table gives none. Other columns are passed through,
+    unless they are named like an added one.
     """
     shared = broadcast(docs.sparkSession, model)
     portion_bytes = PORTION_BYTES // max(len(model.languages), 4)

@@ -97,9 +97,12 @@ def ngram_scores(
 ) -> DataFrame:
     """Add `score`, the log10 probability of the whole text and its end; always finite.
 
-    A null or empty text is scored as just its end, and a model of no texts scores everything 0.
     A filter within `max_broadcast_bytes` is broadcast. A larger one stays in its shards and the
     probes are sent there, which gives the same scores.
+
+    A null or empty text is scored as just its end, a very long one whole, and a model of no texts
+    scores everything 0. Every row gets a score, whatever its id and however often it repeats, and
+    an empty table gives no rows. Other columns are passed through, unless one is named `score`.
     """
     if model.n_bytes > max_broadcast_bytes:
         return _scores_by_shuffle(docs, model)

@@ -48,7 +48,7 @@ def plan_sequences(
 
     Every token is placed exactly once. Each row counts as a document, whatever its id; one whose
     count is null or below 1 has no pieces. Pieces of equal length are placed in order of id.
-    Other columns are ignored.
+    An empty table gives no rows, and other columns are ignored.
     """
     counted = docs.select("doc_id", F.col("n_tokens").cast("long"))
     return _placed(_numbered(counted), costs or training_costs(), pieces_per_group).drop("row")

@@ -61,7 +61,9 @@ def remove_repeated_strings(
     A UTF-8 byte is repeated if it lies in a string of `min_bytes` that also starts anywhere else,
     in any row or in the same one. Strings never cross documents, may overlap, and are judged on
     the input; so no occurrence stays, and repeated rows of that length lose everything. `kept` is
-    binary, since a cut may split a character. For a null text it is empty.
+    binary, since a cut may split a character. It is empty for a null or empty text, and a very long
+    text is searched whole. Ids, null or repeated ones too, have no bearing on the result. An empty
+    table gives no rows. Other columns are passed through, unless named like an added one.
 
     The sorter's files go to `spill_dir`, a path that all executors can open. The default is the
     shared folder if that is a mounted one. Otherwise shards are sorted in memory, at about 30

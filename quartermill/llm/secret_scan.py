@@ -99,7 +99,11 @@ def find_secrets(
 
     Rows are versions of documents; a path, a revision or any other column is passed through.
     Places are code points with the end excluded. Secrets are ordered by start and then as their
-    rules are, and those of different rules may overlap. A text without any has an empty list.
+    rules are, and those of different rules may overlap.
+
+    A text without secrets, also a null or empty one, has an empty list, and a very long one is
+    scanned whole. Every row gets its list, whatever its id and however often it repeats. An empty
+    table gives no rows and adds nothing to the ledger. A column named `secrets` is replaced.
     """
     ledger.update(versions, rules)
     found = Lookup(ledger.findings(rules).withColumn("blob", F.hex("blob")), "blob")

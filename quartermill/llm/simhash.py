@@ -49,7 +49,9 @@ def near_duplicate_groups(
     """For every row: `doc_id`, `simhash` and `component_id`. Other columns are not carried.
 
     Hashes that differ in at most `max_distance` bits are linked, and `component_id` is the least
-    id that links lead to; null only if all ids there are. All texts without words form one group.
+    id that links lead to; null only if all ids there are. Texts that are null, empty or without
+    words have hash 0, and a very long text is hashed whole. Repeated rows each get their result.
+    Different texts under one id are not linked by it. An empty table gives no rows.
     """
     members = _grouped(docs, shingle_words, max_distance)
     least = F.min("key.doc_id").alias("component_id")
@@ -61,7 +63,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`: the one with the least id."""
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
+
+    It is the one with the least id, null last. Ties go by the hash of the text and then by the
+    other columns, so of repeated rows one stays.
+    """
     members = _grouped(docs, shingle_words, max_distance)
     chosen = members.groupBy("component").agg(F.min("key").alias("key"))
     others = F.to_json(F.struct(*docs.drop("text").columns))

@@ -43,9 +43,10 @@ def write_token_files(
 ) -> None:
     """Encode every text, with the end id appended, into a `folder` that holds no such files yet.
 
-    A null or empty text is just the end id. Every row is written: null ids come last, and rows
-    with one id are ordered by the hash of their tokens. Tokens that are equally frequent are
-    ranked by id. Other columns are not stored.
+    A null or empty text is just the end id, and a very long one is a block of its own. Every row
+    is written, repeats included: null ids come last, and rows with one id are ordered by the hash
+    of their tokens. Tokens that are equally frequent are ranked by id. An empty table gives files
+    that read back empty. Other columns are ignored.
     """
     spark = docs.sparkSession
     with temporary_folder(spark, "tokens") as scratch, frugal_writes(spark):
