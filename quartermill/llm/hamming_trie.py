@@ -38,18 +38,17 @@ def near_pairs(
     spark = values.sparkSession
     leaves = staged(values.select(F.col(column).alias("leaf")).dropna().distinct())
     open_pairs = spark.range(1).selectExpr("id AS one", "id AS other", "0 AS errors")
-    small_pairs, depth, is_done = [], 0, False
-    while not is_done:
-        depth += BITS_PER_JOIN
+    small_pairs = []
+    for depth in range(BITS_PER_JOIN, BITS + 1, BITS_PER_JOIN):
         placed = leaves.withColumn("node", F.shiftrightunsigned("leaf", BITS - depth))
         nodes = staged(placed.groupBy("node").agg((F.count("*") > max_node_leaves).alias("large")))
         pairs = staged(_descend(open_pairs, nodes, max_distance))
-        open_pairs = pairs.where("large")
-        is_done = open_pairs.isEmpty()
-        if not is_done:
-            flagged = Lookup(nodes.where("large"), "node", is_stored=True).attach_to(placed, "left")
-            placed = flagged.where("large IS NULL")
-        small_pairs.append(_with_leaves(pairs.where("NOT large"), placed, depth))
+        ready, open_pairs = pairs.where("NOT large"), pairs.where("large")
+        if open_pairs.isEmpty():
+            small_pairs.append(_with_leaves(ready, placed, depth))
+            break
+        small_pairs.append(_with_leaves(ready, _below(ready, placed), depth))
+        leaves = staged(_below(open_pairs, placed).select("leaf"))
     # A pair is few bytes but much work, so the tasks are not left to be sized by their bytes.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = reduce(DataFrame.unionByName, small_pairs).repartition(tasks, "depth", "one", "other")
@@ -69,15 +68,18 @@ def _descend(pairs: DataFrame, nodes: DataFrame, max_distance: int) -> DataFrame
             F.shiftleft("other", BITS_PER_JOIN).bitwiseOR(branch).alias("other"),
             (F.col("errors") + F.bit_count("flips")).alias("errors"),
             F.col("large").alias("one_large"),
+            (F.col("errors") == 0).alias("siblings"),
         )
-        .where((F.col("errors") <= max_distance) & F.expr(_unsigned_order("one", "other")))
+        .where((F.col("errors") <= max_distance) & F.expr("NOT siblings OR one <= other"))
     )
     both = below.join(nodes, F.col("other") == F.col("node"))
     return both.selectExpr("one", "other", "errors", "one_large OR large AS large")
 
 
-def _unsigned_order(lesser: str, greater: str) -> str:
-    return f"({lesser} <= {greater}) = (({lesser} < 0) = ({greater} < 0))"
+def _below(pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The `placed` leaves whose node is in one of the `pairs`."""
+    nodes = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
+    return Lookup(nodes, "node").attach_to(placed)
 
 
 def _with_leaves(pairs: DataFrame, placed: DataFrame, depth: int) -> DataFrame:

@@ -168,7 +168,7 @@ class _TypedText:
 
 
 def _sorted_in_memory(symbols: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
-    """The `suffix_array` of symbols that are not all distinct, by ranking prefixes of doubling length."""
+    """The `suffix_array` of symbols of which some repeat, by ranking ever longer prefixes."""
     ranks, length = symbols.copy(), 1
     while ranks.max() + 1 < len(ranks):
         pairs = ranks.astype(np.int64) << 32 | np.roll(ranks, -length)

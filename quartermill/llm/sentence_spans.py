@@ -26,11 +26,11 @@ def remove_repeated_spans(
     exactly, without the white space around them. The first occurrence is the earliest in the
     document with the least id, and spans are judged on the input, not on what is left.
 
-    Adds `n_sentences` and `n_removed`, the sentences before and those cut. A null or empty text stays
-    as it is, and a very long one is searched whole. Null ids come last, and texts under one id are
-    ordered by their hash. Rows equal in id and text count as one document, and so get the same
-    result. An empty table gives no rows. Other columns are passed through, unless they are named
-    like an added one.
+    Adds `n_sentences` and `n_removed`, the sentences before and those cut. A null or empty text
+    stays as it is, and a very long one is searched whole. Null ids come last, and texts under one
+    id are ordered by their hash. Rows equal in id and text count as one document, and so get the
+    same result. An empty table gives no rows. Other columns are passed through, unless they are
+    named like an added one.
     """
     if span_sentences < 1:
         raise ValueError("A span needs at least one sentence.")
