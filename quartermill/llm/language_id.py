@@ -37,7 +37,8 @@ MIN_LEXICON_COUNT = 3
 RUN_WORDS, RUN_CHARS = 40, 1000
 RUNS_PER_SEQUENCE, RUNS_PER_BATCH, MIN_UPDATES = 3, 96, 120
 # Divided by the number of languages: a task holds one probability per word and language.
-PORTION_BYTES = 24 << 20
+PORTION_BYTES = 14 << 20
+COUNTING_BYTES = 8 << 20
 
 _RESULT = (
     "lang_pred string, score double, n_words long, "
@@ -140,7 +141,7 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         for label in batch["label"].unique():
             texts = batch["text"].filter(pc.equal(batch["label"], label))
-            for portion in batches.portions(texts, PORTION_BYTES // 2):
+            for portion in batches.portions(texts, COUNTING_BYTES):
                 words, _ = _letter_words(texts[portion])
                 counts = np.bincount(words.indices, minlength=len(words.vocabulary))
                 hashes = pa.array(batches.string_hashes(words.vocabulary).view(np.int64))
