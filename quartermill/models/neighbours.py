@@ -148,7 +148,7 @@ def _pairs_among_neighbours(shapes: DataFrame, lists: DataFrame, length: int) ->
     )
     member = F.struct("series_id", "shape", "is_new")
     circles = (
-        Lookup(shapes, "series_id")
+        Lookup(shapes, "series_id", is_stored=True)
         .attach_to(members)
         .groupBy("centre")
         .agg(F.array_distinct(F.collect_list(member)).alias("members"))

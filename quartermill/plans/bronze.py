@@ -1,7 +1,4 @@
-"""Bronze tables: the landed files as rows, with lineage and without any business rule.
-
-A loader lists its own files, unless it is given a `listing` of the landing folder.
-"""
+"""Bronze tables: the landed files as rows, with lineage and without any business rule."""
 
 from __future__ import annotations
 
@@ -17,7 +14,7 @@ from quartermill.plans.dataset import Dataset
 from quartermill.sources.delimited import common_header, read_delimited
 from quartermill.sources.documents import explode_records, read_documents
 from quartermill.sources.folders import Folder
-from quartermill.sources.landing import is_under, list_files
+from quartermill.sources.landing import list_files
 from quartermill.sources.tables import CODE_LISTS, OBSERVATION_CELLS, REGISTRY_CELLS
 
 # The publisher's file names. In a landing folder each is a file or a folder of such files.
@@ -52,33 +49,26 @@ def with_lineage(rows: DataFrame, source_file: Column | str) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, landing: str, source: str, listing: DataFrame | None) -> DataFrame:
-    files = list_files(spark, landing, [source]) if listing is None else listing
-    return files.where(is_under(source))
-
-
-def _named_lines(files: DataFrame, landing: str, source: str, cells: Sequence[str]) -> DataFrame:
+def _named_lines(spark: SparkSession, landing: str, source: str, cells: Sequence[str]) -> DataFrame:
     """The lines of a source whose headers must name `cells`, in any case; other columns stay."""
-    header = common_header(files, landing) or cells
+    header = common_header(spark, landing, source) or cells
     names = [name.lower() if name.lower() in cells else name for name in header]
     if missing := [cell for cell in cells if cell not in names]:
         raise ValueError(f"The header of {source} lacks {missing}; it has {header}")
-    root = Folder(files.sparkSession, landing).path
-    lines = read_delimited(files.sparkSession, f"{root}/{source}", names=names, path_column="_path")
-    source_path = F.substring_index("_path", "/", root.rstrip("/").count("/") + 2)
+    root = Folder(spark, landing).path.rstrip("/")
+    lines = read_delimited(spark, f"{root}/{source}", names=names, path_column="_path")
+    source_path = F.substring_index("_path", "/", root.count("/") + 2)
     return with_lineage(lines, F.substring_index(source_path, "/", -1)).drop("_path")
 
 
-def observations(spark: SparkSession, landing: str, listing: DataFrame | None = None) -> DataFrame:
+def observations(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of all values files, each stamped with the publisher's name of its file."""
-    files = _files(spark, landing, VALUES_FILES, listing)
-    return _named_lines(files, landing, VALUES_FILES, OBSERVATION_CELLS)
+    return _named_lines(spark, landing, VALUES_FILES, OBSERVATION_CELLS)
 
 
-def series(spark: SparkSession, landing: str, listing: DataFrame | None = None) -> DataFrame:
+def series(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of the series registry."""
-    files = _files(spark, landing, SERIES_FILE, listing)
-    return _named_lines(files, landing, SERIES_FILE, REGISTRY_CELLS)
+    return _named_lines(spark, landing, SERIES_FILE, REGISTRY_CELLS)
 
 
 def code_and_name(code_list: DataFrame, lookup: str) -> DataFrame:
@@ -106,22 +96,23 @@ def population_columns(records: DataFrame) -> DataFrame:
     record = F.col("record")
     nation_id, nation, year, count = (member_text(record, name) for name in POPULATION_FIELDS)
     others = F.map_filter(members(record), lambda name, _: ~name.isin(*POPULATION_FIELDS))
-    return records.withColumns(
+    numbers = records.withColumns({"year_text": F.trim(year), "count_text": F.trim(count)})
+    return numbers.withColumns(
         {
             "Nation_ID": nation_id,
             "Nation": nation,
-            "Year": parse_whole_number(F.trim(year)),
-            "Population": finite_or_null(parse_double(F.trim(count))),
-            "Whole_Population": parse_whole_number(F.trim(count)),
+            "Year": parse_whole_number(F.col("year_text")),
+            "Population": finite_or_null(parse_double(F.col("count_text"))),
+            "Whole_Population": parse_whole_number(F.col("count_text")),
             "Other_Fields": F.transform_values(others, lambda _, value: F.to_json(value)),
         }
-    ).drop("record")
+    ).drop("record", "year_text", "count_text")
 
 
-def population(spark: SparkSession, landing: str, listing: DataFrame | None = None) -> DataFrame:
+def population(spark: SparkSession, landing: str) -> DataFrame:
     """The records of the population documents."""
     if not Folder(spark, landing).exists(POPULATION_FILE):
         raise FileNotFoundError(f"[PATH_NOT_FOUND] {landing} has no {POPULATION_FILE}")
-    files = _files(spark, landing, POPULATION_FILE, listing)
+    files = list_files(spark, landing, [POPULATION_FILE])
     records = explode_records(read_documents(files, landing))
     return with_lineage(population_columns(records).drop("record_no"), POPULATION_FILE)

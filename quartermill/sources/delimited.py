@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import SPACE, quoted_name, trimmed_cell
 from quartermill.session import prefer_small_splits
-from quartermill.sources.landing import read_files
+from quartermill.sources.landing import file_heads
 from quartermill.sources.tables import text_schema
 
 # A quote inside a quoted cell is doubled; a backslash is an ordinary character.
@@ -59,8 +59,8 @@ def read_delimited(
     return cells.where(has_text)
 
 
-def common_header(files: DataFrame, folder: str) -> list[str]:
-    """The column names of listed `files`; none if no file has a line.
+def common_header(spark: SparkSession, folder: str, source: str) -> list[str]:
+    """The column names of all files of a landed source; none if no file has a line.
 
     Headers may differ in case, padding, byte-order marks and trailing tabs, and one may go on
     where another ends. Any other difference raises a ValueError, as it would mix up columns.
@@ -69,7 +69,7 @@ def common_header(files: DataFrame, folder: str) -> list[str]:
     line = F.regexp_extract(text, r"(?m)^[ \t]*+[^ \t\r\n][^\r\n]*", 0)
     names = F.transform(split_cells(F.rtrim(line, F.lit(" \t"))), lambda name: F.trim(name))
     spellings = (
-        read_files(files.select("relative_path"), folder, HEADER_BYTES)
+        file_heads(spark, folder, source, HEADER_BYTES)
         .where(line != "")
         .groupBy(names.alias("names"))
         .agg(F.min("relative_path").alias("example"))

@@ -12,6 +12,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from functools import cache, reduce
 from urllib.parse import quote
 
@@ -33,6 +34,8 @@ _ENTRY_TYPES = pa.schema(
     }
 )
 FILES_PER_SHARD = 1000
+# A source within all these bounds is quicker to look at directly than through a job.
+FEW_FOLDERS, FEW_ENTRIES, FEW_FILES = 32, 10_000, 64
 _BYTES_PER_BATCH = 16 << 20
 
 
@@ -55,7 +58,8 @@ def location(spark: SparkSession, folder: str) -> str:
     return found.resolved()
 
 
-def _open(place: str) -> tuple[fs.FileSystem, str]:
+def open_store(place: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task: the file system of a `location`, and its path there."""
     if place.startswith("file:"):
         return fs.LocalFileSystem(), plain_path(place)
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", place), safe=":/@"))
@@ -84,7 +88,7 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
     place, receipts = location(rows.sparkSession, folder), rows.drop("content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(place)
+        store, root = open_store(place)
         create_once = cache(store.create_dir)
         for batch in batches:
             for path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
@@ -109,7 +113,7 @@ def read_files(rows: DataFrame, folder: str, first_bytes: int | None = None) ->
     place = location(rows.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(place)
+        store, root = open_store(place)
         for batch in batches:
             contents, size = [], 0
             for done, path in enumerate(batch["relative_path"].to_pylist(), 1):
@@ -148,7 +152,7 @@ def _descend(entries: DataFrame, place: str, to_the_files: bool) -> DataFrame:
             yield from expand(store, root, inside) if to_the_files else [inside]
 
     def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(place)
+        store, root = open_store(place)
         return (found for batch in batches for found in expand(store, root, batch) if len(found))
 
     return entries.mapInArrow(expand_all, _ENTRY)
@@ -170,6 +174,31 @@ def is_under(source: str) -> Column:
     return source_name().startswith(prefix) if prefix != source else source_name() == source
 
 
+def _small_listing(place: str, sources: Sequence[str]) -> pa.Table | None:
+    """The files of the `sources` if they are few and lie in few folders."""
+    store, root = open_store(place)
+    top = _entries(store, root, "").to_pylist()
+    entries = [e for e in top if any(fnmatchcase(e["relative_path"], name) for name in sources)]
+    folders = (entry["relative_path"] for entry in entries if entry["is_folder"])
+    for opened, path in enumerate(folders):
+        if opened >= FEW_FOLDERS or len(entries) > FEW_ENTRIES:
+            return None
+        entries += _entries(store, root, path)[: FEW_ENTRIES + 1].to_pylist()
+    files = pa.Table.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY_TYPES)
+    return files.drop_columns("is_folder") if len(entries) <= FEW_ENTRIES else None
+
+
+def file_heads(spark: SparkSession, folder: str, source: str, size: int) -> DataFrame:
+    """The `relative_path` of every file of a source, with its first `size` bytes as `content`."""
+    place = location(spark, folder)
+    files = _small_listing(place, [source])
+    if files is None or len(files) > FEW_FILES:
+        return read_files(list_files(spark, folder, [source]).select("relative_path"), folder, size)
+    (store, root), paths = open_store(place), files["relative_path"]
+    heads = pa.array([_content(store, f"{root}/{path}", size) for path in paths], pa.binary())
+    return spark.createDataFrame(pa.table({"relative_path": paths, "content": heads}))
+
+
 def list_files(spark: SparkSession, folder: str, sources: Sequence[str] = ("*",)) -> DataFrame:
     """Every visible file of the `sources`: its `relative_path`, `size_bytes` and `modified_ns`.
 
@@ -177,6 +206,8 @@ def list_files(spark: SparkSession, folder: str, sources: Sequence[str] = ("*",)
     out empty files.
     """
     place = location(spark, folder)
+    if (files := _small_listing(place, sources)) is not None:
+        return spark.createDataFrame(files)
     top = spark.sql("SELECT '', 0L, 0L, true").toDF(*_ENTRY_TYPES.names)
     wanted = _descend(top, place, False).where(reduce(operator.or_, map(is_under, sources)))
     shards = _descend(spread(wanted), place, False)

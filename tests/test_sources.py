@@ -60,7 +60,9 @@ def test_headers_may_vary_in_case_but_must_name_every_cell(spark, tmp_path):
         bronze.observations(spark, str(tmp_path))
 
 
-def test_the_header_of_every_file_is_checked(spark, tmp_path):
+@pytest.mark.parametrize("few_entries", [1, 100])
+def test_the_header_of_every_file_is_checked(spark, tmp_path, monkeypatch, few_entries):
+    monkeypatch.setattr("quartermill.sources.landing.FEW_ENTRIES", few_entries)
     headers = [
         "series_id   \tyear\tperiod\t  value\tfootnote_codes\t\t\r",
         "\ufeffSeries_ID\t Year \tPeriod\tValue\tFootnote_Codes",

@@ -11,7 +11,7 @@ import pytest
 
 from quartermill.plans import bronze
 from quartermill.plans.jobs import bronze_population
-from quartermill.sources.landing import location
+from quartermill.sources.landing import list_files, location
 from quartermill.sources.tables import SCHEMAS
 from quartermill.sourcing import downloads, evolution, jobs, responses
 from quartermill.workspace import shared_folder
@@ -53,11 +53,25 @@ def test_a_later_run_replaces_a_file_and_the_folder_can_be_loaded(spark, tmp_pat
     assert_rows(bronze.lookup(spark, str(tmp_path), "class").select("class_name"), [("New",)])
 
 
-def test_a_file_that_is_gone_fails_the_report(spark, awkward_dir, tmp_path):
-    report = jobs.land_downloads(spark, awkward_dir, str(tmp_path))
-    Path(min(contents(tmp_path))).unlink()
+def test_a_file_that_is_gone_fails_the_report(spark, awkward_dir, tmp_path, monkeypatch):
+    def list_after_a_loss(*arguments):
+        Path(min(contents(tmp_path))).unlink()
+        return list_files(*arguments)
+
+    monkeypatch.setattr("quartermill.sources.landing.list_files", list_after_a_loss)
     with pytest.raises(Exception, match="A landed file is gone"):
-        report.collect()
+        jobs.land_downloads(spark, awkward_dir, str(tmp_path)).collect()
+
+
+def test_tasks_list_a_folder_as_one_process_does(spark, awkward_dir, tmp_path, monkeypatch):
+    jobs.land_downloads(spark, awkward_dir, str(tmp_path))
+    listings = []
+    for few_folders in (0, 10_000):
+        monkeypatch.setattr("quartermill.sources.landing.FEW_FOLDERS", few_folders)
+        listings.append(list_files(spark, str(tmp_path), ["pr.data.*", "pr.class"]))
+    assert [listing.isLocal() for listing in listings] == [False, True]
+    assert 0 < listings[0].count() < len(contents(tmp_path))
+    assert_rows(*listings)
 
 
 def test_a_relative_path_is_a_landing_folder_too(spark, awkward_dir, tmp_path):
