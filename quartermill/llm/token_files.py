@@ -8,14 +8,16 @@ the ranks are stored in Stream VByte. A folder holds:
   each); the documents' ids (int64), token counts (uint32) and null-id flags (one byte each); the
   control bytes; the data bytes. A line feed follows every block.
 - `ranks`: Parquet, the `token_id` of each `rank`.
-- `index`: Parquet, each `shard` with the `start` of its tokens in the whole stream. It is written
-  last, so a folder without it is unfinished.
+- `index`: Parquet, each shard's `file` with the `start` of its tokens in the whole stream. It is
+  written last, so a folder without it is unfinished.
 
-Spark's own writers commit all three, so retried tasks leave nothing behind on any file system.
+Spark's own writers commit all three, so retried tasks leave nothing behind. Tasks read a shard
+through PyArrow, one block at a time.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -29,9 +31,9 @@ from pyspark.sql import functions as F
 from quartermill.llm import batches, stream_vbyte
 from quartermill.llm.corpus import frugal_writes, staged, temporary_folder
 from quartermill.llm.tokens import Vocabulary, tokenize
-from quartermill.operators.joins import Lookup
+from quartermill.sources import landing
 
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 32_000_000
 BLOCK_BYTES = 1 << 19
 _HEADER, _MAGIC = "<4sIIII", b"QMT1"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -48,24 +50,25 @@ def write_token_files(
     of their tokens. Tokens that are equally frequent are ranked by id. An empty table gives files
     that read back empty. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark, cores = docs.sparkSession, docs.sparkSession.sparkContext.defaultParallelism
     with temporary_folder(spark, "tokens") as scratch, frugal_writes(spark):
         tokens = tokenize(docs.select(F.col("doc_id").cast("long"), "text"), vocabulary)
         tokens = tokens.drop("text").withColumn("row", F.monotonically_increasing_id())
         tokens = staged(tokens, scratch)
         counts = _token_counts(tokens, vocabulary)
         by_rank = np.argsort(-counts, kind="stable")
+        n_shards = max(math.ceil(counts.sum() / shard_tokens), cores)
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("token_ids")]
         pack = partial(_pack, id_type=vocabulary.id_type, ranks=np.argsort(by_rank).astype("<u4"))
         blocks = (
-            tokens.repartitionByRange(1 + int(counts.sum()) // shard_tokens, *order, "row")
+            tokens.repartitionByRange(n_shards, *order, "row")
             .sortWithinPartitions(*order)
             .mapInArrow(pack, "block binary")
         )
         blocks.select(F.col("block").cast("string")).write.text(f"{folder}/shards", "none")
     ranks = pa.table({"rank": np.arange(len(by_rank)), "token_id": by_rank})
     spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
-    _index(_shards(spark, folder)).write.parquet(f"{folder}/index")
+    _index(spark, f"{folder}/shards").write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +77,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The ids are packed as little-endian uint32. A damaged block fails the job.
     """
     ranks = spark.read.parquet(f"{folder}/ranks").toArrow().sort_by("rank")
-    unpack = partial(_unpack, by_rank=ranks["token_id"].to_numpy().astype("<u4"))
-    index = Lookup(spark.read.parquet(f"{folder}/index"), "shard", is_stored=True)
-    return index.attach_to(_shards(spark, folder)).mapInArrow(
-        unpack, "doc_id long, start long, n_tokens long, token_ids binary"
-    )
+    by_rank = ranks["token_id"].to_numpy().astype("<u4")
+    unpack = partial(_unpack, place=landing.location(spark, f"{folder}/shards"), by_rank=by_rank)
+    index = spark.read.parquet(f"{folder}/index")
+    shards = index.repartitionById(max(index.count(), 1), "shard")
+    return shards.mapInArrow(unpack, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
 def _token_counts(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -99,23 +102,23 @@ def _token_counts(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return counts
 
 
-def _shards(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(f"{folder}/shards")
-    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
-    return files.select(number.alias("shard"), "content")
-
+def _index(spark: SparkSession, shards: str) -> DataFrame:
+    """The index, from the block headers. One row is collected per task that wrote."""
+    place = landing.location(spark, shards)
 
-def _index(shards: DataFrame) -> DataFrame:
-    """The index, from the block headers. One number is collected per task that wrote."""
+    def count(files: pa.Array) -> pa.Array:
+        headers = (_blocks(place, file, with_bodies=False) for file in files.to_pylist())
+        return pa.array([sum(n_tokens for n_tokens, _ in blocks) for blocks in headers], pa.int64())
 
-    def count(contents: pa.Array) -> pa.Array:
-        totals = [sum(header[2] for header, _ in _blocks(content)) for content in contents]
-        return pa.array(totals, pa.int64())
-
-    sizes = shards.select("shard", F.arrow_udf(count, "long")("content").alias("n_tokens"))
-    sizes = sizes.toArrow().sort_by("shard")
-    starts = batches.offsets_of(sizes["n_tokens"].to_numpy())[:-1]
-    return shards.sparkSession.createDataFrame(sizes.append_column("start", [starts])).coalesce(1)
+    files = landing.spread(landing.list_files(spark, shards, ["part-*"]))
+    sizes = files.select(
+        F.regexp_extract("relative_path", r"^part-(\d+)", 1).cast("int").alias("shard"),
+        F.col("relative_path").alias("file"),
+        F.arrow_udf(count, "long")("relative_path").alias("n_tokens"),
+    )
+    index = sizes.toArrow().sort_by("shard")
+    starts = batches.offsets_of(index["n_tokens"].to_numpy())[:-1]
+    return spark.createDataFrame(index.append_column("start", [starts])).coalesce(1)
 
 
 def _pack(
@@ -132,24 +135,28 @@ def _pack(
             yield pa.record_batch({"block": [struct.pack(_HEADER, *header) + body]})
 
 
-def _blocks(content: pa.Scalar) -> Iterator[tuple[tuple, list[np.ndarray]]]:
-    """The header of each block of a shard, and the five parts of its verified body."""
-    rest = np.frombuffer(content.as_buffer(), np.uint8)
-    while len(rest):
-        magic, n_documents, n_tokens, n_data, checksum = header = struct.unpack_from(_HEADER, rest)
-        sizes = [n_documents * field.itemsize for field in _DOCUMENT_FIELDS]
-        *cuts, size = np.cumsum([*sizes, stream_vbyte.control_size(n_tokens), n_data])
-        body = rest[_HEADER_BYTES : _HEADER_BYTES + size]
-        if magic != _MAGIC or zlib.crc32(body) != checksum:
-            raise ValueError("A block of token ids is damaged.")
-        yield header, np.split(body, cuts)
-        rest = rest[_HEADER_BYTES + size + 1 :]
-
-
-def _unpack(shards: Iterator[pa.RecordBatch], by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _blocks(place: str, file: str, with_bodies: bool) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The number of tokens in each block of a shard, and the five parts of its verified body."""
+    store, root = landing.open_store(place)
+    with store.open_input_file(f"{root}/{file}") as stream:
+        while header := stream.read(_HEADER_BYTES):
+            magic, n_documents, n_tokens, n_data, checksum = struct.unpack(_HEADER, header)
+            sizes = [n_documents * field.itemsize for field in _DOCUMENT_FIELDS]
+            *cuts, size = np.cumsum([*sizes, stream_vbyte.control_size(n_tokens), n_data])
+            following = stream.tell() + size + len(b"\n")
+            body = np.frombuffer(stream.read(size if with_bodies else 0), np.uint8)
+            if magic != _MAGIC or with_bodies and zlib.crc32(body) != checksum:
+                raise ValueError(f"A block of token ids in {file} is damaged.")
+            yield n_tokens, np.split(body, cuts)
+            stream.seek(following)
+
+
+def _unpack(
+    shards: Iterator[pa.RecordBatch], place: str, by_rank: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in shards:
-        for content, start in zip(batch["content"], batch["start"].to_pylist()):
-            for (_, _, n_tokens, _, _), (*fields, control, data) in _blocks(content):
+        for file, start in zip(batch["file"].to_pylist(), batch["start"].to_pylist()):
+            for n_tokens, (*fields, control, data) in _blocks(place, file, with_bodies=True):
                 doc_ids, lengths, is_null = map(np.frombuffer, fields, _DOCUMENT_FIELDS)
                 ids = by_rank.take(stream_vbyte.decode(control, data, n_tokens))
                 offsets = batches.offsets_of(lengths)
