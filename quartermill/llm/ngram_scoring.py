@@ -29,7 +29,8 @@ COUNTING_BYTES, SCORING_BYTES = 8 << 20, 2 << 20
 # The weight of a known context's own estimate against that of the next shorter one.
 CONTEXT_WEIGHT = 0.2
 
-_SHARD_PART = "shard long, fingerprints array<int>"
+_SHARD_PART = "shard long, fingerprints binary"
+_RUN = "block long, start long"
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,13 @@ class NgramModel:
 def train_ngram_model(
     docs: DataFrame,
     order: int = 3,
-    min_count: int = 2,
+    min_count: int = 1,
     context_weight: float = CONTEXT_WEIGHT,
     counts: WordCounts | None = None,
 ) -> NgramModel:
     """Count the n-grams up to `order` of every `text`, and store those seen `min_count` times.
 
+    By default every n-gram is stored; one that a higher `min_count` leaves out scores as unseen.
     `counts` saves a pass if the words of `docs` are counted already. Tasks count their own texts
     before the shuffle, so a very common n-gram costs its shard one entry per portion of text.
     """
@@ -110,7 +112,8 @@ def ngram_scores(
     layout = model.layout
 
     def score(texts: pa.Array) -> pa.Array:
-        return _scores(texts, bloom.LogFrequencyFilter(*shared.value).levels, layout)
+        tokens, stored = tokens_of(texts), bloom.LogFrequencyFilter(*shared.value)
+        return _scores(tokens, _keys(tokens, layout), stored.levels, layout)
 
     return docs.withColumn("score", batches.text_function(score, "double", SCORING_BYTES)("text"))
 
@@ -136,14 +139,19 @@ def _tally(texts: pa.Array, layout: Layout) -> pa.RecordBatch:
     tokens = tokens_of(texts)
     words, *longer = _keys(tokens, layout)
     keys, counts = np.unique(np.concatenate([words[tokens.indices], *longer]), return_counts=True)
+    parts, offsets = _by_shard(keys)
+    return parts.append_column("counts", batches.list_array(counts.astype(np.int32), offsets))
+
+
+def _by_shard(keys: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Sorted `keys` as one row of `fingerprints` per `shard`, and the offsets of those rows.
+
+    A row holds all first bytes, then all second bytes and so on, so that the high ones compress.
+    """
     offsets = np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=-1))
-    return pa.record_batch(
-        {
-            "shard": keys[offsets[:-1]] >> 32,
-            "fingerprints": batches.list_array(keys.astype(np.int32), offsets),
-            "counts": batches.list_array(counts.astype(np.int32), offsets),
-        }
-    )
+    planes = keys.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    packed = [planes[:, start:stop].tobytes() for start, stop in itertools.pairwise(offsets)]
+    return pa.record_batch({"shard": keys[offsets[:-1]] >> 32, "fingerprints": packed}), offsets
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +173,14 @@ def _gathered(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scores(
-    texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray], layout: Layout
+    tokens: batches.Words,
+    ngrams: list[np.ndarray],
+    levels_of: Callable[[np.ndarray], np.ndarray],
+    layout: Layout,
 ) -> pa.Array:
-    tokens = tokens_of(texts)
+    """`ngrams` is laid out like the result of `_keys`, and holds what `levels_of` looks up."""
     count_of_level = bloom.typical_counts(layout.min_count)
-    words, *longer = _keys(tokens, layout)
+    words, *longer = ngrams
     counts = count_of_level[levels_of(words)][tokens.indices]
     probabilities = np.minimum((counts + 1) / layout.add_one_total, 1)
     for keys in longer:
@@ -184,7 +195,10 @@ def _scores(
 
 
 def _scores_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Each block of texts asks the shards for its distinct n-grams, and then meets the answers."""
+    """Each block of texts asks the shards for its distinct n-grams, and then meets the answers.
+
+    The answers are bare levels in the order of the keys, which the block works out again.
+    """
     layout = model.layout
 
     def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,62 +206,68 @@ def _scores_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
         for batch in rows:
             for portion in batches.portions(batch["text"], COUNTING_BYTES):
                 block = batch[portion]
-                yield block.append_column("block", np.full(len(block), next(numbers)))
+                block = block.append_column("block", np.full(len(block), next(numbers)))
+                yield block.append_column("place", np.arange(len(block)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shards = answers["shard"].take(pc.list_parent_indices(answers["levels"])).to_numpy()
-        keys = pa.array(shards << 32 | _fingerprints(answers))
-        levels, texts = pc.list_flatten(answers["levels"]), block["text"].combine_chunks()
-
-        def levels_of(asked: np.ndarray) -> np.ndarray:
-            return levels.take(pc.index_in(asked, keys)).fill_null(0).to_numpy()
-
-        return block.append_column("score", _scores(texts, levels_of, layout))
-
-    blocks = staged(docs.mapInArrow(number, _with_column(docs, "block", "long")))
+        block, answers, scores = block.sort_by("place"), answers.sort_by("shard"), []
+        for start, stop in itertools.pairwise([*np.unique(answers["start"]), len(block)]):
+            tokens = tokens_of(block["text"][start:stop].combine_chunks())
+            keys = _keys(tokens, layout)
+            _, ranks = np.unique(np.concatenate(keys), return_inverse=True)
+            ngrams = np.split(ranks, np.cumsum([len(own) for own in keys[:-1]]))
+            given = answers["levels"].filter(pc.equal(answers["start"], start))
+            levels, _ = batches.raw_bytes(given.combine_chunks())
+            scores.append(_scores(tokens, ngrams, levels.take, layout))
+        return block.append_column("score", pa.concat_arrays(scores))
+
+    blocks = staged(docs.mapInArrow(number, _with_columns(docs, block="long", place="long")))
     answers = staged(_answers(blocks, model))
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(score, _with_column(blocks, "score", "double")).drop("block")
+    scored = together.applyInArrow(score, _with_columns(blocks, score="double"))
+    return scored.drop("block", "place")
 
 
 def _answers(blocks: DataFrame, model: NgramModel) -> DataFrame:
-    """Per `block` and `shard`, the `fingerprints` that the filter holds and their `levels`."""
+    """Per `shard` and run of texts, the `levels` of its distinct n-grams in order of their keys.
+
+    A `block` may be read in several runs, each of which is named by the place of its `start`.
+    """
     layout = model.layout
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for block in batch["block"].unique():
-                asked = _tally(batch["text"].filter(pc.equal(batch["block"], block)), layout)
-                yield asked.set_column(2, "block", pa.repeat(block, len(asked)))
+            numbers, places = batch["block"].to_numpy(), batch["place"].to_numpy()
+            is_head = (np.diff(numbers, prepend=-1) != 0) | (np.diff(places, prepend=-1) != 1)
+            for start, stop in itertools.pairwise([*np.flatnonzero(is_head), len(batch)]):
+                keys = np.sort(np.concatenate(_keys(tokens_of(batch["text"][start:stop]), layout)))
+                asked, _ = _by_shard(keys[np.diff(keys, prepend=-1) != 0])
+                asked = asked.append_column("block", np.full(len(asked), numbers[start]))
+                yield asked.append_column("start", np.full(len(asked), places[start]))
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
         words = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint64)
         keys = _fingerprints(asked)
         levels = bloom.LogFrequencyFilter(words, np.array([0, len(words)])).levels(keys)
-        held = np.flatnonzero(levels)
-        offsets = held.searchsorted(batches.offsets_of(pc.list_value_length(asked["fingerprints"])))
-        return pa.table(
-            {
-                "block": asked["block"],
-                "shard": asked["shard"],
-                "fingerprints": batches.list_array(keys[held].astype(np.int32), offsets),
-                "levels": batches.list_array(levels[held], offsets),
-            }
-        )
+        offsets = batches.offsets_of(pc.binary_length(asked["fingerprints"]).to_numpy() // 4)
+        runs = asked.select(["shard", "block", "start"])
+        return runs.append_column("levels", batches.binary_array(levels, offsets))
 
     # If much more text is scored than was counted, copies of a shard share its questions.
     n_bytes = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     lanes = 1 + n_bytes // (layout.n_shards * ASKING_BYTES_PER_SHARD)
-    asked = blocks.select("block", "text").mapInArrow(ask, f"{_SHARD_PART}, block long")
+    asked = blocks.select("block", "place", "text").mapInArrow(ask, f"{_SHARD_PART}, {_RUN}")
     asked = asked.withColumn("lane", F.pmod(F.xxhash64("block"), lanes))
     copies = model.shards.withColumn("lane", F.explode(F.expr(f"sequence(0L, {lanes - 1}L)")))
     together = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-    return together.applyInArrow(probe, f"block long, {_SHARD_PART}, levels array<byte>")
+    return together.applyInArrow(probe, f"shard long, {_RUN}, levels binary")
 
 
 def _fingerprints(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(parts["fingerprints"]).to_numpy().view(np.uint32).astype(np.int64)
+    packed = parts["fingerprints"].to_pylist() or [b""]
+    planes = np.hstack([np.frombuffer(row, np.uint8).reshape(4, -1) for row in packed])
+    return np.column_stack(tuple(planes)).ravel().view("<u4").astype(np.int64)
 
 
-def _with_column(rows: DataFrame, name: str, data_type: str) -> StructType:
-    return rows.withColumn(name, F.lit(None).cast(data_type)).schema
+def _with_columns(rows: DataFrame, **types: str) -> StructType:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}).schema

@@ -36,7 +36,7 @@ def add_one_scores(rows, training):
         yield doc_id, len(found), sum(map(bool, found)), total - len(counts) - 1, score
 
 
-def interpolated_scores(rows):
+def interpolated_scores(rows, min_count):
     """The model's formula over quantised counts that are kept in a dictionary."""
 
     def trigrams(text):
@@ -50,7 +50,7 @@ def interpolated_scores(rows):
         if gram[-1] == 0:
             return len(rows)
         least = 2 ** (counts[gram].bit_length() - 1)
-        count = math.sqrt(least * (2 * least - 1)) if counts[gram] >= 2 else 0
+        count = math.sqrt(least * (2 * least - 1)) if counts[gram] >= min_count else 0
         return min(count, stored(gram[1:]), stored(gram[:-1])) if len(gram) > 1 else count
 
     for _, text in rows:
@@ -102,14 +102,44 @@ def test_words_beyond_the_broadcast_are_joined(spark, max_broadcast_bytes):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 30])
-def test_a_roomy_filter_scores_like_plain_counts(spark, monkeypatch, max_broadcast_bytes):
+@pytest.mark.parametrize("options", [{}, {"min_count": 2}])
+def test_a_roomy_filter_scores_like_plain_counts(spark, monkeypatch, max_broadcast_bytes, options):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 4096)
     monkeypatch.setattr(ngram_scoring, "NGRAMS_PER_SHARD", 3000)
     monkeypatch.setattr(ngram_scoring, "ASKING_BYTES_PER_SHARD", 4000)
     monkeypatch.setattr(ngram_scoring, "COUNTING_BYTES", 5000)
     docs = with_clashing_columns(frame(spark, SHORT_ROWS), "score")
-    rows = assert_extras_kept(ngram_scores(docs, train_ngram_model(docs), max_broadcast_bytes))
-    assert_rows([(row.text, row.score) for row in rows], list(interpolated_scores(SHORT_ROWS)))
+    model = train_ngram_model(docs, **options)
+    rows = assert_extras_kept(ngram_scores(docs, model, max_broadcast_bytes))
+    expected = interpolated_scores(SHORT_ROWS, options.get("min_count", 1))
+    assert_rows([(row.text, row.score) for row in rows], list(expected))
+
+
+def test_the_job_tells_what_it_saw_once_from_what_it_never_saw(spark, tmp_path):
+    held_out = (n for n in range(1000) if zlib.crc32(str(n).encode()) % 7 == 2)
+    texts = dict(zip(held_out, ["red fox runs", "runs fox red", "blue owl sleeps"]))
+    rows = [(None, "red fox runs"), *texts.items()]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = dict(jobs.language_model_scores(spark, str(tmp_path))["doc_id", "score"].collect())
+    seen, reordered, unseen = (scores[n] for n in texts)
+    assert seen > reordered > unseen
+
+
+def test_blocks_read_in_parts_score_as_with_a_broadcast(spark, monkeypatch):
+    setting, answers = "spark.sql.execution.arrow.maxRecordsPerBatch", ngram_scoring._answers
+    before = spark.conf.get(setting)
+
+    def in_small_batches(blocks, model):
+        spark.conf.set(setting, 3)
+        return answers(blocks, model)
+
+    monkeypatch.setattr(ngram_scoring, "NGRAMS_PER_SHARD", 3000)
+    monkeypatch.setattr(ngram_scoring, "_answers", in_small_batches)
+    docs, model = frame(spark, SHORT_ROWS), train_ngram_model(frame(spark, SHORT_ROWS[::2]))
+    try:
+        assert_rows(ngram_scores(docs, model, 0), ngram_scores(docs, model).collect())
+    finally:
+        spark.conf.set(setting, before)
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 1 << 30])
