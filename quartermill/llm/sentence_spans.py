@@ -17,14 +17,16 @@ SENTENCE = (
 
 @keeping_other_columns
 def remove_repeated_spans(
-    docs: DataFrame, span_sentences: int = 3, long_span_bytes: int = 200
+    docs: DataFrame, span_sentences: int = 3, long_span_bytes: int = 200, long_pair_bytes: int = 100
 ) -> DataFrame:
     """Cut from `text` every sentence inside a span that has occurred before.
 
     A span is any run of `span_sentences` consecutive sentences. So is a shorter run that has
-    `long_span_bytes`, which catches passages with little punctuation. Sentences are compared
-    exactly, without the white space around them. The first occurrence is the earliest in the
-    document with the least id, and spans are judged on the input, not on what is left.
+    `long_span_bytes`, which catches passages with little punctuation, or two or more sentences and
+    `long_pair_bytes`, which catches the middle of a passage that begins and ends inside sentences.
+    A sentence that is repeated only in part stays. Sentences are compared exactly, without the
+    white space around them. The first occurrence is the earliest in the document with the least
+    id, and spans are judged on the input, not on what is left.
 
     Adds `n_sentences` and `n_removed`, the sentences before and those cut. A null or empty text
     stays as it is, and a very long one is searched whole. Null ids come last, and texts under one
@@ -45,7 +47,9 @@ def remove_repeated_spans(
         return F.slice("trimmed", start(span) + 1, length(span))
 
     def counts(span: Column) -> Column:
-        is_long = F.octet_length(F.concat_ws(" ", content(span))) >= long_span_bytes
+        for_several = F.when(length(span) > 1, min(long_pair_bytes, long_span_bytes))
+        least_bytes = for_several.otherwise(long_span_bytes)
+        is_long = F.octet_length(F.concat_ws(" ", content(span))) >= least_bytes
         fits = start(span) + length(span) <= F.size("trimmed")
         return fits & ((length(span) == span_sentences) | is_long)
 

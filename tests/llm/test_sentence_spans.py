@@ -29,7 +29,7 @@ def brute_force(rows):
                 span = tuple(s.strip(" \t\n\x0b\x0c\r") for s in sentences[start:stop])
                 if span in seen:
                     cut.update(range(start, stop))
-                elif len(span) == 3 or len(" ".join(span).encode()) >= 200:
+                elif len(span) == 3 or len(" ".join(span).encode()) >= {1: 200, 2: 100}[len(span)]:
                     seen.add(span)
         kept = "".join(s for place, s in enumerate(sentences) if place not in cut)
         results[doc_id, text] = (doc_id, text and kept, len(sentences), len(cut))
@@ -57,6 +57,15 @@ def test_only_later_occurrences_of_whole_spans_go(spark):
     assert found == dict(rows) | {2: "Intro!  Outro", 4: "X. Y. Z. W.", 6: "Head.\nTail."}
 
 
+def test_a_passage_planted_inside_sentences_loses_its_two_whole_ones(spark):
+    # The numbered words are made up for the test.
+    words = [f"w{n:02}" + "." * (n in (11, 24, 37)) for n in range(51)]
+    passage, ends = " ".join(words), " ".join(words[:12] + words[38:])
+    rows = [(1, f"First {passage} here."), (2, f"Second {passage} there.")]
+    found = remove_repeated_spans(frame(spark, rows))
+    assert_rows(found, [(*rows[0], 4, 0), (2, f"Second {ends} there.", 4, 2)])
+
+
 def test_a_span_in_every_document_stays_in_the_first(spark):
     rows = [(n, f"Own {n}. Same. Old. Story.") for n in range(3000)]
     expected = [rows[0], *((n, f"Own {n}. ") for n in range(1, 3000))]
