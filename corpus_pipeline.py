@@ -53,11 +53,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in training sequences; one result row per piece of a document.
+    """Pack every row's tokens into training sequences; one result row per piece of a document.
 
+    The `token_ids` of a sequence's pieces, joined in order of `offset`, are that sequence.
     A null or empty text is a piece of one token, its end id. Extra columns are not carried.
     """
-    return packing.plan_sequences(tokenize(docs, word_vocabulary()))
+    vocabulary = word_vocabulary()
+    sequences = packing.pack_sequences(tokenize(docs, vocabulary), vocabulary)
+    return packing.sequence_pieces(sequences, vocabulary)
 
 
 STAGES = [

@@ -16,6 +16,7 @@ JOBS = (
     jobs.stored_token_ids,
     jobs.language_model_scores,
     jobs.packing_plan,
+    jobs.packed_sequences,
     jobs.simhash_groups,
     jobs.secret_findings,
     jobs.deduplicated_strings,

@@ -101,6 +101,15 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return packing.plan_sequences(tokens)
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Training sequences of 512 to 8,192 tokens, as each document's pieces with their token ids."""
+    vocabulary = word_vocabulary(tokenizer_dir)
+    tokens = tokenize(documents(spark, data_dir), vocabulary)
+    return packing.sequence_pieces(packing.pack_sequences(tokens, vocabulary), vocabulary)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the least id that steps of up to two bits lead to."""
     groups = simhash.near_duplicate_groups(documents(spark, data_dir))

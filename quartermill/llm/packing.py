@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.corpus import staged
@@ -67,11 +67,7 @@ def pack_sequences(
     """
     numbered = _numbered(tokens.select("doc_id", "n_tokens", "token_ids"))
     placed = _placed(numbered.drop("token_ids"), costs or training_costs(), pieces_per_group)
-    start, length = (
-        (F.col(name) * vocabulary.id_type.itemsize).cast("int")
-        for name in ("piece_start", "n_tokens")
-    )
-    ids = F.col("token_ids").substr(start + 1, length).alias("ids")
+    ids = _ids_from("piece_start", vocabulary).alias("ids")
     piece = F.struct("offset", "doc_id", "piece_start", "n_tokens", ids)
     return (
         placed.join(numbered.select("row", "token_ids"), "row")
@@ -82,6 +78,16 @@ def pack_sequences(
     )
 
 
+def sequence_pieces(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of `pack_sequences` as the rows of `plan_sequences`, each with its `token_ids`.
+
+    The ids of a sequence's pieces, joined in order of `offset`, are that sequence.
+    """
+    pieces = sequences.select("sequence_id", "capacity", "token_ids", F.inline("pieces"))
+    ids = _ids_from("offset", vocabulary).alias("token_ids")
+    return pieces.select("doc_id", "piece_start", "n_tokens", *_PLACE, ids)
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, ...]:
     """For `sizes` taken in the given order: each one's bin, that bin's capacity, and its offset."""
     by_unit_cost = sorted(costs, key=lambda length: (costs[length] / length, -length))
@@ -107,6 +113,14 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarr
     return np.array(bins), np.array(capacities)[bins], np.array(offsets)
 
 
+def _ids_from(first: str, vocabulary: Vocabulary) -> Column:
+    """`n_tokens` of the `token_ids`, from the place in the column `first` on."""
+    start, length = (
+        (F.col(name) * vocabulary.id_type.itemsize).cast("int") for name in (first, "n_tokens")
+    )
+    return F.col("token_ids").substr(start + 1, length)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     return staged(docs.withColumn("row", F.monotonically_increasing_id())).where("n_tokens > 0")
 

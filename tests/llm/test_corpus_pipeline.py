@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from quartermill.llm.jobs import word_vocabulary
+from quartermill.llm.tokens import tokenize
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_kept, with_clashing_columns
 
@@ -47,9 +49,13 @@ def test_every_row_is_packed(spark, odd_corpus_dir):
 
 
 def test_what_is_packed_has_passed_every_stage(spark, odd_corpus_dir):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus_dir).collect()}
+    pieces = corpus_pipeline.run(spark, odd_corpus_dir).orderBy("piece_start").collect()
+    packed = {row.doc_id for row in pieces}
     assert packed >= {*range(24), 40, 41, 42, 44, 51, 52, 60, 61}
     assert not packed & {30, 31, 32, 33, 35, 43, 45, 50}
+    redacted = applied(spark, odd_corpus_dir, "secret_scans").where("doc_id = 52")
+    expected = tokenize(redacted, word_vocabulary()).first().token_ids
+    assert b"".join(row.token_ids for row in pieces if row.doc_id == 52) == expected
 
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus_dir):

@@ -53,6 +53,20 @@ def test_the_job_places_every_token(spark, corpus_dir):
     assert_valid(plan.collect(), tokens["doc_id", "n_tokens"].collect(), packing.SEQUENCE_LENGTHS)
 
 
+def test_the_packed_sequences_hold_every_token(spark, corpus_dir):
+    tokens = tokenize(jobs.documents(spark, corpus_dir), jobs.word_vocabulary()).collect()
+    packed = jobs.packed_sequences(spark, corpus_dir)
+    assert_plan_scales(packed)
+    pieces, longest = packed.collect(), max(packing.SEQUENCE_LENGTHS)
+    assert_valid(pieces, [(row.doc_id, row.n_tokens) for row in tokens], packing.SEQUENCE_LENGTHS)
+    expected = [
+        (row.doc_id, start, row.token_ids[2 * start : 2 * (start + longest)])
+        for row in tokens
+        for start in range(0, row.n_tokens, longest)
+    ]
+    assert_rows([(p.doc_id, p.piece_start, p.token_ids) for p in pieces], expected)
+
+
 def test_small_groups_still_pack_tightly(spark):
     lengths = np.random.default_rng(0).lognormal(6, 1.2, 6000).astype(int).tolist()
     counts = [*enumerate(lengths), *[(7, 300)] * 3000, (None, 5), (8, None), (9, -1), (10, 10**6)]
