@@ -29,7 +29,7 @@ TRICKY = [
 
 def brute_force(doc_id, text):
     found = [
-        (match.start(group), place, match.end(group), kind)
+        (match.start(), place, match.end(), kind)
         for place, (kind, pattern, group, length) in enumerate(
             [
                 ("assign", f"(?ai){ASSIGNMENT}", 2, 8),
@@ -61,6 +61,12 @@ def test_matches_on_the_edge_of_the_rules(spark, tmp_path):
     assert_rows(found, [brute_force(*row) for row in rows])
 
 
+def test_an_assignment_is_reported_from_its_name(spark, tmp_path):
+    found = jobs.secret_findings(spark, write_tables(tmp_path, [(1, f'😀 token = "{"a" * 32}"')]))
+    spans = "assign:2:43,hex:11:43"
+    assert_rows(found, [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)])
+
+
 def test_known_formats_are_found(spark, ledger):
     secrets = {
         "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{'Q' * 64}\n-----END EC PRIVATE KEY-----",
