@@ -24,6 +24,7 @@ from quartermill.streaming.runner import BATCH_ID, StreamTarget
 from quartermill.workspace import run_together
 
 LINE = ("file_id", "line_no")
+STRETCH_LINES = 128
 
 DOWNLOADED_LINES = Dataset("downloaded_lines", "The lines of the values files, as downloaded.")
 VALID_LINES = Dataset("streamed_observations", "Typed values, appended as their files arrive.")
@@ -59,18 +60,23 @@ def drop_replays(lines: DataFrame, target: StreamTarget) -> list[StreamingQuery]
     """Append the first copy of each line to `FIRST_COPIES`, however late the others come.
 
     The table itself is the memory of what has been seen. Only the stored lines of the batch's own
-    files are searched, so one old replay does not bring in all the files since.
+    files are searched, so one old replay does not bring in all the files since. Lines travel in
+    short stretches of their file, which compress well however wide the shuffle is.
     """
     warehouse = target.warehouse
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*LINE, *batch.drop(*LINE).columns).distinct()
+        stretch = F.expr(f"line_no div {STRETCH_LINES} AS stretch")
+        line = F.struct("line_no", *batch.drop(*LINE).columns)
+        stretches = batch.groupBy("file_id", stretch).agg(F.collect_set(line).alias("lines"))
+        unseen = F.col("lines")
         if FIRST_COPIES.last_part(warehouse) is not None:
             seen = rows_with_keys(FIRST_COPIES.read(warehouse), batch, "file_id")
-            # An anti join would be moved below `distinct`, where a much-copied line skews it.
-            fresh = fresh.join(seen.select(*LINE, F.lit(True).alias("seen")), list(LINE), "left")
-            fresh = fresh.where("seen IS NULL").drop("seen")
-        FIRST_COPIES.add(warehouse, batch_id, fresh)
+            seen = seen.groupBy("file_id", stretch).agg(F.collect_set("line_no").alias("seen"))
+            stretches = stretches.join(seen, ["file_id", "stretch"], "left")
+            unseen = F.filter(unseen, lambda line: ~F.array_contains("seen", line["line_no"]))
+            unseen = F.when(F.isnull("seen"), F.col("lines")).otherwise(unseen)
+        FIRST_COPIES.add(warehouse, batch_id, stretches.select("file_id", F.inline(unseen)))
         FIRST_COPIES.fold(warehouse)
 
     return [target.each_batch(lines, FIRST_COPIES.name, apply)]
