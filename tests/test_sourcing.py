@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quartermill.plans import bronze
 from quartermill.plans.jobs import bronze_population
@@ -16,7 +17,7 @@ from quartermill.sources.tables import SCHEMAS
 from quartermill.sourcing import downloads, evolution, jobs, responses
 from quartermill.workspace import shared_folder
 from tests.building import stated
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 def logged(data_dir, table):
@@ -196,3 +197,22 @@ def test_the_backfill_keeps_every_value_of_every_record(spark, data_dir):
         record = records[row.response_id, row.record_no]
         sent = record.values() if isinstance(record, dict) else []
         assert sum(cell is not None for cell in row[4:]) == sum(value is not None for value in sent)
+
+
+def test_bodies_reach_one_worker_in_small_batches(spark, tmp_path, monkeypatch):
+    body = F.lit(json.dumps({"data": ["x" * 100_000]})).alias("body")
+    log = spark.range(60, numPartitions=1).selectExpr("id AS response_id", "200 AS status")
+    map_in_arrow, setting = type(log).mapInArrow, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, oversized = spark.conf.get(setting), spark.sparkContext.accumulator(0)
+
+    def weighed(batch):
+        oversized.add(batch.nbytes > 2 << 20)
+        return batch
+
+    def watched(rows, write, schema):
+        assert "EvalPython" not in plan_of(rows)
+        return map_in_arrow(rows, lambda batches: write(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(log), "mapInArrow", watched)
+    assert responses.save(log.select("*", body), str(tmp_path), indented=True).count() == 60
+    assert (len(contents(tmp_path)), oversized.value, spark.conf.get(setting)) == (60, 0, before)
