@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import quoted_name, quoted_text
 from quartermill.operators.appends import GrowingTable
+from quartermill.operators.skew import hot_rows
 from quartermill.sources.warehouse import Warehouse
 
 UPSERT_NO = "upsert_no"
@@ -26,6 +27,9 @@ class KeyedTable:
 
     `merged` gives some columns a SQL aggregate of their own, in which `{newest}` is the winning
     row. It must be as indifferent to order, grouping and repetition.
+
+    Rows that agree in the keys named `together` are shuffled and stored side by side, and so
+    compress well however wide the shuffle is. These columns should leave room for few keys only.
     """
 
     name: str
@@ -33,6 +37,7 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
     merged: Mapping[str, str] = field(default_factory=dict)
+    together: Sequence[str] = ()
 
     @property
     def parts(self) -> GrowingTable:
@@ -51,11 +56,13 @@ class KeyedTable:
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows. This also makes the view known to a catalog that lacks it."""
         columns = self.parts.read(warehouse).drop(UPSERT_NO).columns
-        view = warehouse.qualified(self.name)
+        view, parts = warehouse.qualified(self.name), warehouse.qualified(self.parts.name)
+        if together := ", ".join(map(quoted_name, self.together)):
+            parts = f"(SELECT * FROM {parts} DISTRIBUTE BY {together})"
         warehouse.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {view} COMMENT {quoted_text(self.comment)} AS
             SELECT {", ".join(self._winning(columns))}
-            FROM {warehouse.qualified(self.parts.name)}
+            FROM {parts}
             GROUP BY {", ".join(map(quoted_name, self.keys))}"""
         )
         return warehouse.spark.table(view)
@@ -67,7 +74,9 @@ class KeyedTable:
         self.read(warehouse)
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
-        """An aggregation and not a window, so each task sends on one row per key, however hot."""
+        """An aggregation and not a window, so each task sends on just one row of a hot key."""
+        if self.together and hot_rows(rows, self.together) is None:
+            rows = rows.repartition(*self.together)
         selected = zip(rows.columns, self._winning(rows.columns))
         aggregates = [F.expr(column) for name, column in selected if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*aggregates).select(*rows.columns)

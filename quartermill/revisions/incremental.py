@@ -33,6 +33,7 @@ MERGED = KeyedTable(
     FIGURE,
     (*RELEASE_ORDER, "change_kind"),
     {"change_kind": _CHANGE_KIND},
+    together=("series_id", "year"),
 )
 QUARTER_LOADS = GrowingTable(
     "quarter_loads",

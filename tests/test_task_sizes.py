@@ -1,10 +1,17 @@
 """More observations make more tasks, not larger ones."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from quartermill.operators.upsert import KeyedTable
+from quartermill.revisions import incremental
+from quartermill.revisions import jobs as revisions
+from quartermill.sources.tables import read_table
+from quartermill.sources.warehouse import Warehouse
 from quartermill.streaming import ingest
 from quartermill.streaming.runner import StreamTarget, await_all, read_arrivals
 from tests import awkward
@@ -61,3 +68,62 @@ def test_lines_of_one_stretch_may_arrive_apart_and_twice(spark, warehouse, tmp_p
         lines = read_arrivals(spark, str(inbox), "observations")
         await_all(ingest.drop_replays(lines, StreamTarget(warehouse)))
     assert_rows(ingest.FIRST_COPIES.read(warehouse).select("line_no"), list(zip(range(-150, 300))))
+
+
+@pytest.mark.parametrize("copies", [2, 200_000])
+def test_rows_stay_together_unless_their_key_is_hot(spark, warehouse, copies):
+    table = KeyedTable("t", "newest rows", ["year", "period"], ["at"], together=["year"])
+    rows = spark.range(copies).selectExpr("int(id div 1000000) AS year", "id % 2 period", "id at")
+    by_year = re.search(r"hashpartitioning\(year#\d+, \d+\)", plan_of(table._reduced(rows)))
+    assert bool(by_year) == (copies == 2)
+    table.upsert(warehouse, rows)
+    assert_rows(table.read(warehouse), [(0, 0, copies - 2), (0, 1, copies - 1)])
+    assert "EqualTo(year,0)" in plan_of(table.read(warehouse).where("year = 0"))
+
+
+def test_a_stored_table_is_read_in_tasks_that_suit_it(spark, session, warehouse, backlog):
+    writing = Warehouse(session, warehouse.root.path, warehouse.schema)
+    merged = revisions.merge_revisions(session, str(backlog.parent), writing)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("quartermill.session.SPLIT_BYTES", 1)
+        patch.setattr("quartermill.session.MAX_TASKS", 20)
+        reopened = Warehouse(spark.newSession(), warehouse.root.path, warehouse.schema)
+        stored = incremental.MERGED.read(reopened)
+    assert shuffle_widths(stored) == {20}
+    assert_rows(stored.drop("line_no"), merged)
+
+
+def test_a_scan_gives_no_task_more_than_its_share(session, backlog):
+    lines = read_table(session, str(backlog.parent), "observations")
+    loads = lines.groupBy(F.spark_partition_id()).count().select("count")
+    assert_rows(loads, [(len(awkward.observations()),)] * FILES)
+
+
+def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
+    chosen = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.shuffle.partitions": "50"}
+    for setting in chosen.items():
+        session.conf.set(*setting)
+    lines = read_table(session, str(backlog.parent), "observations")
+    assert {name: session.conf.get(name) for name in chosen} == chosen
+    assert shuffle_widths(lines.distinct()) == {50}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        revisions.merge_revisions,
+    ],
+)
+def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
+    for table in Path(awkward_dir).glob("*.parquet"):
+        if table.name != backlog.name:
+            backlog.with_name(table.name).symlink_to(table)
+    widths, checkpoint = set(), type(session.range(0)).checkpoint
+
+    def watched(rows):
+        widths.update(shuffle_widths(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(session.range(0)), "checkpoint", watched)
+    widths.update(shuffle_widths(job(session, str(backlog.parent))))
+    assert widths == {FILES}
