@@ -114,6 +114,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
     [
         revisions.merge_revisions,
         quality.duplicate_key_audit,
+        quality.file_reconciliation,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
