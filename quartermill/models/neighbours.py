@@ -9,21 +9,24 @@ list of candidates. The lists are then improved through neighbours of neighbours
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.models.arrays import map_chunks, matrix, owners
-from quartermill.operators.joins import Lookup
+from quartermill.models.arrays import CHUNK_ROWS, map_chunks, matrix, owners
+from quartermill.operators.skew import lane_count
 from quartermill.workspace import cut_lineage
 
 TREES = 3
 CELL_SIZE = 2048
 # So many consecutive shapes are split into cells together.
 BLOCK_ROWS = 65_536
+# The lists of about so many consecutive shapes are improved together.
+AREA_ROWS = 8192
 # Lists are longer than asked for, since far neighbours lead to near ones.
 SPARE_NEIGHBOURS = 10
 SIGNATURE_BITS = 62
@@ -41,11 +44,13 @@ def most_similar(shapes: DataFrame, count: int = 5, tolerance: float = 0.02) ->
     series_count = shapes.count()
     found = _pairs_in_cells(shapes, series_count, length).withColumn("is_new", F.lit(True))
     lists = cut_lineage(_best(found, length))
+    areas = cache(partial(_areas, shapes, series_count))
     is_wanted = F.col("place") <= count
     # One cell that holds all series leaves nothing to improve.
     settled = series_count * count * (tolerance if series_count > CELL_SIZE else 1)
     while lists.where(is_wanted & F.col("is_new")).count() > settled:
-        found = _pairs_among_neighbours(shapes, lists, length).withColumn("is_new", F.lit(True))
+        found = _pairs_among_neighbours(shapes, areas(), lists, length)
+        found = found.withColumn("is_new", F.lit(True))
         known = lists.drop("place").withColumn("is_new", F.lit(False))
         lists = cut_lineage(_best(known.unionByName(found), length))
     return lists.where(is_wanted).select("series_id", "place", "neighbour_id", "correlation")
@@ -62,15 +67,28 @@ def _best(pairs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _pairs_in_cells(shapes: DataFrame, series_count: int, length: int) -> DataFrame:
+def _in_ranges(shapes: DataFrame, tree: int, ranges: int) -> DataFrame:
     """Each tree orders the shapes by the sides that they take of its own random planes."""
 
-    def sign(chunk: pa.RecordBatch, tree: int) -> dict:
+    def sign(chunk: pa.RecordBatch) -> dict:
         block = matrix(chunk["shape"])
         planes = np.random.default_rng(tree).normal(size=(block.shape[1], SIGNATURE_BITS))
         signature = (block @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
         return {"series_id": chunk["series_id"], "shape": chunk["shape"], "signature": signature}
 
+    signed = map_chunks(shapes, sign, "series_id string, shape array<double>, signature bigint")
+    return signed.repartitionByRange(ranges, "signature", "series_id")
+
+
+def _areas(shapes: DataFrame, series_count: int) -> DataFrame:
+    """Every series as a `centre`, with the number of its `area` of similar shapes."""
+    ranges = _in_ranges(shapes, 0, max(lane_count(shapes), 1 + series_count // AREA_ROWS))
+    return cut_lineage(ranges.selectExpr("series_id AS centre", "spark_partition_id() AS area"))
+
+
+def _pairs_in_cells(shapes: DataFrame, series_count: int, length: int) -> DataFrame:
+    """Every series with its best fellows in its cell of each tree."""
+
     def search(batches: Iterator[pa.RecordBatch], tree: int) -> Iterator[pa.RecordBatch]:
         for rows in _blocks(batches):
             block = matrix(rows["shape"])
@@ -80,9 +98,7 @@ def _pairs_in_cells(shapes: DataFrame, series_count: int, length: int) -> DataFr
                 yield pa.record_batch(pairs)
 
     def grown(tree: int) -> DataFrame:
-        schema = "series_id string, shape array<double>, signature bigint"
-        signed = map_chunks(shapes, partial(sign, tree=tree), schema)
-        ranges = signed.repartitionByRange(1 + series_count // BLOCK_ROWS, "signature", "series_id")
+        ranges = _in_ranges(shapes, tree, 1 + series_count // BLOCK_ROWS)
         ordered = ranges.sortWithinPartitions("signature", "series_id")
         return ordered.mapInArrow(partial(search, tree=tree), _PAIRS)
 
@@ -136,8 +152,40 @@ def _closest(
     }
 
 
-def _pairs_among_neighbours(shapes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
-    """Compare, around every series, those on its list and the nearest that have it on theirs.
+def _pairs_among_neighbours(
+    shapes: DataFrame, areas: DataFrame, lists: DataFrame, length: int
+) -> DataFrame:
+    """The pairs within the circles around all series that are good enough to enter a list.
+
+    The circles of an area overlap, so a shape is sent once per area rather than once per circle,
+    and a pair comes back once however many of these circles find it.
+    """
+    circles = cut_lineage(_circles(lists, length).join(areas, "centre").drop("centre"))
+    visitors = circles.selectExpr("area AS visited", "explode(members) AS series_id").distinct()
+    last = lists.where(F.col("place") == length).selectExpr("series_id", "correlation AS to_reach")
+    described = visitors.join(shapes.join(last, "series_id", "left"), "series_id")
+
+    def search(area: pa.Table, visiting: pa.Table) -> pa.Table:
+        ids, block, found = visiting["series_id"].combine_chunks(), matrix(visiting["shape"]), []
+        for chunk in area.to_batches(CHUNK_ROWS):
+            circle = owners(chunk["members"])
+            rows = np.append(pc.index_in(chunk["members"].flatten(), ids), -1)
+            seekers = rows[_by_group(np.flatnonzero(chunk["is_new"].flatten()), circle)]
+            fellows = rows[_by_group(np.arange(len(circle)), circle)]
+            found.append(_closest(np.arange(len(ids)), block, seekers, fellows, length // 3))
+        one, other, scores = map(np.concatenate, zip(*(pairs.values() for pairs in found)))
+        own, others, scores = np.append(one, other), np.append(other, one), np.tile(scores, 2)
+        good = np.flatnonzero(~(scores < visiting["to_reach"].fill_null(-1).to_numpy()[own]))
+        kept = good[np.unique(own[good] * len(ids) + others[good], return_index=True)[1]]
+        columns = [ids.take(own[kept]), ids.take(others[kept]), scores[kept]]
+        return pa.table(columns, ["series_id", "neighbour_id", "correlation"])
+
+    together = circles.groupBy("area").cogroup(described.groupBy("visited"))
+    return together.applyInArrow(search, _PAIRS)
+
+
+def _circles(lists: DataFrame, length: int) -> DataFrame:
+    """Around every `centre`, the `members` of its list and the nearest that have it on theirs.
 
     Two members that were both in such a circle in the last pass have been compared already.
     """
@@ -146,26 +194,14 @@ def _pairs_among_neighbours(shapes: DataFrame, lists: DataFrame, length: int) ->
     members = lists.selectExpr("series_id AS centre", "neighbour_id AS series_id", "is_new").union(
         admirers.where(F.col("place") <= length).select("neighbour_id", "series_id", "is_new")
     )
-    member = F.struct("series_id", "shape", "is_new")
-    circles = (
-        Lookup(shapes, "series_id", is_stored=True)
-        .attach_to(members)
+    return (
+        members.where("series_id IS NOT NULL")
         .groupBy("centre")
-        .agg(F.array_distinct(F.collect_list(member)).alias("members"))
-        .where("array_contains(members.is_new, true)")
+        .agg(F.sort_array(F.collect_set(F.struct("series_id", "is_new"))).alias("circle"))
+        .selectExpr("centre", "circle.series_id AS members", "circle.is_new AS is_new")
+        .where("array_contains(is_new, true)")
     )
 
-    def search(chunk: pa.RecordBatch) -> dict:
-        ids, paths, is_new = chunk["members"].flatten().flatten()
-        circle = owners(chunk["members"])
-        seekers = _by_group(np.flatnonzero(is_new), circle)
-        fellows = _by_group(np.arange(len(ids)), circle)
-        return _closest(ids, matrix(paths), seekers, fellows, length // 3)
-
-    found = map_chunks(circles, search, _PAIRS).where("series_id != neighbour_id")
-    both_ways = "stack(2, series_id, neighbour_id, neighbour_id, series_id)"
-    return found.selectExpr(f"{both_ways} AS (series_id, neighbour_id)", "correlation")
-
 
 def _by_group(rows: np.ndarray, group_of_row: np.ndarray) -> np.ndarray:
     """Ascending `rows` as one line per group, filled up with -1."""

@@ -75,6 +75,19 @@ def test_the_pairs_scored_per_series_stay_level_as_series_grow(spark, monkeypatc
     assert per_series[1] < 1.6 * per_series[0]
 
 
+def test_an_area_returns_each_pair_once_and_only_if_it_can_enter_a_list(spark):
+    walks = np.random.default_rng(0).normal(size=(200, 24)).cumsum(axis=1)
+    paths = standardised({str(number): walk for number, walk in enumerate(walks)})
+    rows = [(name, path.tolist()) for name, path in paths.items()]
+    known = spark.createDataFrame(rows, "series_id string, shape array<double>")
+    pairs = neighbours._pairs_in_cells(known, len(rows), 9).selectExpr("*", "true AS is_new")
+    lists = neighbours._best(pairs, 9).localCheckpoint()
+    areas = known.selectExpr("series_id AS centre", "0 AS area")
+    found = neighbours._pairs_among_neighbours(known, areas, lists, 9).collect()
+    assert len(found) == len(set(found)) > len(rows)
+    assert set(found) <= set(lists.select("series_id", "neighbour_id", "correlation").collect())
+
+
 @pytest.mark.parametrize("count", [1, 2, 4])
 def test_few_series_are_all_neighbours(spark, count):
     paths = {str(number): np.arange(24.0) * (-1) ** number for number in range(count)}
