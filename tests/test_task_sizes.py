@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators.upsert import KeyedTable
 from quartermill.quality import jobs as quality
+from quartermill.reports import jobs as reports
 from quartermill.revisions import incremental
 from quartermill.revisions import jobs as revisions
 from quartermill.sources.tables import read_table
@@ -115,6 +116,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         revisions.merge_revisions,
         quality.duplicate_key_audit,
         quality.file_reconciliation,
+        reports.best_complete_year,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
