@@ -81,3 +81,10 @@ def test_spans_are_cut_with_their_separators(spark):
     rows = [(1, "> Keep, TINY--item; É! tiny item"), (2, "tiny thing item"), (3, None)]
     cleaned = decontamination.remove_benchmark_spans(frame(spark, rows), items(spark, BENCHMARK))
     assert_rows(cleaned, [(1, "> Keep, É! "), *rows[1:]])
+
+
+def test_separators_are_listed_singly_and_split_as_their_ranges_do(spark):
+    assert "-" not in decontamination.SEPARATORS
+    rows = [(code, f"a{chr(code)}b") for code in [*range(300), 0x1F600]]
+    judged = decontamination.find_contamination(frame(spark, rows), items(spark, []))
+    assert_rows(judged.select("doc_id", "n_words"), [row[:2] for row in brute_force(rows, [])])
