@@ -14,7 +14,7 @@ from quartermill.revisions import incremental
 from quartermill.revisions import jobs as revisions
 from quartermill.sources.tables import read_table
 from quartermill.sources.warehouse import Warehouse
-from quartermill.streaming import ingest
+from quartermill.streaming import current, ingest
 from quartermill.streaming.runner import StreamTarget, await_all, read_arrivals
 from tests import awkward
 from tests.comparing import assert_rows, plan_of
@@ -47,6 +47,7 @@ def shuffle_widths(rows):
     "start",
     [
         ingest.drop_replays,
+        current.upsert_observations,
     ],
 )
 def test_a_backlog_widens_the_shuffles_of_a_stream(session, warehouse, backlog, monkeypatch, start):
