@@ -48,6 +48,7 @@ def shuffle_widths(rows):
     [
         ingest.drop_replays,
         current.upsert_observations,
+        current.track_best_years,
     ],
 )
 def test_a_backlog_widens_the_shuffles_of_a_stream(session, warehouse, backlog, monkeypatch, start):
