@@ -119,6 +119,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         quality.duplicate_key_audit,
         quality.file_reconciliation,
         reports.best_complete_year,
+        reports.best_year_by_sector,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
