@@ -120,6 +120,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         quality.file_reconciliation,
         reports.best_complete_year,
         reports.best_year_by_sector,
+        quality.coverage_vs_registry,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
