@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quartermill.models import jobs as models
 from quartermill.operators.upsert import KeyedTable
 from quartermill.quality import jobs as quality
 from quartermill.reports import jobs as reports
@@ -121,6 +122,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         reports.best_complete_year,
         reports.best_year_by_sector,
         quality.coverage_vs_registry,
+        models.forecast_quarters,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
