@@ -123,6 +123,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         reports.best_year_by_sector,
         quality.coverage_vs_registry,
         models.forecast_quarters,
+        models.impute_missing_values,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
