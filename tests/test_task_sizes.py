@@ -124,6 +124,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         quality.coverage_vs_registry,
         models.forecast_quarters,
         models.impute_missing_values,
+        revisions.incremental_best_year,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
