@@ -129,6 +129,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         reports.quarterly_changes,
         reports.rebase_levels,
         models.republished_series_groups,
+        models.seasonal_adjustment,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
