@@ -130,6 +130,7 @@ def test_smaller_tasks_that_the_session_chose_stay(session, backlog):
         reports.rebase_levels,
         models.republished_series_groups,
         models.seasonal_adjustment,
+        models.series_trend,
     ],
 )
 def test_the_shuffles_of_a_job_widen_with_its_input(session, backlog, awkward_dir, monkeypatch, job):
