@@ -4,12 +4,17 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quartermill.llm import jobs
-from quartermill.llm.sentence_spans import remove_repeated_spans
+from quartermill.llm.sentence_spans import SENTENCE, remove_repeated_spans
 from tests.comparing import assert_plan_scales, assert_rows
 from tests.llm.corpora import assert_extras_kept, frame, prose, read_rows, with_clashing_columns
 
+PLAIN_SENTENCE = (
+    r"""(?!\z)\s*+(?:[^.!?。！？\n]++|[.!?]++["')\]]*+(?!\s))*+[.!?。！？]*+["')\]]*+\s*+"""
+)
+
 
 def sentences_of(text):
     ends = r"""(?:[.!?]["')\]]*(?=\s)|[。！？][.!?。！？]*["')\]]*|\S(?=[^\S\n]*\n))\s*"""
@@ -77,6 +82,28 @@ def test_a_text_of_very_many_sentences(spark):
     assert_rows(result, [(1, "Yes. ", 200_000, 199_999)])
 
 
+def test_every_character_splits_as_with_the_plain_pattern(spark):
+    codes = [*range(0xD800), *range(0xE000, 0x10100), 0x1F600, 0x10FFFF]
+    docs = frame(spark, [(1, "".join(f"a{chr(code)}b.{chr(code)} " for code in codes))])
+    splits = [F.regexp_extract_all("text", F.lit(way), 0) for way in (SENTENCE, PLAIN_SENTENCE)]
+    found, expected = docs.select(*splits).first()
+    assert found == expected
+
+
+def test_splitting_costs_far_less_than_with_the_plain_pattern(spark):
+    java, text = spark._jvm.java, ("word " * 200 + "end. ") * 1000
+    clock = java.lang.System.nanoTime
+
+    def cost(matcher):
+        start = clock()
+        matcher.replaceAll("")
+        return clock() - start
+
+    ways = [java.util.regex.Pattern.compile(p).matcher(text) for p in (SENTENCE, PLAIN_SENTENCE)]
+    quick, plain = map(min, zip(*([cost(way) for way in ways] for _ in range(20))))
+    assert quick < plain / 2
+
+
 def test_spans_of_no_sentences_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         remove_repeated_spans(frame(spark, []), 0)
