@@ -16,6 +16,7 @@ from quartermill.plans.dataset import Dataset
 from quartermill.revisions.incremental import BEST_YEARS, update_best_years
 from quartermill.revisions.latest import FETCH_ORDER, NATION_YEAR, deliveries
 from quartermill.sources.documents import with_outcome
+from quartermill.sources.tables import in_bounded_tasks
 from quartermill.streaming.runner import StreamTarget
 
 OBSERVATIONS = KeyedTable(
@@ -50,7 +51,7 @@ def track_best_years(lines: DataFrame, target: StreamTarget) -> list[StreamingQu
     """Keep `BEST_YEARS` current from a stream of raw observation lines."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        update_best_years(target.warehouse, batch)
+        update_best_years(target.warehouse, in_bounded_tasks(batch))
 
     rows = quarterly(silver.clean_observations(lines)).select(*FIGURE, "value", *RELEASE_ORDER)
     return [target.each_batch(rows, BEST_YEARS.name, apply)]
