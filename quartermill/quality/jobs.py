@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.functions.periods import ANNUAL_AVERAGE, QUARTERS
 from quartermill.operators import expectations
 from quartermill.operators.quarters import FIGURE
 from quartermill.plans import inputs, silver
@@ -67,8 +68,9 @@ def quarantine_population(
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the intended key of each input repeats."""
     population = inputs.population(spark, data_dir).where("nation IS NOT NULL")
+    periods = (*QUARTERS, ANNUAL_AVERAGE)
     audits = {
-        "observations": keys.key_repeats(inputs.observations(spark, data_dir), FIGURE),
+        "observations": keys.key_repeats(inputs.observations(spark, data_dir), FIGURE, periods),
         "population_responses": keys.key_repeats(population, ["nation", "year"]),
         "series_registry": keys.key_repeats(inputs.registry(spark, data_dir), ["series_id"]),
     }

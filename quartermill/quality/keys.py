@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 from quartermill.sources.tables import CODE_LISTS
 
 
-def key_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that says how far `keys` are from being unique in `rows`."""
+def key_repeats(rows: DataFrame, keys: Sequence[str], usual: Sequence[str] = ()) -> DataFrame:
+    """One row that says how far `keys` are from being unique in `rows`.
+
+    The `usual` values of the last key are counted side by side in one group, which saves memory.
+    Every other value has a group of its own, so the choice changes no result.
+    """
+    last = F.col(keys[-1])
+    is_usual = last.isin(*usual).eqNullSafe(True)
+    counts = [F.count_if(~is_usual), *(F.count_if(last == value) for value in usual)]
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("copies"))
+        rows.groupBy(*keys[:-1], F.when(~is_usual, last))
+        .agg(F.array(*counts).alias("counts"))
+        .select(F.explode("counts").alias("copies"))
         .selectExpr(
             "coalesce(sum(copies), 0) AS row_count",
-            "count(*) AS key_count",
+            "count_if(copies > 0) AS key_count",
             "count_if(copies > 1) AS repeated_keys",
             "coalesce(max(copies), 0) AS max_copies",
         )
