@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quartermill.llm import bloom, jobs, ngram_scoring
+from quartermill.llm import batches, bloom, jobs, ngram_keys, ngram_scoring, unigram_scoring
 from quartermill.llm.ngram_scoring import ngram_scores, train_ngram_model
 from quartermill.llm.unigram_scoring import count_words, unigram_scores
 from tests.comparing import assert_rows
@@ -75,6 +76,33 @@ def test_the_filter_never_counts_too_low_and_seldom_too_high():
     assert bloom.quantise(np.array([0, 1, 2, 3, 4, 7, 8]), 2).tolist() == [0, 0, 1, 1, 2, 2, 3]
 
 
+@pytest.mark.parametrize("hashing_bytes", [1, 1 << 20])
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_keys_from_bytes_are_those_of_the_split_words(monkeypatch, hashing_bytes, kind):
+    monkeypatch.setattr(ngram_keys, "HASHING_BYTES", hashing_bytes)
+    # The control characters and overlong words are made up for the test.
+    odd = ["a\0 \0\0 a", " \t", "\x08\x0e\x1f É\x0bé", " ".join("Z" * n for n in range(300))]
+    texts = pa.array(["left out", *odd, *(text for _, text in SHORT_ROWS)], kind)[1:]
+    vocabulary, indices, offsets = unigram_scoring.tokens_of(texts)
+    keys, found_offsets = ngram_keys.ngram_keys(texts, 1, 7)
+    assert found_offsets.tolist() == offsets.tolist()
+    assert (keys[0] == bloom.addresses(batches.string_hashes(vocabulary)[indices], 7)).all()
+
+
+@pytest.mark.parametrize("shard", [0, 1 << 30])
+def test_keys_of_any_width_are_sorted_with_their_places(shard):
+    random = np.random.default_rng(0)
+    keys = random.choice([0, shard << 32], 5000) | random.integers(0, 3000, 5000)
+    found, places = ngram_keys.sorted_with_places(keys)
+    assert (found == np.sort(keys)).all() and (places == np.argsort(keys, kind="stable")).all()
+
+
+def test_ngrams_are_counted_without_building_their_words(monkeypatch):
+    monkeypatch.delattr(batches, "split_words")
+    tally = ngram_scoring._tally(pa.array(["a " * 70_000]), ngram_scoring.Layout(2, 1, 0, 1, 1, 1))
+    assert sorted(ngram_scoring._unpacked(tally["counts"])) == [1, 1, 1, 69_999, 70_000]
+
+
 def test_the_job_gives_the_exact_baseline_and_finite_scores(spark, corpus_dir):
     def is_held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
