@@ -1,6 +1,7 @@
 """The Bloom filter's guarantees, and both scores against models that keep plain counts."""
 
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import pytest
 from quartermill.llm import batches, bloom, jobs, ngram_keys, ngram_scoring, unigram_scoring
 from quartermill.llm.ngram_scoring import ngram_scores, train_ngram_model
 from quartermill.llm.unigram_scoring import count_words, unigram_scores
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_extras_kept,
@@ -170,6 +171,25 @@ def test_blocks_read_in_parts_score_as_with_a_broadcast(spark, monkeypatch):
         spark.conf.set(setting, before)
 
 
+def test_probes_go_in_waves_and_neither_texts_nor_shards_are_shuffled(spark, monkeypatch):
+    def shuffled_by(rows):
+        return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
+
+    def watched(rows):
+        waves.append(shuffled_by(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(ngram_scoring, "NGRAMS_PER_SHARD", 100)
+    monkeypatch.setattr(ngram_scoring, "COUNTING_BYTES", 100)
+    docs = frame(spark, [(n, f"w{n % 7} w{n % 11} w{n}") for n in range(200)])
+    model, waves, staged = train_ngram_model(docs), [], ngram_scoring.staged
+    monkeypatch.setattr(ngram_scoring, "staged", watched)
+    scored = ngram_scores(docs, model, 0)
+    assert waves == [["shard"]] * 3 and shuffled_by(scored) == ["block"]
+    assert_rows(scored, ngram_scores(docs, model))
+    assert not spark.catalog.listTables("default", "staged*")
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 1 << 30])
 def test_a_model_of_nothing_scores_zero(spark, max_broadcast_bytes):
     model = train_ngram_model(frame(spark, []))
