@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quartermill.llm import batches, bloom, jobs, ngram_keys, ngram_scoring, unigram_scoring
 from quartermill.llm.ngram_scoring import ngram_scores, train_ngram_model
@@ -190,6 +191,57 @@ def test_probes_go_in_waves_and_neither_texts_nor_shards_are_shuffled(spark, mon
     assert not spark.catalog.listTables("default", "staged*")
 
 
+def test_the_job_neither_sends_ngrams_again_nor_gathers_the_filter(spark, monkeypatch, small_dir):
+    monkeypatch.delattr(ngram_scoring, "_answers")
+    monkeypatch.delattr(ngram_scoring, "_gathered")
+    assert len(jobs.language_model_scores(spark, small_dir).collect()) == len(read_rows(small_dir))
+
+
+@pytest.mark.parametrize(("ngrams_per_shard", "min_count"), [(500, 1), (1 << 20, 2)])
+def test_probing_in_training_changes_no_score(spark, monkeypatch, ngrams_per_shard, min_count):
+    monkeypatch.setattr(ngram_scoring, "NGRAMS_PER_SHARD", ngrams_per_shard)
+    monkeypatch.setattr(ngram_scoring, "COUNTING_BYTES", 5000)
+    docs = with_clashing_columns(frame(spark, SHORT_ROWS), "score", "block", "is_counted")
+    training = frame(spark, [(n, text) for n, text in SHORT_ROWS if n is None or n % 3])
+    plain = train_ngram_model(training, min_count=min_count)
+    model = train_ngram_model(docs, min_count=min_count, held_out=F.col("doc_id") % 3 == 0)
+    assert model.probed and sorted(model.shards.collect()) == sorted(plain.shards.collect())
+    scored, expected = ngram_scores(docs, model), ngram_scores(docs, plain)
+    assert scored.columns == expected.columns
+    # The answers and the scores are shuffled, and the texts are not.
+    assert plan_of(scored).count("Exchange hashpartitioning") == 2
+    assert_rows(assert_extras_kept(scored), expected.collect())
+    others = frame(spark, [(1, "never seen"), *SHORT_ROWS[:5]])
+    for max_broadcast_bytes in (0, 1 << 30):
+        assert_rows(ngram_scores(others, model, max_broadcast_bytes), ngram_scores(others, plain))
+
+
+def test_no_row_carries_the_scores_of_its_block_through_the_next_step(spark):
+    docs = frame(spark, SHORT_ROWS[:5])
+    scored = ngram_scores(docs, train_ngram_model(docs, held_out=F.lit(False)))
+    next_step = batches.text_function(lambda texts: texts, "string", 100)
+    plan = plan_of(scored.select("score", next_step("text")))
+    assert plan.index("ArrowEvalPython") < plan.index("scores#")
+
+
+def test_a_block_may_have_no_ngram_in_a_wave(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scoring, "NGRAMS_PER_SHARD", 1)
+    monkeypatch.setattr(ngram_scoring, "COUNTING_BYTES", 1)
+    docs = frame(spark, [(1, "a b c d e f g h"), (2, "  "), (3, "z")])
+    model = train_ngram_model(docs, order=1, held_out=F.col("doc_id") == 3)
+    plain = train_ngram_model(docs.where("doc_id < 3"), order=1)
+    assert_rows(ngram_scores(docs, model), ngram_scores(docs, plain))
+
+
+def test_few_shards_are_not_swamped_by_held_out_texts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scoring, "ASKING_BYTES_PER_SHARD", 1000)
+    docs = frame(spark, SHORT_ROWS[:24])
+    model = train_ngram_model(docs, held_out=F.col("doc_id") > 0)
+    plain = train_ngram_model(frame(spark, SHORT_ROWS[:1]))
+    assert model.probed is None
+    assert_rows(ngram_scores(docs, model), ngram_scores(docs, plain))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 1 << 30])
 def test_a_model_of_nothing_scores_zero(spark, max_broadcast_bytes):
     model = train_ngram_model(frame(spark, []))
