@@ -87,6 +87,17 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
     assert_rows(jobs.deduplicated_strings(spark, corpus_dir), expected)
 
 
+def test_the_job_cuts_a_shared_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    def passage(letter, n_bytes):
+        return " ".join(f"{letter}{n:03}" for n in range(100))[:n_bytes]
+
+    stays, goes = passage("a", 399), passage("b", 400)
+    rows = [(1, f"<{stays}>"), (2, f"({stays})"), (3, f"<{goes}>"), (4, f"({goes})")]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.deduplicated_strings(spark, str(tmp_path))["doc_id", "n_bytes", "n_removed"]
+    assert_rows(found, [(1, 401, 0), (2, 401, 0), (3, 402, 400), (4, 402, 400)])
+
+
 @pytest.mark.parametrize("max_pieces_per_anchor", [2, 10_000])
 def test_shards_and_crowded_anchors_change_nothing(spark, monkeypatch, max_pieces_per_anchor):
     monkeypatch.setattr("quartermill.llm.repeated_strings.CUTTING_BYTES", 700)
